@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from costlane.catalog.freight import DIRECT_EXPENSES, GENERAL_EXPENSES, WAREHOUSE_EXPENSES
 from costlane.catalog.specs import BY_MONTH, Source, Table
 from costlane.functions.money import MONEY
@@ -26,13 +23,10 @@ WAREHOUSE = ExpenseKind("warehouse", "Складские расходы", WAREHO
 GENERAL = ExpenseKind("general", "Общие расходы", GENERAL_EXPENSES)
 EXPENSE_KINDS = (DIRECT, WAREHOUSE, GENERAL)
 
-
-def _kind_code() -> Column:
-    return F.coalesce(*(F.when(F.col("type_expense") == kind.label, kind.code) for kind in EXPENSE_KINDS))
-
+_KIND_CODES = ", ".join(f"'{kind.label}', '{kind.code}'" for kind in EXPENSE_KINDS)
 
 # A slice is one month of one kind of expense: the unit in which the mart is recalculated.
-BY_SLICE = BY_MONTH | {"kind": _kind_code}
+BY_SLICE = BY_MONTH | {"kind": f"decode(type_expense, {_KIND_CODES})"}
 
 MART = Table(
     "dm_goods_expense_alloc",

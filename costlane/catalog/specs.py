@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from functools import partial
-
-from pyspark.sql import Column
+from functools import cached_property
 
 from costlane.functions.money import MONEY
-from costlane.functions.months import month_label
+from costlane.functions.months import month_label_sql
 
 
 class Kind(StrEnum):
@@ -35,7 +33,7 @@ SPARK_TYPES = {
     Kind.BOOLEAN: "boolean",
 }
 
-BY_MONTH = {"month": partial(month_label, "date")}
+BY_MONTH = {"month": month_label_sql("date")}
 
 
 @dataclass(frozen=True)
@@ -45,15 +43,19 @@ class Table:
     Attributes:
         name: its folder in a store.
         columns: column names with their Spark types, in order.
-        partitions: derived string columns that cut the table into parts which are replaced separately.
+        partitions: the SQL of derived string columns that cut the table into parts to be replaced separately.
         bucket_by: columns whose hash cuts it into such parts, for a large table without a date.
     """
 
     name: str
     columns: Mapping[str, str]
-    partitions: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    partitions: Mapping[str, str] = field(default_factory=dict)
     bucket_by: tuple[str, ...] = ()
 
+    @property
+    def quoted_columns(self) -> list[str]:
+        return [f"`{name}`" for name in self.columns]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"`{name}` {spark_type}" for name, spark_type in self.columns.items())
@@ -91,6 +93,8 @@ class Source:
     scope_width: int = 1
 
     def __post_init__(self) -> None:
+        if not all(name.isidentifier() for name in (self.table_name, *self.table.columns)):
+            raise ValueError(f"the table and column names of {self.table_name} must be plain identifiers")
         if len(self.table.columns) != len(self.fields) + 1:
             raise ValueError(f"{self.table_name} declares a column twice, or declares created_at")
         if not self.scope or not set(self.scope) <= set(self.key):
@@ -111,7 +115,7 @@ class Source:
     def key(self) -> list[str]:
         return [column.name for column in self.fields if column.key]
 
-    @property
+    @cached_property
     def table(self) -> Table:
         columns = {column.name: SPARK_TYPES[column.kind] for column in self.fields}
         return Table(

@@ -48,8 +48,9 @@ def to_units(amount: Column) -> Column:
     return (amount.cast(MONEY) * 10**PLACES).cast("bigint")
 
 
-def from_units(units: Column, money_type: str = MONEY) -> Column:
+def from_units(units: Column | str, money_type: str = MONEY) -> Column:
     """A whole number of units as money."""
+    units = F.col(units) if isinstance(units, str) else units
     return (units.cast("decimal(28,0)") * F.lit(Decimal(1).scaleb(-PLACES))).cast(money_type)
 
 

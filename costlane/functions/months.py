@@ -30,9 +30,13 @@ class Period:
         return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in range(first, last + 1)]
 
 
-def month_label(moment: Column | str) -> Column:
-    """``YYYY-MM`` of a date or of a timestamp without zone."""
-    return F.substring_index(F.to_date(moment).cast("string"), "-", 2)
+def month_label_sql(moment: str) -> str:
+    return f"substring_index(string(date({moment})), '-', 2)"
+
+
+def month_label(moment: str) -> Column:
+    """``YYYY-MM`` of a date or of a timestamp without zone, given as a column name or as SQL."""
+    return F.expr(month_label_sql(moment))
 
 
 def month_start(moment: Column | str) -> Column:
@@ -62,9 +66,13 @@ def clock_text(moment: str) -> Column:
     return F.substring_index(F.col(moment).cast("string"), ".", 1)
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day_sql(instant: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+
+
+def utc_day(instant: str) -> Column:
     """The date in UTC of a timestamp with zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.expr(utc_day_sql(instant))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -81,8 +89,7 @@ def in_months(rows: DataFrame, months: Collection[str] | None) -> DataFrame:
     if "month" not in rows.columns:
         rows = rows.withColumn("month", month_label("date"))
         if months:
-            first_days = F.lit(sorted(months)).cast("array<date>")
-            start, _ = month_bounds(F.array_min(first_days))
-            _, end = month_bounds(F.array_max(first_days))
+            start, _ = month_bounds(F.lit(min(months)))
+            _, end = month_bounds(F.lit(max(months)))
             rows = rows.where((F.col("date") >= start) & (F.col("date") < end))
     return rows if months is None else rows.where(F.col("month").isin(*months))

@@ -7,6 +7,7 @@ equal once typed get the same spelling, so keys can be compared without knowing
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -32,6 +33,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: object, spark_type: str) -> Column:
+    """Nested lists and dictionaries as one literal."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), spark_type)
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all Unicode white space."""
     return text.rlike(BLANK)

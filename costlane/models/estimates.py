@@ -20,9 +20,9 @@ KILOGRAMS_PER_TON = 1_000
 
 _ROUTE = ("type_transfer", "route_id", "out_warehouse_id", "in_warehouse_id", "corridor")
 
-AMOUNT_MODEL = LogLinearModel("amount", ("tariff_charge",), ("by_weight", "is_mail", "is_return"), per="tariff_charge")
-COST_MODEL = LogLinearModel("actual_cost", ("kilograms", "cubic_metres", "parcels", "charge"), _ROUTE, per="kilograms")
-TRANSIT_MODEL = LogLinearModel("actual_days", categories=_ROUTE)
+AMOUNT_MODEL = LogLinearModel("amount", ("by_weight", "is_mail", "is_return"), ("tariff_charge",), per="tariff_charge")
+COST_MODEL = LogLinearModel("actual_cost", _ROUTE, ("kilograms", "cubic_metres", "parcels", "charge"), per="kilograms")
+TRANSIT_MODEL = LogLinearModel("actual_days", _ROUTE)
 
 
 def estimate_goods_amounts(goods: DataFrame) -> DataFrame:

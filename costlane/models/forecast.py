@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlane.catalog.freight import DISPATCHED, LOCATIONS, WAREHOUSE_EXPENSES, WAREHOUSES
-from costlane.functions.months import month_label, month_number
+from costlane.functions.months import month_number
 from costlane.runtime import materialize
 from costlane.sources.tables import Tables
 
@@ -75,7 +75,7 @@ def forecast_expenses(activity: DataFrame, months_ahead: int = 3) -> DataFrame:
     margin = BAND * F.sqrt(noise * (1 + trust / F.col("months")))
     return departments.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead)))).select(
         "department_id",
-        month_label(F.make_date(F.floor(target / 12), target % 12 + 1, F.lit(1))).alias("month"),
+        F.format_string("%04d-%02d", F.floor(target / 12), target % 12 + 1).alias("month"),
         "months_ahead",
         F.round(dispatches, 1).alias("expected_dispatches"),
         F.round(forecast, 2).alias("forecast"),

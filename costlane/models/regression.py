@@ -6,18 +6,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlane.functions.values import if_positive
 from costlane.operators.groups import union_all
-from costlane.runtime import materialize, run_together
+from costlane.runtime import materialize, measured, run_together
 
-# Category values are hashed into this many slots, which bounds the size of a fitted model.
-CATEGORY_SLOTS = 2**16
+# The values of all categories are hashed into this many slots, which bounds the table of their levels.
+CATEGORY_SLOTS = 2**18
+
+# A category value with this many rows gets half of the level that they suggest.
+SMOOTHING_ROWS = 10
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -28,64 +30,64 @@ class LogLinearModel:
 
     Attributes:
         target: the column to learn. Reversals and zeros say nothing about a usual value and are not learned.
-        sizes: numeric inputs. One that is not a finite number above zero counts as missing.
         categories: inputs whose values each get their own level, drawn towards the mean where they are rare.
+        sizes: numeric inputs. One that is not a finite number above zero counts as missing.
         per: a size to which the target is roughly proportional.
     """
 
     target: str
+    categories: Sequence[str]
     sizes: Sequence[str] = ()
-    categories: Sequence[str] = ()
     per: str | None = None
 
     def fit(self, rows: DataFrame) -> Predictor:
-        """Learn in a fixed number of passes. The predictor adds a finite ``prediction`` to any row."""
-        learned = self._encode(rows).withColumn("_rate", F.log(if_positive(self.target)) - self._log_per())
-        learned = learned.where(F.col("_rate").isNotNull())
-        low, high = learned.agg(F.min(self.target).cast("double"), F.max(self.target).cast("double")).first()
-        if low == high:
-            return lambda others: others.withColumn("prediction", F.lit(low or 0.0))
-        fitted = self._pipeline().fit(learned)
-        estimate = F.exp(F.col("_predicted_rate") + self._log_per())
-        within_experience = F.least(F.greatest(estimate, F.lit(low)), F.lit(high)).alias("prediction")
-        return lambda others: fitted.transform(self._encode(others)).select(*others.columns, within_experience)
+        """Learn in two passes. The predictor adds a finite ``prediction`` to any row."""
+        log_per = _log_or_zero(self.per) if self.per else F.lit(0.0)
+        learned = rows.withColumn("_value", if_positive(self.target)).where("_value is not null")
+        learned = learned.withColumn("_rate", F.log("_value") - log_per)
+        slots, seen = measured(
+            learned.withColumn("slot", F.explode(F.array(*map(_slot, self.categories))))
+            .groupBy("slot")
+            .agg(*map(F.expr, ("sum(_rate) as rates", "count(*) as n", "min(_value) as low", "max(_value) as high"))),
+            mean=F.expr("sum(rates) / sum(n)"),
+            low=F.min("low"),
+            high=F.max("high"),
+        )
+        if seen.low == seen.high:
+            return lambda others: others.withColumn("prediction", F.lit(seen.low or 0.0))
+
+        levels = slots.select("slot", (F.col("rates") - F.col("n") * seen.mean) / (F.col("n") + SMOOTHING_ROWS))
+        inputs = [
+            *(F.zeroifnull(f"_level_{name}") for name in self.categories),
+            *(_log_or_zero(name) for name in self.sizes),
+            *(F.isnull(if_positive(name)).cast("double") for name in self.sizes),
+        ]
+        examples = self._with_levels(learned, levels).select(array_to_vector(F.array(*inputs)), "_rate")
+        fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples.toDF("features", "label"))
+        terms = (float(coefficient) * value for coefficient, value in zip(fitted.coefficients.toArray(), inputs))
+        estimate = F.exp(sum(terms, log_per + fitted.intercept))
+        within_experience = F.least(F.greatest(estimate, F.lit(seen.low)), F.lit(seen.high)).alias("prediction")
+        return lambda others: self._with_levels(others, levels).select(*others.columns, within_experience)
 
     def predict_held_out(self, rows: DataFrame, key: str, folds: int = 3) -> DataFrame:
         """Give every row a ``prediction`` from a model that was fitted without it."""
         rows = materialize(rows)
         fold = F.pmod(F.xxhash64(key), folds)
-        predictors = run_together(
-            rows.sparkSession, [partial(self.fit, rows.where(fold != number)) for number in range(folds)]
-        )
-        return union_all(predict(rows.where(fold == number)) for number, predict in enumerate(predictors))
 
-    def _log_per(self) -> Column:
-        return _log_or_zero(self.per) if self.per else F.lit(0.0)
+        def predict_fold(number: int) -> DataFrame:
+            return self.fit(rows.where(fold != number))(rows.where(fold == number))
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "*",
-            *(_log_or_zero(name).alias(f"_log_{name}") for name in self.sizes),
-            *(if_positive(name).isNull().alias(f"_no_{name}") for name in self.sizes),
-            *(F.pmod(F.xxhash64(name), CATEGORY_SLOTS).alias(f"_slot_{name}") for name in self.categories),
-        )
+        return union_all(run_together(rows.sparkSession, [partial(predict_fold, number) for number in range(folds)]))
 
-    def _pipeline(self) -> Pipeline:
-        levels = [f"_level_{name}" for name in self.categories]
-        encoder = TargetEncoder(
-            inputCols=[f"_slot_{name}" for name in self.categories],
-            outputCols=levels,
-            labelCol="_rate",
-            targetType="continuous",
-            smoothing=10.0,
-            handleInvalid="keep",
-        )
-        inputs = [f"_{part}_{name}" for name in self.sizes for part in ("log", "no")]
-        assembler = VectorAssembler(inputCols=[*inputs, *levels], outputCol="_features")
-        regression = LinearRegression(
-            featuresCol="_features", labelCol="_rate", predictionCol="_predicted_rate", solver="normal", regParam=1e-4
-        )
-        return Pipeline(stages=[encoder, assembler, regression] if levels else [assembler, regression])
+    def _with_levels(self, rows: DataFrame, levels: DataFrame) -> DataFrame:
+        for name in self.categories:
+            own_levels = F.broadcast(levels.toDF("_slot", f"_level_{name}"))
+            rows = rows.withColumn("_slot", _slot(name)).join(own_levels, "_slot", "left")
+        return rows
+
+
+def _slot(category: str) -> Column:
+    return F.expr(f"pmod(xxhash64('{category}', {category}), {CATEGORY_SLOTS})")
 
 
 def _log_or_zero(name: str) -> Column:

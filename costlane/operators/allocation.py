@@ -4,179 +4,181 @@
 * A warehouse expense goes to the goods that its department dispatched in its month.
 * A general expense goes to all goods loaded for export in its month.
 
-The month is part of every key, so any number of months is allocated in one plan.
+The rules differ only in the pool of goods behind an expense. The kind and the month are part of every key, so
+any kinds and months are allocated together, in one split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlane.catalog.mart import (
-    DIRECT,
-    EXPENSE_KINDS,
-    GENERAL,
-    MART_KEY,
-    MART_REJECTS,
-    WAREHOUSE,
-    ExpenseKind,
-)
+from costlane.catalog.mart import DIRECT, EXPENSE_KINDS, GENERAL, MART_KEY, MART_REJECTS, WAREHOUSE, ExpenseKind
 from costlane.functions.money import MONEY
 from costlane.functions.months import in_months
 from costlane.operators import bases
 from costlane.operators.bases import STANDARD, Months, Policy
 from costlane.operators.groups import union_all
 from costlane.operators.split import Split, SplitRule, weigh
-from costlane.runtime import run_together
 from costlane.sources.tables import Tables
 
+# The months to allocate of each kind; None stands for all of them.
+Slices = Mapping[ExpenseKind, Months]
+
 EXPENSE_KEY = ["type_expense", "registrar_id", "cost_category_id", "date", "goods_doc_id", "registrar_type"]
+SETTLEMENT_KEY = ["type_expense", "registrar_id", "cost_category_id", "goods_doc_id", "date"]
 
-SPLIT_RULES = {
-    DIRECT: SplitRule(
-        pool=("goods_doc_id",),
-        group=("registrar_id", "cost_category_id", "goods_doc_id", "date"),
-        denominator=("month", "registrar_id", "cost_category_id", "goods_doc_id"),
-        recipient=("goods_id", "department_id"),
-        copies="copies",
-    ),
-    WAREHOUSE: SplitRule(
-        pool=("month", "department_id"),
-        group=("registrar_id", "cost_category_id", "date"),
-        denominator=("month", "registrar_id"),
-        recipient=("goods_id",),
-        copies="copies",
-    ),
-    GENERAL: SplitRule(
-        pool=("month",),
-        group=("registrar_id", "cost_category_id", "date"),
-        denominator=("month", "registrar_id"),
-        recipient=("goods_id", "department_id"),
-        copies="copies",
-    ),
-}
+# What an expense of each kind has in common with the goods that bear it.
+_POOLS = {DIRECT: "goods_doc_id", WAREHOUSE: "month || ' ' || department_id", GENERAL: "month"}
 
 
 def expense_rows(tables: Tables, kind: ExpenseKind, months: Months = None) -> DataFrame:
-    """A register in the shape that all kinds share: the expense key, ``month`` and ``amount``.
+    """A register in the shape that all kinds share: the expense key, ``month``, ``amount`` and ``pool``.
 
-    Only direct expenses have a document and a registrar type. Warehouse expenses keep their department.
+    Only direct expenses have a document and a registrar type.
     """
-    rows = in_months(tables.read(kind.register), months).withColumn("type_expense", F.lit(kind.label))
-    absent = {name: F.lit(None).cast("string") for name in EXPENSE_KEY if name not in rows.columns}
-    department = ["department_id"] if kind == WAREHOUSE else []
-    return rows.withColumns(absent).select(*EXPENSE_KEY, "month", "amount", *department)
+    declared = kind.register.table.columns
+    key = [name if name in declared else f"string(null) as {name}" for name in EXPENSE_KEY[1:]]
+    return in_months(tables.read(kind.register), months).selectExpr(
+        f"'{kind.label}' as type_expense", *key, "month", "amount", *_pool_columns(kind)
+    )
 
 
 def all_expense_rows(tables: Tables, months: Months = None) -> DataFrame:
     """The rows of the three registers together."""
-    return union_all(expense_rows(tables, kind, months).drop("department_id") for kind in EXPENSE_KINDS)
+    return union_all(expense_rows(tables, kind, months) for kind in EXPENSE_KINDS)
 
 
 @dataclass(frozen=True)
 class Allocation:
-    """The expenses of one kind, weighed against their goods."""
+    """Expenses that have been weighed against their goods; see :func:`allocate`."""
 
-    kind: ExpenseKind
+    slices: Slices
     split: Split
 
-    @property
-    def clustered_by_month(self) -> bool:
-        """Whether the bulk of the mart rows comes in tasks that each hold one month, ready to be written."""
-        return self.kind != DIRECT and self.split.has_large_pools
-
-    def mart_rows(self) -> DataFrame:
-        """The allocated amounts in the shape of the mart. Shares without a department are left out."""
-        placed = self.split.settled.where(F.col("department_id").isNotNull())
-        if self.kind == DIRECT:
-            # A registrar can bill one good through several transfers. Other pairs are unique already.
-            return placed.groupBy(*MART_KEY).agg(F.sum("allocated").cast(MONEY).alias("amount"))
-        return placed.select(*MART_KEY, F.col("allocated").alias("amount"))
+    def shares(self, *kinds: ExpenseKind) -> DataFrame:
+        """The amounts that reach the mart, of some kinds or of all, in the mart's columns.
+
+        A mart key can occur twice here. Reports that only add amounts up need nothing more.
+        """
+        placed = self.split.settled.where("department_id is not null")
+        if kinds:
+            placed = placed.where(F.col("kind").isin(*(kind.code for kind in kinds)))
+        return placed.selectExpr(*MART_KEY, "allocated as amount")
+
+    def mart_rows(self, *kinds: ExpenseKind) -> DataFrame:
+        """As :meth:`shares`, with one row per key.
+
+        Only direct shares need adding up, since a registrar can bill one good through several transfers.
+        """
+        kinds = kinds or tuple(self.slices)
+        parts = []
+        if DIRECT in kinds:
+            parts.append(self.shares(DIRECT).groupBy(*MART_KEY).agg(F.sum("amount").cast(MONEY).alias("amount")))
+        if others := [kind for kind in kinds if kind != DIRECT]:
+            parts.append(self.shares(*others))
+        return union_all(parts)
+
+    def is_clustered_by_month(self, kind: ExpenseKind) -> bool:
+        """Whether the bulk of a kind's rows comes in tasks that each hold one month, ready to be written."""
+        return kind != DIRECT and self.split.has_large_pools
 
     def unallocated(self) -> DataFrame:
         """The expenses that do not fully reach the mart, each with the first ``reason`` that applies."""
         reason = (
-            F.when(F.col("amount").isNull(), "null_amount")
-            .when(F.col("pairs").isNull(), "no_goods")
+            F.when(F.isnull("amount"), "null_amount")
+            .when(F.isnull("pairs"), "no_goods")
             .when(F.col("weight_total") == 0, "zero_basis")
             .when(F.col("incomplete"), "no_department")
         )
-        judged = self.split.charges.select(*EXPENSE_KEY, "amount", reason.alias("reason"))
-        return judged.where(F.col("reason").isNotNull())
+        return self.split.charges.select(*EXPENSE_KEY, "amount", reason.alias("reason")).where("reason is not null")
 
     def rejects(self) -> DataFrame:
-        """The money that the mart cannot hold. Together with the mart rows it adds up to the register."""
-        expenses = self.unallocated().where(F.col("reason") != "no_department")
-        shares = self.split.settled.where(F.col("incomplete") & F.col("department_id").isNull()).select(
-            *EXPENSE_KEY, "goods_id", F.col("allocated").alias("amount"), F.lit("no_department").alias("reason")
-        )
-        return shares.unionByName(expenses, allowMissingColumns=True).select(*MART_REJECTS.columns)
+        """The money that the mart cannot hold. Together with the mart rows it adds up to the registers."""
+        rejected = self.unallocated().where("reason != 'no_department'").selectExpr("*", "string(null) as goods_id")
+        # A warehouse expense is shared within its own department, so none of its shares lacks one.
+        if kinds := [kind.code for kind in self.slices if kind != WAREHOUSE]:
+            rejected = rejected.unionByName(
+                self.split.settled.where(F.col("kind").isin(kinds))
+                .where("incomplete and department_id is null")
+                .selectExpr(*EXPENSE_KEY, "goods_id", "allocated as amount", "'no_department' as reason")
+            )
+        return rejected.select(*MART_REJECTS.columns)
 
 
 def allocate(
-    tables: Tables,
-    kind: ExpenseKind,
-    months: Months = None,
-    policy: Policy = STANDARD,
-    registrars: DataFrame | None = None,
+    tables: Tables, kinds: Sequence[ExpenseKind] = EXPENSE_KINDS, months: Months = None, policy: Policy = STANDARD
 ) -> Allocation:
-    """Allocate one kind of expense: all of it, or that of some months or of some ``registrar_id`` values.
+    """Allocate some kinds of expense, in some months or in all."""
+    return allocate_slices(tables, dict.fromkeys(kinds, months), policy)
 
-    No total weight spans two months or two registrars, so a part gets the same rows as in the whole.
-    """
-    expenses = expense_rows(tables, kind, months)
-    if registrars is not None:
-        expenses = expenses.join(registrars, "registrar_id", "left_semi")
-    if kind == DIRECT:
-        everything = months is None and registrars is None
-        basis = bases.transfer_basis(tables, None if everything else expenses, policy)
-    elif kind == WAREHOUSE:
-        basis = bases.dispatch_basis(tables, months, policy)
-    else:
-        basis = bases.export_basis(tables, months, policy)
-    return Allocation(kind, weigh(expenses, basis, _split_rule(kind, policy)))
-
-
-def allocate_each(
-    tables: Tables, kinds: Sequence[ExpenseKind] = EXPENSE_KINDS, months: Months = None, policy: Policy = STANDARD
-) -> list[Allocation]:
-    """Allocate several kinds side by side."""
-    return run_together(tables.spark, [partial(allocate, tables, kind, months, policy) for kind in kinds])
 
+def allocate_slices(
+    tables: Tables, slices: Slices, policy: Policy = STANDARD, registrars: DataFrame | None = None
+) -> Allocation:
+    """Allocate the given months of each kind, perhaps only for some ``registrar_id`` values.
 
-def cost_mart(
-    tables: Tables, kinds: Sequence[ExpenseKind] = EXPENSE_KINDS, months: Months = None, policy: Policy = STANDARD
-) -> DataFrame:
-    """The mart as it follows from the tables, without storing it."""
-    return union_all(allocation.mart_rows() for allocation in allocate_each(tables, kinds, months, policy))
+    No total weight spans two months or two registrars, so a part gets the same rows as in the whole.
+    """
+    expenses, goods = [], []
+    for kind, months in slices.items():
+        rows = expense_rows(tables, kind, months)
+        if registrars is not None:
+            rows = rows.join(registrars, "registrar_id", "left_semi")
+        if kind == DIRECT:
+            bearers = bases.carried_goods(tables, None if months is None and registrars is None else rows)
+        elif kind == WAREHOUSE:
+            bearers = bases.dispatched_goods(tables, months, policy)
+        else:
+            bearers = bases.exported_goods(tables, months, policy)
+        expenses.append(rows)
+        goods.append(bearers.selectExpr(*_pool_columns(kind), "goods_id", "department_id", "copies"))
+    basis = bases.with_weights(union_all(goods), tables, policy)
+    return Allocation(slices, weigh(_with_denominator(union_all(expenses)), basis, _split_rule(policy)))
 
 
 def explain_direct(tables: Tables, months: Months = None, policy: Policy = STANDARD) -> DataFrame:
     """The working behind direct allocations: one row per expense, good and header row of the transfer."""
-    basis = (
+    goods = (
         bases.with_linked_goods(bases.transfer_departures(tables), tables)
-        .join(bases.weighted_goods(tables, policy), "goods_id")
         .withColumnRenamed("transfer_id", "goods_doc_id")
+        .selectExpr(*_pool_columns(DIRECT), "goods_id", "department_id", "transfer_date")
     )
-    rule = replace(_split_rule(DIRECT, policy), copies=None, more_ties=("registrar_type", "transfer_date"))
-    return weigh(expense_rows(tables, DIRECT, months), basis, rule).ranked.select(
+    expenses = _with_denominator(expense_rows(tables, DIRECT, months))
+    rule = replace(_split_rule(policy), copies=None, more_ties=("registrar_type", "transfer_date"))
+    return weigh(expenses, bases.with_weights(goods, tables, policy), rule).ranked.selectExpr(
         *DIRECT.register.key,
         "goods_id",
         "transfer_date",
         "department_id",
-        F.col("weight").alias("basis"),
-        F.col("weight_total").alias("basis_total"),
+        "weight as basis",
+        "weight_total as basis_total",
         "share",
         "share_rank",
         "correction",
-        F.col("allocated").alias("amount"),
+        "allocated as amount",
     )
 
 
-def _split_rule(kind: ExpenseKind, policy: Policy) -> SplitRule:
-    rule = replace(SPLIT_RULES[kind], precision=policy.precision)
-    return replace(rule, denominator=rule.group) if policy.strictly_proportional else rule
+def _pool_columns(kind: ExpenseKind) -> list[str]:
+    return [f"{_POOLS[kind]} as pool", f"'{kind.code}' as kind"]
+
+
+def _with_denominator(expenses: DataFrame) -> DataFrame:
+    """A registrar's expenses of a month share one total weight; direct ones only per document and category."""
+    return expenses.selectExpr("*", f"if(kind = '{DIRECT.code}', cost_category_id, null) as direct_category_id")
+
+
+def _split_rule(policy: Policy) -> SplitRule:
+    shared_total = ("registrar_id", "month", "type_expense", "goods_doc_id", "direct_category_id")
+    return SplitRule(
+        pool=("pool", "kind"),
+        group=SETTLEMENT_KEY,
+        denominator=() if policy.strictly_proportional else shared_total,
+        recipient=("goods_id", "department_id"),
+        copies="copies",
+        precision=policy.precision,
+    )

@@ -1,7 +1,7 @@
 """Which goods bear which expenses, and with what weight.
 
-A basis has one row per pool, department and good, with the good's ``weight`` and ``copies``, the number of
-times that it counts there. No basis mentions an expense, so the large joins run once, before the fan-out.
+A basis has one row per pool, department and good, with ``copies``, the number of times that the good counts
+there. No basis mentions an expense, so the large joins run once, before the fan-out.
 """
 
 from __future__ import annotations
@@ -72,19 +72,19 @@ class Policy:
 STANDARD = Policy()
 
 
-def weighted_goods(tables: Tables, policy: Policy = STANDARD) -> DataFrame:
-    """``goods_id`` and ``weight`` of the goods that have a weight; zero and negative ones stay."""
+def with_weights(basis: DataFrame, tables: Tables, policy: Policy = STANDARD) -> DataFrame:
+    """Keep the rows of known goods that have a ``weight``, and add it. Zero and negative weights stay."""
     goods = tables.read(GOODS).select(F.col("id").alias("goods_id"), policy.weight().alias("weight"))
-    return goods.where(F.col("weight").isNotNull())
+    return basis.join(goods.where("weight is not null"), "goods_id")
 
 
 def transfer_departures(tables: Tables) -> DataFrame:
     """``transfer_id``, ``transfer_date`` and ``department_id`` of the headers with a known out warehouse."""
-    departments = tables.read(WAREHOUSES).select(F.col("id").alias("out_warehouse_id"), "department_id")
+    departments = tables.read(WAREHOUSES).selectExpr("id as out_warehouse_id", "department_id")
     return (
         tables.read(TRANSFERS)
         .join(departments, "out_warehouse_id")
-        .select(F.col("id").alias("transfer_id"), F.col("date").alias("transfer_date"), "department_id")
+        .selectExpr("id as transfer_id", "date as transfer_date", "department_id")
     )
 
 
@@ -93,7 +93,7 @@ def with_linked_goods(transfers: DataFrame, tables: Tables) -> DataFrame:
     return tables.read(TRANSFER_LINKS).select("transfer_id", "goods_id").join(transfers, "transfer_id")
 
 
-def transfer_basis(tables: Tables, documents: DataFrame | None = None, policy: Policy = STANDARD) -> DataFrame:
+def carried_goods(tables: Tables, documents: DataFrame | None = None) -> DataFrame:
     """The basis of direct expenses, pooled by ``goods_doc_id``: the goods on each transfer.
 
     A good counts once per header row of its transfer, whatever the date. ``documents`` narrows the work to
@@ -101,28 +101,24 @@ def transfer_basis(tables: Tables, documents: DataFrame | None = None, policy: P
     """
     departures = transfer_departures(tables)
     if documents is not None:
-        wanted = documents.select(F.col("goods_doc_id").alias("transfer_id")).distinct()
+        wanted = documents.selectExpr("goods_doc_id as transfer_id").distinct()
         departures = departures.join(wanted, "transfer_id", "left_semi")
     headers = totals(departures, ["transfer_id", "department_id"], copies=F.count("*"))
-    return (
-        with_linked_goods(headers, tables)
-        .join(weighted_goods(tables, policy), "goods_id")
-        .withColumnRenamed("transfer_id", "goods_doc_id")
-    )
+    return with_linked_goods(headers, tables).withColumnRenamed("transfer_id", "goods_doc_id")
 
 
-def dispatch_basis(tables: Tables, months: Months = None, policy: Policy = STANDARD) -> DataFrame:
+def dispatched_goods(tables: Tables, months: Months = None, policy: Policy = STANDARD) -> DataFrame:
     """The basis of warehouse expenses, pooled by ``month`` and ``department_id``: the goods sent off.
 
     The sender's department must be known, and a scan counts once per header row of its transfer.
     """
-    known = tables.read(DEPARTMENTS).select(F.col("id").alias("department_id"))
+    known = tables.read(DEPARTMENTS).selectExpr("id as department_id")
     senders = (
         tables.read(WAREHOUSES)
-        .select(F.col("id").alias("sender_warehouse_id"), "department_id")
+        .selectExpr("id as sender_warehouse_id", "department_id")
         .join(known, "department_id", "left_semi")
     )
-    transfer_ids = tables.read(TRANSFERS).select(F.col("id").alias("registrar_id"))
+    transfer_ids = tables.read(TRANSFERS).selectExpr("id as registrar_id")
     return (
         in_months(tables.read(LOCATIONS), months)
         .where(F.col("goods_status") == policy.dispatched_status)
@@ -130,27 +126,26 @@ def dispatch_basis(tables: Tables, months: Months = None, policy: Policy = STAND
         .join(totals(transfer_ids, ["registrar_id"], headers=F.count("*")), "registrar_id")
         .groupBy("month", "department_id", "goods_id")
         .agg(F.sum("headers").alias("copies"))
-        .join(weighted_goods(tables, policy), "goods_id")
     )
 
 
 def exports(tables: Tables, months: Months = None, policy: Policy = STANDARD) -> DataFrame:
     """``transfer_id``, ``month`` and ``department_id`` of the loadings that leave the origin country."""
-    countries = tables.read(COUNTRIES).select(F.col("id").alias("country_id"), F.col("name").alias("country"))
+    countries = tables.read(COUNTRIES).selectExpr("id as country_id", "name as country")
     warehouses = tables.read(WAREHOUSES).join(countries, "country_id")
     at_origin = F.col("country") == policy.origin_country
-    origins = warehouses.where(at_origin).select(F.col("id").alias("out_warehouse_id"), "department_id")
-    abroad = warehouses.where(~at_origin).select(F.col("id").alias("in_warehouse_id"))
+    origins = warehouses.where(at_origin).selectExpr("id as out_warehouse_id", "department_id")
+    abroad = warehouses.where(~at_origin).selectExpr("id as in_warehouse_id")
     return (
         in_months(tables.read(TRANSFERS), months)
         .where(F.col("type_transfer") == policy.export_type)
         .join(origins, "out_warehouse_id")
         .join(abroad, "in_warehouse_id", "left_semi")
-        .select(F.col("id").alias("transfer_id"), "month", "department_id")
+        .selectExpr("id as transfer_id", "month", "department_id")
     )
 
 
-def export_basis(tables: Tables, months: Months = None, policy: Policy = STANDARD) -> DataFrame:
+def exported_goods(tables: Tables, months: Months = None, policy: Policy = STANDARD) -> DataFrame:
     """The basis of general expenses, pooled by ``month``: the goods loaded for export."""
     headers = totals(
         exports(tables, months, policy), ["transfer_id", "month", "department_id"], headers=F.count("*")
@@ -159,5 +154,4 @@ def export_basis(tables: Tables, months: Months = None, policy: Policy = STANDAR
         with_linked_goods(headers, tables)
         .groupBy("month", "department_id", "goods_id")
         .agg(F.sum("headers").alias("copies"))
-        .join(weighted_goods(tables, policy), "goods_id")
     )

@@ -15,12 +15,12 @@ def without(rows: DataFrame, removals: Sequence[DataFrame]) -> DataFrame:
     kept = rows
     for keys in removals:
         kept = kept.join(keys, keys.columns, "left_anti")
-    return kept.select(*rows.columns)
+    return kept.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def matching(rows: DataFrame, removals: Sequence[DataFrame]) -> DataFrame:
     """The rows that :func:`without` drops, once for each of ``removals`` that they match."""
-    return union_all([rows.limit(0), *(rows.join(keys, keys.columns, "left_semi") for keys in removals)])
+    return union_all([rows.join(keys, keys.columns, "left_semi") for keys in removals] or [rows.limit(0)])
 
 
 def replace_scope(target: DataFrame, rows: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlane.operators.groups import totals, union_all
-from costlane.runtime import materialize
+from costlane.operators.groups import totals
+from costlane.runtime import broadcast_if_few, measured
 
 
 def trace_to_roots(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
@@ -22,28 +22,19 @@ def trace_to_roots(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     Gives ``node``, the ``root`` reached, the ``depth`` in steps, and each of the ``summed`` columns added up
     over the path with both its ends. All but ``node`` are null if the path runs into a cycle.
     """
-    types = dict(nodes.dtypes)
-    paths = materialize(
-        _with_known_parent(nodes).select(
-            "node", "next", F.col("node").alias("root"), F.lit(0).cast("bigint").alias("depth"), *summed
-        )
-    )
-    is_open = F.col("next").isNotNull()
+    start = _with_known_parent(nodes).selectExpr("node", "next", "node as root", "0L as depth", *summed)
+    paths, found = measured(start, open=F.count("next"))
     open_before = None
     # Once a pass closes no path, the open ones can only be going around in cycles.
-    while (open_now := paths.where(is_open).count()) not in (0, open_before):
-        open_before = open_now
-        onward = paths.select(F.col("node").alias("next"), F.struct(*paths.columns[1:]).alias("onward"))
-        extended = paths.where(is_open).join(onward, "next").select(
-            "node",
-            "onward.next",
-            "onward.root",
-            (F.col("depth") + F.col("onward.depth") + 1).alias("depth"),
-            *((F.col(name) + F.col("onward")[name]).cast(types[name]).alias(name) for name in summed),
+    while found.open not in (0, open_before):
+        open_before = found.open
+        onward = broadcast_if_few(paths.selectExpr("node as next", "struct(*) as onward"), found.rows)
+        extended = paths.join(onward, "next").selectExpr(
+            "node", "onward.next", "onward.root", "depth + onward.depth + 1", *_added(nodes, summed, "onward")
         )
-        paths = materialize(paths.where(~is_open).unionByName(extended))
-    results = (F.when(~is_open, F.col(name)).alias(name) for name in ("root", "depth", *summed))
-    return paths.withColumn("depth", F.col("depth").try_cast("int")).select("node", *results)
+        paths, found = measured(paths.where("next is null").union(extended).hint("rebalance"), open=F.count("next"))
+    results = (f"if(next is null, {name}, null) as {name}" for name in ("root", "depth", *summed))
+    return paths.withColumn("depth", F.col("depth").try_cast("int")).selectExpr("node", *results)
 
 
 def subtree_totals(nodes: DataFrame, summed: Sequence[str]) -> DataFrame:
@@ -53,35 +44,27 @@ def subtree_totals(nodes: DataFrame, summed: Sequence[str]) -> DataFrame:
     """
     types = dict(nodes.dtypes)
     sums = {name: F.sum(name).cast(types[name]) for name in summed}
-    own = materialize(_with_known_parent(nodes).select("node", "next", *summed))
+    own, size = measured(_with_known_parent(nodes).select("node", "next", *summed))
 
     # After k passes a node holds the sums from less than 2**k steps below it, and points 2**k steps up.
     state, receivers, receivers_before = own, None, -1
     while receivers not in (0, receivers_before):
-        from_below = totals(state.where(F.col("next").isNotNull()), ["next"], **sums)
-        jumps = state.select(F.col("node").alias("next"), F.col("next").alias("jump"))
-        state = materialize(
-            state.join(jumps, "next", "left")
-            .join(from_below.select(F.col("next").alias("node"), F.struct(*summed).alias("got")), "node", "left")
-            .select(
-                "node",
-                F.col("jump").alias("next"),
-                F.col("got").isNotNull().alias("receives"),
-                *(
-                    (F.col(name) + F.zeroifnull(F.col("got")[name])).cast(types[name]).alias(name)
-                    for name in summed
-                ),
-            )
+        jumps = state.selectExpr("node as next", "next as jump")
+        from_below = totals(state, ["next"], **sums).selectExpr("next as node", "struct(*) as got")
+        state, found = measured(
+            state.join(broadcast_if_few(jumps, size.rows), "next", "left")
+            .join(broadcast_if_few(from_below, size.rows), "node", "left")
+            .selectExpr("node", "jump as next", "got is not null as receives", *_added(nodes, summed, "got")),
+            receivers=F.count_if("receives"),
         )
-        receivers_before, receivers = receivers, state.where("receives").count()
+        receivers_before, receivers = receivers, found.receivers
 
-    finished = state.where(~F.col("receives")).select("node", *summed)
+    finished = state.where("not receives").select("node", *summed)
     if not receivers:
         return finished
 
     # Nodes that never stop receiving lie on a cycle, and get everything that points into that cycle.
-    cycle_links = own.join(state.where("receives"), "node", "left_semi").select("node", "next")
-    cycles = connected_components(cycle_links)
+    cycles = connected_components(own.join(state.where("receives"), "node", "left_semi").select("node", "next"))
     per_cycle = totals(
         own.drop("next")
         .join(state.select("node", "next"), "node")
@@ -93,22 +76,29 @@ def subtree_totals(nodes: DataFrame, summed: Sequence[str]) -> DataFrame:
 
 
 def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``node`` values of the seeds, and of all that ``links`` lead to from ``parent`` to ``node``."""
-    found = [materialize(seeds.select("node").distinct())]
-    links = materialize(links.select("node", "parent").dropna().join(found[-1], "node", "left_anti"))
-    while True:
-        frontier = found[-1].withColumnRenamed("node", "parent")
-        reached = materialize(links.join(frontier, "parent", "left_semi").select("node").distinct())
-        if reached.isEmpty():
-            return union_all(found)
-        found.append(reached)
+    """The ``node`` values of the seeds, and of all that ``links`` lead to from ``parent`` to ``node``.
 
+    A node may be listed more than once.
+    """
+    # A row without a parent says that its node has been reached.
+    start = links.select("node", "parent").dropna().unionByName(seeds.select("node"), allowMissingColumns=True)
+    state, found = measured(start, reached=F.count_if(F.isnull("parent")))
+    reached_before = 0
+    while reached_before < found.reached < found.rows:
+        reached_before = found.reached
         # A parent that nothing leads to is a dead end, and one with a single way in can be stepped over.
-        pending = links.join(reached, "node", "left_anti")
-        ways_in = totals(pending, ["node"], ways=F.count("*"), only_way=F.min("parent"))
-        live_parents = ways_in.unionByName(reached, allowMissingColumns=True).withColumnRenamed("node", "parent")
-        shortcut = F.when(F.col("ways") == 1, F.col("only_way")).otherwise(F.col("parent"))
-        links = materialize(pending.join(live_parents, "parent").select("node", shortcut.alias("parent")).distinct())
+        ways_in = totals(
+            state,
+            ["node"],
+            is_reached=F.expr("bool_or(parent is null)"),
+            only_way=F.expr("if(min(parent) = max(parent), min(parent), null)"),
+        )
+        advanced = state.join(broadcast_if_few(ways_in.withColumnRenamed("node", "parent"), found.rows), "parent")
+        advanced = advanced.selectExpr("node", "if(is_reached, null, coalesce(only_way, parent))")
+        state, found = measured(
+            state.where("parent is null").union(advanced).hint("rebalance"), reached=F.count_if(F.isnull("parent"))
+        )
+    return state.where("parent is null").select("node")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -117,33 +107,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour with the lowest hash, or stays if its own is lower.
     The hash changes from pass to pass, so no order of the ids can slow that down.
     """
-    forward = links.toDF("node", "other")
-    remaining = materialize(forward.unionByName(links.toDF("other", "node")).distinct())
+    both_ways = links.toDF("one", "another").selectExpr("stack(2, one, another, another, one) as (node, other)")
+    remaining, left = measured(both_ways.distinct())
     merges: list[DataFrame] = []
-    while not merges or not remaining.isEmpty():
+    while not merges or left.rows:
         lowest = F.min(F.least(_shuffled("node", len(merges)), _shuffled("other", len(merges))))
-        merged = materialize(remaining.groupBy("node").agg(lowest["node"].alias("component")))
-        merges.append(merged)
-        remaining = materialize(
-            remaining.join(merged, "node")
-            .join(merged.toDF("other", "other_component"), "other")
-            .where(F.col("component") != F.col("other_component"))
-            .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
+        merged, nodes = measured(remaining.groupBy("node").agg(lowest["node"].alias("component")))
+        merges.append(broadcast_if_few(merged, nodes.rows) if merges else merged)
+        lookup = broadcast_if_few(merged, nodes.rows)
+        remaining, left = measured(
+            remaining.join(lookup, "node")
+            .join(lookup.toDF("other", "other_component"), "other")
+            .where("component != other_component")
+            .selectExpr("component as node", "other_component as other")
             .distinct()
         )
-    return reduce(_followed_by, reversed(merges))
+    return reduce(_followed_by, merges)
 
 
 def _with_known_parent(nodes: DataFrame) -> DataFrame:
     """Add ``next``: the parent if it is a node, else null."""
-    known = nodes.select(F.col("node").alias("parent"), F.col("node").alias("next"))
-    return nodes.join(known, "parent", "left")
+    return nodes.join(nodes.selectExpr("node as parent", "node as next"), "parent", "left")
+
+
+def _added(nodes: DataFrame, summed: Sequence[str], struct: str) -> list[str]:
+    """SQL that adds to each column the field of the same name in a struct that may be null."""
+    types = dict(nodes.dtypes)
+    return [f"cast({name} + zeroifnull({struct}.{name}) as {types[name]}) as {name}" for name in summed]
 
 
 def _shuffled(column: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("node"))
+    return F.expr(f"struct(xxhash64({column}, {seed}) as hash, {column} as node)")
 
 
-def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
     joined = earlier.join(later.toDF("component", "final"), "component", "left")
-    return joined.select("node", F.coalesce("final", "component").alias("component"))
+    return joined.selectExpr("node", "coalesce(final, component) as component")

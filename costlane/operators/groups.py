@@ -6,14 +6,13 @@ large part of the table stays spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costlane.runtime import materialize
+from costlane.runtime import materialize, measured, task_count, task_rows
 
 
 class Running(NamedTuple):
@@ -23,6 +22,10 @@ class Running(NamedTuple):
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        """The result for a window's rows together with those that ``carried`` stands for."""
+        return self.combine(self.aggregate(self.value).over(window), carried)
+
 
 def running_sum(value: Column | str) -> Running:
     return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
@@ -38,12 +41,18 @@ def running_max(value: Column | str) -> Running:
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+    parts = list(parts)
+    # Each union analyses its whole plan, so many parts are united by halves rather than one by one.
+    middle = len(parts) // 2
+    return union_all(parts[:middle]).unionByName(union_all(parts[middle:])) if middle else parts[0]
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The row count of the most frequent key."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def groups_fit_tasks(rows: DataFrame, count: int, keys: Sequence[str]) -> bool:
+    """Whether no key has too many of ``count`` rows for one task. Few rows need no closer look."""
+    limit = task_rows(rows.sparkSession)
+    if count <= limit or not keys:
+        return count <= limit
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty()
 
 
 def totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -75,13 +84,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def striped(rows: DataFrame, order: Sequence[Column | str], stripes: int | None = None) -> DataFrame:
+def striped(rows: DataFrame, order: Sequence[Column | str], stripes: int) -> DataFrame:
     """Cut sorted rows into ranges of about equal size, numbered in a ``stripe`` column.
 
     The bounds come from a sample, so the result is materialized: every reader must see the same stripes.
     """
-    ranged = rows.repartitionByRange(stripes, *order) if stripes else rows.repartitionByRange(*order)
-    return materialize(ranged.withColumn("stripe", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(stripes, *order).withColumn("stripe", F.spark_partition_id()))
 
 
 def with_preceding(
@@ -89,11 +97,25 @@ def with_preceding(
 ) -> DataFrame:
     """Give each row aggregates over the rows that sort before it in its group.
 
-    A window runs inside each stripe. What the earlier stripes of a group add is worked out from one total
-    per stripe and carried in. ``order`` should tell all rows of a group apart.
+    ``order`` should tell all rows of a group apart. A plain window serves if every group fits a task.
     """
-    stripes = striped(rows, [*keys, *order])
-    earlier_stripes = Window.partitionBy(*keys).orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
+    rows, found = measured(rows)
+    if not groups_fit_tasks(rows, found.rows, keys):
+        stripes = striped(rows, [*keys, *order], task_count(rows.sparkSession, found.rows))
+        return _with_preceding_in_stripes(stripes, keys, order, measures)
+    earlier_rows = _earlier(keys, order)
+    return rows.withColumns({name: measure.over(earlier_rows, F.lit(None)) for name, measure in measures.items()})
+
+
+def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_preceding_in_stripes(
+    stripes: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Running]
+) -> DataFrame:
+    """Run a window inside each stripe, and carry in one total for the earlier stripes of the group."""
+    earlier_stripes = _earlier(keys, ["stripe"])
     carried = (
         stripes.groupBy(*keys, "stripe")
         .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
@@ -102,13 +124,8 @@ def with_preceding(
         .where("_continues")
         .select(*keys, "stripe", F.struct(*measures).alias("_carried"))
     )
-    earlier_rows = (
-        Window.partitionBy(*keys, "stripe").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    values = {
-        name: measure.combine(measure.aggregate(measure.value).over(earlier_rows), F.col("_carried")[name])
-        for name, measure in measures.items()
-    }
+    earlier_rows = _earlier([*keys, "stripe"], order)
+    values = {name: measure.over(earlier_rows, F.col("_carried")[name]) for name, measure in measures.items()}
     # Only one group can run on from the stripe before, so at most one row per stripe is broadcast.
     joined = join_null_safe(stripes, F.broadcast(carried), [*keys, "stripe"], "left")
     return joined.withColumns(values).drop("stripe", "_carried")

@@ -1,35 +1,47 @@
 """Reduce any number of packages to their net effect on the tables.
 
 Taken one at a time, each accepted block replaces the rows of the scope values that it names, and after each
-clean package the queue of tombstones is applied. The same end state follows from two facts:
+clean package the queue of tombstones is applied. The same end state follows from three facts:
 
 * a scope value's rows are those of the last block that names it;
-* a row is deleted if a tombstone for it is applied after the row's package or a later one, and a tombstone is
-  applied after the first clean package from its own on.
+* a tombstone is applied after the first clean package from its own on;
+* there it acts on a scope value like one more block, without rows. Through any other column it deletes the
+  rows that came in that package or before.
 
-Neither depends on the stored rows, so each table is read and changed once however long the log is.
+None depends on the stored rows, so each table is read and changed once however long the log is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlane.catalog.freight import FREIGHT, QUEUE
 from costlane.catalog.specs import Catalog, Source
-from costlane.operators.changes import last_block_wins, matching, without
-from costlane.operators.groups import running_min, with_preceding
-from costlane.operators.packages import CLEAN, LOAD_ORDER, accepted_rows, judge_packages, typed_rows
+from costlane.operators.changes import without
+from costlane.operators.groups import latest, running_min, with_preceding
+from costlane.operators.packages import (
+    CLEAN,
+    LOAD_ORDER,
+    accepted_rows,
+    judge_for,
+    judge_packages,
+    typed_rows,
+    typed_values,
+)
 from costlane.operators.tombstones import Deletions, deletions
-from costlane.runtime import run_together, spool
+from costlane.runtime import broadcast_if_few, measured, run_together, spool, task_count
 from costlane.sources.tables import Tables
 
+_AFTER_ALL_BLOCKS = 2**31 - 1
 
-def stage_packages(packages: DataFrame, catalog: Catalog, *, atomic: bool = False) -> DataFrame:
-    """Judge packages once for all later steps. Only those that are not clean keep their ``body``.
+
+def judge_for_load(packages: DataFrame, catalog: Catalog, *, atomic: bool = False) -> DataFrame:
+    """Judged packages, of which only those that are not clean keep their ``body``.
 
     With ``atomic``, a package that is not clean has no accepted blocks at all.
     """
@@ -38,73 +50,84 @@ def stage_packages(packages: DataFrame, catalog: Catalog, *, atomic: bool = Fals
     if atomic:
         counts = {name: F.when(clean, F.col(name)).otherwise(0) for name in ("accepted_blocks", "accepted_rows")}
         judged = judged.withColumns({"accepted": F.when(clean, F.col("accepted")), **counts})
-    return spool(judged.withColumn("body", F.when(~clean, F.col("body"))), "packages")
+    return judged.withColumn("body", F.when(~clean, F.col("body")))
 
 
 @dataclass(frozen=True)
 class NetChanges:
-    """What a run of packages does to the tables; see :func:`net_changes`."""
+    """What a run of packages does to the tables; see :func:`net_changes`.
+
+    Attributes:
+        rows: the accepted rows that no later block replaces, for all tables.
+        scopes: each ``table_name`` and ``scope`` value whose stored rows go.
+        scope_count: how many of those there are.
+        tables: the names of the tables that they belong to.
+        filled_tables: the names of those that get new rows.
+        deletions: the tombstones that are applied, if any are.
+    """
 
-    winners: DataFrame
-    sent_tables: frozenset[str]
+    rows: DataFrame
+    scopes: DataFrame
+    scope_count: int
+    tables: frozenset[str]
+    filled_tables: frozenset[str]
     deletions: Deletions | None
 
-    def touches(self, source: Source) -> bool:
-        """Whether the table may change."""
-        return source.table_name in self.sent_tables or bool(self._deleted_keys(source))
-
     def inserts(self, source: Source) -> DataFrame:
         """The new rows that are still there at the end."""
-        rows = typed_rows(self.winners, source)
-        for keys in self._deleted_keys(source, "applied_after"):
-            same_key = [F.col(name) == F.col("deleted")[name] for name in keys.columns[:-1]]
-            not_newer = F.col("package_id") <= F.col("deleted.applied_after")
-            rows = rows.join(keys.select(F.struct("*").alias("deleted")), [*same_key, not_newer], "left_anti")
+        rows = typed_rows(self.rows, source)
+        for keys in self._deleted_otherwise(source, "applied_after"):
+            same_key = [f"`{name}` = deleted.`{name}`" for name in keys.columns[:-1]]
+            is_deleted = F.expr(" and ".join([*same_key, "package_id <= deleted.applied_after"]))
+            rows = rows.join(keys.selectExpr("struct(*) as deleted"), is_deleted, "left_anti")
         return rows.drop(*LOAD_ORDER)
 
     def removals(self, source: Source) -> list[DataFrame]:
-        """The keys of the stored rows that go: replaced scope values and deleted objects."""
-        if source.table_name not in self.sent_tables:
-            return self._deleted_keys(source)
-        return [typed_rows(self.winners, source).select(*source.scope).distinct(), *self._deleted_keys(source)]
+        """The keys of the stored rows that go. There are none if the packages leave the table alone."""
+        if source.table_name not in self.tables:
+            return self._deleted_otherwise(source)
+        values = self.scopes.where(f"table_name = '{source.table_name}'").selectExpr("scope as `values`")
+        scopes = values.selectExpr(*typed_values(source)[: source.scope_width])
+        return [broadcast_if_few(scopes, self.scope_count), *self._deleted_otherwise(source)]
 
     def apply(self, source: Source, stored: DataFrame) -> DataFrame:
         """The table after the packages."""
-        kept = without(stored.select(*source.table.columns), self.removals(source))
+        kept = without(stored.selectExpr(*source.table.quoted_columns), self.removals(source))
         return kept.unionByName(self.inserts(source))
 
-    def differences(self, source: Source, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The key and ``columns`` of the rows that come or go, leaving out those that come back the same."""
-        compared = [*source.key, *columns]
-        going = matching(stored, self.removals(source)).select(*compared, F.lit(False).alias("comes"))
-        coming = self.inserts(source).select(*compared, F.lit(True).alias("comes"))
-        one_sided = F.bool_and("comes") == F.bool_or("comes")
-        sides = going.unionByName(coming).groupBy(*compared).agg(one_sided.alias("differs"))
-        return sides.where("differs").select(*compared)
-
-    def _deleted_keys(self, source: Source, *carried: str) -> list[DataFrame]:
-        return self.deletions.keys(source, *carried) if self.deletions else []
+    def _deleted_otherwise(self, source: Source, *carried: str) -> list[DataFrame]:
+        return self.deletions.keys(source, *carried, except_scope=True) if self.deletions else []
 
 
 def net_changes(
     staged: DataFrame, catalog: Catalog, sources: Sequence[Source] | None = None, queue: DataFrame | None = None
 ) -> NetChanges:
-    """The net effect of staged packages on all tables, or on those of ``sources``.
+    """The net effect of judged and spooled packages on all tables, or on those of ``sources``.
 
     ``queue`` holds the tombstones that were pending before. Without it nothing is deleted, and tombstones
     are loaded like the rows of any other table.
     """
-
-    def find_winners() -> tuple[DataFrame, frozenset[str]]:
-        rows = last_block_wins(accepted_rows(staged, sources), ["table_name", "scope"], LOAD_ORDER)
-        winners = spool(rows.drop("scope"), "winners", partition_by=["table_name"])
-        return winners, frozenset(winners.agg(F.collect_set("table_name")).first()[0])
-
-    def find_deletions() -> Deletions | None:
-        return None if queue is None else deletions(applied_tombstones(staged, queue), catalog)
-
-    (winners, sent_tables), due = run_together(staged.sparkSession, [find_winners, find_deletions])
-    return NetChanges(winners, sent_tables, due)
+    sent = accepted_rows(staged, sources)
+    scope = ["scope", "table_name"]
+    mentions = sent.select(*scope, *LOAD_ORDER)
+    due = None if queue is None else deletions(applied_tombstones(staged, queue), catalog)
+    if due:
+        as_blocks = ["applied_after as package_id", f"{_AFTER_ALL_BLOCKS} as block_pos"]
+        mentions = mentions.unionByName(due.scopes(sources or catalog.sources).selectExpr(*scope, *as_blocks))
+
+    last_mentions, found = measured(
+        latest(mentions, scope, LOAD_ORDER),
+        tables=F.collect_set("table_name"),
+        filled_tables=F.expr(f"collect_set(if(block_pos < {_AFTER_ALL_BLOCKS}, table_name, null))"),
+    )
+    # The join back is on scope and block, so a value that is sent over and over makes no hot key.
+    winners = sent.join(broadcast_if_few(last_mentions, found.rows), last_mentions.columns, "left_semi")
+    spark = staged.sparkSession
+    are_many = task_count(spark, found.rows) > 1
+    rows, scopes = run_together(
+        spark, [partial(_spool_by_table, part, are_many) for part in (winners.drop("scope"), last_mentions)]
+    )
+    return NetChanges(rows, scopes, found.rows, frozenset(found.tables), frozenset(found.filled_tables), due)
 
 
 def applied_tombstones(staged: DataFrame, queue: DataFrame) -> DataFrame:
@@ -114,41 +137,44 @@ def applied_tombstones(staged: DataFrame, queue: DataFrame) -> DataFrame:
     the nearest clean package last. Those already in the queue have no package and come before all others.
     """
     sent = typed_rows(accepted_rows(staged, [QUEUE]), QUEUE).select(*QUEUE.key, "package_id")
-    clean = staged.where(F.col("status") == CLEAN).select("package_id", F.col("package_id").alias("clean_id"))
+    clean = staged.where(F.col("status") == CLEAN).selectExpr("package_id", "package_id as clean_id")
     timeline = sent.unionByName(queue.select(*QUEUE.key), allowMissingColumns=True).unionByName(
         clean, allowMissingColumns=True
     )
     backwards = [F.desc_nulls_last("package_id"), F.asc_nulls_first("object_id")]
     return (
         with_preceding(timeline, [], backwards, next_clean_id=running_min("clean_id"))
-        .where(F.col("object_id").isNotNull() & F.col("next_clean_id").isNotNull())
+        .where("object_id is not null and next_clean_id is not null")
         .groupBy(*QUEUE.key)
         .agg(F.max("next_clean_id").alias("applied_after"))
     )
 
 
+def changes_to(
+    sources: Sequence[Source], packages: DataFrame, catalog: Catalog = FREIGHT, queue: DataFrame | None = None
+) -> NetChanges:
+    """The net effect of raw packages on some tables; with tombstones only if a ``queue`` is given."""
+    judged = judge_for(sources, packages, catalog) if queue is None else judge_packages(packages, catalog)
+    return net_changes(spool(judged.drop("body")), catalog, sources, queue)
+
+
 class LoadPreview:
-    """Some tables as a load would leave them; see :func:`preview_load`."""
+    """Tables as they would be after some changes, without changing anything."""
 
-    def __init__(self, tables: Tables, changes: NetChanges, sources: Sequence[Source]):
+    def __init__(self, tables: Tables, changes: NetChanges):
         self.spark = tables.spark
-        self._rows = {source: changes.apply(source, tables.read(source)) for source in sources}
+        self._tables, self._changes = tables, changes
 
     def __contains__(self, source: Source) -> bool:
-        return source in self._rows
+        return source in self._tables or source.table_name in self._changes.filled_tables
 
     def read(self, source: Source) -> DataFrame:
-        return self._rows[source]
-
-
-def preview_load(
-    tables: Tables,
-    packages: DataFrame,
-    sources: Sequence[Source],
-    catalog: Catalog = FREIGHT,
-    *,
-    with_tombstones: bool = True,
-) -> LoadPreview:
-    """The tables of ``sources`` as they would be after the packages, without changing anything."""
-    queue = tables.read(QUEUE) if with_tombstones else None
-    return LoadPreview(tables, net_changes(stage_packages(packages, catalog), catalog, sources, queue), sources)
+        if source not in self._tables:
+            return self._changes.inserts(source)
+        return self._changes.apply(source, self._tables.read(source))
+
+
+def _spool_by_table(rows: DataFrame, in_folders: bool) -> DataFrame:
+    """Spool rows so that reading one table skips the others. Few rows are not worth a folder per table."""
+    clustered = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name")
+    return spool(clustered, partition_by=["table_name"] if in_folders else [])

@@ -8,16 +8,16 @@ number of sources.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlane.catalog.specs import SPARK_TYPES, Catalog, Kind, Source
 from costlane.functions import values
-from costlane.functions.values import let
+from costlane.functions.values import constant, let
 
 # The keys of a block.
 NAME_KEY = "НаименованиеМетаданных"
@@ -71,8 +71,8 @@ def parse_blocks(body: Column) -> Column:
 
 def route(source_name: Column, catalog: Catalog) -> Column:
     """The declaration with exactly that source name, or null: ``table_name``, ``scope_width``, ``fields``."""
-    declarations = json.dumps({source.source_name: asdict(source) for source in catalog}, ensure_ascii=False)
-    return F.try_element_at(F.from_json(F.lit(declarations), f"map<string, {_DECLARATION_TYPE}>"), source_name)
+    declarations = {source.source_name: asdict(source) for source in catalog}
+    return F.try_element_at(constant(declarations, f"map<string, {_DECLARATION_TYPE}>"), source_name)
 
 
 def row_entries(row: Column) -> Column:
@@ -85,6 +85,15 @@ def key_used(entries: Column, field: Column) -> Column:
     return F.when(F.map_contains_key(entries, field["json_key"]), field["json_key"]).otherwise(field["name"])
 
 
+def sent_text(entries: Column, field: Column) -> Column:
+    """The text under :func:`key_used`. Asking whether a key is there is slow, so that comes last."""
+    by_name = entries[field["name"]]
+    return F.coalesce(
+        entries[field["json_key"]],
+        F.when(by_name.isNotNull() & ~F.map_contains_key(entries, field["json_key"]), by_name),
+    )
+
+
 def holds_string(row: Column, key: Column) -> Column:
     """Whether a row's value under a key is a JSON string; null if the key is missing."""
     return F.schema_of_variant(row.try_cast("map<string, variant>")[key]) == "STRING"
@@ -105,7 +114,7 @@ def check_row(row: Column, fields: Column) -> Column:
                 normalised = normalised.when(field["kind"] == kind.value, normalise(text))
             return let(normalised, lambda value: _cell(text, value, field))
 
-        return let(entries[key_used(entries, field)], check_text)
+        return let(sent_text(entries, field), check_text)
 
     return let(
         row_entries(row),
@@ -128,8 +137,16 @@ def judge_packages(packages: DataFrame, catalog: Catalog) -> DataFrame:
     * ``accepted_blocks`` and ``accepted_rows``: how many come before the first bad block.
     * ``accepted``: those blocks, for :func:`accepted_rows`.
     """
-    checked = F.transform(parse_blocks(F.col("body")), lambda block: _check_block(block, catalog))
-    return packages.withColumn("verdict", let(checked, _verdict)).select(*packages.columns, "verdict.*")
+    return packages.withColumn("verdict", _judge_body(catalog)).select(*packages.columns, "verdict.*")
+
+
+def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add only ``accepted``, and only as far as the last block of one of ``sources``.
+
+    What follows that block cannot change whether it is accepted, so it is not checked.
+    """
+    names = tuple(source.source_name for source in sources)
+    return packages.withColumn("accepted", _judge_body(catalog, names)["accepted"])
 
 
 def accepted_blocks(judged: DataFrame) -> DataFrame:
@@ -161,7 +178,7 @@ def typed_values(source: Source) -> list[str]:
 
 def typed_rows(rows: DataFrame, source: Source) -> DataFrame:
     """One source's accepted rows as its table's columns, followed by ``package_id`` and ``block_pos``."""
-    own = rows.where(F.col("table_name") == source.table_name)
+    own = rows.where(f"table_name = '{source.table_name}'")
     return own.selectExpr(*typed_values(source), "received_at as created_at", *LOAD_ORDER)
 
 
@@ -183,7 +200,8 @@ def sent_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
 def judged_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """As :func:`sent_blocks`, with whether each block is ``accepted``."""
     verdicts = judge_packages(packages, catalog).select(*packages.columns, "accepted_blocks")
-    accepted = F.col("block_pos") < F.col("accepted_blocks")
+    # From a plain comparison the optimizer would infer a null check, and judge each package again for it.
+    accepted = F.col("block_pos") < F.zeroifnull("accepted_blocks")
     return sent_blocks(verdicts, catalog).withColumn("accepted", accepted).drop("accepted_blocks")
 
 
@@ -198,6 +216,17 @@ def _numbered(array: Column | str, name: str) -> Column:
     return F.posexplode_outer(array).alias(f"{name}_pos", name)
 
 
+@cache
+def _judge_body(catalog: Catalog, up_to_last_of: tuple[str, ...] = ()) -> Column:
+    def leading(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block, place: F.when(block["source_name"].isin(*up_to_last_of), place + 1))
+        return F.slice(blocks, 1, F.zeroifnull(F.array_max(ends)))
+
+    blocks = parse_blocks(F.col("body"))
+    blocks = let(blocks, leading) if up_to_last_of else blocks
+    return let(F.transform(blocks, lambda block: _check_block(block, catalog)), _verdict)
+
+
 def _cell(text: Column, value: Column, field: Column) -> Column:
     fault = (
         F.when(value.isNotNull(), F.when(field["max_length"] < F.length(value), "too_long"))

@@ -4,32 +4,24 @@ Each *charge* is paired with the *basis* rows of its *pool*. A pair's share is t
 row's weight over the total weight, rounded. The rounded shares of a *group* of charges miss the group's sum
 by a gap. It is spread equally in whole steps, and the steps left over go to the highest shares.
 
-That last part needs each pair's rank in its group. Pools that fit a task are ranked with a window. A pool
-can also be a whole month of freight, and then no task may hold it: its basis is cut into stripes of
-neighbouring recipients and the pairs are only counted, per *cell* of equal share and stripe. The counts show
-in which cell the leftover steps run out, and only the pairs there and in the first cell are ever sorted.
+The pairs are the result, so there are many more of them than of charges or basis rows. They are formed last,
+in the task that settles them: all totals come from the two sides alone. How pairs are ranked within their
+group, which depends on the size of the pool, is in :mod:`costlane.operators.ranking`.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlane.functions import money
-from costlane.operators.groups import (
-    largest_group,
-    running_sum,
-    striped,
-    totals,
-    with_preceding,
-    with_totals,
-)
-from costlane.runtime import materialize, run_together, task_rows
+from costlane.operators.groups import groups_fit_tasks, union_all, with_totals
+from costlane.operators.ranking import StripedPools, WholePools
+from costlane.runtime import broadcast_if_few, materialize, measured, run_together, task_rows
 
 
 @dataclass(frozen=True)
@@ -38,8 +30,8 @@ class SplitRule:
 
     Attributes:
         pool: columns of both sides; a charge is paired with the basis rows that agree in them.
-        group: columns of the charges that are settled together. They are never null, and a group lies
-            within one pool and one denominator.
+        group: columns of the charges that are settled together. A group lies within one pool and one
+            denominator.
         recipient: columns of the basis that say who gets a share. They break ties, ascending and with
             nulls last.
         denominator: columns of the charges whose pairs share one total weight; the group if left out.
@@ -64,32 +56,18 @@ class SplitRule:
     def step(self) -> int:
         return money.step_units(self.precision)
 
-    @property
-    def settled_by(self) -> list[str]:
-        return list(dict.fromkeys([*self.pool, *self.group]))
-
-    @property
-    def cell(self) -> list[str]:
-        return [*self.settled_by, "_share", "stripe"]
-
-    @property
-    def tie_order(self) -> list[Column]:
-        return [F.asc_nulls_last(name) for name in (*self.recipient, *self.more_ties)]
-
 
 class Split:
     """Charges that have been weighed against their pools; see :func:`weigh`."""
 
-    def __init__(self, rule: SplitRule, charges: DataFrame, basis: DataFrame):
+    def __init__(self, rule: SplitRule, charges: DataFrame, pools: Sequence[WholePools | StripedPools]):
         self.rule = rule
         self._charges = charges
-        splittable = charges.where(F.col("_amount").isNotNull() & (F.col("_weight_total") != 0))
-        self._small_pairs = _pair(splittable.where(~F.col("_large")), basis, rule)
-        self._large_pairs = _pair_in_stripes(splittable.where("_large"), basis, rule)
+        self._pools = pools
 
     @property
     def has_large_pools(self) -> bool:
-        return self._large_pairs is not None
+        return any(isinstance(pools, StripedPools) for pools in self._pools)
 
     @cached_property
     def charges(self) -> DataFrame:
@@ -97,33 +75,28 @@ class Split:
 
         ``incomplete`` is true if a recipient column is null in one of its pairs.
         """
-        return self._charges.select(
-            *_given_columns(self._charges),
-            money.from_units(F.col("_weight_total"), money.TOTAL).alias("weight_total"),
-            F.col("_pool_copies").alias("pairs"),
-            F.col("_incomplete").alias("incomplete"),
-        )
+        return self._charges.select(*_result_columns(self._charges), F.col("_pool_copies").alias("pairs"))
 
     @cached_property
     def gaps(self) -> DataFrame:
         """Per group: ``pairs``, ``target``, ``shares_sum``, their ``gap``, and how that is spread."""
-        pairs = self._small_pairs
-        if self._large_pairs is not None:
-            pairs = pairs.unionByName(self._large_pairs.drop("stripe"))
-        groups = pairs.groupBy(*self.rule.settled_by, "_target").agg(
-            F.sum("_copies").alias("pairs"), F.sum(F.col("_share") * F.col("_copies")).alias("_shares")
-        )
+        known = [*self.rule.group, "_pairs", "_target"]
+        shares = union_all(pools.pairs.select(*known, "_share", "_copies") for pools in self._pools)
         gap = F.col("_target") - F.col("_shares")
-        spread = money.spread_gap(gap, F.col("pairs"), self.rule.step)
-        return groups.select(
-            *self.rule.group,
-            "pairs",
-            money.from_units(F.col("_target"), money.TOTAL).alias("target"),
-            money.from_units(F.col("_shares"), money.TOTAL).alias("shares_sum"),
-            money.from_units(gap, money.TOTAL).alias("gap"),
-            spread.even_steps.alias("even_steps"),
-            spread.leftover_steps.alias("leftover_steps"),
-            money.from_units(spread.rest_units).alias("rest"),
+        spread = money.spread_gap(gap, F.col("_pairs"), self.rule.step)
+        return (
+            shares.groupBy(*known)
+            .agg(F.sum(F.col("_share") * F.col("_copies")).alias("_shares"))
+            .select(
+                *self.rule.group,
+                F.col("_pairs").alias("pairs"),
+                money.from_units("_target", money.TOTAL).alias("target"),
+                money.from_units("_shares", money.TOTAL).alias("shares_sum"),
+                money.from_units(gap, money.TOTAL).alias("gap"),
+                spread.even_steps.alias("even_steps"),
+                spread.leftover_steps.alias("leftover_steps"),
+                money.from_units(spread.rest_units).alias("rest"),
+            )
         )
 
     @cached_property
@@ -133,28 +106,24 @@ class Split:
         ``share`` is the rounded share of one copy; ``correction`` and ``allocated`` cover all copies.
         ``weight_total`` and ``incomplete`` are the charge's.
         """
-        return self._settle(_rank_deciding_cells).drop("share_rank")
+        return self._settle([pools.ranked(exactly=False) for pools in self._pools]).drop("share_rank")
 
     @cached_property
     def ranked(self) -> DataFrame:
         """As :attr:`settled`, plus ``share_rank``, for which all pairs of large pools are shuffled."""
-        return self._settle(_rank_all_cells)
+        return self._settle([pools.ranked(exactly=True) for pools in self._pools])
 
-    def _settle(self, rank_large: Callable[[DataFrame, SplitRule], DataFrame]) -> DataFrame:
-        pairs = _rank_in_window(self._small_pairs, self.rule)
-        if self._large_pairs is not None:
-            pairs = pairs.unionByName(rank_large(self._large_pairs, self.rule).select(pairs.columns))
+    def _settle(self, parts: Sequence[DataFrame]) -> DataFrame:
+        pairs = union_all(parts)
         copies = F.col("_copies")
         gap = F.col("_target") - F.col("_shares")
         correction = money.correction(gap, F.col("_pairs"), F.col("_ahead"), copies, self.rule.step)
-        return pairs.withColumn("_correction", correction).select(
-            *_given_columns(pairs),
-            money.from_units(F.col("_weight_total"), money.TOTAL).alias("weight_total"),
-            F.col("_incomplete").alias("incomplete"),
-            money.from_units(F.col("_share")).alias("share"),
+        return pairs.select(
+            *_result_columns(pairs),
+            money.from_units("_share").alias("share"),
             (F.col("_ahead") + 1).alias("share_rank"),
-            money.from_units(F.col("_correction")).alias("correction"),
-            money.from_units(F.col("_share") * copies + F.col("_correction")).alias("allocated"),
+            money.from_units(correction).alias("correction"),
+            money.from_units(F.col("_share") * copies + correction).alias("allocated"),
         )
 
 
@@ -164,152 +133,82 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
     Both sides are materialized, as the totals, the shares and the reports all read them. Apart from the pool
     they must have no column name in common, and none that starts with an underscore.
     """
-    spark = charges.sparkSession
-    limit = task_rows(spark)
-    charges = charges.withColumns(
-        {
-            "_amount": money.to_units(F.col(rule.amount)),
-            "_denominator": F.struct(*(rule.denominator or rule.group)),
-        }
+    numbered = charges.withColumns(
+        {"_amount": money.to_units(F.col(rule.amount)), "_charge": F.monotonically_increasing_id()}
     )
-    weighted = basis.where(F.col(rule.weight).isNotNull()).withColumns(
+    weighted = basis.dropna(subset=[rule.weight, *rule.pool]).withColumns(
         {
             "_weight": money.to_units(F.col(rule.weight)),
             "_copies": (F.col(rule.copies) if rule.copies else F.lit(1)).cast("bigint"),
         }
     )
-    basis, most_charges = run_together(
-        spark, [lambda: materialize(weighted), lambda: largest_group(charges, ["_denominator"])]
+    (charges, counted), basis = run_together(
+        charges.sparkSession, [partial(measured, numbered), partial(materialize, weighted)]
     )
-    add_totals = _with_window_totals if most_charges <= limit else with_totals
-    weighed = charges.join(_pools(charges, basis, rule, limit), list(rule.pool), "left")
-    own_weight = F.when(F.col("_amount").isNotNull(), F.col("_pool_weight"))
-    weighed = add_totals(weighed, ["_denominator"], _weight_total=F.sum(own_weight))
-    weighed = add_totals(weighed, ["_denominator", *rule.group], _target=F.sum("_amount"))
-    return Split(rule, materialize(weighed.drop("_denominator", "_pool_weight")), basis)
-
-
-def _given_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if not name.startswith("_")]
-
-
-def _with_window_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    window = Window.partitionBy(*keys)
-    return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
-
-
-def _pools(charges: DataFrame, basis: DataFrame, rule: SplitRule, limit: int) -> DataFrame:
-    """One row per pool that has basis rows: its size, its weight and whether its pairs exceed the limit."""
-    incomplete = F.greatest(F.lit(False), *(F.col(name).isNull() for name in rule.recipient))
-    members = basis.select(*rule.pool, "_weight", "_copies", incomplete.alias("_incomplete")).unionByName(
-        charges.select(*rule.pool, "_amount"), allowMissingColumns=True
+    pools, sizes = measured(
+        _pools(charges, basis, rule),
+        small_pairs=F.expr("zeroifnull(sum(if(_large, 0, _size)))"),
+        large_pairs=F.expr("sum(if(_large, _size, 0))"),
+        large_pools=F.count_if("_large"),
     )
-    pools = totals(
-        members,
-        rule.pool,
-        _pool_rows=F.count("_copies"),
-        _pool_copies=F.sum("_copies"),
-        _pool_weight=F.sum(F.col("_weight").cast(money.WHOLE) * F.col("_copies")),
-        _incomplete=F.bool_or("_incomplete"),
-        _large=F.count("_copies").cast("double") * F.count("_amount") > limit,
+    weighed = charges.join(broadcast_if_few(pools.drop("_size"), sizes.rows), list(rule.pool), "left")
+    splittable = F.col("_amount").isNotNull() & (F.col("_weight_total") != 0)
+    weighed, found = measured(
+        _with_group_totals(weighed, counted.rows, rule), large_charges=F.count_if(splittable & F.col("_large"))
     )
-    return pools.where(F.col("_pool_rows") > 0)
-
-
-def _pair(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> DataFrame:
-    share = money.rounded_share(F.col("_amount"), F.col("_weight"), F.col("_weight_total"), rule.step)
-    return basis.join(charges, list(rule.pool)).withColumn("_share", share)
-
 
-def _pair_in_stripes(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> DataFrame | None:
-    """The pairs, with the ``stripe`` of their recipient; None if there are no charges."""
-    charge_count, pair_count = charges.agg(F.count("*"), F.sum("_pool_rows")).first()
-    if not charge_count:
-        return None
-    limit = task_rows(charges.sparkSession)
-    if charge_count <= limit:
-        charges = F.broadcast(charges)
-    order = [*rule.pool, *(F.asc_nulls_last(name) for name in rule.recipient)]
-    members = basis.join(charges, list(rule.pool), "left_semi")
-    return _pair(charges, striped(members, order, math.ceil(pair_count / limit)), rule)
-
-
-def _copies_ahead(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_copies").over(so_far) - F.col("_copies")
-
-
-def _rank_in_window(pairs: DataFrame, rule: SplitRule) -> DataFrame:
-    # _incomplete is constant in a group. As a window key, it lets a filter on it reach the charges.
-    keys = [*rule.settled_by, "_incomplete"]
-    order = [F.desc("_share"), *rule.tie_order]
-    whole_group = (
-        Window.partitionBy(*keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return pairs.withColumns(
-        {
-            "_pairs": F.sum("_copies").over(whole_group),
-            "_shares": F.sum(F.col("_share") * F.col("_copies")).over(whole_group),
-            "_ahead": _copies_ahead(keys, order),
-        }
-    )
-
-
-def _count_cells(pairs: DataFrame, rule: SplitRule) -> DataFrame:
-    """One row per cell: its pairs, the pairs in the cells ahead of it and the totals of its group."""
-    cells = materialize(pairs.groupBy(*rule.cell, "_target").agg(F.sum("_copies").alias("_cell_pairs")))
-    groups = totals(
-        cells,
-        rule.settled_by,
-        _pairs=F.sum("_cell_pairs"),
-        _shares=F.sum(F.col("_share") * F.col("_cell_pairs")),
-    )
-    order = [F.desc("_share"), F.col("_cell_stripe")]
-    ordered = with_preceding(
-        cells.withColumnRenamed("stripe", "_cell_stripe"),
-        rule.settled_by,
-        order,
-        _cell_ahead=running_sum("_cell_pairs"),
+    in_small_pools, in_large_pools = (weighed.where(splittable).where(side) for side in ("not _large", "_large"))
+    large = broadcast_if_few(pools.where("_large").select(*rule.pool), sizes.large_pools)
+    small_basis = basis.join(large, list(rule.pool), "left_anti") if sizes.large_pools else basis
+    parts = [WholePools(in_small_pools, small_basis, rule, sizes.small_pairs)]
+    if found.large_charges:
+        large_basis = basis.join(large, list(rule.pool), "left_semi")
+        parts.append(StripedPools(in_large_pools, found.large_charges, large_basis, rule, sizes.large_pairs))
+    return Split(rule, weighed, parts)
+
+
+def _result_columns(rows: DataFrame) -> list[Column | str]:
+    """The caller's own columns, and what is known about the charge."""
+    return [
+        *(name for name in rows.columns if not name.startswith("_")),
+        money.from_units("_weight_total", money.TOTAL).alias("weight_total"),
+        F.col("_incomplete").alias("incomplete"),
+    ]
+
+
+def _pools(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> DataFrame:
+    """One row per pool that has basis rows: its weight, its size and whether that is too much for a task."""
+    incomplete = F.greatest(F.lit(False), *(F.isnull(name) for name in rule.recipient))
+    return (
+        basis.select(*rule.pool, "_weight", "_copies", incomplete.alias("_incomplete"))
+        .unionByName(charges.select(*rule.pool, "_amount"), allowMissingColumns=True)
+        .groupBy(*rule.pool)
+        .agg(
+            F.expr("sum(_copies) as _pool_copies"),
+            F.expr(f"sum(cast(_weight as {money.WHOLE}) * _copies) as _pool_weight"),
+            F.expr("bool_or(_incomplete) as _incomplete"),
+            F.expr("double(count(_copies)) * greatest(count(_amount), 1) as _size"),
+        )
+        .where("_size > 0")
+        .withColumn("_large", F.col("_size") > task_rows(basis.sparkSession))
     )
-    return ordered.withColumnRenamed("_cell_stripe", "stripe").join(groups, rule.settled_by)
-
 
-def _rank_all_cells(pairs: DataFrame, rule: SplitRule) -> DataFrame:
-    ahead = F.col("_cell_ahead") + _copies_ahead(rule.cell, rule.tie_order)
-    return pairs.join(_count_cells(pairs, rule).drop("_target"), rule.cell).withColumn("_ahead", ahead)
 
+def _with_group_totals(charges: DataFrame, count: int, rule: SplitRule) -> DataFrame:
+    """Add the denominator's weight, and the group's sum, its number of pairs and a number to stand for it."""
+    denominator = rule.denominator or rule.group
+    add_totals = _with_window_totals if groups_fit_tasks(charges, count, denominator) else with_totals
+    has_amount = F.col("_amount").isNotNull()
+    weighed = add_totals(charges, denominator, _weight_total=F.sum(F.when(has_amount, F.col("_pool_weight"))))
+    return add_totals(
+        weighed,
+        list(dict.fromkeys([*denominator, *rule.group])),
+        _target=F.sum("_amount"),
+        _pairs=F.sum(F.when(has_amount, F.col("_pool_copies"))),
+        _group=F.min("_charge"),
+    ).drop("_charge", "_pool_weight")
 
-def _rank_deciding_cells(pairs: DataFrame, rule: SplitRule) -> DataFrame:
-    """Rank the first cell and the *cutoff* cell, where the leftover steps run out.
 
-    All other pairs pass through without a shuffle. They get a stand-in rank on their side of the cutoff,
-    which earns them the same correction as their true rank.
-    """
-    place = F.struct((-F.col("_share")).alias("lower_share"), "stripe")
-    gap = F.col("_target") - F.col("_shares")
-    steps_left = money.spread_gap(gap, F.col("_pairs"), rule.step).leftover_steps - F.col("_cell_ahead")
-    is_cutoff = (steps_left >= 0) & (steps_left < F.col("_cell_pairs"))
-    cutoffs = materialize(
-        totals(
-            _count_cells(pairs, rule),
-            [*rule.settled_by, "_pairs", "_shares"],
-            _first=F.min(place),
-            _cutoff=F.min(F.when(is_cutoff, place)),
-            _cutoff_ahead=F.min(F.when(is_cutoff, F.col("_cell_ahead"))),
-        )
-    )
-    if cutoffs.count() <= task_rows(pairs.sparkSession):
-        cutoffs = F.broadcast(cutoffs)
-    pairs = pairs.join(cutoffs, rule.settled_by)
-
-    in_first, in_cutoff = place == F.col("_first"), place == F.col("_cutoff")
-    cell_ahead = F.when(in_first, 0).otherwise(F.col("_cutoff_ahead"))
-    deciding = pairs.where(in_first | in_cutoff).withColumn(
-        "_ahead", cell_ahead + _copies_ahead(rule.cell, rule.tie_order)
-    )
-    others = pairs.where(~in_first & ~in_cutoff).withColumn(
-        "_ahead", F.when(place < F.col("_cutoff"), 1).otherwise(F.col("_pairs"))
-    )
-    return deciding.unionByName(others)
+def _with_window_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    window = Window.partitionBy(*keys)
+    return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})

@@ -7,6 +7,7 @@ One whose name is not declared deletes nothing and stays in the queue.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from costlane.catalog.freight import QUEUE
 from costlane.catalog.specs import Cascade, Catalog, Source
+from costlane.functions.values import constant
 from costlane.operators.graphs import reachable
 from costlane.operators.groups import union_all
-from costlane.runtime import materialize
+from costlane.runtime import broadcast_if_few, measured
 from costlane.sources.tables import Tables
 
 
@@ -27,33 +29,48 @@ def is_declared(catalog: Catalog) -> Column:
 
 @dataclass(frozen=True)
 class Deletions:
-    """Tombstones that are due, and the names that occur among them; see :func:`deletions`."""
+    """Tombstones that are due, their number and the names that occur among them; see :func:`deletions`."""
 
     catalog: Catalog
     tombstones: DataFrame
+    count: int
     names: frozenset[str]
 
-    def keys(self, source: Source, *carried: str) -> list[DataFrame]:
+    def keys(self, source: Source, *carried: str, except_scope: bool = False) -> list[DataFrame]:
         """For each column through which the table loses rows, the values that go, under its name.
 
-        The queue also loses these tombstones themselves. ``carried`` names further columns to keep.
+        The queue also loses these tombstones themselves. ``carried`` names further columns to keep, and
+        ``except_scope`` leaves out what :meth:`scopes` covers.
         """
         keys = [
-            self.tombstones.where(F.col("name_metadata").isin(*sorted(names))).select(
-                F.col("object_id").alias(column), *carried
+            self.tombstones.where(F.col("name_metadata").isin(*sorted(names))).selectExpr(
+                f"object_id as `{column}`", *carried
             )
             for column, names in self.catalog.deleted_by(source).items()
-            if names & self.names
+            if names & self.names and not (except_scope and [column] == source.scope)
         ]
-        if source == QUEUE and self.names:
+        if source == QUEUE and self.names and not except_scope:
             keys.append(self.tombstones.select(*QUEUE.key, *carried))
-        return keys
+        return [broadcast_if_few(values, self.count) for values in keys]
+
+    def scopes(self, sources: Sequence[Source]) -> DataFrame:
+        """Each tombstone once for every ``table_name`` in which it deletes a whole ``scope`` value."""
+        tables = defaultdict(list)
+        for source in sources:
+            for name in self.catalog.deleted_by(source)[source.owner] if source.scope_width == 1 else ():
+                tables[name].append(source.table_name)
+        reached = F.try_element_at(constant(tables, "map<string, array<string>>"), "name_metadata")
+        emptied = self.tombstones.withColumns({"table_name": F.explode(reached), "scope": F.array("object_id")})
+        if QUEUE not in sources:
+            return emptied
+        drained = [f"'{QUEUE.table_name}' as table_name", "array(object_id, name_metadata) as scope"]
+        return emptied.unionByName(self.tombstones.selectExpr("*", *drained))
 
 
 def deletions(tombstones: DataFrame, catalog: Catalog) -> Deletions:
     """Keep the tombstones with a declared name, and find out which tables they concern."""
-    due = materialize(tombstones.where(is_declared(catalog)))
-    return Deletions(catalog, due, frozenset(due.agg(F.collect_set("name_metadata")).first()[0]))
+    due, found = measured(tombstones.where(is_declared(catalog)), names=F.collect_set("name_metadata"))
+    return Deletions(catalog, due, found.rows, frozenset(found.names))
 
 
 def spread_tombstones(

@@ -53,9 +53,5 @@ def transits(scans: DataFrame, keys: Sequence[str]) -> DataFrame:
     status = F.col("goods_status")
     dispatches = totals(scans.where(status == DISPATCHED), keys, dispatched_at=F.min("date"))
     arrival = F.when((status == ARRIVED) & (F.col("date") >= F.col("dispatched_at")), F.col("date"))
-    return (
-        scans.where(status.isin(DISPATCHED, ARRIVED))
-        .join(dispatches, list(keys))
-        .groupBy(*keys, "dispatched_at")
-        .agg(F.min(arrival).alias("arrived_at"))
-    )
+    moves = scans.where(status.isin(DISPATCHED, ARRIVED)).join(dispatches, list(keys))
+    return totals(moves, [*keys, "dispatched_at"], arrived_at=F.min(arrival))

@@ -10,7 +10,6 @@ from costlane.catalog.specs import Cascade, Catalog, Source, Table
 from costlane.operators.tombstones import deletions, is_declared, spread_tombstones
 from costlane.runtime import run_together
 from costlane.sources.store import Store
-from costlane.sources.tables import no_rows
 
 UNDECLARED_TOMBSTONES = Table("etl_undeclared_tombstones", QUEUE.table.columns)
 
@@ -25,7 +24,7 @@ def apply_queue(store: Store, catalog: Catalog = FREIGHT, spreading: Sequence[Ca
     queue = store.read(QUEUE)
     due = deletions(spread_tombstones(queue, store, catalog, spreading) if spreading else queue, catalog)
     removals = {source: keys for source in catalog if source in store and (keys := due.keys(source))}
-    writes = [partial(store.merge, source, no_rows(store.spark, source), keys) for source, keys in removals.items()]
+    writes = [partial(store.merge, source, None, keys) for source, keys in removals.items()]
     report = partial(store.write, UNDECLARED_TOMBSTONES, queue.where(~is_declared(catalog)))
     with store.publishing():
         run_together(store.spark, [*writes, report])

@@ -11,26 +11,28 @@ from pyspark.sql import functions as F
 
 from costlane.catalog.freight import FREIGHT, QUEUE
 from costlane.catalog.specs import Catalog, Field, Kind, Source, Table
-from costlane.functions.months import month_label, utc_day
+from costlane.functions.months import month_label_sql, utc_day_sql
 from costlane.operators.changes import last_block_wins
-from costlane.operators.loading import NetChanges, net_changes, stage_packages
+from costlane.operators.loading import NetChanges, changes_to, judge_for_load, net_changes
 from costlane.operators.packages import (
     CLEAN,
     LOAD_ORDER,
     check_row,
     holds_string,
+    judge_packages,
     judged_blocks,
     route,
     sent_rows,
     typed_values,
 )
-from costlane.runtime import materialize, run_together
+from costlane.runtime import materialize, measured, run_together, spool
 from costlane.sources.package_files import read_package_files
 from costlane.sources.store import Store
 from costlane.sources.tables import PACKAGES, Tables
 
 _VERDICT = {"status": "string", "blocks": "int", "accepted_blocks": "int", "accepted_rows": "bigint"}
-_BY_MONTH_RECEIVED = {"month": lambda: month_label(utc_day("received_at"))}
+_BY_MONTH_RECEIVED = {"month": month_label_sql(utc_day_sql("received_at"))}
+_LAST_PACKAGE = "last_package_id"
 
 PACKAGE_STATUS = Table(
     "etl_package_status", {"package_id": "bigint", "received_at": "timestamp", **_VERDICT}, _BY_MONTH_RECEIVED
@@ -55,43 +57,55 @@ def load_packages(
     status, and faulty ones are quarantined as they came. Packages that already have a status are skipped,
     so the job can be run again, after a stop or over a log that has grown.
     """
-    staged = stage_packages(_not_loaded_yet(store, packages), catalog, atomic=atomic)
+    staged, found = measured(
+        judge_for_load(_not_loaded_yet(store, packages), catalog, atomic=atomic),
+        keep=spool,
+        last_id=F.greatest(F.max("package_id"), F.lit(store.marks.get(_LAST_PACKAGE))),
+    )
     changes = net_changes(staged, catalog, queue=store.read(QUEUE))
-    bookkeeping = [
-        partial(store.merge, PACKAGE_STATUS, staged, []),
-        partial(store.merge, PACKAGE_QUARANTINE, staged.where(F.col("status") != CLEAN), []),
-        partial(_mark_last_package, store, staged),
+    logs = [
+        partial(store.append, PACKAGE_STATUS, staged),
+        partial(store.append, PACKAGE_QUARANTINE, staged.where(F.col("status") != CLEAN)),
     ]
     with store.publishing():
-        run_together(store.spark, [*_table_updates(store, changes, catalog), *bookkeeping])
+        run_together(store.spark, [*_table_updates(store, changes, catalog), *logs])
+        store.marks[_LAST_PACKAGE] = found.last_id
     return changes
 
 
+def apply_changes(store: Store, changes: NetChanges, sources: Iterable[Source]) -> None:
+    """Write net changes to some tables, and publish them together."""
+    with store.publishing():
+        run_together(store.spark, _table_updates(store, changes, sources))
+
+
 def replay_packages(
     store: Store,
-    staged: DataFrame,
+    packages: DataFrame,
     sources: Sequence[Source],
     catalog: Catalog = FREIGHT,
     *,
     with_tombstones: bool = False,
 ) -> None:
-    """Bring some tables up to date from a staged log, such as tables that were declared after it began.
+    """Bring some tables up to date from the whole log, such as tables that were declared after it began.
 
     No status is kept and the queue is left alone. Replaying the same log again changes nothing.
     """
-    changes = net_changes(staged, catalog, sources, store.read(QUEUE) if with_tombstones else None)
-    with store.publishing():
-        run_together(store.spark, _table_updates(store, changes, sources))
+    queue = store.read(QUEUE) if with_tombstones else None
+    apply_changes(store, changes_to(sources, packages, catalog, queue), sources)
 
 
-def load_folder(store: Store, folder: str, catalog: Catalog = FREIGHT, now: datetime | None = None) -> None:
+def load_folder(
+    store: Store, folder: str, catalog: Catalog = FREIGHT, *, with_tombstones: bool = False, now: datetime | None = None
+) -> None:
     """Fill the tables from a folder of package files, and keep a status per file.
 
-    A bad file does not stop the others. Tombstones are only queued.
+    A bad file does not stop the others. Tombstones are only queued, unless ``with_tombstones`` has the queue
+    applied after each good file.
     """
-    files = read_package_files(store.spark, folder)
-    staged = stage_packages(files.withColumn("received_at", F.lit(now or datetime.now(UTC))), catalog)
-    changes = net_changes(staged, catalog)
+    files = read_package_files(store.spark, folder).withColumn("received_at", F.lit(now or datetime.now(UTC)))
+    staged = spool(judge_packages(files, catalog).drop("body"))
+    changes = net_changes(staged, catalog, queue=store.read(QUEUE) if with_tombstones else None)
     keep_status = partial(store.merge, FILE_STATUS, staged, [staged.select("file_name")])
     with store.publishing():
         run_together(store.spark, [*_table_updates(store, changes, catalog), keep_status])
@@ -127,24 +141,21 @@ def backfill_field(
 
 def _table_updates(store: Store, changes: NetChanges, sources: Iterable[Source]) -> list[Callable[[], None]]:
     def update(source: Source) -> None:
-        if changes.touches(source):
-            store.merge(source, changes.inserts(source), changes.removals(source))
+        is_filled = source.table_name in changes.filled_tables
+        removals = changes.removals(source) if source in store else []
+        if is_filled or removals:
+            store.merge(source, changes.inserts(source) if is_filled else None, removals)
 
-    partitioned_first = sorted(sources, key=lambda source: not (source.by_month or source.bucketed))
-    return [partial(update, source) for source in partitioned_first]
+    large_first = sorted(sources, key=lambda source: not (source.by_month or source.bucketed))
+    return [partial(update, source) for source in large_first]
 
 
 def _not_loaded_yet(store: Store, packages: DataFrame) -> DataFrame:
     """Ids nearly always rise, so the status table is consulted only for those up to the last one loaded."""
-    if (last_id := store.marks.get("last_package_id")) is None:
+    if (last_id := store.marks.get(_LAST_PACKAGE)) is None:
         return packages
     newer = F.col("package_id") > last_id
     if packages.where(~newer).isEmpty():
         return packages
     stragglers = packages.where(~newer).join(store.read(PACKAGE_STATUS), "package_id", "left_anti")
     return packages.where(newer).unionByName(stragglers)
-
-
-def _mark_last_package(store: Store, staged: DataFrame) -> None:
-    last_id = F.greatest(F.max("package_id"), F.lit(store.marks.get("last_package_id")))
-    store.marks["last_package_id"] = staged.agg(last_id).first()[0]

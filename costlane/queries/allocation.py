@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from costlane.catalog.mart import DIRECT, GENERAL, MART_REJECTS, WAREHOUSE, Expe
 from costlane.catalog.specs import Table
 from costlane.functions.money import MONEY, round_money
 from costlane.operators import bases
-from costlane.operators.allocation import all_expense_rows, allocate, allocate_each, cost_mart, explain_direct
+from costlane.operators.allocation import all_expense_rows, allocate, explain_direct
 from costlane.operators.bases import Policy
-from costlane.operators.groups import union_all
 from costlane.operators.split import SplitRule, weigh
 from costlane.queries.inputs import empty_store
 from costlane.reports import expenses
 from costlane.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 ORDERS = Table("orders", {"o_orderkey": "bigint", "o_totalprice": "double"})
 ORDER_LINES = Table(
     "lineitem", {"l_orderkey": "bigint", "l_partkey": "bigint", "l_suppkey": "bigint", "l_extendedprice": "double"}
@@ -41,27 +44,27 @@ def allocate_general(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_overhead_proportional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split warehouse and general expenses strictly by value, however many of them a registrar posts."""
-    return cost_mart(TableFolder(spark, data_dir), [WAREHOUSE, GENERAL], policy=Policy(strictly_proportional=True))
+    policy = Policy(strictly_proportional=True)
+    return allocate(TableFolder(spark, data_dir), [WAREHOUSE, GENERAL], policy=policy).mart_rows()
 
 
 def allocate_direct_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split direct expenses by the goods' kilograms instead of their value, to compare the two policies."""
-    return cost_mart(TableFolder(spark, data_dir), [DIRECT], policy=Policy(weight=bases.by_kilograms))
+    return allocate(TableFolder(spark, data_dir), [DIRECT], policy=Policy(weight=bases.by_kilograms)).mart_rows()
 
 
 def allocate_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use the same split outside freight: each order's total over its lines, by their prices."""
     tables = TableFolder(spark, data_dir)
     orders = tables.read(ORDERS).select(F.col("o_orderkey").alias("l_orderkey"), _in_cents("o_totalprice"))
-    lines = (
-        tables.read(ORDER_LINES).select("l_orderkey", "l_partkey", "l_suppkey", _in_cents("l_extendedprice"))
-    )
+    lines = tables.read(ORDER_LINES).select("l_orderkey", "l_partkey", "l_suppkey", _in_cents("l_extendedprice"))
     rule = SplitRule(
         pool=["l_orderkey"],
         group=["l_orderkey"],
         recipient=["l_partkey", "l_suppkey"],
         amount="o_totalprice",
         weight="l_extendedprice",
+        more_ties=["l_extendedprice"],
         copies="count",
         precision=2,
     )
@@ -79,13 +82,16 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the goods that each department dispatched per month, with the weights of its expenses' split."""
-    basis = expenses.weighted_basis(bases.dispatch_basis(TableFolder(spark, data_dir)), ["month", "department_id"])
+    tables = TableFolder(spark, data_dir)
+    goods = bases.with_weights(bases.dispatched_goods(tables), tables)
+    basis = expenses.weighted_basis(goods, ["month", "department_id"])
     return basis.withColumnsRenamed({"copies": "dispatches", "pool_basis": "department_basis"})
 
 
 def export_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the goods loaded for export per month, with the weights by which overhead is split."""
-    basis = expenses.weighted_basis(bases.export_basis(TableFolder(spark, data_dir)), ["month"])
+    tables = TableFolder(spark, data_dir)
+    basis = expenses.weighted_basis(bases.with_weights(bases.exported_goods(tables), tables), ["month"])
     return basis.withColumnsRenamed({"copies": "loadings", "pool_basis": "month_basis"})
 
 
@@ -96,18 +102,18 @@ def explain_direct_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the rounded shares of each expense missed it, and how that gap was spread."""
-    return expenses.rounding_gaps(allocate_each(TableFolder(spark, data_dir)))
+    return expenses.rounding_gaps(allocate(TableFolder(spark, data_dir)))
 
 
 def reconcile_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the expense registers against the mart, and show the money that did not arrive."""
     tables = TableFolder(spark, data_dir)
-    return expenses.reconcile(all_expense_rows(tables), cost_mart(tables))
+    return expenses.reconcile(all_expense_rows(tables), allocate(tables).mart_rows())
 
 
 def unallocated_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the expenses that cannot fully reach the mart, and why, without working out any share."""
-    return union_all(allocation.unallocated() for allocation in allocate_each(TableFolder(spark, data_dir)))
+    return allocate(TableFolder(spark, data_dir)).unallocated()
 
 
 def estimate_department_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +123,10 @@ def estimate_department_overhead(spark: SparkSession, data_dir: str) -> DataFram
 
 def _allocate_and_report(tables: TableFolder, kind: ExpenseKind) -> DataFrame:
     """The mart rows of one kind. What the mart cannot hold is written, with reasons, to a rejects table."""
-    allocation = allocate(tables, kind)
-    empty_store(tables).write(MART_REJECTS, allocation.rejects())
+    allocation = allocate(tables, [kind])
+    store = empty_store(tables)
+    store.write(MART_REJECTS, allocation.rejects())
+    log.info("%s expenses and shares that the mart cannot hold: %s", kind.code, store.folder.path_of(MART_REJECTS.name))
     return allocation.mart_rows()
 
 

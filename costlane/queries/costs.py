@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlane.catalog.freight import DEPARTMENTS, GOODS, GOODS_TYPES
 from costlane.catalog.mart import DIRECT
-from costlane.operators.allocation import all_expense_rows, cost_mart
-from costlane.operators.loading import preview_load
+from costlane.operators.allocation import all_expense_rows, allocate
+from costlane.operators.loading import changes_to
 from costlane.reports import costs, expenses
 from costlane.runtime import run_together
 from costlane.sources.tables import TableFolder
@@ -18,30 +18,30 @@ from costlane.sources.tables import TableFolder
 def goods_landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each good its full cost by kind of expense, and its margin."""
     tables = TableFolder(spark, data_dir)
-    return costs.landed_costs(cost_mart(tables), tables.read(GOODS))
+    return costs.landed_costs(allocate(tables).shares(), tables.read(GOODS))
 
 
 def client_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank clients by their charges less the costs allocated to their goods."""
     tables = TableFolder(spark, data_dir)
-    return costs.ranked_client_margins(cost_mart(tables), tables.read(GOODS))
+    return costs.ranked_client_margins(allocate(tables).shares(), tables.read(GOODS))
 
 
 def department_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report cost by month, department, kind and category, with subtotals at every level."""
     tables = TableFolder(spark, data_dir)
-    return costs.department_rollup(cost_mart(tables), tables.read(DEPARTMENTS))
+    return costs.department_rollup(allocate(tables).shares(), tables.read(DEPARTMENTS))
 
 
 def top_cost_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten goods that carry the most cost in each department and month."""
     tables = TableFolder(spark, data_dir)
-    return costs.costliest_goods(cost_mart(tables), tables.read(GOODS), count=10)
+    return costs.costliest_goods(allocate(tables).shares(), tables.read(GOODS), count=10)
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper tail of cost per good, for each month and kind."""
-    return costs.cost_quantiles(cost_mart(TableFolder(spark, data_dir)))
+    return costs.cost_quantiles(allocate(TableFolder(spark, data_dir)).shares())
 
 
 def category_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +52,8 @@ def category_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def goods_type_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll goods and their direct costs up the hierarchy of goods types that the packages describe."""
     tables = TableFolder(spark, data_dir)
-    mart, loaded = run_together(
-        spark,
-        [
-            partial(cost_mart, tables, [DIRECT]),
-            partial(preview_load, tables, tables.packages(), [GOODS_TYPES], with_tombstones=False),
-        ],
+    direct, sent = run_together(
+        spark, [partial(allocate, tables, [DIRECT]), partial(changes_to, [GOODS_TYPES], tables.packages())]
     )
-    rollup = costs.goods_type_rollup(mart, tables.read(GOODS), loaded.read(GOODS_TYPES))
+    rollup = costs.goods_type_rollup(direct.shares(), tables.read(GOODS), sent.inserts(GOODS_TYPES))
     return rollup.withColumnRenamed("cost", "direct_cost")

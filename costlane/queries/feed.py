@@ -9,14 +9,15 @@ from costlane.catalog.freight import FREIGHT, GOODS, QUEUE
 from costlane.catalog.specs import Table
 from costlane.functions.months import clock_text
 from costlane.operators.groups import latest
-from costlane.operators.loading import net_changes, stage_packages
-from costlane.operators.packages import LOAD_ORDER, accepted_blocks, judge_packages
+from costlane.operators.loading import changes_to, net_changes
+from costlane.operators.packages import LOAD_ORDER, accepted_blocks, judge_for, judge_packages
 from costlane.plans.job_status import last_successes, record_successes
-from costlane.plans.load import replay_packages
+from costlane.plans.load import apply_changes
 from costlane.queries.inputs import empty_store
 from costlane.queries.tables import EXPENSE_REGISTERS, MONTHLY_DOCUMENTS
 from costlane.reports import feed
 from costlane.reports.contents import stacked
+from costlane.runtime import spool
 from costlane.sources.tables import TableFolder
 
 ROW_QUARANTINE = Table(
@@ -78,30 +79,30 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the last version of each object or document in the log, and show what each supersedes."""
     tables = TableFolder(spark, data_dir)
     sources = [source for source in FREIGHT if source != QUEUE]
-    staged = stage_packages(tables.packages(), FREIGHT)
-    replay_packages(empty_store(tables), staged, sources)
+    staged = spool(judge_for(sources, tables.packages(), FREIGHT).drop("body"))
+    apply_changes(empty_store(tables), net_changes(staged, FREIGHT, sources), sources)
     return feed.scope_versions(staged, sources)
 
 
 def touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a load: the months that it must rewrite, including those that documents move out of."""
     tables = TableFolder(spark, data_dir)
-    changes = net_changes(stage_packages(tables.packages(), FREIGHT), FREIGHT, MONTHLY_DOCUMENTS)
-    return feed.months_to_rewrite(changes, tables, MONTHLY_DOCUMENTS)
+    return feed.months_to_rewrite(changes_to(MONTHLY_DOCUMENTS, tables.packages()), tables, MONTHLY_DOCUMENTS)
 
 
 def goods_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history of each good's amount, which the load overwrites."""
     tables = TableFolder(spark, data_dir)
-    return feed.amount_history(judge_packages(tables.packages(), FREIGHT), tables.read(GOODS))
+    return feed.amount_history(judge_for([GOODS], tables.packages(), FREIGHT), tables.read(GOODS))
 
 
 def job_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how fresh each table is: when a block for it was last accepted, or else its register loaded."""
     tables = TableFolder(spark, data_dir)
     store = empty_store(tables)
-    registers = stacked(tables, EXPENSE_REGISTERS, created_at="timestamp").groupBy("table_name").agg(F.max("created_at"))
-    blocks = accepted_blocks(stage_packages(tables.packages(), FREIGHT)).select("table_name", *LOAD_ORDER, "received_at")
-    for successes in (registers, latest(blocks, ["table_name"], LOAD_ORDER).drop(*LOAD_ORDER)):
+    registers = stacked(tables, EXPENSE_REGISTERS, created_at="timestamp")
+    blocks = accepted_blocks(judge_packages(tables.packages(), FREIGHT))
+    last_blocks = latest(blocks.select("table_name", *LOAD_ORDER, "received_at"), ["table_name"], LOAD_ORDER)
+    for successes in (registers.groupBy("table_name").agg(F.max("created_at")), last_blocks.drop(*LOAD_ORDER)):
         record_successes(store, successes.toDF("job_name", "last_success_at"))
     return last_successes(store, [source.table_name for source in FREIGHT])

@@ -15,13 +15,14 @@ from costlane.catalog.freight import (
     PAYMENTS,
     PLAIN_DOCUMENTS,
     PRICE_TYPES,
+    QUEUE,
     TRANSFER_LINKS,
     TRANSFERS,
 )
 from costlane.catalog.specs import Cascade, Catalog, Field, Kind, Source
 from costlane.functions.months import clock_text
 from costlane.operators.changes import amount_changes
-from costlane.operators.loading import preview_load, stage_packages
+from costlane.operators.loading import LoadPreview, changes_to
 from costlane.plans import load
 from costlane.queries.inputs import empty_store, stored, working_copy
 from costlane.reports import contents, freight
@@ -101,7 +102,7 @@ def replace_direct_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     store = empty_store(tables)
     load.import_tables(store, tables, [DIRECT_EXPENSES])
-    load.replay_packages(store, stage_packages(tables.packages(), FREIGHT), [DIRECT_EXPENSES])
+    load.replay_packages(store, tables.packages(), [DIRECT_EXPENSES])
     return stored(store, DIRECT_EXPENSES)
 
 
@@ -119,7 +120,7 @@ def document_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """One journal of the plain documents of all kinds that are still there after all deletions."""
     tables = TableFolder(spark, data_dir)
     journal = contents.stacked(
-        preview_load(tables, tables.packages(), PLAIN_DOCUMENTS),
+        LoadPreview(tables, changes_to(PLAIN_DOCUMENTS, tables.packages(), queue=tables.read(QUEUE))),
         PLAIN_DOCUMENTS,
         date="timestamp_ntz",
         number="string",
@@ -132,7 +133,7 @@ def document_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the net inserts, updates and deletes that the packages make in direct expenses."""
     tables = TableFolder(spark, data_dir)
-    loaded = preview_load(tables, tables.packages(), [DIRECT_EXPENSES])
+    loaded = LoadPreview(tables, changes_to([DIRECT_EXPENSES], tables.packages(), queue=tables.read(QUEUE)))
     compared = [field.name for field in DIRECT_EXPENSES.fields if not field.key]
     return amount_changes(tables.read(DIRECT_EXPENSES), loaded.read(DIRECT_EXPENSES), DIRECT_EXPENSES.key, compared)
 
@@ -140,7 +141,7 @@ def expense_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def goods_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the charges and payments in the packages per good and kind of movement."""
     tables = TableFolder(spark, data_dir)
-    loaded = preview_load(tables, tables.packages(), [PAYMENTS, PRICE_TYPES], with_tombstones=False)
+    loaded = LoadPreview(tables, changes_to([PAYMENTS, PRICE_TYPES], tables.packages()))
     return freight.payment_totals(loaded.read(PAYMENTS), loaded.read(PRICE_TYPES))
 
 
@@ -154,6 +155,5 @@ def _replayed(
     tables: TableFolder, sources: Sequence[Source], catalog: Catalog = FREIGHT, *, with_tombstones: bool = False
 ) -> Store:
     store = working_copy(tables)
-    staged = stage_packages(tables.packages(), catalog)
-    load.replay_packages(store, staged, sources, catalog, with_tombstones=with_tombstones)
+    load.replay_packages(store, tables.packages(), sources, catalog, with_tombstones=with_tombstones)
     return store

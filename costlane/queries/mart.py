@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlane.catalog.mart import DIRECT, GENERAL, MART, MART_REJECTS, WAREHOUSE, ExpenseKind
+from costlane.catalog.freight import QUEUE
+from costlane.catalog.mart import DIRECT, EXPENSE_KINDS, GENERAL, MART, MART_REJECTS, WAREHOUSE, ExpenseKind
 from costlane.functions.months import Period
-from costlane.operators.allocation import cost_mart
+from costlane.operators.allocation import Allocation, allocate
 from costlane.operators.impact import ALLOCATION_INPUTS
-from costlane.operators.loading import preview_load
+from costlane.operators.loading import LoadPreview, changes_to
 from costlane.plans import recalculate, refresh
 from costlane.plans.delete import apply_queue
-from costlane.plans.load import load_packages
 from costlane.queries.inputs import stored, working_copy
 from costlane.reports import costs
 from costlane.runtime import run_together
@@ -52,12 +53,14 @@ def load_and_recalculate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a load, publish fresh direct and warehouse costs into the slices for which there are any."""
+    """Publish the direct and warehouse costs that follow from the packages, into the slices that have any."""
     tables = TableFolder(spark, data_dir)
     store = working_copy(tables)
-    recalculate.recalculate_all(store)
-    load_packages(store, tables.packages())
-    recalculate.recalculate_all(store, [DIRECT, WAREHOUSE], keep_stale=True)
+    _, fresh = run_together(
+        spark,
+        [partial(recalculate.recalculate_all, store), partial(_allocate_after_load, tables, [DIRECT, WAREHOUSE])],
+    )
+    recalculate.store_allocation(store, fresh, keep_stale=True)
     return stored(store, MART)
 
 
@@ -79,13 +82,15 @@ def allocation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how loading the packages would restate each department's monthly costs."""
     tables = TableFolder(spark, data_dir)
-
-    def mart_after_load() -> DataFrame:
-        return cost_mart(preview_load(tables, tables.packages(), list(ALLOCATION_INPUTS)))
-
-    return costs.restatement(*run_together(spark, [partial(cost_mart, tables), mart_after_load]))
+    old, new = run_together(spark, [partial(allocate, tables), partial(_allocate_after_load, tables, EXPENSE_KINDS)])
+    return costs.restatement(old.shares(), new.shares())
 
 
 def period_report(spark: SparkSession, data_dir: str, period: Period = REPORTED_PERIOD) -> DataFrame:
     """Report each month of a period with its status and the cost allocated per kind of expense."""
-    return costs.monthly_totals(cost_mart(TableFolder(spark, data_dir), months=period.months), period)
+    return costs.monthly_totals(allocate(TableFolder(spark, data_dir), months=period.months).mart_rows(), period)
+
+
+def _allocate_after_load(tables: TableFolder, kinds: Sequence[ExpenseKind]) -> Allocation:
+    changes = changes_to(list(ALLOCATION_INPUTS), tables.packages(), queue=tables.read(QUEUE))
+    return allocate(LoadPreview(tables, changes), kinds)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlane.catalog.freight import GOODS
 from costlane.models import anomalies, estimates, forecast, segments
-from costlane.operators.allocation import cost_mart
+from costlane.operators.allocation import allocate
 from costlane.sources.tables import TableFolder
 
 TRANSIT_CUTOFF = date(2025, 4, 1)
@@ -42,4 +42,4 @@ def forecast_department_expenses(spark: SparkSession, data_dir: str) -> DataFram
 def detect_allocation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each good's allocated cost against what is usual for such a good, and flag those that stand out."""
     tables = TableFolder(spark, data_dir)
-    return anomalies.score_allocations(cost_mart(tables), tables)
+    return anomalies.score_allocations(allocate(tables).shares(), tables)

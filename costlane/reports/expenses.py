@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlane.catalog.mart import GENERAL
 from costlane.functions.money import TOTAL, or_zero, total, total_or_zero
 from costlane.functions.months import month_label, month_series, month_start
-from costlane.operators.allocation import Allocation, expense_rows
-from costlane.operators.bases import STANDARD, Policy, export_basis
-from costlane.operators.groups import union_all, with_totals
+from costlane.operators.allocation import SETTLEMENT_KEY, Allocation, expense_rows
+from costlane.operators.bases import STANDARD, Policy, exported_goods, with_weights
+from costlane.operators.groups import with_totals
 from costlane.runtime import materialize
 from costlane.sources.tables import Tables
 
-SETTLEMENT_KEY = ["type_expense", "registrar_id", "cost_category_id", "goods_doc_id", "date"]
-
 
 def target_totals(expenses: DataFrame) -> DataFrame:
     """The sums that allocations must meet: one per group of expenses that is settled together."""
@@ -33,25 +29,10 @@ def weighted_basis(basis: DataFrame, pool: list[str]) -> DataFrame:
     return with_totals(rows, pool, pool_basis=total("basis"))
 
 
-def rounding_gaps(allocations: Iterable[Allocation]) -> DataFrame:
+def rounding_gaps(allocation: Allocation) -> DataFrame:
     """Per settled group, by how much the rounded shares missed the target and how that was spread."""
-
-    def gaps_of(allocation: Allocation) -> DataFrame:
-        gaps = allocation.split.gaps.withColumn("type_expense", F.lit(allocation.kind.label))
-        if "goods_doc_id" not in gaps.columns:
-            gaps = gaps.withColumn("goods_doc_id", F.lit(None).cast("string"))
-        return gaps
-
-    return union_all(map(gaps_of, allocations)).select(
-        *SETTLEMENT_KEY,
-        "pairs",
-        "target",
-        "shares_sum",
-        "gap",
-        F.col("even_steps").alias("even_cents"),
-        F.col("leftover_steps").alias("leftover_cents"),
-        F.col("rest").alias("sub_cent_rest"),
-    )
+    in_cents = {"even_steps": "even_cents", "leftover_steps": "leftover_cents", "rest": "sub_cent_rest"}
+    return allocation.split.gaps.withColumnsRenamed(in_cents)
 
 
 def reconcile(expenses: DataFrame, mart: DataFrame) -> DataFrame:
@@ -100,7 +81,7 @@ def overhead_preview(tables: Tables, policy: Policy = STANDARD) -> DataFrame:
     the month's loadings.
     """
     departments = (
-        export_basis(tables, policy=policy)
+        with_weights(exported_goods(tables, policy=policy), tables, policy)
         .groupBy("month", "department_id")
         .agg(F.sum("copies").alias("loadings"), F.sum(F.col("weight") * F.col("copies")).alias("weight"))
     )

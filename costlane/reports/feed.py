@@ -11,7 +11,7 @@ from costlane.catalog.freight import GOODS
 from costlane.catalog.specs import Catalog, Kind, Source
 from costlane.functions.money import PLACES
 from costlane.functions.months import month_label
-from costlane.functions.values import has_digits_beyond, is_blank
+from costlane.functions.values import has_digits_beyond, is_blank, let
 from costlane.operators.changes import matching, without
 from costlane.operators.groups import running_max, running_sum, union_all, with_preceding
 from costlane.operators.loading import NetChanges
@@ -25,6 +25,7 @@ from costlane.operators.packages import (
     row_entries,
     sent_blocks,
     sent_rows,
+    sent_text,
     typed_rows,
     typed_values,
 )
@@ -60,7 +61,7 @@ def row_faults(packages: DataFrame, catalog: Catalog) -> DataFrame:
             "table_name",
             "fault",
             F.when(entries.isNull(), F.to_json(row))
-            .otherwise(entries[key_used(entries, F.col("field"))])
+            .otherwise(sent_text(entries, F.col("field")))
             .alias("raw_value"),
             F.to_json(row).alias("raw_row"),
         )
@@ -132,15 +133,16 @@ def field_fill(packages: DataFrame, catalog: Catalog) -> DataFrame:
     entries = F.col("entries")
 
     def classify(field: Column) -> Column:
-        key = key_used(entries, field)
-        state = (
-            F.when(~F.map_contains_key(entries, key), "missing")
-            .when(entries[key].isNull(), "null")
-            .when(is_blank(entries[key]), "blank")
-            .when((field["kind"] == Kind.MONEY.value) & has_digits_beyond(entries[key], PLACES), "rounded")
-            .otherwise("exact")
-        )
-        return F.struct(field["name"].alias("column_name"), state.alias("state"))
+        def state(text: Column) -> Column:
+            is_there = F.map_contains_key(entries, key_used(entries, field))
+            return (
+                F.when(text.isNull(), F.when(is_there, "null").otherwise("missing"))
+                .when(is_blank(text), "blank")
+                .when((field["kind"] == Kind.MONEY.value) & has_digits_beyond(text, PLACES), "rounded")
+                .otherwise("exact")
+            )
+
+        return F.struct(field["name"].alias("column_name"), let(sent_text(entries, field), state).alias("state"))
 
     def count(*states: str) -> Column:
         return F.count_if(F.col("state").isin(*states))

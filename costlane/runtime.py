@@ -1,21 +1,25 @@
-"""What every job needs from its session: settings, a shared work folder and concurrent actions."""
+"""What every job needs from its session: settings, a shared work folder, size checks and concurrent actions."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 TASK_ROWS_SETTING = "spark.costlane.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 500_000
 CONCURRENT_ACTIONS = 12
 
 SESSION_SETTINGS = {
@@ -24,11 +28,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _folder_lock = threading.Lock()
+_own_spools: ContextVar[list[str]] = ContextVar("own_spools")
 
 
 def session_builder(app_name: str = "costlane") -> SparkSession.Builder:
@@ -37,10 +43,25 @@ def session_builder(app_name: str = "costlane") -> SparkSession.Builder:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a job hands to a single task, or broadcasts."""
+    """The most rows of one key that a job hands to a single task, and the most that it broadcasts."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, but no more than one shuffle can bear."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share so many rows, where Spark cannot work that out from their size."""
+    return max(1, min(most_tasks(spark), math.ceil(10 * rows / task_rows(spark))))
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark rows for broadcast if their known ``count`` allows it. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if count <= task_rows(rows.sparkSession) else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors reach and which outlives them.
 
@@ -69,17 +90,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for rows whose readers each need only a part of them."""
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, label)
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.partitionBy(*partition_by).parquet(folder)
+def spool(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for rows whose readers each need only a part of them.
+
+    ``reader`` is the session that the result belongs to, if not that of the rows.
+    """
+    spark = reader or rows.sparkSession
+    folder = new_work_folder(spark, "spool")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    _own_spools.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_spools(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`spool` makes in this block when it ends, so that a stream leaves none."""
+    folders: list[str] = []
+    token = _own_spools.set(folders)
+    try:
+        yield
+    finally:
+        _own_spools.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **aggregates: Column
+) -> tuple[DataFrame, Row]:
+    """Materialize or spool the rows, and get their number as ``rows`` and further aggregates from the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    kept = keep(rows.observe(observation, F.expr("count(*) as rows"), *named))
+    return kept, Row(**observation.get)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -2,21 +2,21 @@
 
 A job reads the tables that it changes and may be stopped at any moment, so it never overwrites in place.
 It writes the partitions that it changes to ``<table>/run=<id>/`` and then publishes one small JSON index that
-names the current run of every partition. Until then, readers and restarts see the earlier state of all
-tables. There is one writer at a time.
+lists the current partition folders of every table. Until then, readers and restarts see the earlier state of
+all tables. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import math
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from costlane.catalog.specs import Source, Table
 from costlane.operators.changes import matching, without
@@ -27,32 +27,34 @@ from costlane.sources.tables import Tables, no_rows, table_of
 # The values of a table's partition columns, such as ("2024-12", "general").
 Partition = tuple[str, ...]
 
+MOST_BUCKETS = 4096
+
 
 class Store:
     """Tables under ``root``.
 
     Args:
         seed: where a table is read from until the store first writes it. Without one it starts empty.
-        buckets: into how many parts a new store cuts its bucketed tables; by default one per core.
+        files_per_bucket: the size of a bucket. A bucketed table is cut anew whenever all of it is written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, files_per_bucket: int = 32):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._seed = seed
+        self._files_per_bucket = files_per_bucket
         self._publishing = False
         self._lock = threading.Lock()
         if published := self.folder.find("_index/*.json"):
             self._index = json.loads(self.folder.read_text(published[-1]))
         else:
-            buckets = buckets or spark.sparkContext.defaultParallelism
-            self._index = {"number": 0, "buckets": buckets, "marks": {}, "tables": {}}
+            self._index = {"number": 0, "marks": {}, "buckets": {}, "folders": {}}
 
     def __contains__(self, declared: Source | Table) -> bool:
         return self.has_written(declared) or (self._seed is not None and declared in self._seed)
 
     def has_written(self, declared: Source | Table) -> bool:
-        return table_of(declared).name in self._index["tables"]
+        return table_of(declared).name in self._index["folders"]
 
     @property
     def marks(self) -> dict:
@@ -61,7 +63,7 @@ class Store:
 
     def reopened(self) -> Store:
         """The store as it was last published, by this process or another."""
-        return Store(self.spark, self.folder.path, self._seed, self._index["buckets"])
+        return Store(self.spark, self.folder.path, self._seed, self._files_per_bucket)
 
     def snapshot(self) -> Store:
         """The tables as they are now, whatever is written later."""
@@ -89,23 +91,19 @@ class Store:
 
     def partitions(self, declared: Source | Table) -> set[Partition]:
         """The partitions of a written table that hold rows."""
-        return {_values(path) for path in self._index["tables"].get(table_of(declared).name, {})}
+        return set(map(_partition, self._folders(table_of(declared))))
 
     def read(self, declared: Source | Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's columns and then its partition columns; all rows or those of some partitions."""
         table = table_of(declared)
         if table in self and not self.has_written(table):
             return self._seed.read(table)
-        paths = [
-            self.folder.path_of(table.name, run, path)
-            for path, run in self._index["tables"].get(table.name, {}).items()
-            if partitions is None or _values(path) in partitions
-        ]
-        if not paths:
-            return no_rows(self.spark, table).withColumns(self._layout(table))
-        schema = ", ".join([table.schema, *(f"{name} string" for name in ("run", *_layout_names(table)))])
+        folders = [path for path in self._folders(table) if partitions is None or _partition(path) in partitions]
+        if not folders:
+            return no_rows(self.spark, table).selectExpr("*", *_selected(table.partitions))
+        schema = ", ".join([table.schema, *(f"{name} string" for name in table.partitions)])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
-        return reader.parquet(*paths).drop("run")
+        return reader.parquet(*map(self.folder.path_of, folders)).drop("run", "_bucket")
 
     def write(
         self,
@@ -120,49 +118,91 @@ class Store:
         Rows are shuffled into well-sized files unless they are already ``clustered`` by partition.
         """
         table = table_of(declared)
-        layout = self._layout(table)
-        run = f"run={uuid.uuid4().hex}"
-        rows = rows.select(*table.columns).withColumns(layout)
-        rows = rows if clustered else rows.hint("rebalance", *layout)
-        rows.write.partitionBy(*layout).parquet(self.folder.path_of(table.name, run))
-        written = self.folder.find("/".join([table.name, run, *(f"{name}=*" for name in layout)]))
-        with self._lock, self.publishing():
-            earlier = {} if replacing is None else self._index["tables"].get(table.name, {})
-            kept = {path: its_run for path, its_run in earlier.items() if _values(path) not in replacing}
-            self._index["tables"][table.name] = kept | {"/".join(path.split("/")[2:]): run for path in written}
-
-    def merge(self, declared: Source | Table, inserts: DataFrame, removals: Sequence[DataFrame]) -> None:
+        buckets = self._buckets(table)
+        if replacing is None and table.bucket_by:
+            buckets = min(math.ceil(len(rows.inputFiles()) / self._files_per_bucket), MOST_BUCKETS)
+        written = self._write_run(table, rows, buckets, clustered)
+        replaced = self.partitions(table) if replacing is None else {*replacing, *map(_partition, written)}
+        self._publish(table, buckets, written, replaced)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a log of the store's own, without reading or rewriting the earlier ones."""
+        buckets = self._buckets(table)
+        self._publish(table, buckets, self._write_run(table, rows, buckets, clustered=False), replaced=())
+
+    def merge(self, declared: Source | Table, inserts: DataFrame | None, removals: Sequence[DataFrame]) -> None:
         """Drop the rows that match a row of any of ``removals`` in all its columns, and add ``inserts``.
 
         Only the partitions that lose or gain rows are rewritten.
         """
         table = table_of(declared)
-        inserts = inserts.select(*table.columns)
-        layout = self._layout(table)
-        touched = None
-        if layout and self.partitions(table):
-            changed = [matching(self.read(table), removals), inserts.withColumns(layout)]
-            touched = set(map(tuple, union_all(rows.select(*layout) for rows in changed).distinct().collect()))
-            if not touched:
-                return
-        kept = without(self.read(table, touched), removals).select(*table.columns)
-        self.write(table, kept.unionByName(inserts), touched)
-
-    def superseded_runs(self) -> list[str]:
-        """Run folders that hold no current rows, for a retention policy to expire."""
-        current = {f"{name}/{run}" for name, runs in self._index["tables"].items() for run in runs.values()}
-        return [self.folder.path_of(run) for run in self.folder.find("*/run=*") if run not in current]
-
-    def _layout(self, table: Table) -> dict[str, Column]:
-        layout = {name: derive() for name, derive in table.partitions.items()}
-        if table.bucket_by:
-            layout["bucket"] = F.pmod(F.xxhash64(*table.bucket_by), self._index["buckets"]).cast("string")
-        return layout
-
-
-def _layout_names(table: Table) -> list[str]:
-    return [*table.partitions, *(["bucket"] if table.bucket_by else [])]
-
-
-def _values(partition_path: str) -> Partition:
-    return tuple(step.partition("=")[2] for step in partition_path.split("/") if step)
+        added = [] if inserts is None else [inserts.selectExpr(*table.quoted_columns)]
+        touched = self._touched(table, added, removals)
+        if touched == set() or not (added or table in self):
+            return
+        stored = [self.read(table, touched).selectExpr(*table.quoted_columns)] if table in self else []
+        self.write(table, union_all([*(without(rows, removals) for rows in stored), *added]), touched)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that hold no current rows, for a retention policy to expire while no job is writing."""
+        current = [f"{path}/" for folders in self._index["folders"].values() for path in folders]
+        superseded, candidates = [], self.folder.find("*/run=*")
+        while candidates:
+            path = candidates.pop()
+            if not any(folder.startswith(f"{path}/") for folder in current):
+                superseded.append(self.folder.path_of(path))
+            elif f"{path}/" not in current:
+                candidates += self.folder.find(f"{path}/*=*")
+        return sorted(superseded)
+
+    def _folders(self, table: Table) -> list[str]:
+        return self._index["folders"].get(table.name, [])
+
+    def _buckets(self, table: Table) -> int:
+        return self._index["buckets"].get(table.name, 1)
+
+    def _touched(
+        self, table: Table, added: Sequence[DataFrame], removals: Sequence[DataFrame]
+    ) -> set[Partition] | None:
+        """The partitions that a merge changes, or None if it writes the whole table."""
+        layout = _layout(table, self._buckets(table))
+        if not (layout and self._folders(table)):
+            return None
+        # Keys that hold all the bucketed columns give away their buckets. Others are looked up in the table.
+        telling = [keys for keys in removals if not table.partitions and {*table.bucket_by} <= {*keys.columns}]
+        looked_up = matching(self.read(table), [keys for keys in removals if keys not in telling])
+        changed = union_all(rows.selectExpr(*_selected(layout)) for rows in (*added, *telling, looked_up))
+        touched = set(map(tuple, changed.distinct().collect()))
+        return None if touched >= self.partitions(table) else touched
+
+    def _write_run(self, table: Table, rows: DataFrame, buckets: int, clustered: bool) -> list[str]:
+        layout = _layout(table, buckets)
+        run = f"{table.name}/run={uuid.uuid4().hex}"
+        rows = rows.selectExpr(*table.quoted_columns, *_selected(layout))
+        # The first write of a table without partitions has no folders to sort into and no old files to gather.
+        if not clustered and (layout or self.has_written(table)):
+            rows = rows.hint("rebalance", *(layout or table.bucket_by))
+        rows.write.partitionBy(*layout).parquet(self.folder.path_of(run))
+        return self.folder.find("/".join([run, *(f"{name}=*" for name in layout)])) if layout else [run]
+
+    def _publish(self, table: Table, buckets: int, written: list[str], replaced: Collection[Partition]) -> None:
+        with self._lock, self.publishing():
+            kept = [path for path in self._folders(table) if _partition(path) not in replaced]
+            self._index["folders"][table.name] = kept + written
+            if table.bucket_by:
+                self._index["buckets"][table.name] = buckets
+
+
+def _layout(table: Table, buckets: int) -> dict[str, str]:
+    """The SQL of each column that names a level of folders."""
+    bucket = {"_bucket": f"string(pmod(xxhash64({', '.join(table.bucket_by)}), {buckets}))"} if buckets > 1 else {}
+    return {**table.partitions, **bucket}
+
+
+def _selected(layout: dict[str, str]) -> list[str]:
+    return [f"{sql} as {name}" for name, sql in layout.items()]
+
+
+def _partition(folder: str) -> Partition:
+    """The values in ``<table>/run=<id>/<column>=<value>/...``."""
+    return tuple(step.partition("=")[2] for step in folder.split("/")[2:])

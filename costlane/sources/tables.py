@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlane.catalog.specs import Source, Table
+from costlane.functions.values import constant
+from costlane.runtime import run_together
 from costlane.sources.files import Folder
 
 PACKAGES = Table("packages", {"package_id": "bigint", "received_at": "timestamp", "body": "string"})
@@ -39,7 +42,7 @@ def no_rows(spark: SparkSession, declared: Source | Table) -> DataFrame:
 
 def listed(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """A short list of names as a DataFrame, built without starting Python workers."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(column))
+    return spark.range(1, numPartitions=1).select(F.explode(constant(values, "array<string>")).alias(column))
 
 
 class TableFolder:
@@ -66,3 +69,12 @@ class TableFolder:
         log = self.read(PACKAGES)
         cores = self.spark.sparkContext.defaultParallelism
         return log.repartition(cores, "package_id") if log.rdd.getNumPartitions() < cores else log
+
+
+def export_tables(tables: Tables, declared: Iterable[Source | Table], folder: str) -> None:
+    """Write those of the tables that exist to a folder that :class:`TableFolder` reads. Nothing is overwritten."""
+
+    def export(table: Table) -> None:
+        tables.read(table).select(*table.columns).write.parquet(f"{folder}/{table.name}.parquet")
+
+    run_together(tables.spark, [partial(export, table_of(each)) for each in declared if each in tables])

@@ -21,7 +21,7 @@ from costlane.functions.money import TOTAL, total_or_zero
 from costlane.functions.months import month_label
 from costlane.operators.changes import last_block_wins, matching
 from costlane.operators.groups import union_all
-from costlane.operators.packages import LOAD_ORDER, accepted_rows, judge_packages, typed_rows
+from costlane.operators.packages import LOAD_ORDER, accepted_rows, judge_for, typed_rows
 from costlane.runtime import materialize, run_together
 from costlane.sources.store import Store
 from costlane.streaming.runner import for_each_batch
@@ -50,7 +50,7 @@ def keep_expense_totals(store: Store, packages: DataFrame, catalog: Catalog = FR
         with store.publishing():
             store.write(REGISTRAR_PARTS, _parts(lambda register: store.read(register).withColumns(oldest)))
             store.write(EXPENSE_TOTALS, _add_up(store.read(REGISTRAR_PARTS)))
-    rows = accepted_rows(judge_packages(packages, catalog), _REGISTERS)
+    rows = accepted_rows(judge_for(_REGISTERS, packages, catalog), _REGISTERS)
     return for_each_batch(store, rows, "expense_totals", partial(_apply_batch, store))
 
 

@@ -13,7 +13,7 @@ from costlane.catalog.specs import Table
 from costlane.functions.months import seconds_between
 from costlane.operators.changes import matching
 from costlane.operators.transfers import transits
-from costlane.runtime import materialize, run_together
+from costlane.runtime import materialize, run_together, spool
 from costlane.sources.store import Store
 from costlane.streaming.runner import for_each_batch
 
@@ -56,7 +56,8 @@ def keep_positions(store: Store, scans: DataFrame) -> DataStreamWriter:
     """Keep each good's latest scan, first date and number of scans. The state is one small row per good."""
 
     def upsert(batch: DataFrame) -> None:
-        updated = materialize(batch)
+        # The session of a stateful stream has adaptive execution switched off, and the merge needs it.
+        updated = spool(batch, reader=store.spark)
         store.merge(POSITIONS, updated, [updated.select("goods_id")])
 
     latest_scan = F.max(F.struct("date", "registrar_id", "registrar_type", "warehouse_id", "goods_status"))
