@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 from costlane.runtime import TASK_ROWS_SETTING, session_builder
 from tests.support.compare import open_tables
+from tests.support.odd_world import write_odd_world
+
+# The tests run many different plans over few rows, which never repays the optimizing compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the runs read")
+    parser.addoption("--tables", help="compare all ready-made runs on this folder under TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -38,10 +45,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
+    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables") or "sf0.01"))
 
 
 @pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_world(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return open_tables(data_dir)
 

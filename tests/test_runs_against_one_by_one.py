@@ -25,6 +25,12 @@ from tests.support.one_by_one import ILL_TYPED, accepted_blocks, grouped, scope_
 DIRECT, GENERAL = "Прямые расходы", "Общие расходы"
 
 
+@pytest.fixture(scope="module")
+def data_dir(request, data_dir, odd_dir):
+    """The made-up tables, whose log is far dirtier than a real one, unless a folder is asked for."""
+    return data_dir if request.config.getoption("--tables") else odd_dir
+
+
 @pytest.fixture(scope="module")
 def log(data_dir):
     return one_by_one.read_log(data_dir)
