@@ -127,9 +127,9 @@ def status_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def superseded_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the store's folders that no longer hold current rows."""
-    for folder in Store(spark, options.store).superseded_folders():
-        print(folder)
+    """List the store's folders and files that no table needs any more."""
+    for path in Store(spark, options.store).superseded_paths():
+        print(path)
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:

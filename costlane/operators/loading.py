@@ -34,7 +34,7 @@ from costlane.operators.packages import (
     typed_values,
 )
 from costlane.operators.tombstones import Deletions, deletions
-from costlane.runtime import broadcast_if_few, measured, run_together, spool, task_count
+from costlane.runtime import broadcast_if_few, materialize, measured, run_together, spool, task_count
 from costlane.sources.tables import Tables
 
 _AFTER_ALL_BLOCKS = 2**31 - 1
@@ -122,11 +122,7 @@ def net_changes(
     )
     # The join back is on scope and block, so a value that is sent over and over makes no hot key.
     winners = sent.join(broadcast_if_few(last_mentions, found.rows), last_mentions.columns, "left_semi")
-    spark = staged.sparkSession
-    are_many = task_count(spark, found.rows) > 1
-    rows, scopes = run_together(
-        spark, [partial(_spool_by_table, part, are_many) for part in (winners.drop("scope"), last_mentions)]
-    )
+    rows, scopes = _kept_for_reading_by_table(winners.drop("scope"), last_mentions, len(found.tables), found.rows)
     return NetChanges(rows, scopes, found.rows, frozenset(found.tables), frozenset(found.filled_tables), due)
 
 
@@ -174,7 +170,15 @@ class LoadPreview:
         return self._changes.apply(source, self._tables.read(source))
 
 
-def _spool_by_table(rows: DataFrame, in_folders: bool) -> DataFrame:
-    """Spool rows so that reading one table skips the others. Few rows are not worth a folder per table."""
-    clustered = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name")
-    return spool(clustered, partition_by=["table_name"] if in_folders else [])
+def _kept_for_reading_by_table(rows: DataFrame, scopes: DataFrame, tables: int, scope_count: int) -> list[DataFrame]:
+    """Keep new rows and their materialized scopes so that reading one table's part skips the other tables'."""
+
+    def by_table(part: DataFrame) -> DataFrame:
+        return part.hint("rebalance", "table_name").sortWithinPartitions("table_name")
+
+    spark = rows.sparkSession
+    if tables <= 1:
+        return [materialize(rows), scopes]
+    if task_count(spark, scope_count) == 1:
+        return [spool(by_table(rows)), scopes]
+    return run_together(spark, [partial(spool, by_table(part), ["table_name"]) for part in (rows, scopes)])

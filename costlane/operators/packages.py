@@ -137,7 +137,8 @@ def judge_packages(packages: DataFrame, catalog: Catalog) -> DataFrame:
     * ``accepted_blocks`` and ``accepted_rows``: how many come before the first bad block.
     * ``accepted``: those blocks, for :func:`accepted_rows`.
     """
-    return packages.withColumn("verdict", _judge_body(catalog)).select(*packages.columns, "verdict.*")
+    opened = packages.withColumn("_blocks", _blocks_of_body())
+    return opened.withColumn("verdict", _verdict_on_blocks(catalog)).select(*packages.columns, "verdict.*")
 
 
 def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog) -> DataFrame:
@@ -145,8 +146,14 @@ def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog)
 
     What follows that block cannot change whether it is accepted, so it is not checked.
     """
-    names = tuple(source.source_name for source in sources)
-    return packages.withColumn("accepted", _judge_body(catalog, names)["accepted"])
+    names = [source.source_name for source in sources]
+
+    def leading(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block, place: F.when(block["source_name"].isin(names), place + 1))
+        return F.slice(blocks, 1, F.zeroifnull(F.array_max(ends)))
+
+    opened = packages.withColumn("_blocks", let(_blocks_of_body(), leading))
+    return opened.select(*packages.columns, _verdict_on_blocks(catalog)["accepted"].alias("accepted"))
 
 
 def accepted_blocks(judged: DataFrame) -> DataFrame:
@@ -190,7 +197,7 @@ def sent_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """
     kept = [name for name in packages.columns if name != "body"]
     return (
-        packages.select(*kept, _numbered(parse_blocks(F.col("body")), "block"))
+        packages.select(*kept, _numbered(_blocks_of_body(), "block"))
         .where(F.col("block_pos").isNotNull())
         .withColumn("declared", route(F.col("block.source_name"), catalog))
         .select(*kept, "block_pos", "block.*", "declared.table_name", "declared.fields")
@@ -217,14 +224,14 @@ def _numbered(array: Column | str, name: str) -> Column:
 
 
 @cache
-def _judge_body(catalog: Catalog, up_to_last_of: tuple[str, ...] = ()) -> Column:
-    def leading(blocks: Column) -> Column:
-        ends = F.transform(blocks, lambda block, place: F.when(block["source_name"].isin(*up_to_last_of), place + 1))
-        return F.slice(blocks, 1, F.zeroifnull(F.array_max(ends)))
+def _blocks_of_body() -> Column:
+    return parse_blocks(F.col("body"))
 
-    blocks = parse_blocks(F.col("body"))
-    blocks = let(blocks, leading) if up_to_last_of else blocks
-    return let(F.transform(blocks, lambda block: _check_block(block, catalog)), _verdict)
+
+@cache
+def _verdict_on_blocks(catalog: Catalog) -> Column:
+    """Cached, because building so large an expression takes a noticeable part of a small batch's time."""
+    return let(F.transform("_blocks", lambda block: _check_block(block, catalog)), _verdict)
 
 
 def _cell(text: Column, value: Column, field: Column) -> Column:

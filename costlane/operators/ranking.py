@@ -74,6 +74,8 @@ class StripedPools:
     @cached_property
     def _stripes(self) -> DataFrame:
         order = [*self._rule.pool, *(F.asc_nulls_last(name) for name in self._rule.recipient)]
+        # The rows of one recipient may lie in several stripes, unless they have an order of their own.
+        order += [] if self._rule.more_ties else ["_member"]
         return striped(self._basis, order, self._tasks).withColumnRenamed("stripe", "_stripe")
 
     def _paired(self, charges: DataFrame) -> DataFrame:

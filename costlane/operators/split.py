@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from costlane.functions import money
 from costlane.operators.groups import groups_fit_tasks, union_all, with_totals
 from costlane.operators.ranking import StripedPools, WholePools
-from costlane.runtime import broadcast_if_few, materialize, measured, run_together, task_rows
+from costlane.runtime import broadcast_if_few, measured, run_together, spool, task_rows
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ class Split:
 def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
     """Total the weights behind each charge, without forming any pairs yet.
 
-    Both sides are materialized, as the totals, the shares and the reports all read them. Apart from the pool
+    Both sides are computed once, as the totals, the shares and the reports all read them. Apart from the pool
     they must have no column name in common, and none that starts with an underscore.
     """
     numbered = charges.withColumns(
@@ -140,10 +140,12 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
         {
             "_weight": money.to_units(F.col(rule.weight)),
             "_copies": (F.col(rule.copies) if rule.copies else F.lit(1)).cast("bigint"),
+            "_has_null": F.greatest(F.lit(False), *map(F.isnull, rule.recipient)),
+            "_member": F.monotonically_increasing_id(),
         }
     )
     (charges, counted), basis = run_together(
-        charges.sparkSession, [partial(measured, numbered), partial(materialize, weighted)]
+        charges.sparkSession, [partial(measured, numbered), partial(spool, weighted)]
     )
     pools, sizes = measured(
         _pools(charges, basis, rule),
@@ -178,15 +180,14 @@ def _result_columns(rows: DataFrame) -> list[Column | str]:
 
 def _pools(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> DataFrame:
     """One row per pool that has basis rows: its weight, its size and whether that is too much for a task."""
-    incomplete = F.greatest(F.lit(False), *(F.isnull(name) for name in rule.recipient))
     return (
-        basis.select(*rule.pool, "_weight", "_copies", incomplete.alias("_incomplete"))
+        basis.select(*rule.pool, "_weight", "_copies", "_has_null")
         .unionByName(charges.select(*rule.pool, "_amount"), allowMissingColumns=True)
         .groupBy(*rule.pool)
         .agg(
             F.expr("sum(_copies) as _pool_copies"),
             F.expr(f"sum(cast(_weight as {money.WHOLE}) * _copies) as _pool_weight"),
-            F.expr("bool_or(_incomplete) as _incomplete"),
+            F.expr("bool_or(_has_null) as _incomplete"),
             F.expr("double(count(_copies)) * greatest(count(_amount), 1) as _size"),
         )
         .where("_size > 0")

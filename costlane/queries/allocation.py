@@ -64,14 +64,12 @@ def allocate_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         recipient=["l_partkey", "l_suppkey"],
         amount="o_totalprice",
         weight="l_extendedprice",
-        more_ties=["l_extendedprice"],
-        copies="count",
         precision=2,
     )
     return (
-        weigh(orders, lines.groupBy(*lines.columns).count(), rule)
+        weigh(orders, lines, rule)
         .settled.groupBy(*rule.pool, *rule.recipient)
-        .agg(F.sum("count").alias("line_count"), F.sum("allocated").cast(MONEY).alias("amount"))
+        .agg(F.count("*").alias("line_count"), F.sum("allocated").cast(MONEY).alias("amount"))
     )
 
 

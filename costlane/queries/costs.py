@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costlane.catalog.freight import DEPARTMENTS, GOODS, GOODS_TYPES
 from costlane.catalog.mart import DIRECT
 from costlane.operators.allocation import all_expense_rows, allocate
+from costlane.operators.bases import Policy, by_kilograms, by_value
 from costlane.operators.loading import changes_to
 from costlane.reports import costs, expenses
 from costlane.runtime import run_together
@@ -27,6 +28,15 @@ def client_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.ranked_client_margins(allocate(tables).shares(), tables.read(GOODS))
 
 
+def compare_direct_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each client's direct costs would move if they were split by kilograms instead of by value."""
+    tables = TableFolder(spark, data_dir)
+    policies = [Policy(weight=by_value), Policy(weight=by_kilograms)]
+    now, then = run_together(spark, [partial(allocate, tables, [DIRECT], policy=policy) for policy in policies])
+    shift = costs.cost_shift(now.shares(), then.shares(), tables.read(GOODS))
+    return shift.withColumnsRenamed({"cost": "cost_by_value", "other_cost": "cost_by_weight"})
+
+
 def department_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report cost by month, department, kind and category, with subtotals at every level."""
     tables = TableFolder(spark, data_dir)

@@ -1,6 +1,14 @@
 """The management reports in DuckDB's SQL."""
 
-from costlane.queries.allocation_sql import DIRECT, EXPENSES, GENERAL, WAREHOUSE, WITH_MART
+from costlane.queries.allocation_sql import (
+    DIRECT,
+    DIRECT_ALLOCATION,
+    DIRECT_ALLOCATION_BY_WEIGHT,
+    EXPENSES,
+    GENERAL,
+    WAREHOUSE,
+    WITH_MART,
+)
 
 
 def cost_of(kind: str) -> str:
@@ -24,6 +32,16 @@ CLIENT_MARGINS = f"""
            rank() OVER (ORDER BY sum(good.margin) DESC) AS margin_rank
     FROM ({LANDED_COSTS}) good WHERE good.charge IS NOT NULL GROUP BY client_id"""
 
+SHIFT_FROM_VALUE_TO_WEIGHT = f"""
+    WITH by_value AS (SELECT goods_id AS id, sum(amount) AS one FROM ({DIRECT_ALLOCATION}) GROUP BY ALL),
+    by_weight AS (SELECT goods_id AS id, sum(amount) AS other FROM ({DIRECT_ALLOCATION_BY_WEIGHT}) GROUP BY ALL)
+    SELECT client_id, coalesce(sum(one), 0)::DECIMAL(28, 4) AS cost_by_value,
+           coalesce(sum(other), 0)::DECIMAL(28, 4) AS cost_by_weight,
+           (cost_by_weight - cost_by_value)::DECIMAL(28, 4) AS shift,
+           count(*) FILTER (coalesce(other, 0) > coalesce(one, 0)) AS dearer_goods,
+           count(*) FILTER (coalesce(other, 0) < coalesce(one, 0)) AS cheaper_goods
+    FROM by_value FULL JOIN by_weight USING (id) JOIN ref_goods USING (id) GROUP BY client_id"""
+
 DEPARTMENT_ROLLUP = f"""
     {WITH_MART},
     levels AS (

@@ -20,6 +20,8 @@ from costlane.reports.contents import stacked
 from costlane.runtime import spool
 from costlane.sources.tables import TableFolder
 
+BUSINESS_SOURCES = [source for source in FREIGHT if source != QUEUE]
+
 ROW_QUARANTINE = Table(
     "etl_row_quarantine",
     {
@@ -78,10 +80,15 @@ def field_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the last version of each object or document in the log, and show what each supersedes."""
     tables = TableFolder(spark, data_dir)
-    sources = [source for source in FREIGHT if source != QUEUE]
-    staged = spool(judge_for(sources, tables.packages(), FREIGHT).drop("body"))
-    apply_changes(empty_store(tables), net_changes(staged, FREIGHT, sources), sources)
-    return feed.scope_versions(staged, sources)
+    staged = spool(judge_packages(tables.packages(), FREIGHT).drop("body"))
+    apply_changes(empty_store(tables), net_changes(staged, FREIGHT, BUSINESS_SOURCES), BUSINESS_SOURCES)
+    return feed.scope_versions(staged, BUSINESS_SOURCES)
+
+
+def resend_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the objects that were last written by a resent package, and the corrections that this undid."""
+    judged = judge_packages(TableFolder(spark, data_dir).packages(), FREIGHT)
+    return feed.rewritten_by_resends(judged, BUSINESS_SOURCES)
 
 
 def touched_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from costlane.catalog.freight import QUEUE
 from costlane.catalog.mart import DIRECT, EXPENSE_KINDS, GENERAL, MART, MART_REJECTS, WAREHOUSE, ExpenseKind
 from costlane.functions.months import Period
 from costlane.operators.allocation import Allocation, allocate
-from costlane.operators.impact import ALLOCATION_INPUTS
-from costlane.operators.loading import LoadPreview, changes_to
+from costlane.operators.bases import STANDARD
+from costlane.operators.impact import ALLOCATION_INPUTS, Impact
+from costlane.operators.loading import LoadPreview, NetChanges, changes_to
 from costlane.plans import recalculate, refresh
 from costlane.plans.delete import apply_queue
 from costlane.queries.inputs import stored, working_copy
@@ -86,11 +87,21 @@ def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.restatement(old.shares(), new.shares())
 
 
+def stale_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the months and kinds of expense that need recalculating once the packages are loaded."""
+    tables = TableFolder(spark, data_dir)
+    changes = _changed_inputs(tables)
+    return Impact(changes, tables, LoadPreview(tables, changes), STANDARD).stale_slices()
+
+
 def period_report(spark: SparkSession, data_dir: str, period: Period = REPORTED_PERIOD) -> DataFrame:
     """Report each month of a period with its status and the cost allocated per kind of expense."""
     return costs.monthly_totals(allocate(TableFolder(spark, data_dir), months=period.months).mart_rows(), period)
 
 
+def _changed_inputs(tables: TableFolder) -> NetChanges:
+    return changes_to(list(ALLOCATION_INPUTS), tables.packages(), queue=tables.read(QUEUE))
+
+
 def _allocate_after_load(tables: TableFolder, kinds: Sequence[ExpenseKind]) -> Allocation:
-    changes = changes_to(list(ALLOCATION_INPUTS), tables.packages(), queue=tables.read(QUEUE))
-    return allocate(LoadPreview(tables, changes), kinds)
+    return allocate(LoadPreview(tables, _changed_inputs(tables)), kinds)

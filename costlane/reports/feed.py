@@ -13,7 +13,7 @@ from costlane.functions.money import PLACES
 from costlane.functions.months import month_label
 from costlane.functions.values import has_digits_beyond, is_blank, let
 from costlane.operators.changes import matching, without
-from costlane.operators.groups import running_max, running_sum, union_all, with_preceding
+from costlane.operators.groups import running_max, running_sum, union_all, with_preceding, with_totals
 from costlane.operators.loading import NetChanges
 from costlane.operators.packages import (
     LOAD_ORDER,
@@ -29,7 +29,7 @@ from costlane.operators.packages import (
     typed_rows,
     typed_values,
 )
-from costlane.runtime import materialize
+from costlane.runtime import materialize, spool
 from costlane.sources.tables import Tables
 
 
@@ -184,6 +184,30 @@ def scope_versions(judged: DataFrame, sources: Sequence[Source]) -> DataFrame:
     )
 
 
+def rewritten_by_resends(judged: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """The objects whose current rows come from a package that repeats an earlier one, ``first_package_id``.
+
+    A package dates from the first time that its body was sent. ``undone_package_id`` is the newest package
+    for the object from after that time, a correction that is now lost; it is null if no harm was done.
+    """
+    hashed = spool(judged.withColumn("body", F.sha2("body", 256)))
+    originals = with_totals(hashed.select("package_id", "body"), ["body"], first_package_id=F.min("package_id"))
+    return (
+        accepted_rows(hashed, sources)
+        .selectExpr("table_name", "scope[0] as scope_id", "package_id")
+        .distinct()
+        .join(originals, "package_id")
+        .groupBy("table_name", "scope_id")
+        .agg(
+            F.max("package_id").alias("package_id"),
+            F.max_by("first_package_id", "package_id").alias("first_package_id"),
+            F.max("first_package_id").alias("undone_package_id"),
+        )
+        .where("package_id > first_package_id")
+        .withColumn("undone_package_id", F.nullif("undone_package_id", "first_package_id"))
+    )
+
+
 def months_to_rewrite(changes: NetChanges, tables: Tables, sources: Sequence[Source]) -> DataFrame:
     """The months in which a load removes or adds rows, with how many it removes, adds and carries over."""
 

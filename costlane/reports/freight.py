@@ -171,7 +171,7 @@ def heavy_clients(tables: Tables, least_share: float = 0.004) -> DataFrame:
 
     Counting per client before the shuffle costs no more than a sketch would, so the counts are exact.
     """
-    clients = tables.read(GOODS).where(F.col("client_id").isNotNull()).select(F.col("id").alias("goods_id"), "client_id")
+    clients = tables.read(GOODS).where("client_id is not null").selectExpr("id as goods_id", "client_id")
     counts = materialize(tables.read(TRANSFER_LINKS).join(clients, "goods_id").groupBy("client_id").count())
     all_links = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= least_share * all_links).select(

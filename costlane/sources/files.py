@@ -15,6 +15,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def path_of(self, *names: str) -> str:
         return "/".join([self.path, *filter(None, names)])
 
@@ -24,6 +28,10 @@ class Folder:
         matches = self._file_system.globStatus(self._hadoop_path(self.path_of(pattern))) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path_of(name))).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(self.path_of(name)))
         try:

@@ -15,6 +15,7 @@ import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,7 @@ class Store:
         self._seed = seed
         self._files_per_bucket = files_per_bucket
         self._publishing = False
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
         if published := self.folder.find("_index/*.json"):
             self._index = json.loads(self.folder.read_text(published[-1]))
         else:
@@ -118,6 +119,8 @@ class Store:
         Rows are shuffled into well-sized files unless they are already ``clustered`` by partition.
         """
         table = table_of(declared)
+        if replacing is not None:
+            self._take_over_from_seed(table)
         buckets = self._buckets(table)
         if replacing is None and table.bucket_by:
             buckets = min(math.ceil(len(rows.inputFiles()) / self._files_per_bucket), MOST_BUCKETS)
@@ -126,7 +129,8 @@ class Store:
         self._publish(table, buckets, written, replaced)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a log of the store's own, without reading or rewriting the earlier ones."""
+        """Add rows to a log, without reading or rewriting the earlier ones."""
+        self._take_over_from_seed(table)
         buckets = self._buckets(table)
         self._publish(table, buckets, self._write_run(table, rows, buckets, clustered=False), replaced=())
 
@@ -143,17 +147,24 @@ class Store:
         stored = [self.read(table, touched).selectExpr(*table.quoted_columns)] if table in self else []
         self.write(table, union_all([*(without(rows, removals) for rows in stored), *added]), touched)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold no current rows, for a retention policy to expire while no job is writing."""
-        current = [f"{path}/" for folders in self._index["folders"].values() for path in folders]
-        superseded, candidates = [], self.folder.find("*/run=*")
+    def superseded_paths(self) -> list[str]:
+        """Old indexes and folders without current rows, for a retention policy to expire while no job runs."""
+        current = {folder for folders in self._index["folders"].values() for folder in folders}
+        around_current = {str(parent) for folder in current for parent in PurePosixPath(folder).parents}
+        superseded, candidates = self.folder.find("_index/*.json")[:-1], self.folder.find("*/run=*")
         while candidates:
-            path = candidates.pop()
-            if not any(folder.startswith(f"{path}/") for folder in current):
-                superseded.append(self.folder.path_of(path))
-            elif f"{path}/" not in current:
-                candidates += self.folder.find(f"{path}/*=*")
-        return sorted(superseded)
+            folder = candidates.pop()
+            if folder in around_current:
+                candidates += self.folder.find(f"{folder}/*=*")
+            elif folder not in current:
+                superseded.append(folder)
+        return sorted(map(self.folder.path_of, superseded))
+
+    def _take_over_from_seed(self, table: Table) -> None:
+        """Copy a table that only the seed has so far, so that a part of it can be written."""
+        with self._lock:
+            if table in self and not self.has_written(table):
+                self.write(table, self._seed.read(table))
 
     def _folders(self, table: Table) -> list[str]:
         return self._index["folders"].get(table.name, [])

@@ -16,6 +16,8 @@ from costlane.sources.files import Folder
 
 PACKAGES = Table("packages", {"package_id": "bigint", "received_at": "timestamp", "body": "string"})
 
+_BYTES_PER_SCAN_TASK = 128 * 2**20
+
 
 class Tables(Protocol):
     """Anything that operators can read tables from."""
@@ -68,7 +70,8 @@ class TableFolder:
         """The package log. Bodies compress well and are costly to check, so a small log is spread out."""
         log = self.read(PACKAGES)
         cores = self.spark.sparkContext.defaultParallelism
-        return log.repartition(cores, "package_id") if log.rdd.getNumPartitions() < cores else log
+        is_small = PACKAGES in self and self._folder.size_of("packages.parquet") < cores * _BYTES_PER_SCAN_TASK
+        return log.repartition(cores, "package_id") if is_small else log
 
 
 def export_tables(tables: Tables, declared: Iterable[Source | Table], folder: str) -> None:

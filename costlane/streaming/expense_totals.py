@@ -22,7 +22,7 @@ from costlane.functions.months import month_label
 from costlane.operators.changes import last_block_wins, matching
 from costlane.operators.groups import union_all
 from costlane.operators.packages import LOAD_ORDER, accepted_rows, judge_for, typed_rows
-from costlane.runtime import materialize, run_together
+from costlane.runtime import broadcast_if_few, materialize, measured, run_together
 from costlane.sources.store import Store
 from costlane.streaming.runner import for_each_batch
 
@@ -55,10 +55,10 @@ def keep_expense_totals(store: Store, packages: DataFrame, catalog: Catalog = FR
 
 
 def _apply_batch(store: Store, batch: DataFrame) -> None:
-    offered = _parts(partial(typed_rows, materialize(batch)))
-    registrars = [offered.select(*_REGISTRAR).distinct()]
-    held = materialize(matching(store.read(REGISTRAR_PARTS), registrars).select(*offered.columns))
-    current = materialize(last_block_wins(held.unionByName(offered).distinct(), _REGISTRAR, LOAD_ORDER))
+    offered, found = measured(_parts(partial(typed_rows, materialize(batch.hint("rebalance")))))
+    registrars = [broadcast_if_few(offered.select(*_REGISTRAR), found.rows)]
+    held = matching(store.read(REGISTRAR_PARTS), registrars).select(*offered.columns)
+    current = materialize(last_block_wins(held.unionByName(offered), _REGISTRAR, LOAD_ORDER).distinct())
     taken_back = held.withColumns({name: -F.col(name) for name in ("expense_rows", "amount")})
     entries = (rows.select(*EXPENSE_TOTALS.columns) for rows in (store.read(EXPENSE_TOTALS), taken_back, current))
     run_together(

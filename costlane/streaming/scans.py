@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +11,7 @@ from costlane.catalog.specs import Table
 from costlane.functions.months import seconds_between
 from costlane.operators.changes import matching
 from costlane.operators.transfers import transits
-from costlane.runtime import materialize, run_together, spool
+from costlane.runtime import broadcast_if_few, measured, spool
 from costlane.sources.store import Store
 from costlane.streaming.runner import for_each_batch
 
@@ -36,7 +34,6 @@ POSITIONS = Table(
 TRANSIT_SCANS = Table(
     "goods_transit_scans",
     {"registrar_id": "string", "goods_id": "string", "goods_status": "int", "date": "timestamp_ntz"},
-    bucket_by=_RIDE,
 )
 
 TRANSITS = Table(
@@ -77,19 +74,13 @@ def match_arrivals(store: Store, scans: DataFrame) -> DataStreamWriter:
     """
 
     def rematch(batch: DataFrame) -> None:
-        arrivals = materialize(batch)
-        rides = [arrivals.select(*_RIDE).distinct()]
-        earlier = matching(store.read(TRANSIT_SCANS), rides).select(*TRANSIT_SCANS.columns)
-        history = materialize(earlier.unionByName(arrivals).distinct())
+        # A batch that is delivered again is appended again, which changes no first date.
+        store.append(TRANSIT_SCANS, batch)
+        rides, found = measured(batch.select(*_RIDE).distinct())
+        concerned = [broadcast_if_few(rides, found.rows)]
         seconds = seconds_between(F.col("dispatched_at"), F.col("arrived_at")).cast("bigint")
-        matched = transits(history, _RIDE).withColumn("transit_seconds", seconds)
-        run_together(
-            store.spark,
-            [
-                partial(store.merge, TRANSIT_SCANS, history, rides),
-                lambda: store.merge(TRANSITS, materialize(matched), rides),
-            ],
-        )
+        matched = transits(matching(store.read(TRANSIT_SCANS), concerned), _RIDE)
+        store.merge(TRANSITS, spool(matched.withColumn("transit_seconds", seconds)), concerned)
 
     moves = scans.where(F.col("goods_status").isin(DISPATCHED, ARRIVED)).select(*TRANSIT_SCANS.columns)
     return for_each_batch(store, moves, "arrivals", rematch)

@@ -10,18 +10,7 @@ from costlane.catalog import freight
 from costlane.catalog.mart import DIRECT, EXPENSE_KINDS, GENERAL
 from costlane.operators.allocation import allocate
 from costlane.operators.bases import Policy, by_kilograms
-from tests.support.builders import (
-    FEBRUARY,
-    MARCH,
-    direct,
-    overhead,
-    row,
-    scan,
-    seeded_store,
-    transfer,
-    two_shipments,
-    uid,
-)
+from tests.support.builders import MARCH, direct, overhead, row, scan, seeded_store, transfer, two_shipments, uid
 from tests.support.compare import tuples
 
 APRIL = "2025-04-01T00:00:00"
@@ -60,7 +49,11 @@ def _rows():
         row(id="shed", country_id="nameless", department_id="gone"),
     ]
     tables[freight.COUNTRIES] += [row(id="nameless")]
-    tables[freight.GOODS] += [row(id="a2", amount="1", weight=2.5), row(id="free", amount="0"), row(id="bare", weight=7.5)]
+    tables[freight.GOODS] += [
+        row(id="a2", amount="1", weight=2.5),
+        row(id="free", amount="0"),
+        row(id="bare", weight=7.5),
+    ]
     loads = {
         "t3": ([transfer("t3", MARCH)], ["a", "a2", "bare", "unknown"]),
         "t4": ([transfer("t4", MARCH)], ["a"]),

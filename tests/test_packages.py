@@ -9,7 +9,7 @@ import pytest
 from costlane.catalog.freight import DEPARTMENTS, DIRECT_EXPENSES, FREIGHT, GOODS
 from costlane.catalog.specs import Cascade, Field, Kind, Source
 from costlane.operators.packages import judge_packages
-from costlane.reports.feed import parsed_rows, row_faults
+from costlane.reports.feed import parsed_rows, rewritten_by_resends, row_faults
 from tests.support.builders import block, body, direct, package_log, row, uid
 from tests.support.compare import assert_rows, tuples
 
@@ -126,6 +126,13 @@ def test_every_fault_is_listed_with_what_was_sent(spark):
     )
 
 
+def test_a_resent_package_undoes_the_corrections_since_its_first_delivery(spark):
+    correction = body(block(DEPARTMENTS, row(id="east", name="corrected")))
+    judged = judge_packages(package_log(spark, body(FINE), correction, body(FINE)), FREIGHT)
+    rewritten = rewritten_by_resends(judged, [DEPARTMENTS]).drop("table_name")
+    assert_rows(rewritten, [(uid("east"), 3, 1, 2), (uid("west"), 3, 1, None)])
+
+
 def test_declarations_are_checked():
     key, note = Field("id", Kind.UUID, "Ссылка", key=True), Field("note", Kind.TEXT, "Заметка")
     mistakes = {

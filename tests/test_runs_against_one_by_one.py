@@ -299,6 +299,21 @@ def test_compacted_log(spark, data_dir, log):
     assert_rows(feed.compact_change_log(spark, data_dir), expected)
 
 
+def test_resend_effects(spark, data_dir, log):
+    first_sent, history = {}, defaultdict(list)
+    for package in log:
+        original = first_sent.setdefault(package.body, package.id)
+        for block in package.accepted:
+            for row in block.rows if block.source != QUEUE else ():
+                history[block.source.table_name, row[block.source.owner]].append((package.id, original))
+    expected = [
+        (*key, last, repeated, max((original for _, original in earlier if original > repeated), default=None))
+        for key, (*earlier, (last, repeated)) in history.items()
+        if last != repeated
+    ]
+    assert_rows(feed.resend_effects(spark, data_dir), expected)
+
+
 def test_touched_months(spark, data_dir, stored, log):
     sent = one_by_one.load({}, log, deleting=False)
     counts = defaultdict(lambda: [0, 0, 0])
@@ -349,6 +364,11 @@ def test_refreshed_direct_costs(spark, data_dir, old_mart, new_mart):
     assert_rows(mart.refresh_direct_allocation(spark, data_dir), expected)
 
 
+def test_every_slice_that_changes_is_listed_as_stale(spark, data_dir, old_mart, new_mart):
+    changed = {(_month(key[-1]), key[0]) for key, *_ in _differences(old_mart, new_mart)}
+    assert changed <= set(tuples(mart.stale_mart_slices(spark, data_dir)))
+
+
 def test_restatement(spark, data_dir, old_mart, new_mart):
     groups = defaultdict(lambda: [0] * 6)
     for key in old_mart.keys() | new_mart.keys():

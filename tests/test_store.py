@@ -39,7 +39,7 @@ def test_a_merge_empties_one_month_fills_another_and_leaves_the_third(spark, sto
     assert_rows(store.reopened().read(MONTHLY).select("id", "month"), [(1, "2025-02"), (2, "2025-02"), (3, "2025-03")])
     assert store.partitions(MONTHLY) == {("2025-02",), ("2025-03",)}
     assert _folder_of(store.read(MONTHLY, {("2025-03",)})) == march
-    assert store.superseded_folders() == [str(january), str(february)]
+    assert store.superseded_paths() == [store.folder.path_of("_index/000000000001.json"), str(january), str(february)]
 
 
 def test_a_table_can_lose_all_its_rows_and_get_new_ones(spark, store):
@@ -65,6 +65,13 @@ def test_appending_keeps_the_earlier_files(spark, store):
     assert_rows(store.read(MONTHLY, {("2025-01",)}).select("id"), [(1,), (4,)])
 
 
+def test_writing_one_month_keeps_the_others_of_the_seed(spark, store, tmp_path):
+    copy = Store(spark, str(tmp_path / "copy"), seed=store)
+    copy.write(MONTHLY, _dated(spark, {7: 1}), replacing={("2025-02",)})
+    assert_rows(copy.read(MONTHLY).select("id"), [(3,), (7,)])
+    assert store.read(MONTHLY).count() == 3
+
+
 def test_writes_appear_together_or_not_at_all(spark, store):
     with pytest.raises(InterruptedError), store.publishing():
         store.write(MONTHLY, _dated(spark, {9: 9}))
