@@ -158,7 +158,7 @@ GOODS = Source(
         Field("arrival_date", Kind.DATETIME, "ДатаПрибытияИлиТекущая"),
         Field("total_amount", Kind.MONEY, "СуммаВсего"),
     ),
-    bucketed=True,
+    large=True,
 )
 
 # Documents and their lines.
@@ -180,13 +180,14 @@ TRANSFERS = Source(
         _VIEW_NAME,
     ),
     by_month=True,
+    large=True,
 )
 
 TRANSFER_LINKS = Source(
     "doc_link_goods_transfers",
     "Документ.тп_ПеремещениеТовара.Товары",
     (Field("transfer_id", Kind.UUID, "СсылкаДокумента", key=True), _GOOD),
-    bucketed=True,
+    large=True,
 )
 
 RECEIPTS = Source(
@@ -203,14 +204,14 @@ RECEIPTS = Source(
         Field("shop_name", Kind.TEXT, "НаименованиеМагазина", 100),
         _VIEW_NAME,
     ),
-    bucketed=True,
+    large=True,
 )
 
 RECEIPT_LINKS = Source(
     "doc_link_goods_receipts",
     "Документ.тп_ПриемТовара.Товары",
     (Field("receipt_id", Kind.UUID, "СсылкаДокумента", key=True), _GOOD),
-    bucketed=True,
+    large=True,
 )
 
 
@@ -234,9 +235,7 @@ PLAIN_DOCUMENTS = (
     _plain_document("doc_payment_receipt", "Документ.тп_ПриемОплаты"),
     _plain_document("doc_goods_return", "Документ.тп_ВозвратТовара"),
     _plain_document("doc_payment_return_link", "ДокументСсылка.тп_ВозвратОплаты"),
-    _plain_document(
-        "doc_express_acceptance_recalculation_link", "ДокументСсылка.тп_ПересчетЭкспрессПриемок"
-    ),
+    _plain_document("doc_express_acceptance_recalculation_link", "ДокументСсылка.тп_ПересчетЭкспрессПриемок"),
 )
 
 # Registers: dated facts, each owned by the document that posted it, its registrar.
@@ -256,6 +255,7 @@ LOCATIONS = Source(
         Field("goods_status", Kind.INT, "СтатусТовара"),
     ),
     by_month=True,
+    large=True,
 )
 
 DIRECT_EXPENSES = Source(
@@ -273,6 +273,7 @@ DIRECT_EXPENSES = Source(
         Field("amount", Kind.MONEY, "СуммаСтавка"),
     ),
     by_month=True,
+    large=True,
 )
 
 WAREHOUSE_EXPENSES = Source(
@@ -316,7 +317,7 @@ PAYMENTS = Source(
         Field("price_type_id", Kind.UUID, "ВидЦены"),
         _STORNO,
     ),
-    bucketed=True,
+    large=True,
 )
 
 # The queue of tombstones, each of which asks for one object to be deleted.

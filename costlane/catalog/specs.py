@@ -33,6 +33,9 @@ SPARK_TYPES = {
     Kind.BOOLEAN: "boolean",
 }
 
+# Columns that loading and storing add to a source's rows.
+RESERVED_NAMES = ("created_at", "package_id", "block_pos", "month", "run", "part")
+
 BY_MONTH = {"month": month_label_sql("date")}
 
 
@@ -43,14 +46,14 @@ class Table:
     Attributes:
         name: its folder in a store.
         columns: column names with their Spark types, in order.
-        partitions: the SQL of derived string columns that cut the table into parts to be replaced separately.
-        bucket_by: columns whose hash cuts it into such parts, for a large table without a date.
+        partitions: the SQL of derived string columns by which parts of it are read and replaced alone.
+        cut_by: for a large table, columns whose hash cuts each partition into folders of a handy size.
     """
 
     name: str
     columns: Mapping[str, str]
     partitions: Mapping[str, str] = field(default_factory=dict)
-    bucket_by: tuple[str, ...] = ()
+    cut_by: tuple[str, ...] = ()
 
     @property
     def quoted_columns(self) -> list[str]:
@@ -81,7 +84,7 @@ class Source:
         source_name: what upstream calls it, in blocks and in tombstones.
         fields: its columns. The first one identifies the object or document that owns a row.
         by_month: store it by the month of its ``date`` column.
-        bucketed: store it by the hash of its first column.
+        large: it grows with the freight, so a change to a few documents must not rewrite all the others.
         scope_width: how many leading columns make the *scope*, whose rows are always replaced together.
     """
 
@@ -89,14 +92,15 @@ class Source:
     source_name: str
     fields: tuple[Field, ...]
     by_month: bool = False
-    bucketed: bool = False
+    large: bool = False
     scope_width: int = 1
 
     def __post_init__(self) -> None:
         if not all(name.isidentifier() for name in (self.table_name, *self.table.columns)):
             raise ValueError(f"the table and column names of {self.table_name} must be plain identifiers")
-        if len(self.table.columns) != len(self.fields) + 1:
-            raise ValueError(f"{self.table_name} declares a column twice, or declares created_at")
+        names = [*(column.name for column in self.fields), *RESERVED_NAMES]
+        if len(set(names)) != len(names):
+            raise ValueError(f"{self.table_name} declares a column twice, or one of {', '.join(RESERVED_NAMES)}")
         if not self.scope or not set(self.scope) <= set(self.key):
             raise ValueError(f"the scope of {self.table_name} must be part of its primary key")
         if self.by_month and "date" not in self.key:
@@ -122,7 +126,7 @@ class Source:
             self.table_name,
             columns | {"created_at": "timestamp"},
             partitions=BY_MONTH if self.by_month else {},
-            bucket_by=(self.owner,) if self.bucketed else (),
+            cut_by=(self.owner,) if self.large else (),
         )
 
     def with_field(self, added: Field) -> Source:

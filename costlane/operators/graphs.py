@@ -1,13 +1,12 @@
 """Follow links between rows to any depth.
 
-Every loop here shortens its paths by a factor per pass, so the number of passes grows with the logarithm of
-the longest path, and no pass makes more rows than it was given. Each pass ends in a checkpoint.
+Every loop here shortens chains by a factor per pass, so the number of passes grows with the logarithm of
+their length, and no pass makes more rows than it was given. Each pass ends in a checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +77,7 @@ def subtree_totals(nodes: DataFrame, summed: Sequence[str]) -> DataFrame:
 def reachable(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """The ``node`` values of the seeds, and of all that ``links`` lead to from ``parent`` to ``node``.
 
-    A node may be listed more than once.
+    A node may be listed more than once. Each node with several parents on a path costs one more pass.
     """
     # A row without a parent says that its node has been reached.
     start = links.select("node", "parent").dropna().unionByName(seeds.select("node"), allowMissingColumns=True)
@@ -109,11 +108,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both_ways = links.toDF("one", "another").selectExpr("stack(2, one, another, another, one) as (node, other)")
     remaining, left = measured(both_ways.distinct())
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     while not merges or left.rows:
         lowest = F.min(F.least(_shuffled("node", len(merges)), _shuffled("other", len(merges))))
         merged, nodes = measured(remaining.groupBy("node").agg(lowest["node"].alias("component")))
-        merges.append(broadcast_if_few(merged, nodes.rows) if merges else merged)
+        merges.append((merged, nodes.rows))
         lookup = broadcast_if_few(merged, nodes.rows)
         remaining, left = measured(
             remaining.join(lookup, "node")
@@ -122,7 +121,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("component as node", "other_component as other")
             .distinct()
         )
-    return reduce(_followed_by, merges)
+
+    # The passes are undone from the last and smallest, so that all nodes are joined only once.
+    components, count = merges.pop()
+    for earlier, its_count in reversed(merges):
+        components, count = _followed_by(earlier, broadcast_if_few(components, count)), its_count
+    return components
 
 
 def _with_known_parent(nodes: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def load_packages(
     )
     changes = net_changes(staged, catalog, queue=store.read(QUEUE))
     logs = [
-        partial(store.append, PACKAGE_STATUS, staged),
-        partial(store.append, PACKAGE_QUARANTINE, staged.where(F.col("status") != CLEAN)),
+        partial(store.merge, PACKAGE_STATUS, staged),
+        partial(store.merge, PACKAGE_QUARANTINE, staged.where(F.col("status") != CLEAN)),
     ]
     with store.publishing():
         run_together(store.spark, [*_table_updates(store, changes, catalog), *logs])
@@ -146,7 +146,7 @@ def _table_updates(store: Store, changes: NetChanges, sources: Iterable[Source])
         if is_filled or removals:
             store.merge(source, changes.inserts(source) if is_filled else None, removals)
 
-    large_first = sorted(sources, key=lambda source: not (source.by_month or source.bucketed))
+    large_first = sorted(sources, key=lambda source: not source.large)
     return [partial(update, source) for source in large_first]
 
 

@@ -42,6 +42,7 @@ CUSTOMS_DUTIES = Source(
         Field("amount", Kind.MONEY, "СуммаUSD"),
     ),
     by_month=True,
+    large=True,
 )
 
 FREIGHT_WITH_CUSTOMS = FREIGHT.with_sources(CUSTOMS_DUTIES).with_cascades(

@@ -1,9 +1,9 @@
 """The folder in which the jobs keep their Parquet tables.
 
 A job reads the tables that it changes and may be stopped at any moment, so it never overwrites in place.
-It writes the partitions that it changes to ``<table>/run=<id>/`` and then publishes one small JSON index that
-lists the current partition folders of every table. Until then, readers and restarts see the earlier state of
-all tables. There is one writer at a time.
+It writes new rows to ``<table>/run=<id>/`` and then publishes one small JSON index that lists the current
+folders of every table. Until then, readers and restarts see the earlier state of all tables. There is one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import json
 import math
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 
@@ -28,7 +29,11 @@ from costlane.sources.tables import Tables, no_rows, table_of
 # The values of a table's partition columns, such as ("2024-12", "general").
 Partition = tuple[str, ...]
 
-MOST_BUCKETS = 4096
+# One write cuts a partition into at most this many folders.
+MOST_PARTS = 1024
+
+# A partition that has collected the folders of this many writes is gathered into new ones.
+MOST_RUNS = 16
 
 
 class Store:
@@ -36,20 +41,20 @@ class Store:
 
     Args:
         seed: where a table is read from until the store first writes it. Without one it starts empty.
-        files_per_bucket: the size of a bucket. A bucketed table is cut anew whenever all of it is written.
+        files_per_part: about how many files of a large table share a folder, and so are rewritten together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, files_per_bucket: int = 32):
+    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, files_per_part: int = 64):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._seed = seed
-        self._files_per_bucket = files_per_bucket
+        self._files_per_part = files_per_part
         self._publishing = False
         self._lock = threading.RLock()
         if published := self.folder.find("_index/*.json"):
             self._index = json.loads(self.folder.read_text(published[-1]))
         else:
-            self._index = {"number": 0, "marks": {}, "buckets": {}, "folders": {}}
+            self._index = {"number": 0, "marks": {}, "folders": {}}
 
     def __contains__(self, declared: Source | Table) -> bool:
         return self.has_written(declared) or (self._seed is not None and declared in self._seed)
@@ -64,7 +69,7 @@ class Store:
 
     def reopened(self) -> Store:
         """The store as it was last published, by this process or another."""
-        return Store(self.spark, self.folder.path, self._seed, self._files_per_bucket)
+        return Store(self.spark, self.folder.path, self._seed, self._files_per_part)
 
     def snapshot(self) -> Store:
         """The tables as they are now, whatever is written later."""
@@ -92,19 +97,15 @@ class Store:
 
     def partitions(self, declared: Source | Table) -> set[Partition]:
         """The partitions of a written table that hold rows."""
-        return set(map(_partition, self._folders(table_of(declared))))
+        table = table_of(declared)
+        return {_partition(table, folder) for folder in self._folders(table)}
 
-    def read(self, declared: Source | Table, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table's columns and then its partition columns; all rows or those of some partitions."""
+    def read(self, declared: Source | Table) -> DataFrame:
+        """The table's columns and then its partition columns. A filter on those skips the other folders."""
         table = table_of(declared)
         if table in self and not self.has_written(table):
             return self._seed.read(table)
-        folders = [path for path in self._folders(table) if partitions is None or _partition(path) in partitions]
-        if not folders:
-            return no_rows(self.spark, table).selectExpr("*", *_selected(table.partitions))
-        schema = ", ".join([table.schema, *(f"{name} string" for name in table.partitions)])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
-        return reader.parquet(*map(self.folder.path_of, folders)).drop("run", "_bucket")
+        return self._scan(table, self._folders(table)).drop("run", "part")
 
     def write(
         self,
@@ -119,33 +120,29 @@ class Store:
         Rows are shuffled into well-sized files unless they are already ``clustered`` by partition.
         """
         table = table_of(declared)
-        if replacing is not None:
-            self._take_over_from_seed(table)
-        buckets = self._buckets(table)
-        if replacing is None and table.bucket_by:
-            buckets = min(math.ceil(len(rows.inputFiles()) / self._files_per_bucket), MOST_BUCKETS)
-        written = self._write_run(table, rows, buckets, clustered)
-        replaced = self.partitions(table) if replacing is None else {*replacing, *map(_partition, written)}
-        self._publish(table, buckets, written, replaced)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a log, without reading or rewriting the earlier ones."""
-        self._take_over_from_seed(table)
-        buckets = self._buckets(table)
-        self._publish(table, buckets, self._write_run(table, rows, buckets, clustered=False), replaced=())
-
-    def merge(self, declared: Source | Table, inserts: DataFrame | None, removals: Sequence[DataFrame]) -> None:
+        with self._lock:
+            if replacing is not None and table in self and not self.has_written(table):
+                self.write(table, self._seed.read(table))
+        written = self._write_run(table, rows, clustered)
+        replaced = {_partition(table, folder) for folder in written}
+        replaced.update(self.partitions(table) if replacing is None else replacing)
+        self._publish(table, written, {each for each in self._folders(table) if _partition(table, each) in replaced})
+
+    def merge(self, declared: Source | Table, inserts: DataFrame | None, removals: Sequence[DataFrame] = ()) -> None:
         """Drop the rows that match a row of any of ``removals`` in all its columns, and add ``inserts``.
 
-        Only the partitions that lose or gain rows are rewritten.
+        Only the folders that lose rows are rewritten. New rows go into new folders beside the others.
         """
         table = table_of(declared)
-        added = [] if inserts is None else [inserts.selectExpr(*table.quoted_columns)]
-        touched = self._touched(table, added, removals)
-        if touched == set() or not (added or table in self):
-            return
-        stored = [self.read(table, touched).selectExpr(*table.quoted_columns)] if table in self else []
-        self.write(table, union_all([*(without(rows, removals) for rows in stored), *added]), touched)
+        rewritten = self._losing_rows(table, removals) | self._crowded(table)
+        if self.has_written(table):
+            stored = [self._scan(table, sorted(rewritten))] if rewritten else []
+        else:
+            stored = [self.read(table)] if table in self else []
+        parts = [*(without(rows, removals) for rows in stored), *([] if inserts is None else [inserts])]
+        if parts:
+            rows = union_all(part.selectExpr(*table.quoted_columns) for part in parts)
+            self._publish(table, self._write_run(table, rows, clustered=False), rewritten)
 
     def superseded_paths(self) -> list[str]:
         """Old indexes and folders without current rows, for a retention policy to expire while no job runs."""
@@ -160,60 +157,61 @@ class Store:
                 superseded.append(folder)
         return sorted(map(self.folder.path_of, superseded))
 
-    def _take_over_from_seed(self, table: Table) -> None:
-        """Copy a table that only the seed has so far, so that a part of it can be written."""
-        with self._lock:
-            if table in self and not self.has_written(table):
-                self.write(table, self._seed.read(table))
-
     def _folders(self, table: Table) -> list[str]:
         return self._index["folders"].get(table.name, [])
 
-    def _buckets(self, table: Table) -> int:
-        return self._index["buckets"].get(table.name, 1)
-
-    def _touched(
-        self, table: Table, added: Sequence[DataFrame], removals: Sequence[DataFrame]
-    ) -> set[Partition] | None:
-        """The partitions that a merge changes, or None if it writes the whole table."""
-        layout = _layout(table, self._buckets(table))
-        if not (layout and self._folders(table)):
-            return None
-        # Keys that hold all the bucketed columns give away their buckets. Others are looked up in the table.
-        telling = [keys for keys in removals if not table.partitions and {*table.bucket_by} <= {*keys.columns}]
-        looked_up = matching(self.read(table), [keys for keys in removals if keys not in telling])
-        changed = union_all(rows.selectExpr(*_selected(layout)) for rows in (*added, *telling, looked_up))
-        touched = set(map(tuple, changed.distinct().collect()))
-        return None if touched >= self.partitions(table) else touched
-
-    def _write_run(self, table: Table, rows: DataFrame, buckets: int, clustered: bool) -> list[str]:
-        layout = _layout(table, buckets)
-        run = f"{table.name}/run={uuid.uuid4().hex}"
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table).selectExpr("*", *_selected(table.partitions))
+        schema = ", ".join([table.schema, *(f"{name} string" for name in _levels(table))])
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
+        return reader.parquet(*map(self.folder.path_of, folders))
+
+    def _losing_rows(self, table: Table, removals: Sequence[DataFrame]) -> set[str]:
+        """The folders in which a scan of the key columns finds rows to drop. A lone folder is not worth it."""
+        folders = self._folders(table) if removals else []
+        if len(folders) <= 1:
+            return set(folders)
+        hits = matching(self._scan(table, folders), removals).select(*_levels(table)).distinct()
+        found = set(map(tuple, hits.collect()))
+        return {folder for folder in folders if _level_values(folder) in found}
+
+    def _crowded(self, table: Table) -> set[str]:
+        writes = {(_level_values(folder)[0], _partition(table, folder)) for folder in self._folders(table)}
+        runs = Counter(partition for _, partition in writes)
+        return {folder for folder in self._folders(table) if runs[_partition(table, folder)] >= MOST_RUNS}
+
+    def _write_run(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
+        layout, parts = dict(table.partitions), 1
+        if table.cut_by:
+            parts = min(math.ceil(len(rows.inputFiles()) / self._files_per_part), MOST_PARTS) or 1
+            layout["part"] = f"string(pmod(xxhash64({', '.join(table.cut_by)}), {parts}))" if parts > 1 else "'0'"
         rows = rows.selectExpr(*table.quoted_columns, *_selected(layout))
-        # The first write of a table without partitions has no folders to sort into and no old files to gather.
-        if not clustered and (layout or self.has_written(table)):
-            rows = rows.hint("rebalance", *(layout or table.bucket_by))
+        # A table's first write into a single folder has nothing to sort out and no old files to gather.
+        if not clustered and (table.partitions or parts > 1 or self.has_written(table)):
+            rows = rows.hint("rebalance", *(layout if table.partitions or parts > 1 else table.cut_by))
+        run = f"{table.name}/run={uuid.uuid4().hex}"
         rows.write.partitionBy(*layout).parquet(self.folder.path_of(run))
         return self.folder.find("/".join([run, *(f"{name}=*" for name in layout)])) if layout else [run]
 
-    def _publish(self, table: Table, buckets: int, written: list[str], replaced: Collection[Partition]) -> None:
+    def _publish(self, table: Table, written: list[str], dropped: Collection[str]) -> None:
         with self._lock, self.publishing():
-            kept = [path for path in self._folders(table) if _partition(path) not in replaced]
+            kept = [folder for folder in self._folders(table) if folder not in dropped]
             self._index["folders"][table.name] = kept + written
-            if table.bucket_by:
-                self._index["buckets"][table.name] = buckets
 
 
-def _layout(table: Table, buckets: int) -> dict[str, str]:
-    """The SQL of each column that names a level of folders."""
-    bucket = {"_bucket": f"string(pmod(xxhash64({', '.join(table.bucket_by)}), {buckets}))"} if buckets > 1 else {}
-    return {**table.partitions, **bucket}
+def _levels(table: Table) -> list[str]:
+    """The columns in a folder's path, ``<table>/run=<id>/<column>=<value>/.../part=<number>``."""
+    return ["run", *table.partitions, *(["part"] if table.cut_by else [])]
+
+
+def _level_values(folder: str) -> tuple[str, ...]:
+    return tuple(step.partition("=")[2] for step in folder.split("/")[1:])
 
 
-def _selected(layout: dict[str, str]) -> list[str]:
-    return [f"{sql} as {name}" for name, sql in layout.items()]
+def _partition(table: Table, folder: str) -> Partition:
+    return _level_values(folder)[1 : 1 + len(table.partitions)]
 
 
-def _partition(folder: str) -> Partition:
-    """The values in ``<table>/run=<id>/<column>=<value>/...``."""
-    return tuple(step.partition("=")[2] for step in folder.split("/")[2:])
+def _selected(columns: Mapping[str, str]) -> list[str]:
+    return [f"{sql} as {name}" for name, sql in columns.items()]

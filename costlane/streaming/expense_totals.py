@@ -39,7 +39,7 @@ EXPENSE_TOTALS = Table(
 REGISTRAR_PARTS = Table(
     "expense_registrar_parts",
     {"registrar_id": "string", "package_id": "bigint", "block_pos": "int", **EXPENSE_TOTALS.columns},
-    bucket_by=("registrar_id",),
+    cut_by=("registrar_id",),
 )
 
 

@@ -28,7 +28,7 @@ POSITIONS = Table(
         "first_date": "timestamp_ntz",
         "scan_count": "bigint",
     },
-    bucket_by=("goods_id",),
+    cut_by=("goods_id",),
 )
 
 TRANSIT_SCANS = Table(
@@ -45,7 +45,7 @@ TRANSITS = Table(
         "arrived_at": "timestamp_ntz",
         "transit_seconds": "bigint",
     },
-    bucket_by=_RIDE,
+    cut_by=_RIDE,
 )
 
 
@@ -74,8 +74,8 @@ def match_arrivals(store: Store, scans: DataFrame) -> DataStreamWriter:
     """
 
     def rematch(batch: DataFrame) -> None:
-        # A batch that is delivered again is appended again, which changes no first date.
-        store.append(TRANSIT_SCANS, batch)
+        # A batch that is delivered again is added again, which changes no first date.
+        store.merge(TRANSIT_SCANS, batch)
         rides, found = measured(batch.select(*_RIDE).distinct())
         concerned = [broadcast_if_few(rides, found.rows)]
         seconds = seconds_between(F.col("dispatched_at"), F.col("arrived_at")).cast("bigint")

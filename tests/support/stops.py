@@ -7,22 +7,22 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from costlane.catalog.specs import Source, Table
-from costlane.sources.store import Store
 from costlane.sources.tables import table_of
 
 
 @contextmanager
 def stopped_at(declared: Source | Table, after_writes: int = 0) -> Iterator[None]:
     """Expect the block to fail, because a write to the table does so once ``after_writes`` have succeeded."""
-    write, attempts = Store.write, count()
+    parquet, attempts = DataFrameWriter.parquet, count()
 
-    def failing_write(store: Store, target: Source | Table, *args, **options) -> None:
-        if table_of(target) == table_of(declared) and next(attempts) >= after_writes:
+    def failing_write(writer: DataFrameWriter, path: str) -> None:
+        if f"/{table_of(declared).name}/" in path and next(attempts) >= after_writes:
             raise InterruptedError("stopped by the test")
-        write(store, target, *args, **options)
+        parquet(writer, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Store, "write", failing_write)
+        patch.setattr(DataFrameWriter, "parquet", failing_write)
         yield

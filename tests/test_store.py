@@ -9,37 +9,37 @@ import pytest
 
 from costlane import runtime
 from costlane.catalog.specs import BY_MONTH, Table
-from costlane.sources.store import Store
+from costlane.sources.store import MOST_RUNS, Store
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
 
 MONTHLY = Table("monthly", {"id": "int", "date": "timestamp_ntz"}, BY_MONTH)
-BUCKETED = Table("bucketed", {"id": "bigint", "parent": "bigint"}, bucket_by=("id",))
+LARGE = Table("large", {"id": "bigint", "parent": "bigint"}, cut_by=("id",))
 
 
 def _dated(spark, months):
     return frame(spark, MONTHLY.schema, [(key, datetime(2025, month, 1)) for key, month in months.items()])
 
 
-def _folder_of(rows):
-    return Path(urlparse(rows.inputFiles()[0]).path).parent
+def _folders(rows):
+    return {Path(urlparse(file).path).parent for file in rows.inputFiles()}
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    store = Store(spark, str(tmp_path), files_per_bucket=1)
+    store = Store(spark, str(tmp_path), files_per_part=1)
     store.write(MONTHLY, _dated(spark, {1: 1, 2: 2, 3: 3}))
     return store
 
 
-def test_a_merge_empties_one_month_fills_another_and_leaves_the_third(spark, store):
-    january, february, march = (_folder_of(store.read(MONTHLY, {(f"2025-0{month}",)})) for month in (1, 2, 3))
+def test_a_merge_drops_an_emptied_month_and_rewrites_none_that_loses_nothing(spark, store):
+    january, *later_months = sorted(_folders(store.read(MONTHLY)))
     moved = _dated(spark, {1: 2})
     store.merge(MONTHLY, moved, [moved.select("id")])
     assert_rows(store.reopened().read(MONTHLY).select("id", "month"), [(1, "2025-02"), (2, "2025-02"), (3, "2025-03")])
     assert store.partitions(MONTHLY) == {("2025-02",), ("2025-03",)}
-    assert _folder_of(store.read(MONTHLY, {("2025-03",)})) == march
-    assert store.superseded_paths() == [store.folder.path_of("_index/000000000001.json"), str(january), str(february)]
+    assert set(later_months) < _folders(store.read(MONTHLY))
+    assert store.superseded_paths() == [store.folder.path_of("_index/000000000001.json"), str(january)]
 
 
 def test_a_table_can_lose_all_its_rows_and_get_new_ones(spark, store):
@@ -49,20 +49,21 @@ def test_a_table_can_lose_all_its_rows_and_get_new_ones(spark, store):
     assert_rows(store.read(MONTHLY).select("id"), [(4,)])
 
 
-def test_a_merge_rewrites_only_the_buckets_concerned(spark, store):
-    store.write(BUCKETED, runtime.spool(spark.range(0, 200, 1, 8).selectExpr("id", "id + 1000 as parent")))
-    files = set(store.read(BUCKETED).inputFiles())
-    changed = frame(spark, BUCKETED.schema, [(7, 0)])
-    store.merge(BUCKETED, changed, [changed.select("id"), frame(spark, "parent bigint", [(1009,)])])
-    assert len(files) == 8 and len(files & set(store.read(BUCKETED).inputFiles())) >= 6
-    assert_rows(store.read(BUCKETED), [(7, 0), *((key, key + 1000) for key in range(200) if key not in (7, 9))])
+def test_a_merge_rewrites_only_the_parts_of_a_large_table_that_lose_rows(spark, store):
+    store.write(LARGE, runtime.spool(spark.range(0, 200, 1, 8).selectExpr("id", "id + 1000 as parent")))
+    parts = _folders(store.read(LARGE))
+    changed = frame(spark, LARGE.schema, [(7, 0)])
+    store.merge(LARGE, changed, [changed.select("id"), frame(spark, "parent bigint", [(1009,)])])
+    assert len(parts) == 8 and len(parts & _folders(store.read(LARGE))) >= 6
+    assert_rows(store.read(LARGE), [(7, 0), *((key, key + 1000) for key in range(200) if key not in (7, 9))])
 
 
-def test_appending_keeps_the_earlier_files(spark, store):
-    files = set(store.read(MONTHLY).inputFiles())
-    store.append(MONTHLY, _dated(spark, {4: 1}))
-    assert files < set(store.read(MONTHLY).inputFiles())
-    assert_rows(store.read(MONTHLY, {("2025-01",)}).select("id"), [(1,), (4,)])
+def test_a_month_that_keeps_growing_is_gathered_now_and_then(spark, store):
+    added = range(10, 10 + MOST_RUNS)
+    for key in added:
+        store.merge(MONTHLY, _dated(spark, {key: 1}))
+    assert len(_folders(store.read(MONTHLY))) == 3
+    assert_rows(store.read(MONTHLY).where("month = '2025-01'").select("id"), zip([1, *added]))
 
 
 def test_writing_one_month_keeps_the_others_of_the_seed(spark, store, tmp_path):
@@ -94,9 +95,9 @@ def test_rows_from_before_a_new_column_read_as_null(store):
 
 
 def test_only_the_spools_made_in_a_temporary_block_are_removed(spark):
-    kept = _folder_of(runtime.spool(spark.range(3)))
+    (kept,) = _folders(runtime.spool(spark.range(3)))
     with runtime.temporary_spools(spark):
-        (made,) = runtime.run_together(spark, [lambda: _folder_of(runtime.spool(spark.range(3)))])
+        (made,) = _folders(*runtime.run_together(spark, [lambda: runtime.spool(spark.range(3))]))
         assert made.exists()
     assert kept.exists() and not made.exists()
 
