@@ -36,7 +36,8 @@ def score_allocations(mart: DataFrame, tables: Tables, threshold: float = 3.5) -
     """Each good's cost per kind, month and department, with the ``usual_cost`` and an ``anomaly_score``.
 
     The score is the distance between the two on a logarithmic scale, in robust standard deviations of its
-    kind. ``is_anomaly`` marks the scores beyond ``threshold`` in either direction.
+    kind. ``is_anomaly`` marks the scores beyond ``threshold`` in either direction, and ``excess_cost`` says
+    how much money is at stake.
     """
     key = ["type_expense", "month", "department_id", "goods_id"]
     costs = mart.withColumn("month", month_label("date")).groupBy(*key).agg(total("amount").alias("cost"))
@@ -54,6 +55,7 @@ def score_allocations(mart: DataFrame, tables: Tables, threshold: float = 3.5) -
             *key,
             "cost",
             F.round("prediction", 2).alias("usual_cost"),
+            F.round(F.col("cost") - F.col("prediction"), 2).alias("excess_cost"),
             F.round((distance - median) / deviation, 2).alias("anomaly_score"),
         )
 

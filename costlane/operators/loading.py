@@ -13,11 +13,11 @@ None depends on the stored rows, so each table is read and changed once however
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlane.catalog.freight import FREIGHT, QUEUE
@@ -34,8 +34,8 @@ from costlane.operators.packages import (
     typed_values,
 )
 from costlane.operators.tombstones import Deletions, deletions
-from costlane.runtime import broadcast_if_few, materialize, measured, run_together, spool, task_count
-from costlane.sources.tables import Tables
+from costlane.runtime import broadcast_if_few, materialize, measured, run_together, spool, spool_by, task_count
+from costlane.sources.tables import Tables, no_rows
 
 _AFTER_ALL_BLOCKS = 2**31 - 1
 
@@ -58,24 +58,23 @@ class NetChanges:
     """What a run of packages does to the tables; see :func:`net_changes`.
 
     Attributes:
-        rows: the accepted rows that no later block replaces, for all tables.
-        scopes: each ``table_name`` and ``scope`` value whose stored rows go.
-        scope_count: how many of those there are.
-        tables: the names of the tables that they belong to.
-        filled_tables: the names of those that get new rows.
+        rows: by table name, the accepted rows that no later block replaces.
+        scopes: by table name, each ``scope`` value whose stored rows go.
+        scope_count: how many of those there are in all tables.
         deletions: the tombstones that are applied, if any are.
     """
 
-    rows: DataFrame
-    scopes: DataFrame
+    spark: SparkSession
+    rows: Mapping[str, DataFrame]
+    scopes: Mapping[str, DataFrame]
     scope_count: int
-    tables: frozenset[str]
-    filled_tables: frozenset[str]
     deletions: Deletions | None
 
     def inserts(self, source: Source) -> DataFrame:
         """The new rows that are still there at the end."""
-        rows = typed_rows(self.rows, source)
+        if source.table_name not in self.rows:
+            return no_rows(self.spark, source)
+        rows = typed_rows(self.rows[source.table_name], source)
         for keys in self._deleted_otherwise(source, "applied_after"):
             same_key = [f"`{name}` = deleted.`{name}`" for name in keys.columns[:-1]]
             is_deleted = F.expr(" and ".join([*same_key, "package_id <= deleted.applied_after"]))
@@ -84,10 +83,10 @@ class NetChanges:
 
     def removals(self, source: Source) -> list[DataFrame]:
         """The keys of the stored rows that go. There are none if the packages leave the table alone."""
-        if source.table_name not in self.tables:
+        if source.table_name not in self.scopes:
             return self._deleted_otherwise(source)
-        values = self.scopes.where(f"table_name = '{source.table_name}'").selectExpr("scope as `values`")
-        scopes = values.selectExpr(*typed_values(source)[: source.scope_width])
+        own = self.scopes[source.table_name].where(f"table_name = '{source.table_name}'")
+        scopes = own.selectExpr("scope as `values`").selectExpr(*typed_values(source)[: source.scope_width])
         return [broadcast_if_few(scopes, self.scope_count), *self._deleted_otherwise(source)]
 
     def apply(self, source: Source, stored: DataFrame) -> DataFrame:
@@ -121,9 +120,17 @@ def net_changes(
         filled_tables=F.expr(f"collect_set(if(block_pos < {_AFTER_ALL_BLOCKS}, table_name, null))"),
     )
     # The join back is on scope and block, so a value that is sent over and over makes no hot key.
-    winners = sent.join(broadcast_if_few(last_mentions, found.rows), last_mentions.columns, "left_semi")
-    rows, scopes = _kept_for_reading_by_table(winners.drop("scope"), last_mentions, len(found.tables), found.rows)
-    return NetChanges(rows, scopes, found.rows, frozenset(found.tables), frozenset(found.filled_tables), due)
+    winners = sent.join(broadcast_if_few(last_mentions, found.rows), last_mentions.columns, "left_semi").drop("scope")
+
+    spark = staged.sparkSession
+    # Each table reads only its own part, but a folder per table pays off only for many rows.
+    if task_count(spark, found.rows) > 1:
+        parts = [(winners, found.filled_tables), (last_mentions, found.tables)]
+        rows, scopes = run_together(spark, [partial(spool_by, part, "table_name", names) for part, names in parts])
+    else:
+        rows = dict.fromkeys(found.filled_tables, _kept_together(winners, len(found.filled_tables)))
+        scopes = dict.fromkeys(found.tables, last_mentions)
+    return NetChanges(spark, rows, scopes, found.rows, due)
 
 
 def applied_tombstones(staged: DataFrame, queue: DataFrame) -> DataFrame:
@@ -155,14 +162,14 @@ def changes_to(
 
 
 class LoadPreview:
-    """Tables as they would be after some changes, without changing anything."""
+    """The tables for which changes were worked out, as they would be after them. Nothing is written."""
 
     def __init__(self, tables: Tables, changes: NetChanges):
         self.spark = tables.spark
         self._tables, self._changes = tables, changes
 
     def __contains__(self, source: Source) -> bool:
-        return source in self._tables or source.table_name in self._changes.filled_tables
+        return source in self._tables or source.table_name in self._changes.rows
 
     def read(self, source: Source) -> DataFrame:
         if source not in self._tables:
@@ -170,15 +177,8 @@ class LoadPreview:
         return self._changes.apply(source, self._tables.read(source))
 
 
-def _kept_for_reading_by_table(rows: DataFrame, scopes: DataFrame, tables: int, scope_count: int) -> list[DataFrame]:
-    """Keep new rows and their materialized scopes so that reading one table's part skips the other tables'."""
-
-    def by_table(part: DataFrame) -> DataFrame:
-        return part.hint("rebalance", "table_name").sortWithinPartitions("table_name")
-
-    spark = rows.sparkSession
-    if tables <= 1:
-        return [materialize(rows), scopes]
-    if task_count(spark, scope_count) == 1:
-        return [spool(by_table(rows)), scopes]
-    return run_together(spark, [partial(spool, by_table(part), ["table_name"]) for part in (rows, scopes)])
+def _kept_together(rows: DataFrame, table_count: int) -> DataFrame:
+    """The rows of several tables are sorted, so that Parquet's statistics lead a reader to its own."""
+    if table_count <= 1:
+        return materialize(rows)
+    return spool(rows.hint("rebalance", "table_name").sortWithinPartitions("table_name"))

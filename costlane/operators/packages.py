@@ -24,6 +24,7 @@ NAME_KEY = "НаименованиеМетаданных"
 ROWS_KEY = "Данные"
 
 CLEAN = "ok"
+UNREADABLE = "unreadable"
 LOAD_ORDER = ["package_id", "block_pos"]
 
 _DECLARATION_TYPE = (
@@ -176,9 +177,12 @@ def accepted_rows(judged: DataFrame, sources: Sequence[Source] | None = None) ->
 
 
 def typed_values(source: Source) -> list[str]:
-    """SQL that turns an array named ``values`` into the source's columns."""
+    """SQL that turns an array named ``values`` into the source's columns.
+
+    The casts cannot fail on the source's own rows, but a filter may try them on those of other tables.
+    """
     return [
-        f"cast(`values`[{position}] as {SPARK_TYPES[field.kind]}) as `{field.name}`"
+        f"try_cast(`values`[{position}] as {SPARK_TYPES[field.kind]}) as `{field.name}`"
         for position, field in enumerate(source.fields)
     ]
 
@@ -207,7 +211,7 @@ def sent_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
 def judged_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """As :func:`sent_blocks`, with whether each block is ``accepted``."""
     verdicts = judge_packages(packages, catalog).select(*packages.columns, "accepted_blocks")
-    # From a plain comparison the optimizer would infer a null check, and judge each package again for it.
+    # From a plain comparison the optimizer would infer a null check, and validate each package again for it.
     accepted = F.col("block_pos") < F.zeroifnull("accepted_blocks")
     return sent_blocks(verdicts, catalog).withColumn("accepted", accepted).drop("accepted_blocks")
 
@@ -275,7 +279,7 @@ def _verdict(blocks: Column) -> Column:
     count = F.when(first_bad > 0, first_bad - 1).when(first_bad == 0, F.array_size(blocks)).otherwise(0)
     accepted = F.slice(blocks["contents"], 1, count.cast("int"))
     row_count = F.aggregate(accepted, F.lit(0).cast("bigint"), lambda n, block: n + F.array_size(block["rows"]))
-    status = F.when(blocks.isNull(), "unreadable").when(first_bad > 0, faults[first_bad - 1]).otherwise(CLEAN)
+    status = F.when(blocks.isNull(), UNREADABLE).when(first_bad > 0, faults[first_bad - 1]).otherwise(CLEAN)
     return F.struct(
         status.alias("status"),
         F.array_size(blocks).alias("blocks"),

@@ -17,6 +17,7 @@ from costlane.operators.loading import NetChanges, changes_to, judge_for_load, n
 from costlane.operators.packages import (
     CLEAN,
     LOAD_ORDER,
+    UNREADABLE,
     check_row,
     holds_string,
     judge_packages,
@@ -31,6 +32,7 @@ from costlane.sources.store import Store
 from costlane.sources.tables import PACKAGES, Tables
 
 _VERDICT = {"status": "string", "blocks": "int", "accepted_blocks": "int", "accepted_rows": "bigint"}
+_VERDICT_ON_EMPTY_FILE = {"status": UNREADABLE, "accepted_blocks": 0, "accepted_rows": 0}
 _BY_MONTH_RECEIVED = {"month": month_label_sql(utc_day_sql("received_at"))}
 _LAST_PACKAGE = "last_package_id"
 
@@ -103,10 +105,12 @@ def load_folder(
     A bad file does not stop the others. Tombstones are only queued, unless ``with_tombstones`` has the queue
     applied after each good file.
     """
-    files = read_package_files(store.spark, folder).withColumn("received_at", F.lit(now or datetime.now(UTC)))
-    staged = spool(judge_packages(files, catalog).drop("body"))
+    files = read_package_files(store.spark, folder)
+    packages = files.packages.withColumn("received_at", F.lit(now or datetime.now(UTC)))
+    staged = spool(judge_packages(packages, catalog).drop("body"))
     changes = net_changes(staged, catalog, queue=store.read(QUEUE) if with_tombstones else None)
-    keep_status = partial(store.merge, FILE_STATUS, staged, [staged.select("file_name")])
+    statuses = files.names.join(staged, "file_name", "left").fillna(_VERDICT_ON_EMPTY_FILE)
+    keep_status = partial(store.merge, FILE_STATUS, statuses, [files.names])
     with store.publishing():
         run_together(store.spark, [*_table_updates(store, changes, catalog), keep_status])
 
@@ -141,7 +145,7 @@ def backfill_field(
 
 def _table_updates(store: Store, changes: NetChanges, sources: Iterable[Source]) -> list[Callable[[], None]]:
     def update(source: Source) -> None:
-        is_filled = source.table_name in changes.filled_tables
+        is_filled = source.table_name in changes.rows
         removals = changes.removals(source) if source in store else []
         if is_filled or removals:
             store.merge(source, changes.inserts(source) if is_filled else None, removals)

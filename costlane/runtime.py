@@ -6,7 +6,7 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -93,16 +93,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
+def spool(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for rows whose readers each need only a part of them.
 
     ``reader`` is the session that the result belongs to, if not that of the rows.
     """
-    spark = reader or rows.sparkSession
-    folder = new_work_folder(spark, "spool")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(_write_spool(rows))
+
+
+def spool_by(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
+    """Spool the rows with a folder for each value of a column. ``values`` are plain names that all occur in it."""
+    folder = _write_spool(rows.hint("rebalance", column), column)
+    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
+    return {value: reader.parquet(f"{folder}/{column}={value}") for value in values}
+
+
+def _write_spool(rows: DataFrame, *partition_by: str) -> str:
+    folder = new_work_folder(rows.sparkSession, "spool")
     rows.write.partitionBy(*partition_by).parquet(folder)
     _own_spools.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 @contextmanager

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """As ``DataFrame.inputFiles``, which calls the JVM once per file and so takes minutes for a large table."""
+    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
+    return uris.split(" ") if uris else []
 
 
 class Folder:

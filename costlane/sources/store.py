@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costlane.catalog.specs import Source, Table
 from costlane.operators.changes import matching, without
 from costlane.operators.groups import union_all
-from costlane.sources.files import Folder
+from costlane.sources.files import Folder, input_files
 from costlane.sources.tables import Tables, no_rows, table_of
 
 # The values of a table's partition columns, such as ("2024-12", "general").
@@ -184,7 +184,7 @@ class Store:
     def _write_run(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
         layout, parts = dict(table.partitions), 1
         if table.cut_by:
-            parts = min(math.ceil(len(rows.inputFiles()) / self._files_per_part), MOST_PARTS) or 1
+            parts = min(math.ceil(len(input_files(rows)) / self._files_per_part), MOST_PARTS) or 1
             layout["part"] = f"string(pmod(xxhash64({', '.join(table.cut_by)}), {parts}))" if parts > 1 else "'0'"
         rows = rows.selectExpr(*table.quoted_columns, *_selected(layout))
         # A table's first write into a single folder has nothing to sort out and no old files to gather.
