@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,8 +139,9 @@ def judge_packages(packages: DataFrame, catalog: Catalog) -> DataFrame:
     * ``accepted_blocks`` and ``accepted_rows``: how many come before the first bad block.
     * ``accepted``: those blocks, for :func:`accepted_rows`.
     """
-    opened = packages.withColumn("_blocks", _blocks_of_body())
-    return opened.withColumn("verdict", _verdict_on_blocks(catalog)).select(*packages.columns, "verdict.*")
+    opened = packages.withColumn("_blocks", parse_blocks(F.col("body")))
+    verdict = _verdict_on_blocks(catalog, packages.sparkSession.sparkContext)
+    return opened.withColumn("verdict", verdict).select(*packages.columns, "verdict.*")
 
 
 def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog) -> DataFrame:
@@ -153,8 +155,9 @@ def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog)
         ends = F.transform(blocks, lambda block, place: F.when(block["source_name"].isin(names), place + 1))
         return F.slice(blocks, 1, F.zeroifnull(F.array_max(ends)))
 
-    opened = packages.withColumn("_blocks", let(_blocks_of_body(), leading))
-    return opened.select(*packages.columns, _verdict_on_blocks(catalog)["accepted"].alias("accepted"))
+    opened = packages.withColumn("_blocks", let(parse_blocks(F.col("body")), leading))
+    verdict = _verdict_on_blocks(catalog, packages.sparkSession.sparkContext)
+    return opened.select(*packages.columns, verdict["accepted"].alias("accepted"))
 
 
 def accepted_blocks(judged: DataFrame) -> DataFrame:
@@ -201,7 +204,7 @@ def sent_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """
     kept = [name for name in packages.columns if name != "body"]
     return (
-        packages.select(*kept, _numbered(_blocks_of_body(), "block"))
+        packages.select(*kept, _numbered(parse_blocks(F.col("body")), "block"))
         .where(F.col("block_pos").isNotNull())
         .withColumn("declared", route(F.col("block.source_name"), catalog))
         .select(*kept, "block_pos", "block.*", "declared.table_name", "declared.fields")
@@ -227,14 +230,9 @@ def _numbered(array: Column | str, name: str) -> Column:
     return F.posexplode_outer(array).alias(f"{name}_pos", name)
 
 
-@cache
-def _blocks_of_body() -> Column:
-    return parse_blocks(F.col("body"))
-
-
-@cache
-def _verdict_on_blocks(catalog: Catalog) -> Column:
-    """Cached, because building so large an expression takes a noticeable part of a small batch's time."""
+@lru_cache(maxsize=8)
+def _verdict_on_blocks(catalog: Catalog, _context: SparkContext) -> Column:
+    """Kept per Spark context, because building it takes a noticeable part of a small batch's time."""
     return let(F.transform("_blocks", lambda block: _check_block(block, catalog)), _verdict)
 
 

@@ -12,7 +12,7 @@ group, which depends on the size of the pool, is in :mod:`costlane.operators.ran
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from costlane.functions import money
 from costlane.operators.groups import groups_fit_tasks, union_all, with_totals
 from costlane.operators.ranking import StripedPools, WholePools
-from costlane.runtime import broadcast_if_few, measured, run_together, spool, task_rows
+from costlane.runtime import broadcast_if_few, materialize, measured, most_tasks, run_together, spool, task_rows
+
+# About the most charges that one basis row is paired with in one place.
+MOST_FAN_OUT = 64
 
 
 @dataclass(frozen=True)
@@ -133,20 +136,11 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
     Both sides are computed once, as the totals, the shares and the reports all read them. Apart from the pool
     they must have no column name in common, and none that starts with an underscore.
     """
-    numbered = charges.withColumns(
-        {"_amount": money.to_units(F.col(rule.amount)), "_charge": F.monotonically_increasing_id()}
-    )
-    weighted = basis.dropna(subset=[rule.weight, *rule.pool]).withColumns(
-        {
-            "_weight": money.to_units(F.col(rule.weight)),
-            "_copies": (F.col(rule.copies) if rule.copies else F.lit(1)).cast("bigint"),
-            "_has_null": F.greatest(F.lit(False), *map(F.isnull, rule.recipient)),
-            "_member": F.monotonically_increasing_id(),
-        }
-    )
-    (charges, counted), basis = run_together(
-        charges.sparkSession, [partial(measured, numbered), partial(spool, weighted)]
+    (charges, charge_count, crowded), basis = run_together(
+        charges.sparkSession, [partial(_prepare_charges, charges, rule), partial(_prepare_basis, basis, rule)]
     )
+    if crowded is not None:
+        charges, basis, rule = _salted(charges, basis, rule, crowded)
     pools, sizes = measured(
         _pools(charges, basis, rule),
         small_pairs=F.expr("zeroifnull(sum(if(_large, 0, _size)))"),
@@ -156,7 +150,7 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
     weighed = charges.join(broadcast_if_few(pools.drop("_size"), sizes.rows), list(rule.pool), "left")
     splittable = F.col("_amount").isNotNull() & (F.col("_weight_total") != 0)
     weighed, found = measured(
-        _with_group_totals(weighed, counted.rows, rule), large_charges=F.count_if(splittable & F.col("_large"))
+        _with_group_totals(weighed, charge_count, rule), large_charges=F.count_if(splittable & F.col("_large"))
     )
 
     in_small_pools, in_large_pools = (weighed.where(splittable).where(side) for side in ("not _large", "_large"))
@@ -169,6 +163,44 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
     return Split(rule, weighed, parts)
 
 
+def _prepare_charges(charges: DataFrame, rule: SplitRule) -> tuple[DataFrame, int, DataFrame | None]:
+    """The numbered charges, their count, and the pools, if any, that have too many and need several ``_salts``."""
+    in_units = {"_amount": money.to_units(F.col(rule.amount)), "_charge": F.monotonically_increasing_id()}
+    charges, counted = measured(charges.withColumns(in_units))
+    salts = F.ceil(F.count("_amount") / min(MOST_FAN_OUT, task_rows(charges.sparkSession))).alias("_salts")
+    crowded, found = measured(charges.groupBy(*rule.pool).agg(salts).where("_salts > 1").dropna())
+    return charges, counted.rows, broadcast_if_few(crowded, found.rows) if found.rows else None
+
+
+def _prepare_basis(basis: DataFrame, rule: SplitRule) -> DataFrame:
+    working_columns = {
+        "_weight": money.to_units(F.col(rule.weight)),
+        "_copies": (F.col(rule.copies) if rule.copies else F.lit(1)).cast("bigint"),
+        "_has_null": F.greatest(F.lit(False), *map(F.isnull, rule.recipient)),
+        "_member": F.monotonically_increasing_id(),
+    }
+    return spool(basis.dropna(subset=[rule.weight, *rule.pool]).withColumns(working_columns))
+
+
+def _salted(
+    charges: DataFrame, basis: DataFrame, rule: SplitRule, crowded: DataFrame
+) -> tuple[DataFrame, DataFrame, SplitRule]:
+    """Turn each crowded pool into several, each with some of its groups and a copy of all its basis rows."""
+    pool = list(rule.pool)
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*rule.group), "_salts"))
+    copied = (
+        basis.join(crowded, pool)
+        .repartition(most_tasks(basis.sparkSession), "_member")
+        .withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    )
+    others = basis.join(crowded, pool, "left_anti").withColumn("_salt", F.lit(0))
+    return (
+        charges.join(crowded, pool, "left").withColumn("_salt", salt).drop("_salts"),
+        others.unionByName(materialize(copied.drop("_salts"))),
+        replace(rule, pool=[*pool, "_salt"]),
+    )
+
+
 def _result_columns(rows: DataFrame) -> list[Column | str]:
     """The caller's own columns, and what is known about the charge."""
     return [

@@ -11,7 +11,7 @@ from costlane.catalog.specs import Table
 from costlane.functions.months import seconds_between
 from costlane.operators.changes import matching
 from costlane.operators.transfers import transits
-from costlane.runtime import broadcast_if_few, measured, spool
+from costlane.runtime import broadcast_if_few, materialize, measured, spool
 from costlane.sources.store import Store
 from costlane.streaming.runner import for_each_batch
 
@@ -79,7 +79,7 @@ def match_arrivals(store: Store, scans: DataFrame) -> DataStreamWriter:
         rides, found = measured(batch.select(*_RIDE).distinct())
         concerned = [broadcast_if_few(rides, found.rows)]
         seconds = seconds_between(F.col("dispatched_at"), F.col("arrived_at")).cast("bigint")
-        matched = transits(matching(store.read(TRANSIT_SCANS), concerned), _RIDE)
+        matched = transits(materialize(matching(store.read(TRANSIT_SCANS), concerned)), _RIDE)
         store.merge(TRANSITS, spool(matched.withColumn("transit_seconds", seconds)), concerned)
 
     moves = scans.where(F.col("goods_status").isin(DISPATCHED, ARRIVED)).select(*TRANSIT_SCANS.columns)
