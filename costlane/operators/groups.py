@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costlane.runtime import materialize, measured, task_count, task_rows
+from costlane.runtime import lookup_table, materialize, measured, task_count, task_rows
 
 
 class Running(NamedTuple):
@@ -74,7 +74,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates over its whole group. The rows are read twice."""
-    return join_null_safe(rows, totals(rows, keys, **aggregates), keys)
+    return join_null_safe(rows, lookup_table(totals(rows, keys, **aggregates)), keys)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

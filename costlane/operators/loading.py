@@ -158,7 +158,9 @@ def changes_to(
 ) -> NetChanges:
     """The net effect of raw packages on some tables; with tombstones only if a ``queue`` is given."""
     judged = judge_for(sources, packages, catalog) if queue is None else judge_packages(packages, catalog)
-    return net_changes(spool(judged.drop("body")), catalog, sources, queue)
+    names = [source.table_name for source in (*sources, QUEUE)]
+    needed = F.transform("accepted", lambda block: F.when(block["table_name"].isin(names), block))
+    return net_changes(spool(judged.drop("body").withColumn("accepted", needed)), catalog, sources, queue)
 
 
 class LoadPreview:

@@ -138,6 +138,15 @@ def measured(
     return kept, Row(**observation.get)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are usually few, and mark them for broadcast if they are.
+
+    Adaptive execution would find that out too, but only after it has begun to shuffle the other side.
+    """
+    kept, found = measured(rows)
+    return broadcast_if_few(kept, found.rows)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

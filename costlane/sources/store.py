@@ -187,9 +187,10 @@ class Store:
             parts = min(math.ceil(len(input_files(rows)) / self._files_per_part), MOST_PARTS) or 1
             layout["part"] = f"string(pmod(xxhash64({', '.join(table.cut_by)}), {parts}))" if parts > 1 else "'0'"
         rows = rows.selectExpr(*table.quoted_columns, *_selected(layout))
+        several_folders = table.partitions or parts > 1
         # A table's first write into a single folder has nothing to sort out and no old files to gather.
-        if not clustered and (table.partitions or parts > 1 or self.has_written(table)):
-            rows = rows.hint("rebalance", *(layout if table.partitions or parts > 1 else table.cut_by))
+        if not clustered and (several_folders or self.has_written(table)):
+            rows = rows.hint("rebalance", *(layout if several_folders else table.cut_by))
         run = f"{table.name}/run={uuid.uuid4().hex}"
         rows.write.partitionBy(*layout).parquet(self.folder.path_of(run))
         return self.folder.find("/".join([run, *(f"{name}=*" for name in layout)])) if layout else [run]
