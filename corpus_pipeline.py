@@ -46,8 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text into ``token_ids``, and give the digest of what they decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, default_vocabulary()).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

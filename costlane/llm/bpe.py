@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from costlane.llm import arrays
+from costlane.llm.frames import derive
 
 # Byte-level symbols all lie below this code point. A word's last symbol is moved up by it, to tell it from the rest.
 _WORD_END = 0x200
@@ -31,8 +32,13 @@ _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
 _SYMBOL_OF_BYTE = [byte if byte in _VISIBLE_BYTES else 0x100 + _HIDDEN_BYTES.index(byte) for byte in range(256)]
 
-_TEXT_BYTES_PER_TRIE = 2 * 2**20
-_REMEMBERED = 2**18
+# Regex engines agree on visible Latin-1. Beyond it their Unicode versions differ, so the slower library decides.
+_PLAIN_CHUNK = r"\A[\x21-\x7E\xA1-\xFF]+\z"
+
+_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_WORDS_AT_ONCE = 2**13
+_REMEMBERED_STEPS = 2**17
+_ROWS_PER_DECODE = 256
 
 
 class Vocabulary:
@@ -53,9 +59,11 @@ class Vocabulary:
 
         self.definition = definition
         self.word_pattern = steps[0]["pattern"]["Regex"]
-        self.text_rules = json.dumps({**settings, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
+        no_model = {"added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
+        self.text_rules = json.dumps({**settings, **no_model, "pre_tokenizer": steps[0]})
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.spellings = {number: token for token, number in (model["vocab"] | self.special_ids).items()}
+        spellings = {number: token for token, number in (model["vocab"] | self.special_ids).items()}
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.string())
         self.ids = {symbols(token): number for token, number in model["vocab"].items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.merges = [(symbols(left), symbols(right)) for left, right in pairs]
@@ -64,6 +72,13 @@ class Vocabulary:
     def from_file(cls, path: str | Path) -> Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"))
 
+    def decode(self, token_ids: pa.ListArray) -> pa.StringArray:
+        ids, bounds = arrays.flat(token_ids)
+        numbers, unknown = ids.fill_null(-1).to_numpy(), len(self._spellings) - 1
+        tokens = self._spellings.take(np.where(numbers < 0, unknown, np.minimum(numbers, unknown)))
+        left_out = np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), bounds)
+        return pc.binary_join(arrays.lists(tokens.drop_null(), bounds - left_out), " ")
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, as the tokenizers library gives them without added tokens.
@@ -71,16 +86,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text is empty and has no tokens. Special tokens that a text spells out get their ids. Each row is
     encoded by itself, whatever its id.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
-
-    @F.arrow_udf("array<int>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(Vocabulary(definition.value))
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in arrays.portions(texts, _TEXT_BYTES_PER_TRIE)])
-
-    # Unmarked, the call would be copied into every expression that reads its result.
-    return docs.withColumn("token_ids", encode_texts.asNondeterministic()("text"))
+    return docs.withColumn("token_ids", _encoded(docs, vocabulary, "array<int>", lambda ids, _: ids))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -88,34 +94,85 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list is empty, and null or unknown ids are left out.
     """
-    spellings = [vocabulary.spellings.get(number) for number in range(max(vocabulary.spellings) + 2)]
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.string()))
+    definition = rows.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
     @F.arrow_udf("string")
-    def decode_ids(token_ids: pa.Array) -> pa.Array:
-        ids, bounds = arrays.flat(token_ids)
-        numbers, unknown = ids.fill_null(-1).to_numpy(), len(shared.value) - 1
-        tokens = shared.value.take(np.where(numbers < 0, unknown, np.minimum(numbers, unknown)))
-        left_out = np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), bounds)
-        return pc.binary_join(arrays.lists(tokens.drop_null(), bounds - left_out), " ")
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Vocabulary(definition.value)
+        for ids in batches:
+            for first in range(0, len(ids), _ROWS_PER_DECODE):
+                yield own.decode(ids[first : first + _ROWS_PER_DECODE])
 
     return rows.withColumn("decoded", decode_ids("token_ids"))
 
 
-class WordEncoder:
-    """Encodes words of byte-level symbols by walking their trie."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python process per task rather than two."""
+
+    def with_decoded(ids: pa.ListArray, own: Vocabulary) -> pa.Array:
+        return arrays.structs(token_ids=ids, decoded=own.decode(ids))
+
+    both = _encoded(docs, vocabulary, "token_ids array<int>, decoded string", with_decoded)
+    return derive(docs, both, lambda result: {name: result[name] for name in ("token_ids", "decoded")})
+
+
+def _encoded(
+    docs: DataFrame, vocabulary: Vocabulary, result_type: str, finish: Callable[[pa.ListArray, Vocabulary], pa.Array]
+) -> Column:
+    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
+
+    @F.arrow_udf(result_type)
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Vocabulary(definition.value)
+        encoder = TextEncoder(own)
+        for texts in batches:
+            for part in arrays.portions(texts, _TEXT_BYTES_AT_ONCE):
+                yield from (finish(ids, own) for ids in encoder.encode(texts[part]))
+
+    # Unmarked, the call would be copied into every expression that reads its result.
+    return encode_texts.asNondeterministic()("text")
+
+
+class Merges:
+    """What a vocabulary's merges say about the tokens that can end a prefix, and about those that can be neighbours."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ids = vocabulary.ids
         self._ranks = {pair: rank for rank, pair in enumerate(vocabulary.merges)}
         # The rank and the two parts of each token that merging can really arrive at.
         self._origins = {token: (-1, "", "") for token in vocabulary.ids if len(token) == 1}
         for (left, right), rank in self._ranks.items():
-            if left in self._origins and right in self._origins and self._stay_apart(left, right, rank):
+            if left in self._origins and right in self._origins and self.stay_apart(left, right, rank):
                 self._origins.setdefault(left + right, (rank, left, right))
         self._beginnings = {token[:end] for token in self._origins for end in range(len(token) + 1)}
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
-        self._ending_in = lru_cache(_REMEMBERED)(self._tokens_ending)
+
+    def tokens_ending(self, path: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of a path that may still grow into a token, and the tokens that the path ends in."""
+        ends = [path[start:] for start in range(len(path) + 1) if path[start:] in self._beginnings]
+        return ends[0], tuple(end for end in ends if end in self._origins)
+
+    def stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
+        """Whether no merge ranked before ``until`` reaches across two neighbouring tokens while they are formed.
+
+        Their merges are undone, the latest first, and the two parts at the seam are looked up each time.
+        """
+        while self._ranks.get((left, right), math.inf) >= until:
+            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
+            if left_rank > right_rank:
+                left, until = left_end, left_rank
+            elif right_rank >= 0:
+                right, until = right_start, right_rank + 1
+            else:
+                return True
+        return False
+
+
+class WordEncoder:
+    """Encodes words of byte-level symbols by walking their trie."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._ids, merges = vocabulary.ids, Merges(vocabulary)
+        self._may_follow = lru_cache(_REMEMBERED_STEPS)(merges.stay_apart)
+        self._ending_in = lru_cache(_REMEMBERED_STEPS)(merges.tokens_ending)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each of some distinct words, whose last symbols are marked as word ends."""
@@ -148,73 +205,70 @@ class WordEncoder:
             length -= len(last_tokens[length])
         return ids[::-1]
 
-    def _tokens_ending(self, path: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of a path that may still grow into a token, and the tokens that the path ends in."""
-        ends = [path[start:] for start in range(len(path) + 1) if path[start:] in self._beginnings]
-        return ends[0], tuple(end for end in ends if end in self._origins)
-
-    def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
-        """Whether no merge ranked before ``until`` reaches across two neighbouring tokens while they are formed.
-
-        Their merges are undone, the latest first, and the two parts at the seam are looked up each time.
-        """
-        while self._ranks.get((left, right), math.inf) >= until:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_end, left_rank
-            elif right_rank >= 0:
-                right, until = right_start, right_rank + 1
-            else:
-                return True
-        return False
-
 
 class TextEncoder:
-    """Encodes batches of texts. Only their distinct chunks, the runs between white space, are seen by Python."""
+    """Encodes batches of texts. Each distinct chunk, a run between white space, is split into words only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         rules = Tokenizer.from_str(vocabulary.text_rules)
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
-        self._find_words = regex.compile(vocabulary.word_pattern).findall
-        self._special_ids = vocabulary.special_ids
-        self._split_specials = regex.compile(r"(\L<names>)", names=[*vocabulary.special_ids] or [" "]).split
+        self._word_or_space = regex.compile(f" |{vocabulary.word_pattern}")
+        self._fixed_ids = {" ": [], **{token: [number] for token, number in vocabulary.special_ids.items()}}
+        self._fixed = regex.compile(r"(\L<tokens>)", tokens=list(self._fixed_ids))
         self._word_encoder = WordEncoder(vocabulary)
-        self._chunks, self._chunk_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, bounds = arrays.flat(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        chunks = chunks.dictionary_encode()
-        self._chunks, self._chunk_ids = self._chunks[:_REMEMBERED], self._chunk_ids[:_REMEMBERED]
-        places = pc.index_in(chunks.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._chunks) + np.arange(len(new))
-        self._learn(chunks.dictionary.take(new))
-        ids, chunk_bounds = arrays.flat(self._chunk_ids.take(places[chunks.indices.to_numpy()]))
-        return arrays.lists(ids, chunk_bounds[bounds])
-
-    def _learn(self, chunks: pa.Array) -> None:
-        parts = [self._parts(chunk) for chunk in chunks.to_pylist()]
-        known = self._word_encoder.encode({part for each in parts for part in each if isinstance(part, str)})
-        known |= {number: [number] for number in self._special_ids.values()}
-        ids = pa.array([[number for part in each for number in known[part]] for each in parts], self._chunk_ids.type)
-        self._chunks, self._chunk_ids = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays([self._chunk_ids, ids])
-
-    def _parts(self, chunk: str) -> list[str | int]:
-        """The words of a chunk as symbols, and its special tokens as ids."""
-        parts: list[str | int] = []
-        for piece in self._split_specials(chunk):
-            if piece in self._special_ids:
-                parts.append(self._special_ids[piece])
-            else:
-                parts += map(_with_word_end, self._words(self._normalize(piece)))
-        return parts
-
-    def _words(self, text: str) -> list[str]:
-        # Regex engines agree on Latin-1. Beyond it their Unicode versions differ, so the slower library decides.
-        if not text.isascii() and max(text) > "\xff":
-            return [word for word, _ in self._pre_tokenize(text)]
-        return [word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE) for word in self._find_words(text)]
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, for a few texts at a time."""
+        portions, text_bounds = [], []
+        for part in arrays.portions(texts, _TEXT_BYTES_AT_ONCE // 16):
+            chunks, bounds = arrays.flat(pc.ascii_split_whitespace(texts[part].cast(pa.string())))
+            portions.append(chunks.dictionary_encode())
+            text_bounds.append(bounds)
+        portions = pa.chunked_array(portions).unify_dictionaries().chunks
+
+        words, word_bounds = arrays.flat(_in_groups(portions[0].dictionary, self._words))
+        distinct = words.unique().sort()
+        word_ids = _in_groups(distinct, self._ids)
+        chunk_ids = _joined(word_ids.take(pc.index_in(words, distinct)), word_bounds)
+        for chunks, bounds in zip(portions, text_bounds):
+            yield _joined(chunk_ids.take(chunks.indices), bounds)
+
+    def _words(self, chunks: pa.StringArray) -> pa.ListArray:
+        """The normalised words and the special tokens of each chunk. Plain chunks are split in one go."""
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
+        for token in self._fixed_ids:
+            is_plain = pc.and_not(is_plain, pc.match_substring(chunks, token))
+        spaced = self._normalize(" ".join([*chunks.filter(is_plain).to_pylist(), ""]))
+        found = pa.array(self._word_or_space.findall(spaced), pa.string())
+        plain = arrays.lists(found, np.append(0, np.flatnonzero(pc.equal(found, " ")) + 1))
+        others = pa.array(map(self._words_by_library, chunks.filter(pc.invert(is_plain)).to_pylist()), plain.type)
+        return pa.concat_arrays([others, plain]).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _words_by_library(self, chunk: str) -> list[str]:
+        words = []
+        for piece in self._fixed.split(chunk):
+            is_fixed = piece in self._fixed_ids
+            words += [piece] if is_fixed else [word for word, _ in self._pre_tokenize(self._normalize(piece))]
+        return words
+
+    def _ids(self, distinct: pa.StringArray) -> pa.ListArray:
+        words = distinct.to_pylist()
+        symbols = [_with_word_end(word.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)) for word in words]
+        encoded = map(self._word_encoder.encode(symbols).get, symbols)
+        return pa.array(list(map(self._fixed_ids.get, words, encoded)), pa.list_(pa.int32()))
+
+
+def _in_groups(values: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Convert a few thousand values at a time, so that only so many are ever Python objects."""
+    firsts = range(0, len(values) or 1, _WORDS_AT_ONCE)
+    return pa.concat_arrays([convert(values[first : first + _WORDS_AT_ONCE]) for first in firsts])
+
+
+def _joined(id_lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two bounds, made into one."""
+    ids, list_bounds = arrays.flat(id_lists)
+    return arrays.lists(ids, list_bounds[bounds])
 
 
 def _trie(words: Iterable[str]) -> dict:

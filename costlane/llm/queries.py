@@ -74,8 +74,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), default_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -97,7 +96,7 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others with the highest quantized inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", quantized(F.col("embedding"), 64))
     index = PivotIndex.build(vectors)
     return index.search(index.entries.where("vec_id % 20 = 0"), k=20)
 

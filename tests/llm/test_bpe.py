@@ -32,6 +32,10 @@ def library(vocabulary):
     return Tokenizer.from_str(vocabulary.definition)
 
 
+def encoded_by(encoder, texts):
+    return [ids for portion in encoder.encode(pa.array(texts, pa.string())) for ids in portion.to_pylist()]
+
+
 def ids_of(library, texts):
     return [each.ids for each in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
@@ -39,14 +43,14 @@ def ids_of(library, texts):
 @settings(deadline=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)))
 def test_any_text_gets_the_ids_of_the_library(encoder, library, texts):
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == ids_of(library, texts)
+    assert encoded_by(encoder, texts) == ids_of(library, texts)
 
 
 def test_characters_of_all_planes_and_long_runs(encoder, library):
     points = [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, sys.maxunicode, 101)]
     texts = [f"a{chr(point)}B {chr(point)}1" for point in points]
     texts += [run * count for run in ("a", "ha", "!", ".", "😂", "zz-") for count in range(1, 70)]
-    assert encoder.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
+    assert encoded_by(encoder, texts) == ids_of(library, texts)
 
 
 def test_odd_rows_match_the_library(spark, vocabulary, library):
@@ -54,12 +58,10 @@ def test_odd_rows_match_the_library(spark, vocabulary, library):
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
     encoded = ids_of(library, [text for _, text in rows])
     expected = [(*row, ids, library.decode(ids, skip_special_tokens=False)) for row, ids in zip(rows, encoded)]
-
-    def round_trip(docs):
-        return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-
-    assert_adds(round_trip, documents(spark, rows), ["token_ids", "decoded"], expected)
-    assert_stays_empty(round_trip(documents(spark, [])))
+    docs, added = documents(spark, rows), ["token_ids", "decoded"]
+    assert_adds(lambda all_: bpe.decode(bpe.encode(all_, vocabulary), vocabulary), docs, added, expected)
+    assert_adds(lambda all_: bpe.round_trip(all_, vocabulary), docs, added, expected)
+    assert_stays_empty(bpe.round_trip(documents(spark, []), vocabulary))
 
 
 def test_decoding_leaves_out_what_is_no_token(spark, vocabulary):
