@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlane.llm.frames import attach, document_key, staged
-from costlane.llm.spans import gaps, let, matches, replaced
+from costlane.llm.spans import gaps, matches, replaced
 from costlane.operators.groups import totals
 
 REMOVED, GENERALISED = "removed", "generalised"
@@ -149,7 +149,7 @@ def _term(spelling: Column) -> Column:
 
 
 def _passages(private: DataFrame) -> DataFrame:
-    """The stretches between the entities of each distinct document, with the entity ``behind`` and ``ahead`` of each."""
+    """The stretches between the entities of each distinct document, with the entity ``behind`` and ``ahead``."""
     distinct = private.groupBy(document_key().alias("key"), "text", "spans").agg(F.count("*").alias("copies"))
     entities = F.transform("spans", lambda span: F.concat_ws(":", span["kind"], F.lower(span["value"])))
     around = distinct.withColumns({"gap": gaps(F.col("text"), F.col("spans")), "ahead": entities})
@@ -159,8 +159,17 @@ def _passages(private: DataFrame) -> DataFrame:
 
 def _term_spans(passages: DataFrame, risky: DataFrame) -> DataFrame:
     """The ``spans`` of every occurrence of its risky terms, for each ``key`` that has any."""
-    affected = passages.join(risky, "key", "left_semi")
-    terms = affected.select("key", F.col("start").alias("origin"), F.inline(matches(F.col("value"), _TERM)))
+
+    # One bit per risky term rules out most other terms before they become rows.
+    def bit(term: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(term, 64).cast("int"))
+
+    def may_be_risky(match: Column) -> Column:
+        return bit(_term(match["value"])).bitwiseAND(F.col("bits")) != 0
+
+    affected = passages.join(totals(risky, ["key"], bits=F.bit_or(bit(F.col("term")))), "key")
+    candidates = F.filter(matches(F.col("value"), _TERM), may_be_risky)
+    terms = affected.select("key", F.col("start").alias("origin"), F.inline(candidates))
     found = terms.withColumn("term", _term(F.col("value"))).join(risky, ["key", "term"])
     span = F.expr("struct(origin + start as start, origin + end as end, kind, value)")
     return totals(found, ["key"], spans=F.collect_list(span))
