@@ -81,7 +81,8 @@ class MinHash:
             np.add(np.multiply(short, factor, out=hashed), shift, out=hashed)
             minima[filled, number] = np.minimum.reduceat(hashed, heads)
         sums = np.zeros((len(texts), 2), np.uint64)
-        sums[filled] = np.column_stack([np.add.reduceat(each, heads) for each in (shingles, arrays.scrambled(shingles))])
+        for half, values in enumerate([shingles, arrays.scrambled(shingles)]):
+            sums[filled, half] = np.add.reduceat(values, heads)
         rows = np.arange(len(texts) + 1)
         return arrays.structs(
             n_shingles=np.diff(bounds),

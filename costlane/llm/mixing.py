@@ -77,7 +77,7 @@ class Inventory:
         return {source: sizes[source] for source in sorted(sizes, key=_source_order)}
 
     def targets(self, weights: Mapping[Source, float], budget: int, most_epochs: int = 3) -> dict[Source, Fraction]:
-        """Share a budget by weight. What exceeds ``most_epochs`` times a source's size goes to the others, by weight."""
+        """Share a budget by weight. What exceeds ``most_epochs`` times a source's size is shared among the others."""
         if any(weight < 0 for weight in weights.values()) or budget < 0:
             raise ValueError("weights and budget must not be negative")
         sizes = self.source_sizes

@@ -48,7 +48,7 @@ class PivotIndex:
 
     Attributes:
         pivots: a matrix with a row per pivot.
-        entries: ``vec_id`` and ``vector``, with its ``pivot``, ``annulus``, ``distance`` and the ``square`` of its norm.
+        entries: ``vec_id`` and ``vector``, with its ``pivot``, ``annulus``, ``distance`` and its norm's ``square``.
         annuli: the ``inner`` and ``outer`` distance and the largest ``square`` in each annulus.
     """
 

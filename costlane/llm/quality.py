@@ -37,7 +37,7 @@ class NgramFeatures:
     bits: int = 18
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows as features, values and bounds. Every row has feature 0, the intercept, and one for its length."""
+        """Sparse rows as features, values and bounds. Each has feature 0, the intercept, and one for its length."""
         words = Words(texts)
         owners, rows = arrays.owners_of(words.bounds), np.arange(len(texts))
         row_keys, hashes = owners << self.bits, words.hashes()
@@ -89,7 +89,7 @@ class Ftrl:
     """The proximal follow-the-regularised-leader rule. Its state is a pair of numbers, ``z`` and ``n``, per feature.
 
     Attributes:
-        rate, smoothing: a feature's learning rate is ``rate / (smoothing + sqrt(n))``, with ``n`` its squared gradients.
+        rate, smoothing: a feature learns at ``rate / (smoothing + sqrt(n))``; ``n`` sums its squared gradients.
         l1, l2: the penalties on weights. The first keeps those of rare features at zero.
     """
 
@@ -118,7 +118,12 @@ class Ftrl:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, rule: Ftrl = Ftrl(), most_examples: int = 40_000, passes: int = 2, shards: int = 12
+    docs: DataFrame,
+    labels: DataFrame,
+    rule: Ftrl = Ftrl(),
+    most_examples: int = 40_000,
+    passes: int = 2,
+    shards: int = 12,
 ) -> QualityModel:
     """Learn the ``label``, 0 or 1, of each ``doc_id`` from its text alone. The same inputs give the same model.
 

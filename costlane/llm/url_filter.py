@@ -78,8 +78,8 @@ class TemplateTree:
         path = F.col("path")
         for form, wildcard in _VARIABLE_FORMS.items():
             path = F.regexp_replace(path, form, wildcard)
-        segments = F.array_remove(F.split(path, "/"), "")
-        cut = F.transform(F.slice(segments, 1, self.depth + 1), lambda name, n: F.when(n < self.depth, name).otherwise("**"))
+        segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, self.depth + 1)
+        cut = F.transform(segments, lambda segment, level: F.when(level < self.depth, segment).otherwise("**"))
         return F.struct("host", cut.alias("segments"))
 
     def _branch_names(self, paths: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ class TemplateTree:
         branches = branches.join(totals(branches, ["template"], rare=F.count_if(is_rare)), "template")
         branches = staged(branches.withColumn("kind", kind))
 
-        joint = {"share": F.try_divide(F.sum("bad"), F.sum("labelled")), "first": F.min("segment"), "size": F.count("*")}
+        share = F.try_divide(F.sum("bad"), F.sum("labelled"))
+        joint = totals(branches, ["template", "kind"], share=share, first=F.min("segment"), size=F.count("*"))
         expected = F.col("labelled") * F.col("share")
         is_alike = F.abs(F.col("bad") - expected) <= self.alike_within * F.sqrt(expected * (1 - F.col("share")))
         name = (
@@ -103,8 +104,7 @@ class TemplateTree:
             .when(is_alike & (F.col("size") > 1), F.concat(F.lit("{"), "first", F.lit("|...}")))
             .otherwise(F.col("segment"))
         )
-        siblings = branches.join(totals(branches, ["template", "kind"], **joint), ["template", "kind"])
-        return siblings.select("template", "segment", name.alias("name"))
+        return branches.join(joint, ["template", "kind"]).select("template", "segment", name.alias("name"))
 
 
 def judge_urls(
@@ -122,7 +122,8 @@ def judge_urls(
         raise ValueError(f"a rule must say {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    blocking = [name for name, verdict in {rule.name: rule.verdict for rule in reversed(rules)}.items() if verdict == BLOCK]
+    verdicts = {rule.name: rule.verdict for rule in reversed(rules)}
+    blocking = [name for name, verdict in verdicts.items() if verdict == BLOCK]
 
     def ruled(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"host": host, "path": path}).withColumn("rule", _longest_rule(rules))

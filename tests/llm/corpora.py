@@ -51,7 +51,7 @@ def with_clashing_columns(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.withColumns({name: F.lit(f"my {name}") for name in (*CLASHING_NAMES, *outputs)})
 
 
-def assert_adds(operator: Callable[[DataFrame], DataFrame], rows: DataFrame, added: Sequence[str], expected: list) -> None:
+def assert_adds(operator: Callable[[DataFrame], DataFrame], rows: DataFrame, added: list[str], expected: list) -> None:
     """The operator gives each row its expected columns, replaces columns of those names and keeps all others."""
     result = operator(with_clashing_columns(rows, *added))
     assert sorted(result.columns) == sorted([*rows.columns, *CLASHING_NAMES, *added])

@@ -24,8 +24,8 @@ def by_brute_force(rows, width):
 
     sets = [shingles(text) for _, text in rows]
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if is_linked(sets[a], sets[b])]
-    components = least_ids([doc_id for doc_id, _ in rows], links)
-    return [(*row, len(own), first, first is not None and first == row[0]) for row, own, first in zip(rows, sets, components)]
+    facts = zip(rows, sets, least_ids([doc_id for doc_id, _ in rows], links))
+    return [(*row, len(own), first, first is not None and first == row[0]) for row, own, first in facts]
 
 
 def test_odd_rows_match_brute_force(spark):
@@ -38,8 +38,8 @@ def test_odd_rows_match_brute_force(spark):
     borderline = ["a b c d e f g h i j", "b c d e f g h i j k", "l m n o p q r s t", "m n o p q r s t u"]
     texts = [*chain, *borderline, *ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", long_text, edited(rng, long_text, 500)]
     rows = [*enumerate(texts), (None, base), (None, prose(rng, 9)), (80, base), (80, base), (80, chain[3]), (81, base)]
-    operator = MinHash(shingle_words=2)
-    assert_adds(lambda docs: near_duplicate_classes(docs, operator), documents(spark, rows), ADDED, by_brute_force(rows, 2))
+    expected, operator = by_brute_force(rows, 2), MinHash(shingle_words=2)
+    assert_adds(lambda docs: near_duplicate_classes(docs, operator), documents(spark, rows), ADDED, expected)
 
 
 def test_large_groups_around_the_threshold_lose_no_link(spark):

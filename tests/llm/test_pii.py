@@ -17,7 +17,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"019.. -+@a_(é😀\n", "255", "256", "000000000000", "1.2.3.4", "x@y.z", "4111 1111 1111 1111", "+1 555 0100"]
+FRAGMENTS = [*"019.. -+@a_(é😀\n", "255", "256", "000000000000"]
+FRAGMENTS += ["1.2.3.4", "x@y.z", "4111 1111 1111 1111", "+1 555 0100"]
 
 
 def is_valid(kind, value):
@@ -51,8 +52,9 @@ def test_odd_rows_are_sanitised_and_clean_ones_left_alone(spark):
     clean = [*ODD_TEXTS, "1" * 300_000, "1 " * 100_000, "a" * 300_000 + "@", "1.2.3.256 and 4111 1111 1111 1112"]
     expected = [(n, text, [], text) for n, text in enumerate(clean)]
     expected += [(None, "😀 a@b.c\ufeff!", [span(2, 7, "email")], "😀 [EMAIL]\ufeff!")] * 2
+    overlapping = [span(0, 14, "phone"), span(1, 14, "card")]
     expected += [
-        (50, "+4222222222222 or 10.0.0.1", [span(0, 14, "phone"), span(1, 14, "card"), span(18, 26, "ip")], "[PHONE][CARD] or [IP]"),
+        (50, "+4222222222222 or 10.0.0.1", [*overlapping, span(18, 26, "ip")], "[PHONE][CARD] or [IP]"),
         (50, "a@b" + ".c" * 100_000, [span(0, 200_003, "email")], "[EMAIL]"),
         (51, "é 1.1.1.1 " * 20_000, [span(n + 2, n + 9, "ip") for n in range(0, 200_000, 10)], "é [IP] " * 20_000),
     ]

@@ -33,7 +33,8 @@ def folder(tmp_path_factory, texts):
     rows += [rows[0], (None, *rows[1][1:])]
     pq.write_table(pa.table(list(zip(*rows)), corpus_pipeline.DOCUMENT_COLUMNS), path / "documents.parquet")
     labelled = [*CLEAN, *JUNK][::2]
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [int(n in CLEAN) for n in labelled]}), path / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "quality": [int(n in CLEAN) for n in labelled]})
+    pq.write_table(labels, path / "labels.parquet")
     return str(path)
 
 

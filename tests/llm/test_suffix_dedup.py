@@ -55,7 +55,7 @@ def test_a_merge_finds_the_common_prefixes(shards, depth):
     merged = bwt.merge([transformed(shard) for shard in shards], depth)
     prefixes = [suffixes[row][:depth] for row in merged.interleave]
     assert prefixes == sorted(prefixes)
-    assert merged.shares_prefix[1:].tolist() == [one == other and len(one) == depth for one, other in pairwise(prefixes)]
+    assert merged.shares_prefix[1:].tolist() == [a == b and len(a) == depth for a, b in pairwise(prefixes)]
 
 
 def test_odd_rows_match_brute_force(spark):
@@ -64,9 +64,11 @@ def test_odd_rows_match_brute_force(spark):
     exact = "".join(rng.choices("abcdefgh", k=799))
     texts = [edited(rng, passage, edits) for edits in range(8)]
     texts += [*ODD_TEXTS, long_text, long_text[60_000:70_000], f"{twice}|{twice}", "ab" * 200, "cd" * 201, "é" * 201]
-    texts += [f"<{exact[:400]}>", f"[{exact[:400]}]", f"<{exact[400:]}>", f"[{exact[400:]}]", exact[:200], exact[200:400]]
+    texts += [f"<{exact[:400]}>", f"[{exact[:400]}]", f"<{exact[400:]}>", f"[{exact[400:]}]"]
+    texts += [exact[:200], exact[200:400]]
     own = prose(rng, 120)
-    rows = [*enumerate(texts), (None, passage[:700]), (None, prose(rng, 120)), (70, own), (70, own), (70, prose(rng, 99))]
+    rows = [*enumerate(texts), (None, passage[:700]), (None, prose(rng, 120))]
+    rows += [(70, own), (70, own), (70, prose(rng, 99))]
     assert_adds(remove_repeated_bytes, documents(spark, rows), ADDED, list(by_brute_force(rows, 400)))
 
 
@@ -84,7 +86,8 @@ def test_an_empty_table(spark):
 
 def test_the_run_matches_brute_force(spark, data_dir, duck):
     results = by_brute_force(duck.sql("SELECT doc_id, text FROM documents").fetchall(), 400)
-    assert_rows(
-        queries.suffix_dedup(spark, data_dir),
-        [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, _, size, spans, kept in results],
-    )
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, _, size, spans, kept in results
+    ]
+    assert_rows(queries.suffix_dedup(spark, data_dir), expected)

@@ -17,15 +17,17 @@ def pages(spark, rows):
 def by_rule(url):
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule and rule.verdict
 
 
 def test_odd_urls_and_the_longest_rule(spark):
     urls = [None, "", "example.net/en/", "://", "http://A.Example.NET/en/1?x=/#y", "http://example.net/EN/", "x://net"]
-    urls += ["http://net/", "http://internet/", "http://example.net:80/", "http://badexample.com/de/", "http://É.ORG/fr/"]
-    urls += ["http://a.org?u=http://b.net/", "http://example.com/de/\n", "http://a.org/" + "deep/" * 5000, "http://net/"]
+    urls += ["http://net/", "http://internet/", "http://example.net:80/", "http://badexample.com/de/"]
+    urls += ["http://a.org?u=http://b.net/", "http://example.com/de/\n", "http://a.org/" + "deep/" * 5000]
+    urls += ["http://É.ORG/fr/", "http://net/"]
     clashing = with_clashing_columns(pages(spark, [(url, None) for url in urls]), "host", "rule", "template", "verdict")
     judged = judge_urls(clashing, queries.URL_RULES, tree=TemplateTree(depth=2))
     expected = [(url, *by_rule(url)[:3], by_rule(url)[3] or "allow", "my key") for url in urls]
