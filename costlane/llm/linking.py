@@ -17,6 +17,7 @@ from costlane.operators.groups import totals
 Matcher = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 _BLOCK_BYTES = 2 * 2**20
+_ROOTED = "root long, stray boolean, group long, node long, bytes long, blocks long"
 
 
 def spanning_links(members: DataFrame, matches: Matcher, block_rows: int) -> DataFrame:
@@ -31,8 +32,12 @@ def spanning_links(members: DataFrame, matches: Matcher, block_rows: int) -> Dat
     def connect_block(block: pa.Table) -> pa.Table:
         nodes, everyone = block["node"].to_numpy(), np.arange(len(block))
         roots = least_reachable(nodes, *np.nonzero(matches(block["payload"].combine_chunks(), everyone, everyone)))
-        strays = (roots != nodes.min()) & (block["blocks"].to_numpy() > 1)
-        return pa.table({"group": block["group"], "node": nodes, "root": roots, "stray": strays})
+        found = {
+            "root": roots,
+            "stray": (roots != nodes.min()) & (block["blocks"].to_numpy() > 1),
+            **{name: block[name] for name in ("group", "node", "bytes", "blocks")},
+        }
+        return pa.table(found).filter((nodes != nodes.min()) | (block["block"].to_numpy() == 0))
 
     def connect_tile(tile: pa.Table) -> pa.Table:
         roots, is_left = tile["root"].to_numpy(), tile["is_left"].to_numpy()
@@ -41,27 +46,25 @@ def spanning_links(members: DataFrame, matches: Matcher, block_rows: int) -> Dat
         reached = least_reachable(roots, left[one], right[other])
         return pa.table({"node": roots, "root": reached}).filter(roots != reached)
 
-    members = staged(members.select("group", "node", "payload"))
+    members = staged(members.selectExpr("group", "node", "payload", "bigint(octet_length(payload)) as bytes"))
     groups = totals(members, ["group"], leader=F.min("node"), blocks=_block_count(block_rows))
     own_blocks = F.when(F.col("node") == F.col("leader"), every_salt("blocks")).otherwise(
         F.array(salt("node", "blocks"))
     )
-    blocks = members.join(groups, "group").withColumn("block", F.explode(own_blocks)).groupBy("group", "block")
-    rooted = staged(blocks.applyInArrow(connect_block, "group long, node long, root long, stray boolean"))
+    blocks = members.join(groups, "group").withColumn("block", F.explode(own_blocks))
+    # Grouped by the two columns, all blocks of a group would stay in the task that the join has put them in.
+    blocks = blocks.groupBy(F.struct("group", "block"))
+    rooted = staged(blocks.applyInArrow(connect_block, _ROOTED))
     links = rooted.select("node", "root")
     if rooted.where("stray").isEmpty():
         return links
 
-    unsettled = rooted.join(totals(rooted.where("stray"), ["group"], strays=F.count("*")), "group", "left_semi")
-    known = staged(members.join(unsettled.distinct(), ["group", "node"]))
-    cuts = totals(known.where("stray"), ["group"], left_blocks=_block_count(block_rows)).join(
-        totals(known, ["group"], right_blocks=_block_count(block_rows)), "group"
-    )
-    known = known.join(staged(cuts), "group")
-    tiled = tiles(known.where("stray"), known).groupBy("group", "tile")
+    cuts = totals(rooted.where("stray"), ["group"], left_blocks=_block_count(block_rows), right_blocks=F.max("blocks"))
+    unsettled = rooted.join(cuts, "group").drop("bytes", "blocks")
+    tiled = tiles(unsettled.where("stray"), unsettled).join(members, ["group", "node"]).groupBy("group", "tile")
     return links.union(tiled.applyInArrow(connect_tile, "node long, root long"))
 
 
 def _block_count(block_rows: int) -> Column:
-    needed = F.greatest(F.count("*") / block_rows, F.sum(F.octet_length("payload")) / _BLOCK_BYTES)
+    needed = F.greatest(F.count("*") / block_rows, F.sum("bytes") / _BLOCK_BYTES)
     return F.least(F.ceil(needed), F.count("*"))

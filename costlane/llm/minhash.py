@@ -93,7 +93,7 @@ class MinHash:
     def signatures_agree(self, signatures: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the share of equal minima is within five standard deviations of the least similarity."""
         minima = arrays.text_bytes(signatures)[0].reshape(-1, self.minima)
-        agreeing = np.count_nonzero(minima[left, None] == minima[right], axis=2)
+        agreeing = np.bitwise_count(np.packbits(minima[left, None] == minima[right], axis=2)).sum(axis=2)
         deviation = math.sqrt(self.minima * self.similarity * (1 - self.similarity))
         return agreeing >= math.floor(self.minima * self.similarity - 5 * deviation)
 
