@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from costlane.catalog.specs import SPARK_TYPES, Catalog, Kind, Source
 from costlane.functions import values
+from costlane.functions.unusual_json import INEXACT_NUMBER, parse_unusual_blocks
 from costlane.functions.values import constant, let
 
 # The keys of a block.
@@ -33,6 +34,15 @@ _DECLARATION_TYPE = (
     "fields: array<struct<name: string, kind: string, json_key: string, max_length: int, key: boolean>>>"
 )
 
+_MESSAGES = {
+    CLEAN: "Accepted",
+    UNREADABLE: "The body is no JSON array of objects",
+    "unknown_source": "The source is not declared",
+    "not_a_list": "The rows are no array",
+    "bad_row": "A row does not suit its table",
+    "repeated_key": "A row repeats the key of an earlier one",
+}
+
 _NORMALISERS = {
     Kind.UUID: values.as_uuid,
     Kind.DATETIME: values.as_datetime,
@@ -43,12 +53,25 @@ _NORMALISERS = {
 }
 
 
-def parse_blocks(body: Column) -> Column:
-    """A body as an array of ``source_name`` and ``rows``; null unless it is a JSON array of objects.
+def with_blocks(packages: DataFrame) -> DataFrame:
+    """Add ``_blocks``: the body as an array of ``source_name`` and ``rows``; null unless it is a JSON array of objects.
 
     The name is null unless it is a string, and the rows are null unless they are an array. Rows stay
     variants, which keep every digit of a decimal number.
     """
+    usual, second_try = _parsers(packages.sparkSession.sparkContext)
+    return packages.withColumn("_blocks", usual).withColumn("_blocks", F.coalesce("_blocks", second_try))
+
+
+@lru_cache(maxsize=1)
+def _parsers(_context: SparkContext) -> tuple[Column, Column]:
+    """Spark's parser, and a second one that is handed only the bodies that the first leaves."""
+    body = F.col("body")
+    left_over = F.when(F.isnull("_blocks"), body)
+    return F.when(~body.rlike(INEXACT_NUMBER), _parse_blocks(body)), parse_unusual_blocks(left_over, NAME_KEY, ROWS_KEY)
+
+
+def _parse_blocks(body: Column) -> Column:
     # The parser stops after one value and ignores what follows. So the body is parsed as the first element
     # of an array, and counts only if its own hash comes right after it.
     seal = F.xxhash64(body)
@@ -138,10 +161,24 @@ def judge_packages(packages: DataFrame, catalog: Catalog) -> DataFrame:
     * ``blocks``: how many it has, null if it is unreadable.
     * ``accepted_blocks`` and ``accepted_rows``: how many come before the first bad block.
     * ``accepted``: those blocks, for :func:`accepted_rows`.
+    * ``cause``: the first bad block's ``block_pos`` and ``source_name``, the ``row_pos`` of its first bad or
+      repeated row, and that row's ``bad_columns``.
     """
-    opened = packages.withColumn("_blocks", parse_blocks(F.col("body")))
     verdict = _verdict_on_blocks(catalog, packages.sparkSession.sparkContext)
-    return opened.withColumn("verdict", verdict).select(*packages.columns, "verdict.*")
+    return with_blocks(packages).withColumn("verdict", verdict).select(*packages.columns, "verdict.*")
+
+
+def with_answer(judged: DataFrame) -> DataFrame:
+    """Spread out the ``cause`` of judged packages, and add the ``detail``, a message for whoever sent them."""
+    detail = F.concat_ws(
+        ", ",
+        F.try_element_at(constant(_MESSAGES, "map<string, string>"), "status"),
+        F.concat(F.lit("block "), "block_pos"),
+        F.concat(F.lit('source "'), "source_name", F.lit('"')),
+        F.concat(F.lit("row "), "row_pos"),
+        F.concat(F.lit("columns "), F.nullif("bad_columns", F.lit(""))),
+    )
+    return judged.select("*", "cause.*").drop("cause").withColumn("detail", detail)
 
 
 def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog) -> DataFrame:
@@ -155,7 +192,7 @@ def judge_for(sources: Sequence[Source], packages: DataFrame, catalog: Catalog)
         ends = F.transform(blocks, lambda block, place: F.when(block["source_name"].isin(names), place + 1))
         return F.slice(blocks, 1, F.zeroifnull(F.array_max(ends)))
 
-    opened = packages.withColumn("_blocks", let(parse_blocks(F.col("body")), leading))
+    opened = with_blocks(packages).withColumn("_blocks", let(F.col("_blocks"), leading))
     verdict = _verdict_on_blocks(catalog, packages.sparkSession.sparkContext)
     return opened.select(*packages.columns, verdict["accepted"].alias("accepted"))
 
@@ -204,7 +241,8 @@ def sent_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """
     kept = [name for name in packages.columns if name != "body"]
     return (
-        packages.select(*kept, _numbered(parse_blocks(F.col("body")), "block"))
+        with_blocks(packages)
+        .select(*kept, _numbered("_blocks", "block"))
         .where(F.col("block_pos").isNotNull())
         .withColumn("declared", route(F.col("block.source_name"), catalog))
         .select(*kept, "block_pos", "block.*", "declared.table_name", "declared.fields")
@@ -247,9 +285,7 @@ def _cell(text: Column, value: Column, field: Column) -> Column:
 
 def _check_block(block: Column, catalog: Catalog) -> Column:
     def check(declared: Column, rows: Column) -> Column:
-        has_bad_row = F.exists(
-            rows, lambda cells: cells.isNull() | F.exists(cells, lambda cell: cell["fault"].isNotNull())
-        )
+        has_bad_row = F.exists(rows, _is_bad)
         keys = F.transform(rows, lambda cells: primary_key(cells, declared["fields"]))
         fault = (
             F.when(declared.isNull(), "unknown_source")
@@ -262,7 +298,19 @@ def _check_block(block: Column, catalog: Catalog) -> Column:
             declared["scope_width"].alias("scope_width"),
             F.transform(rows, lambda cells: cells["value"]).alias("rows"),
         )
-        return F.struct(fault.alias("fault"), contents.alias("contents"))
+
+        def with_cause(found: Column) -> Column:
+            bad_row = _first_position(F.transform(rows, _is_bad))
+            row_pos = F.when(found == "bad_row", bad_row).when(found == "repeated_key", let(keys, _first_repeat))
+            return F.struct(
+                found.alias("fault"),
+                contents.alias("contents"),
+                block["source_name"].alias("source_name"),
+                row_pos.alias("row_pos"),
+                F.when(found == "bad_row", _bad_columns(F.get(rows, bad_row), declared["fields"])).alias("bad_columns"),
+            )
+
+        return let(fault, with_cause)
 
     def check_against(declared: Column) -> Column:
         rows = F.transform(block["rows"], lambda row: check_row(row, declared["fields"]))
@@ -271,6 +319,24 @@ def _check_block(block: Column, catalog: Catalog) -> Column:
     return let(route(block["source_name"], catalog), check_against)
 
 
+def _is_bad(cells: Column) -> Column:
+    return cells.isNull() | F.exists(cells, lambda cell: cell["fault"].isNotNull())
+
+
+def _bad_columns(cells: Column, fields: Column) -> Column:
+    names = F.zip_with(cells, fields, lambda cell, field: F.when(cell["fault"].isNotNull(), field["name"]))
+    return F.concat_ws(",", F.sort_array(names))
+
+
+def _first_position(marks: Column) -> Column:
+    return (F.array_position(marks, True) - 1).cast("int")
+
+
+def _first_repeat(keys: Column) -> Column:
+    """Up to the first repeat, the distinct keys are the keys themselves."""
+    return _first_position(F.zip_with(keys, F.array_distinct(keys), lambda key, distinct: ~key.eqNullSafe(distinct)))
+
+
 def _verdict(blocks: Column) -> Column:
     faults = blocks["fault"]
     first_bad = F.array_position(F.transform(faults, lambda fault: fault.isNotNull()), True)
@@ -278,10 +344,13 @@ def _verdict(blocks: Column) -> Column:
     accepted = F.slice(blocks["contents"], 1, count.cast("int"))
     row_count = F.aggregate(accepted, F.lit(0).cast("bigint"), lambda n, block: n + F.array_size(block["rows"]))
     status = F.when(blocks.isNull(), UNREADABLE).when(first_bad > 0, faults[first_bad - 1]).otherwise(CLEAN)
+    block_pos = F.when(first_bad > 0, first_bad - 1).cast("int")
+    cause = (F.get(blocks, block_pos)[name].alias(name) for name in ("source_name", "row_pos", "bad_columns"))
     return F.struct(
         status.alias("status"),
         F.array_size(blocks).alias("blocks"),
         count.cast("int").alias("accepted_blocks"),
         F.coalesce(row_count, F.lit(0)).alias("accepted_rows"),
         accepted.alias("accepted"),
+        F.struct(block_pos.alias("block_pos"), *cause).alias("cause"),
     )

@@ -22,6 +22,10 @@ VERDICTS = {
     "no blocks": (" [ ]\n", ("ok", 0, 0, 0)),
     "no rows": (body(block(DEPARTMENTS), FINE), ("ok", 2, 2, 2)),
     "escapes and layout": (json.dumps([FINE], indent=2, sort_keys=True), ("ok", 1, 1, 2)),
+    "a key given twice": (body(FINE)[:-2] + ', "x": 1, "x": 2}]', ("ok", 1, 1, 2)),
+    "deep nesting": (body(FINE)[:-2] + ', "x": ' + "[" * 1100 + "]" * 1100 + "}]", ("ok", 1, 1, 2)),
+    "odd rows beside an exponent": (body(block(DEPARTMENTS, 1e30, None, "x") | {"x": 1e30}), ("bad_row", 1, 0, 0)),
+    "no number": (body(FINE | {"x": float("nan")}), UNREADABLE),
     "null": (None, UNREADABLE),
     "empty": ("", UNREADABLE),
     "cut": (body(FINE)[:-1], UNREADABLE),
@@ -64,6 +68,9 @@ SPELLINGS = {
         '"-0.00005"': Decimal("-0.0001"),
         "0.000049999999999999999999": Decimal(0),
         "1.5e3": Decimal(1500),
+        "1.23456789012345678E13": Decimal("12345678901234.5678"),
+        "0.00004" + "9" * 39: Decimal(0),
+        "9.9999999999999999E13": Decimal("99999999999999.9990"),
         "1e-50": Decimal(0),
         "99999999999999.99995": BAD,
         '"12,50"': BAD,
@@ -107,6 +114,20 @@ def test_spellings(spark, column):
     assert dict(zip(SPELLINGS[column], (BAD if is_bad else value for value, is_bad in parsed))) == SPELLINGS[column]
 
 
+def test_a_string_of_over_twenty_million_characters_is_loaded_whole(spark):
+    log = package_log(spark, body(block(GOODS, row(id="a", barcode="x" * 20_100_000))))
+    assert_rows(judge_packages(log, FREIGHT).select("status"), [("ok",)])
+    assert_rows(parsed_rows(log, GOODS).selectExpr("length(barcode)"), [(20_100_000,)])
+
+
+@pytest.mark.parametrize("is_allowed", ["true", "false"])
+def test_the_last_of_two_equal_keys_counts_whatever_the_session_says(spark, is_allowed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", is_allowed)
+    sent = package_log(session, _goods_body('{"barcode": "first", "barcode": "last"}'))
+    assert_rows(parsed_rows(sent, GOODS).select("barcode"), [("last",)])
+
+
 def test_the_json_key_wins_over_the_column_name_even_with_null(spark):
     sent = _goods_body('{"barcode": "by name", "ШК": "by key"}', '{"ШК": null, "barcode": "x"}', '{"barcode": "y"}')
     assert tuples(parsed_rows(package_log(spark, sent), GOODS).select("barcode")) == [("by key",), (None,), ("y",)]
