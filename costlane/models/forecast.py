@@ -2,6 +2,7 @@
 
 A department has about a year of monthly figures, too few for a model of its own. So all share one cost per
 dispatch, and each has its own level, which is drawn towards the common one as far as its months are noisy.
+Noise grows with a department's size, so each has its own, steadied by what is usual for one of that size.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from costlane.functions.months import month_number
 from costlane.runtime import materialize
 from costlane.sources.tables import Tables
 
-HISTORY_MONTHS = 24
 RECENT_MONTHS = 3
 
+# The usual noise counts like this many of a department's own months.
+USUAL_NOISE_MONTHS = 4
+
 # Standard deviations to either side of a forecast that hold 80% of the outcomes.
 BAND = 1.2816
 
@@ -42,31 +45,32 @@ def monthly_activity(tables: Tables) -> DataFrame:
 
 
 def forecast_expenses(activity: DataFrame, months_ahead: int = 3) -> DataFrame:
-    """For each department with recent expenses, the months after the last booked one, with an 80% band.
+    """For each department that ever had expenses, the months after the last regular one, with an 80% band.
 
-    Dispatches are expected to repeat those of a year before, or else to stay at their recent mean.
+    Dispatches are expected to repeat those of a year before, or else to stay at their recent mean. No figure is
+    negative, unless one of the department's months has been.
     """
     activity = materialize(activity)
-    last_month = activity.where(F.col("expenses").isNotNull()).agg(F.max("month_number")).first()[0] or 0
-    departments = materialize(_department_histories(activity, last_month))
+    regular_months = _regular_months(activity)
+    last_month = regular_months[-1]
+    departments = materialize(_department_histories(activity, regular_months))
 
     pooled = departments.agg(F.try_divide(F.sum("covariation"), F.sum("dispatch_variation"))).first()
     per_dispatch = max(pooled[0] or 0.0, 0.0)
     level = F.col("mean_expenses") - per_dispatch * F.col("mean_dispatches")
-    unexplained = (
+    unexplained = F.greatest(
         F.col("expense_variation")
         - 2 * per_dispatch * F.col("covariation")
-        + per_dispatch**2 * F.col("dispatch_variation")
-    )
-    moments = departments.agg(
-        F.try_divide(F.sum(unexplained), F.sum(F.col("months") - 1)),
-        F.avg(level),
-        F.var_samp(level),
-        F.avg(1 / F.col("months")),
+        + per_dispatch**2 * F.col("dispatch_variation"),
+        F.lit(0.0),
     )
-    noise, common_level, level_variance, mean_inverse_months = (value or 0.0 for value in moments.first())
-    noise = max(noise, 0.0)
-    true_variance = max(level_variance - noise * mean_inverse_months, 0.0)
+    freedom, square_size = F.col("months") - 1, F.col("square_size")
+    relative_noise = F.try_divide(F.sum(unexplained), F.sum(freedom * square_size))
+    usual_noise = (departments.agg(relative_noise).first()[0] or 0.0) * square_size
+    noise = (unexplained + USUAL_NOISE_MONTHS * usual_noise) / (freedom + USUAL_NOISE_MONTHS)
+
+    moments = departments.agg(F.avg(level), F.var_samp(level) - F.avg(noise / F.col("months"))).first()
+    common_level, true_variance = moments[0] or 0.0, max(moments[1] or 0.0, 0.0)
     trust = F.coalesce(F.try_divide(F.lit(true_variance), true_variance + noise / F.col("months")), F.lit(1.0))
 
     target = last_month + F.col("months_ahead")
@@ -78,21 +82,35 @@ def forecast_expenses(activity: DataFrame, months_ahead: int = 3) -> DataFrame:
         F.format_string("%04d-%02d", F.floor(target / 12), target % 12 + 1).alias("month"),
         "months_ahead",
         F.round(dispatches, 1).alias("expected_dispatches"),
-        F.round(forecast, 2).alias("forecast"),
-        F.round(forecast - margin, 2).alias("low"),
-        F.round(forecast + margin, 2).alias("high"),
+        *(
+            F.round(F.greatest(figure, F.when(F.col("least_expenses") >= 0, 0.0)), 2).alias(name)
+            for name, figure in {"forecast": forecast, "low": forecast - margin, "high": forecast + margin}.items()
+        ),
     )
 
 
-def _department_histories(activity: DataFrame, last_month: int) -> DataFrame:
-    """Moments of each department's months since its first recent expense. Quiet months count as zero."""
+def _regular_months(activity: DataFrame) -> list[int]:
+    """The months in which the books were kept, as opposed to those that a few misdated expenses fall in.
+
+    At least a quarter as many departments book in such a month as in the busiest, and also in one next to it.
+    """
+    booking = dict(activity.dropna(subset=["expenses", "month_number"]).groupBy("month_number").count().collect())
+    busiest = max(booking.values(), default=0)
+    busy = {month for month, departments in booking.items() if 4 * departments >= busiest}
+    return sorted({month for month in busy if busy & {month - 1, month + 1}} or busy or [0])
+
+
+def _department_histories(activity: DataFrame, regular_months: list[int]) -> DataFrame:
+    """Moments of all months in which a department has expenses. Regular months after its first count as zero."""
     month = F.col("month_number")
+    quiet = F.filter(F.lit(regular_months), lambda regular: regular > F.array_min("booked"))
     calendar = (
-        activity.where(F.col("expenses").isNotNull() & (month > last_month - HISTORY_MONTHS))
+        activity.where(F.col("expenses").isNotNull())
         .groupBy("department_id")
-        .agg(F.min(month).alias("first_month"))
-        .select("department_id", F.explode(F.sequence("first_month", F.lit(last_month))).alias("month_number"))
+        .agg(F.collect_set(month).alias("booked"))
+        .select("department_id", F.explode(F.array_union("booked", quiet)).alias("month_number"))
     )
+    recent = F.when(month.isin(regular_months[-RECENT_MONTHS:]), F.col("dispatches"))
     return (
         calendar.join(activity, ["department_id", "month_number"], "left")
         .fillna(0, ["expenses", "dispatches"])
@@ -100,11 +118,13 @@ def _department_histories(activity: DataFrame, last_month: int) -> DataFrame:
         .agg(
             F.count("*").alias("months"),
             F.avg("expenses").alias("mean_expenses"),
+            F.min("expenses").alias("least_expenses"),
+            F.avg(F.col("expenses") ** 2).alias("square_size"),
             F.avg("dispatches").alias("mean_dispatches"),
             F.regr_syy("expenses", "dispatches").alias("expense_variation"),
             F.regr_sxx("expenses", "dispatches").alias("dispatch_variation"),
             F.regr_sxy("expenses", "dispatches").alias("covariation"),
-            F.avg(F.when(month > last_month - RECENT_MONTHS, F.col("dispatches"))).alias("recent_dispatches"),
+            F.zeroifnull(F.avg(recent)).alias("recent_dispatches"),
             F.map_from_entries(F.collect_list(F.struct(month, "dispatches"))).alias("dispatches_by_month"),
         )
     )

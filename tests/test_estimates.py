@@ -126,17 +126,32 @@ def test_five_segments_explain_most_of_the_spread(spark, data_dir, duck):
     assert sum(((each - each.mean(axis=0)) ** 2).sum() for each in members) <= 0.3 * (points**2).sum()
 
 
-def test_the_forecast_beats_repeating_the_last_month(spark, data_dir):
+def test_the_forecast_beats_the_last_month_and_the_mean(spark, data_dir):
     activity = forecast.monthly_activity(TableFolder(spark, data_dir))
     booked = {row[:2]: row[2] for row in tuples(activity) if row[2] is not None}
     last_seen = max(month for _, month in booked) - 3
     forecasts = forecast.forecast_expenses(activity.where(F.col("month_number") <= last_seen), months_ahead=3)
-    errors, naive_errors = [], []
+    errors, naive_errors, mean_errors = [], [], []
     for department, ahead, expected in tuples(forecasts.select("department_id", "months_ahead", "forecast")):
         actual = booked.get((department, last_seen + ahead), 0)
         errors.append(abs(actual - expected))
         naive_errors.append(abs(actual - booked.get((department, last_seen), 0)))
-    assert fmean(errors) < fmean(naive_errors)
+        first = min(month for its, month in booked if its == department)
+        mean_errors.append(abs(actual - fmean(booked.get((department, n), 0) for n in range(first, last_seen + 1))))
+    assert fmean(errors) < min(fmean(naive_errors), fmean(mean_errors))
+
+
+def test_a_misdated_expense_moves_no_forecast_month_and_bands_follow_size(spark):
+    first = 2020 * 12
+    sizes = {"small": 10.0, "large": 1000.0}
+    rows = [(name, first + n, size * (2 + n % 3), 0) for name, size in sizes.items() for n in range(36)]
+    rows += [("closed long ago", first, 5.0, 0), ("small", 2052 * 12, 30.0, 0)]
+    activity = frame(spark, "department_id string, month_number int, expenses double, dispatches bigint", rows)
+    forecasts = {row.department_id: row for row in forecast.forecast_expenses(activity, months_ahead=1).collect()}
+    assert {name: row.month for name, row in forecasts.items()} == dict.fromkeys([*sizes, "closed long ago"], "2023-01")
+    small, large = (forecasts[name].high - forecasts[name].low for name in sizes)
+    assert large == pytest.approx(100 * small, rel=0.1)
+    assert all(row.low >= 0 for row in forecasts.values())
 
 
 def test_every_department_gets_three_months_with_a_band(spark, data_dir):
