@@ -22,7 +22,7 @@ _TABLES = (
 Rule = tuple[str, str, str]
 
 _TRANSFER, _RECEIPT, _GOOD = "Документ.тп_ПеремещениеТовара", "Документ.тп_ПриемТовара", "Товары"
-_OWN_ROWS = [(FREIGHT[table].source_name, table, FREIGHT[table].owner) for table in _TABLES]
+_OWN_ROWS = [(FREIGHT[table].source_name, table, FREIGHT[table].owner) for table in (*_TABLES, "deleted_object")]
 _CHILD_ROWS = [
     (_TRANSFER, "doc_link_goods_transfers", "transfer_id"),
     (_TRANSFER, "reg_goods_location", "registrar_id"),
@@ -30,7 +30,7 @@ _CHILD_ROWS = [
     (_RECEIPT, "ref_goods", "receipt_id"),
     (_RECEIPT, "reg_goods_location", "registrar_id"),
 ]
-_STANDARD = [*_OWN_ROWS, *_CHILD_ROWS, ("ТП_ДанныеНаУдаление", "deleted_object", "object_id")]
+_STANDARD = [*_OWN_ROWS, *_CHILD_ROWS]
 _ROWS_OF_GOODS = [(_GOOD, "doc_link_goods_transfers", "goods_id"), (_GOOD, "reg_goods_location", "goods_id")]
 _ROWS_OF_BILLS = [("Документ.тп_ДополнительныеРасходыНаПеремещение", "reg_direct_expenses", "registrar_id")]
 
@@ -60,7 +60,7 @@ def _losses(rules: Sequence[Rule], queue: str = "deleted_object") -> str:
 
 def _rows_reached(rules: Sequence[Rule]) -> str:
     return " + ".join(
-        f"if(name_metadata = '{name}', (SELECT count(*) FROM {table} WHERE {column} = object_id), 0)"
+        f"if(name_metadata = '{name}', (SELECT count(*) FROM {table} WHERE {column} = tombstone.object_id), 0)"
         for name, table, column in rules
     )
 
@@ -95,5 +95,5 @@ TOMBSTONE_OUTCOMES = f"""
            own_rows, child_rows
     FROM (
         SELECT *, {_rows_reached(_OWN_ROWS)} AS own_rows, {_rows_reached(_CHILD_ROWS)} AS child_rows
-        FROM deleted_object
+        FROM deleted_object AS tombstone
     )"""

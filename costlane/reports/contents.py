@@ -110,7 +110,7 @@ def tombstone_preview(tables: Tables, catalog: Catalog) -> DataFrame:
     reached = [
         hits(source, column, names)
         for source in catalog
-        if source != QUEUE and source in tables
+        if source in tables
         for column, names in catalog.deleted_by(source).items()
     ]
     own, children = F.count_if("is_own"), F.count_if(~F.col("is_own"))
