@@ -6,9 +6,10 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from functools import cached_property
+from typing import ClassVar
 
 from costlane.functions.money import MONEY
-from costlane.functions.months import month_label_sql
+from costlane.functions.months import month_label_sql, utc_day_sql
 
 
 class Kind(StrEnum):
@@ -34,9 +35,11 @@ SPARK_TYPES = {
 }
 
 # Columns that loading and storing add to a source's rows.
-RESERVED_NAMES = ("created_at", "package_id", "block_pos", "month", "run", "part")
+RESERVED_NAMES = ("created_at", "package_id", "block_pos", "month", "load_month", "part")
 
 BY_MONTH = {"month": month_label_sql("date")}
+BY_MONTH_LOADED = {"load_month": month_label_sql(utc_day_sql("created_at"))}
+BY_MONTH_RECEIVED = {"month": month_label_sql(utc_day_sql("received_at"))}
 
 
 @dataclass(frozen=True)
@@ -47,13 +50,18 @@ class Table:
         name: its folder in a store.
         columns: column names with their Spark types, in order.
         partitions: the SQL of derived string columns by which parts of it are read and replaced alone.
-        cut_by: for a large table, columns whose hash cuts each partition into folders of a handy size.
     """
 
     name: str
     columns: Mapping[str, str]
     partitions: Mapping[str, str] = field(default_factory=dict)
-    cut_by: tuple[str, ...] = ()
+
+    WHOLE: ClassVar[tuple[str]] = ("all",)
+
+    @property
+    def layout(self) -> Mapping[str, str]:
+        """Its folders. A table without partitions gets one, since Spark replaces only partitions safely."""
+        return self.partitions or {"part": f"'{self.WHOLE[0]}'"}
 
     @property
     def quoted_columns(self) -> list[str]:
@@ -84,7 +92,7 @@ class Source:
         source_name: what upstream calls it, in blocks and in tombstones.
         fields: its columns. The first one identifies the object or document that owns a row.
         by_month: store it by the month of its ``date`` column.
-        large: it grows with the freight, so a change to a few documents must not rewrite all the others.
+        large: it grows with the freight. If not ``by_month``, it is stored by the month in which rows were loaded.
         scope_width: how many leading columns make the *scope*, whose rows are always replaced together.
     """
 
@@ -122,12 +130,8 @@ class Source:
     @cached_property
     def table(self) -> Table:
         columns = {column.name: SPARK_TYPES[column.kind] for column in self.fields}
-        return Table(
-            self.table_name,
-            columns | {"created_at": "timestamp"},
-            partitions=BY_MONTH if self.by_month else {},
-            cut_by=(self.owner,) if self.large else (),
-        )
+        partitions = BY_MONTH if self.by_month else BY_MONTH_LOADED if self.large else {}
+        return Table(self.table_name, columns | {"created_at": "timestamp"}, partitions)
 
     def with_field(self, added: Field) -> Source:
         """The same source with one more column. Rows stored earlier read as null in it."""

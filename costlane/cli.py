@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,7 @@ from costlane.plans.delete import UNDECLARED_TOMBSTONES, apply_queue
 from costlane.plans.job_status import last_successes
 from costlane.queries import allocation, costs, deletion, feed, freight, loading, mart, models, streams, tables
 from costlane.runtime import session_builder, temporary_spools
-from costlane.sources.database import Database, publish
-from costlane.sources.package_files import stream_package_files
+from costlane.sources.database import Database, publish_mart, synchronise
 from costlane.sources.store import Store
 from costlane.sources.tables import PACKAGES, TableFolder, export_tables
 from costlane.streaming import expense_totals, packages, scans
@@ -44,6 +44,8 @@ STREAMING_JOBS = {
     "arrivals": (scans.match_arrivals, LOCATIONS),
 }
 
+FILE_LOADS = {"tables": load.load_packages, "mart": refresh.load_and_refresh}
+
 READY_MADE_RUNS = {
     name: function
     for module in (allocation, costs, deletion, feed, freight, loading, mart, models, streams, tables)
@@ -66,8 +68,11 @@ def load_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply the packages of a Parquet log that the store has not seen yet."""
     store = Store(spark, options.store)
     log = spark.read.schema(PACKAGES.schema).parquet(options.packages)
-    jobs = {"keep": load.load_packages, "refresh": refresh.load_and_refresh_slices, "all": refresh.load_and_recalculate}
-    jobs[options.mart](store, log, atomic=options.atomic)
+    if options.mart == "keep":
+        load.load_packages(store, log, atomic=options.atomic)
+    else:
+        job = refresh.load_and_refresh if options.mart == "refresh" else refresh.load_and_recalculate
+        job(store, log, policy=_policy(options), atomic=options.atomic)
     store.read(load.PACKAGE_STATUS).groupBy("status").count().show()
 
 
@@ -93,7 +98,7 @@ def recalculate_command(spark: SparkSession, options: argparse.Namespace) -> Non
         period,
         [KINDS[code] for code in options.kinds],
         months_at_once=options.months_at_once,
-        policy=Policy(WEIGHTS[options.weight], strictly_proportional=options.proportional),
+        policy=_policy(options),
         keep_stale=options.keep_stale,
         strict=options.strict,
     )
@@ -102,11 +107,14 @@ def recalculate_command(spark: SparkSession, options: argparse.Namespace) -> Non
 
 def stream_command(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder, from where it last stopped."""
-    job, declared = STREAMING_JOBS[options.job]
-    if options.json and declared is not PACKAGES:
-        raise ValueError(f"the {options.job} job reads scans, which do not come as JSON files")
-    stream = stream_package_files(spark, options.inbox) if options.json else read_inbox(spark, options.inbox, declared)
-    writer = job(Store(spark, options.store), stream)
+    store, (job, declared) = Store(spark, options.store), STREAMING_JOBS[options.job]
+    settings = {"policy": _policy(options)} if options.job == "mart" else {}
+    if not options.json:
+        writer = job(store, read_inbox(spark, options.inbox, declared), **settings)
+    elif options.job in FILE_LOADS:
+        writer = packages.load_arriving_files(store, options.inbox, partial(FILE_LOADS[options.job], **settings))
+    else:
+        raise ValueError(f"only the {' and '.join(FILE_LOADS)} jobs take JSON files")
     if options.every:
         writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
     else:
@@ -114,10 +122,15 @@ def stream_command(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def publish_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish a table to a relational database, replacing the rows of the same objects and documents."""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    source = FREIGHT[options.table]
-    publish(Database(options.url, properties), source, Store(spark, options.store).read(source))
+    """Bring tables of a relational database in step with the store, deletions included, or publish the mart."""
+    store = Store(spark, options.store)
+    database = Database(options.url, json.loads(options.properties.read_text()) if options.properties else {})
+    if options.table == "mart":
+        publish_mart(database, store.read(MART), options.period and Period(*options.period))
+    for source in FREIGHT:
+        # A table that the store lacks must not empty the database's.
+        if options.table in ("all", source.table_name) and source in store:
+            synchronise(database, source, store.read(source))
 
 
 def status_command(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,10 +139,11 @@ def status_command(spark: SparkSession, options: argparse.Namespace) -> None:
     last_successes(Store(spark, options.store), registers).show(truncate=False)
 
 
-def superseded_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the store's folders and files that no table needs any more."""
-    for path in Store(spark, options.store).superseded_paths():
-        print(path)
+def compact_command(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather the small files that many loads have appended. Run it while no other job writes."""
+    store = Store(spark, options.store)
+    for table in (*FREIGHT, load.PACKAGE_STATUS, load.PACKAGE_QUARANTINE, load.FILE_STATUS, load.FILE_QUARANTINE):
+        store.compact(table)
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,6 +166,10 @@ def build_parser() -> argparse.ArgumentParser:
             arguments.add_argument("store", help="the store's folder")
         return arguments.add_argument
 
+    def add_policy(argument: Callable[..., argparse.Action]) -> None:
+        argument("--weight", choices=WEIGHTS, default="value", help="what a good's share follows")
+        argument("--proportional", action="store_true", help="weigh each expense alone")
+
     add("import", import_command)("folder")
     add("export", export_command)("folder")
 
@@ -164,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         default="keep",
         help="leave the mart alone, recalculate the slices that the packages affect, or recalculate all",
     )
+    add_policy(argument)
 
     argument = add("load-files", load_files_command)
     argument("folder")
@@ -175,8 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument("start", type=date.fromisoformat)
     argument("end", type=date.fromisoformat)
     argument("--kinds", nargs="+", choices=KINDS, default=list(KINDS))
-    argument("--weight", choices=WEIGHTS, default="value", help="what a good's share follows")
-    argument("--proportional", action="store_true", help="weigh each expense alone")
+    add_policy(argument)
     argument("--months-at-once", type=int, default=recalculate.MONTHS_AT_ONCE)
     argument("--keep-stale", action="store_true", help="leave a slice as it is if there are no new rows for it")
     argument("--strict", action="store_true", help="fail on money that the mart cannot hold")
@@ -186,14 +204,17 @@ def build_parser() -> argparse.ArgumentParser:
     argument("inbox", help="the folder in which Parquet files arrive")
     argument("--json", action="store_true", help="packages arrive as <package_id>.json instead")
     argument("--every", type=int, metavar="SECONDS", help="keep running; else stop after catching up")
+    add_policy(argument)
 
     argument = add("publish", publish_command)
-    argument("table", choices=[source.table_name for source in FREIGHT], metavar="table")
+    names = ["all", "mart", *(source.table_name for source in FREIGHT)]
+    argument("table", choices=names, metavar="table", help="a loaded table, all of them, or the mart")
     argument("url", help="a JDBC URL")
     argument("--properties", type=Path, help="a JSON file with the connection's properties")
+    argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"), help="the mart's months")
 
     add("status", status_command)
-    add("superseded", superseded_command)
+    add("compact", compact_command)
 
     argument = add("run", run_command, on_store=False)
     argument("name", choices=READY_MADE_RUNS, metavar="name", help=", ".join(READY_MADE_RUNS))
@@ -202,6 +223,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _policy(options: argparse.Namespace) -> Policy:
+    return Policy(WEIGHTS[options.weight], strictly_proportional=options.proportional)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)

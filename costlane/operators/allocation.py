@@ -92,6 +92,7 @@ class Allocation:
             F.when(F.isnull("amount"), "null_amount")
             .when(F.isnull("pairs"), "no_goods")
             .when(F.col("weight_total") == 0, "zero_basis")
+            .when(F.col("oversized"), "oversized_share")
             .when(F.col("incomplete"), "no_department")
         )
         return self.split.charges.select(*EXPENSE_KEY, "amount", reason.alias("reason")).where("reason is not null")
@@ -119,16 +120,15 @@ def allocate(
 def allocate_slices(
     tables: Tables, slices: Slices, policy: Policy = STANDARD, registrars: DataFrame | None = None
 ) -> Allocation:
-    """Allocate the given months of each kind, perhaps only for some ``registrar_id`` values.
+    """Allocate the given months of each kind, of direct expenses perhaps only some ``registrar_id`` values.
 
     No total weight spans two months or two registrars, so a part gets the same rows as in the whole.
     """
     expenses, goods = [], []
     for kind, months in slices.items():
         rows = expense_rows(tables, kind, months)
-        if registrars is not None:
-            rows = rows.join(registrars, "registrar_id", "left_semi")
         if kind == DIRECT:
+            rows = rows if registrars is None else rows.join(registrars, "registrar_id", "left_semi")
             bearers = bases.carried_goods(tables, None if months is None and registrars is None else rows)
         elif kind == WAREHOUSE:
             bearers = bases.dispatched_goods(tables, months, policy)

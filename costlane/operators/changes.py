@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlane.operators.groups import union_all
+from costlane.operators.groups import totals
 
 
 def without(rows: DataFrame, removals: Sequence[DataFrame]) -> DataFrame:
@@ -19,8 +19,16 @@ def without(rows: DataFrame, removals: Sequence[DataFrame]) -> DataFrame:
 
 
 def matching(rows: DataFrame, removals: Sequence[DataFrame]) -> DataFrame:
-    """The rows that :func:`without` drops, once for each of ``removals`` that they match."""
-    return union_all([rows.join(keys, keys.columns, "left_semi") for keys in removals] or [rows.limit(0)])
+    """The rows that :func:`without` drops, found in one pass over them however many ``removals`` there are."""
+    marks = [f"_matches_{number}" for number in range(len(removals))]
+    if len(removals) == 1:
+        found = rows.join(removals[0], removals[0].columns, "left_semi")
+    else:
+        found = rows
+        for mark, keys in zip(marks, removals):
+            found = found.join(totals(keys, keys.columns, **{mark: F.count("*")}), keys.columns, "left")
+        found = found.where(F.coalesce(*marks, F.lit(0)) > 0)
+    return found.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
 def replace_scope(target: DataFrame, rows: DataFrame, scope: Sequence[str]) -> DataFrame:

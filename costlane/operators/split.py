@@ -26,6 +26,9 @@ from costlane.runtime import broadcast_if_few, materialize, measured, most_tasks
 # About the most charges that one basis row is paired with in one place.
 MOST_FAN_OUT = 64
 
+# Just above the units that money can hold, so that rounding as doubles refuses no share that fits.
+_TOO_MANY_UNITS = 1.000000000001e18
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -74,11 +77,13 @@ class Split:
 
     @cached_property
     def charges(self) -> DataFrame:
-        """Every charge, with ``weight_total``, ``pairs`` (null without basis rows) and ``incomplete``.
+        """Every charge, with ``weight_total``, ``pairs`` (null without basis rows), ``incomplete`` and ``oversized``.
 
-        ``incomplete`` is true if a recipient column is null in one of its pairs.
+        ``incomplete`` is true if a recipient column is null in one of its pairs. ``oversized`` groups are not split:
+        their weights nearly cancel out, so that a share would be too large to store.
         """
-        return self._charges.select(*_result_columns(self._charges), F.col("_pool_copies").alias("pairs"))
+        known = {"pairs": F.col("_pool_copies"), "oversized": F.col("_oversized")}
+        return self._charges.withColumns(known).select(*_result_columns(self._charges), *known)
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -148,7 +153,7 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
         large_pools=F.count_if("_large"),
     )
     weighed = charges.join(broadcast_if_few(pools.drop("_size"), sizes.rows), list(rule.pool), "left")
-    splittable = F.col("_amount").isNotNull() & (F.col("_weight_total") != 0)
+    splittable = F.col("_amount").isNotNull() & (F.col("_weight_total") != 0) & ~F.col("_oversized")
     weighed, found = measured(
         _with_group_totals(weighed, charge_count, rule), large_charges=F.count_if(splittable & F.col("_large"))
     )
@@ -219,6 +224,7 @@ def _pools(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> DataFrame:
         .agg(
             F.expr("sum(_copies) as _pool_copies"),
             F.expr(f"sum(cast(_weight as {money.WHOLE}) * _copies) as _pool_weight"),
+            F.expr("max(abs(double(_weight)) * _copies) as _heaviest"),
             F.expr("bool_or(_has_null) as _incomplete"),
             F.expr("double(count(_copies)) * greatest(count(_amount), 1) as _size"),
         )
@@ -239,7 +245,8 @@ def _with_group_totals(charges: DataFrame, count: int, rule: SplitRule) -> DataF
         _target=F.sum("_amount"),
         _pairs=F.sum(F.when(has_amount, F.col("_pool_copies"))),
         _group=F.min("_charge"),
-    ).drop("_charge", "_pool_weight")
+        _oversized=F.bool_or(F.abs("_amount") * F.col("_heaviest") > _TOO_MANY_UNITS * F.abs("_weight_total")),
+    ).drop("_charge", "_pool_weight", "_heaviest")
 
 
 def _with_window_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

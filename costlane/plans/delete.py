@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from costlane.catalog.freight import FREIGHT, QUEUE
 from costlane.catalog.specs import Cascade, Catalog, Source, Table
 from costlane.operators.tombstones import deletions, is_declared, spread_tombstones
@@ -19,13 +21,18 @@ def apply_queue(store: Store, catalog: Catalog = FREIGHT, spreading: Sequence[Ca
 
     Tombstones with undeclared names stay queued and are listed in a report table. Rules in ``spreading`` are
     followed to any depth: the owner of each row that they reach is deleted as if it had been queued too.
-    The tables and the queue are published together, so a stop loses no tombstone.
+    The queue is drained last, so a stop loses no tombstone.
     """
     queue = store.read(QUEUE)
     due = deletions(spread_tombstones(queue, store, catalog, spreading) if spreading else queue, catalog)
+    if spreading:
+        # Deleting cuts the links that led to these, so they are queued first, for a rerun to find.
+        found = due.tombstones.join(queue, QUEUE.key, "left_anti")
+        store.merge(QUEUE, found.withColumn("created_at", F.current_timestamp()))
     removals = {source: keys for source in catalog if source in store and (keys := due.keys(source))}
-    writes = [partial(store.merge, source, None, keys) for source, keys in removals.items()]
+    writes = [partial(store.merge, source, None, keys) for source, keys in removals.items() if source != QUEUE]
     report = partial(store.write, UNDECLARED_TOMBSTONES, queue.where(~is_declared(catalog)))
-    with store.publishing():
-        run_together(store.spark, [*writes, report])
+    run_together(store.spark, [*writes, report])
+    if QUEUE in removals:
+        store.merge(QUEUE, None, removals[QUEUE])
     return list(removals)

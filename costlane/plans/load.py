@@ -1,8 +1,13 @@
-"""Load packages into a store."""
+"""Load packages into a store.
+
+A load changes the tables first and writes its packages' statuses last. Until then it can be stopped at any point:
+the next load finds the same packages without a status, and makes the same changes again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,14 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlane.catalog.freight import FREIGHT, QUEUE
-from costlane.catalog.specs import Catalog, Field, Kind, Source, Table
-from costlane.functions.months import month_label_sql, utc_day_sql
+from costlane.catalog.specs import BY_MONTH_RECEIVED, Catalog, Field, Kind, Source, Table
 from costlane.operators.changes import last_block_wins
 from costlane.operators.loading import NetChanges, changes_to, judge_for_load, net_changes
 from costlane.operators.packages import (
     CLEAN,
     LOAD_ORDER,
-    UNREADABLE,
     check_row,
     holds_string,
     judge_packages,
@@ -25,60 +28,111 @@ from costlane.operators.packages import (
     route,
     sent_rows,
     typed_values,
+    with_answer,
 )
-from costlane.runtime import materialize, measured, run_together, spool
+from costlane.runtime import broadcast_if_few, lookup_table, materialize, measured, run_together, spool
 from costlane.sources.package_files import read_package_files
 from costlane.sources.store import Store
 from costlane.sources.tables import PACKAGES, Tables
 
-_VERDICT = {"status": "string", "blocks": "int", "accepted_blocks": "int", "accepted_rows": "bigint"}
-_VERDICT_ON_EMPTY_FILE = {"status": UNREADABLE, "accepted_blocks": 0, "accepted_rows": 0}
-_BY_MONTH_RECEIVED = {"month": month_label_sql(utc_day_sql("received_at"))}
-_LAST_PACKAGE = "last_package_id"
-
-PACKAGE_STATUS = Table(
-    "etl_package_status", {"package_id": "bigint", "received_at": "timestamp", **_VERDICT}, _BY_MONTH_RECEIVED
-)
-PACKAGE_QUARANTINE = Table("etl_package_quarantine", {**PACKAGES.columns, "status": "string"}, _BY_MONTH_RECEIVED)
-FILE_STATUS = Table("etl_file_status", {"file_name": "string", **_VERDICT})
+_ANSWER = {
+    "received_at": "timestamp",
+    "status": "string",
+    "blocks": "int",
+    "accepted_blocks": "int",
+    "accepted_rows": "bigint",
+    "block_pos": "int",
+    "source_name": "string",
+    "row_pos": "int",
+    "bad_columns": "string",
+    "detail": "string",
+}
+_REFUSED = {"received_at": "timestamp", "body": "string", "status": "string"}
+
+PACKAGE_STATUS = Table("etl_package_status", {"package_id": "bigint", **_ANSWER}, BY_MONTH_RECEIVED)
+PACKAGE_QUARANTINE = Table("etl_package_quarantine", {"package_id": "bigint", **_REFUSED}, BY_MONTH_RECEIVED)
+FILE_STATUS = Table("etl_file_status", {"file_name": "string", **_ANSWER}, BY_MONTH_RECEIVED)
+FILE_QUARANTINE = Table("etl_file_quarantine", {"file_name": "string", **_REFUSED}, BY_MONTH_RECEIVED)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Where a store keeps its verdicts on deliveries, which it tells apart by their ``key``."""
+
+    key: str
+    statuses: Table
+    quarantine: Table
+
+    def opening_queue(self, store: Store, loaded: int) -> DataFrame:
+        """The queue as the load after so many deliveries first found it; a stopped attempt may have drained it."""
+        path = store.keep_once(f"queue-by-{self.key}/{loaded}", store.read(QUEUE))
+        return store.spark.read.schema(QUEUE.table.schema).parquet(path)
+
+
+BY_ID = Journal("package_id", PACKAGE_STATUS, PACKAGE_QUARANTINE)
+BY_FILE_NAME = Journal("file_name", FILE_STATUS, FILE_QUARANTINE)
+
+
+@dataclass(frozen=True)
+class Load:
+    """Judged packages and their net changes, none of which is written yet; see :func:`prepare_load`."""
+
+    store: Store
+    catalog: Catalog
+    journal: Journal
+    judged: DataFrame
+    refused_count: int
+    changes: NetChanges
+
+    def write(self) -> None:
+        writes = _table_updates(self.store, self.changes, self.catalog)
+        if self.refused_count:
+            refused = self.judged.where(F.col("status") != CLEAN)
+            keys = broadcast_if_few(refused.select(self.journal.key), self.refused_count)
+            writes.append(partial(self.store.merge, self.journal.quarantine, refused, [keys]))
+        run_together(self.store.spark, writes)
+        self.store.merge(self.journal.statuses, with_answer(self.judged))
 
 
 def import_tables(store: Store, tables: Tables, sources: Iterable[Source] = FREIGHT) -> None:
     """Copy exported tables into the store, each in its declared layout, replacing what it had of them."""
     copies = [partial(store.write, source, tables.read(source)) for source in sources if source in tables]
-    with store.publishing():
-        run_together(store.spark, copies)
+    run_together(store.spark, copies)
 
 
-def load_packages(
-    store: Store, packages: DataFrame, catalog: Catalog = FREIGHT, *, atomic: bool = False
-) -> NetChanges:
+def load_packages(store: Store, packages: DataFrame, catalog: Catalog = FREIGHT, **options) -> None:
     """Apply packages in the order of their ids: replace rows by scope, and delete what tombstones name.
 
-    The blocks before a package's first bad one apply, or with ``atomic`` none of them. Every package gets a
-    status, and faulty ones are quarantined as they came. Packages that already have a status are skipped,
-    so the job can be run again, after a stop or over a log that has grown.
+    Every package gets a status, and faulty ones are quarantined as they came. Packages that already have a status
+    are skipped, so the job can be run again over a log that has grown. The options are those of :func:`prepare_load`.
     """
-    staged, found = measured(
-        judge_for_load(_not_loaded_yet(store, packages), catalog, atomic=atomic),
-        keep=spool,
-        last_id=F.greatest(F.max("package_id"), F.lit(store.marks.get(_LAST_PACKAGE))),
-    )
-    changes = net_changes(staged, catalog, queue=store.read(QUEUE))
-    logs = [
-        partial(store.merge, PACKAGE_STATUS, staged),
-        partial(store.merge, PACKAGE_QUARANTINE, staged.where(F.col("status") != CLEAN)),
-    ]
-    with store.publishing():
-        run_together(store.spark, [*_table_updates(store, changes, catalog), *logs])
-        store.marks[_LAST_PACKAGE] = found.last_id
-    return changes
+    if load := prepare_load(store, packages, catalog, **options):
+        load.write()
+
+
+def prepare_load(
+    store: Store, packages: DataFrame, catalog: Catalog = FREIGHT, *, atomic: bool = False, journal: Journal = BY_ID
+) -> Load | None:
+    """Judge the packages that have no status in the ``journal`` yet, if there are any.
+
+    The blocks before a package's first bad one apply, or with ``atomic`` none of them.
+    """
+    loaded = 0
+    if journal.statuses in store:
+        known = store.read(journal.statuses).select(journal.key)
+        loaded, last = known.agg(F.count("*"), F.max(journal.key)).first()
+        packages = _not_loaded_yet(packages, known, last) if loaded else packages
+    refused = F.count_if(F.col("status") != CLEAN)
+    judged, found = measured(judge_for_load(packages, catalog, atomic=atomic), keep=spool, refused=refused)
+    if not found.rows:
+        return None
+    changes = net_changes(judged, catalog, queue=journal.opening_queue(store, loaded))
+    return Load(store, catalog, journal, judged, found.refused, changes)
 
 
 def apply_changes(store: Store, changes: NetChanges, sources: Iterable[Source]) -> None:
-    """Write net changes to some tables, and publish them together."""
-    with store.publishing():
-        run_together(store.spark, _table_updates(store, changes, sources))
+    """Write net changes to some tables."""
+    run_together(store.spark, _table_updates(store, changes, sources))
 
 
 def replay_packages(
@@ -105,14 +159,12 @@ def load_folder(
     A bad file does not stop the others. Tombstones are only queued, unless ``with_tombstones`` has the queue
     applied after each good file.
     """
-    files = read_package_files(store.spark, folder)
-    packages = files.packages.withColumn("received_at", F.lit(now or datetime.now(UTC)))
+    packages = read_package_files(store.spark, folder).withColumn("received_at", F.lit(now or datetime.now(UTC)))
     staged = spool(judge_packages(packages, catalog).drop("body"))
     changes = net_changes(staged, catalog, queue=store.read(QUEUE) if with_tombstones else None)
-    statuses = files.names.join(staged, "file_name", "left").fillna(_VERDICT_ON_EMPTY_FILE)
-    keep_status = partial(store.merge, FILE_STATUS, statuses, [files.names])
-    with store.publishing():
-        run_together(store.spark, [*_table_updates(store, changes, catalog), keep_status])
+    apply_changes(store, changes, [source for source in catalog if source != QUEUE])
+    keep_status = partial(store.merge, FILE_STATUS, with_answer(staged), [staged.select("file_name")])
+    run_together(store.spark, [*_table_updates(store, changes, [QUEUE]), keep_status])
 
 
 def backfill_field(
@@ -154,12 +206,10 @@ def _table_updates(store: Store, changes: NetChanges, sources: Iterable[Source])
     return [partial(update, source) for source in large_first]
 
 
-def _not_loaded_yet(store: Store, packages: DataFrame) -> DataFrame:
-    """Ids nearly always rise, so the status table is consulted only for those up to the last one loaded."""
-    if (last_id := store.marks.get(_LAST_PACKAGE)) is None:
-        return packages
-    newer = F.col("package_id") > last_id
+def _not_loaded_yet(packages: DataFrame, known: DataFrame, last: int | str) -> DataFrame:
+    """Ids nearly always rise, so the ``known`` ones are consulted only for those up to the ``last``."""
+    newer = F.col(known.columns[0]) > last
     if packages.where(~newer).isEmpty():
         return packages
-    stragglers = packages.where(~newer).join(store.read(PACKAGE_STATUS), "package_id", "left_anti")
-    return packages.where(newer).unionByName(stragglers)
+    seen_before = lookup_table(known.join(packages.where(~newer), known.columns, "left_semi"))
+    return packages.join(seen_before, known.columns, "left_anti")

@@ -27,19 +27,19 @@ ORDER_LINES = Table(
 IMPLAUSIBLE_PRICE = 1e12
 
 
-def allocate_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_direct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each transfer's direct expenses over its goods by value, exact to the cent."""
-    return _allocate_and_report(TableFolder(spark, data_dir), DIRECT)
+    return _allocate_and_report(TableFolder(spark, data_dir), DIRECT, output)
 
 
-def allocate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each department's warehouse expenses over the goods that it dispatched in their month."""
-    return _allocate_and_report(TableFolder(spark, data_dir), WAREHOUSE)
+    return _allocate_and_report(TableFolder(spark, data_dir), WAREHOUSE, output)
 
 
-def allocate_general(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_general(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each month's overhead over all goods loaded for export in that month."""
-    return _allocate_and_report(TableFolder(spark, data_dir), GENERAL)
+    return _allocate_and_report(TableFolder(spark, data_dir), GENERAL, output)
 
 
 def allocate_overhead_proportional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +119,12 @@ def estimate_department_overhead(spark: SparkSession, data_dir: str) -> DataFram
     return expenses.overhead_preview(TableFolder(spark, data_dir))
 
 
-def _allocate_and_report(tables: TableFolder, kind: ExpenseKind) -> DataFrame:
-    """The mart rows of one kind. What the mart cannot hold is written, with reasons, to a rejects table."""
+def _allocate_and_report(tables: TableFolder, kind: ExpenseKind, output: str | None) -> DataFrame:
+    """The mart rows of one kind. What the mart cannot hold is written, with reasons, to a table in ``output``."""
     allocation = allocate(tables, [kind])
-    store = empty_store(tables)
-    store.write(MART_REJECTS, allocation.rejects())
+    store = empty_store(tables, output)
+    own = {(month, code) for month, code in store.partitions(MART_REJECTS) if code == kind.code}
+    store.write(MART_REJECTS, allocation.rejects(), own)
     log.info("%s expenses and shares that the mart cannot hold: %s", kind.code, store.folder.path_of(MART_REJECTS.name))
     return allocation.mart_rows()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from costlane.catalog.specs import Table
 from costlane.functions.months import clock_text
 from costlane.operators.groups import latest
 from costlane.operators.loading import changes_to, net_changes
-from costlane.operators.packages import LOAD_ORDER, accepted_blocks, judge_for, judge_packages
+from costlane.operators.packages import CLEAN, LOAD_ORDER, accepted_blocks, judge_for, judge_packages, with_answer
 from costlane.plans.job_status import last_successes, record_successes
-from costlane.plans.load import apply_changes
+from costlane.plans.load import PACKAGE_STATUS, apply_changes
 from costlane.queries.inputs import empty_store
 from costlane.queries.tables import EXPENSE_REGISTERS, MONTHLY_DOCUMENTS
 from costlane.reports import feed
@@ -22,6 +24,9 @@ from costlane.sources.tables import TableFolder
 
 BUSINESS_SOURCES = [source for source in FREIGHT if source != QUEUE]
 
+# Named apart from the statuses of a load, which would take these packages for loaded.
+PACKAGE_ANSWERS = replace(PACKAGE_STATUS, name="etl_package_answers")
+
 ROW_QUARANTINE = Table(
     "etl_row_quarantine",
     {
@@ -43,15 +48,25 @@ def validate_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("package_id", "status", "blocks", "accepted_blocks", "accepted_rows")
 
 
+def package_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write upstream an answer for each package, with the source, block, row and columns that make its load fail."""
+    tables = TableFolder(spark, data_dir)
+    store = empty_store(tables, output)
+    store.write(PACKAGE_ANSWERS, with_answer(judge_packages(tables.packages(), FREIGHT)))
+    items = F.when(F.col("status") == CLEAN, F.col("blocks")).alias("items")
+    cause = ("block_pos", "source_name", "row_pos", "bad_columns", "detail")
+    return store.read(PACKAGE_ANSWERS).select("package_id", "status", items, *cause)
+
+
 def route_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every block with the table that it is routed to and whether it applies."""
     return feed.block_routes(TableFolder(spark, data_dir).packages(), FREIGHT)
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every faulty row to a quarantine, and list the faults so that upstream can fix all at once."""
     tables = TableFolder(spark, data_dir)
-    store = empty_store(tables)
+    store = empty_store(tables, output)
     store.write(ROW_QUARANTINE, feed.row_faults(tables.packages(), FREIGHT))
     return store.read(ROW_QUARANTINE).drop("raw_row")
 
@@ -77,11 +92,11 @@ def field_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.field_fill(TableFolder(spark, data_dir).packages(), FREIGHT)
 
 
-def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_change_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the last version of each object or document in the log, and show what each supersedes."""
     tables = TableFolder(spark, data_dir)
     staged = spool(judge_packages(tables.packages(), FREIGHT).drop("body"))
-    apply_changes(empty_store(tables), net_changes(staged, FREIGHT, BUSINESS_SOURCES), BUSINESS_SOURCES)
+    apply_changes(empty_store(tables, output), net_changes(staged, FREIGHT, BUSINESS_SOURCES), BUSINESS_SOURCES)
     return feed.scope_versions(staged, BUSINESS_SOURCES)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from costlane.catalog.specs import Source, Table
@@ -10,14 +12,15 @@ from costlane.sources.store import Store
 from costlane.sources.tables import TableFolder, Tables, table_of
 
 
-def working_copy(tables: TableFolder) -> Store:
-    """A new store that starts as the folder's tables and takes all changes to them."""
+def working_copy(tables: TableFolder, needed: Iterable[Source] = ()) -> Store:
+    """A new store that starts as the folder's tables and takes all changes to them. Only ``needed`` ones must exist."""
+    tables.require(needed)
     return Store(tables.spark, new_work_folder(tables.spark, "store"), seed=tables)
 
 
-def empty_store(tables: TableFolder) -> Store:
-    """A new store without any rows."""
-    return Store(tables.spark, new_work_folder(tables.spark, "store"))
+def empty_store(tables: TableFolder, output: str | None = None) -> Store:
+    """A store for a run's own tables: in the ``output`` folder, or else in a new one."""
+    return Store(tables.spark, output or new_work_folder(tables.spark, "store"))
 
 
 def stored(tables: Tables, declared: Source | Table) -> DataFrame:

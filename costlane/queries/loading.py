@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from costlane.functions.months import clock_text
 from costlane.operators.changes import amount_changes
 from costlane.operators.loading import LoadPreview, changes_to
 from costlane.plans import load
+from costlane.plans.recover import recover_refused
 from costlane.queries.inputs import empty_store, stored, working_copy
 from costlane.reports import contents, freight
 from costlane.runtime import new_work_folder
@@ -50,6 +52,7 @@ FREIGHT_WITH_CUSTOMS = FREIGHT.with_sources(CUSTOMS_DUTIES).with_cascades(
 )
 
 GOODS_REMARK = Field("remark", Kind.TEXT, "Комментарий")
+RECEIVABLES_DAY = date(2025, 9, 15)
 
 
 def load_packages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +80,14 @@ def load_custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(store, CUSTOMS_DUTIES)
 
 
+def replay_refused_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the packages, then declare customs duties, recover what was refused for them, and list what changes."""
+    tables = TableFolder(spark, data_dir)
+    store = working_copy(tables)
+    load.load_packages(store, tables.packages())
+    return recover_refused(store, tables.packages(), FREIGHT_WITH_CUSTOMS)
+
+
 def backfill_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a remark to the goods table, and fill it from the packages already received."""
     tables = TableFolder(spark, data_dir)
@@ -146,6 +157,14 @@ def goods_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight.payment_totals(loaded.read(PAYMENTS), loaded.read(PRICE_TYPES))
 
 
+def client_receivables(spark: SparkSession, data_dir: str, as_of: date = RECEIVABLES_DAY) -> DataFrame:
+    """Show what each client owes once the packages are loaded, and how old the unpaid charges are."""
+    tables = TableFolder(spark, data_dir)
+    needed = [PAYMENTS, PRICE_TYPES, GOODS]
+    loaded = LoadPreview(tables, changes_to(needed, tables.packages(), queue=tables.read(QUEUE)))
+    return freight.receivables(*map(loaded.read, needed), as_of)
+
+
 def _load_and_summarise(tables: TableFolder, *, atomic: bool) -> DataFrame:
     store = working_copy(tables)
     load.load_packages(store, tables.packages(), atomic=atomic)

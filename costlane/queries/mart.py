@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlane.catalog.freight import QUEUE
-from costlane.catalog.mart import DIRECT, EXPENSE_KINDS, GENERAL, MART, MART_REJECTS, WAREHOUSE, ExpenseKind
+from costlane.catalog.freight import GOODS, QUEUE, TRANSFER_LINKS, TRANSFERS, WAREHOUSES
+from costlane.catalog.mart import DIRECT, EXPENSE_KINDS, GENERAL, MART, WAREHOUSE, ExpenseKind
 from costlane.functions.months import Period
 from costlane.operators.allocation import Allocation, allocate
 from costlane.operators.bases import STANDARD
@@ -29,7 +29,7 @@ RECALCULATED_MONTH = date(2024, 12, 1)
 
 def recalculate_period(spark: SparkSession, data_dir: str, period: Period = RECALCULATED_PERIOD) -> DataFrame:
     """Fill an empty mart with all three kinds of expense for the whole months of a period."""
-    store = working_copy(TableFolder(spark, data_dir))
+    store = working_copy(TableFolder(spark, data_dir), ALLOCATION_INPUTS)
     recalculate.recalculate_period(store, period)
     return stored(store, MART)
 
@@ -38,7 +38,7 @@ def recalculate_month(
     spark: SparkSession, data_dir: str, month: date = RECALCULATED_MONTH, kind: ExpenseKind = GENERAL
 ) -> DataFrame:
     """Store the mart, apply the queued deletions, and then recalculate one slice only."""
-    store = working_copy(TableFolder(spark, data_dir))
+    store = working_copy(TableFolder(spark, data_dir), ALLOCATION_INPUTS)
     recalculate.recalculate_all(store)
     apply_queue(store)
     recalculate.recalculate_period(store, Period(month, month), [kind])
@@ -48,7 +48,7 @@ def recalculate_month(
 def load_and_recalculate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system: load all packages, and calculate the mart from the updated tables."""
     tables = TableFolder(spark, data_dir)
-    store = working_copy(tables)
+    store = working_copy(tables, ALLOCATION_INPUTS)
     refresh.load_and_recalculate(store, tables.packages())
     return stored(store, MART)
 
@@ -56,7 +56,7 @@ def load_and_recalculate(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the direct and warehouse costs that follow from the packages, into the slices that have any."""
     tables = TableFolder(spark, data_dir)
-    store = working_copy(tables)
+    store = working_copy(tables, ALLOCATION_INPUTS)
     _, fresh = run_together(
         spark,
         [partial(recalculate.recalculate_all, store), partial(_allocate_after_load, tables, [DIRECT, WAREHOUSE])],
@@ -68,16 +68,14 @@ def replace_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_direct_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the packages, recalculate only the direct costs that they affect, and list what changed."""
     tables = TableFolder(spark, data_dir)
-    store = working_copy(tables)
+    store = working_copy(tables, [DIRECT.register, TRANSFERS, TRANSFER_LINKS, GOODS, WAREHOUSES])
     recalculate.recalculate_all(store, [DIRECT])
     return refresh.load_and_refresh_direct(store, tables.packages())
 
 
 def allocation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recalculate the mart, and return the expenses and shares that it could not hold, with reasons."""
-    store = working_copy(TableFolder(spark, data_dir))
-    recalculate.recalculate_all(store)
-    return stored(store, MART_REJECTS)
+    """The expenses and shares that the mart cannot hold, with reasons."""
+    return allocate(TableFolder(spark, data_dir)).rejects()
 
 
 def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +88,7 @@ def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the months and kinds of expense that need recalculating once the packages are loaded."""
     tables = TableFolder(spark, data_dir)
-    changes = _changed_inputs(tables)
-    return Impact(changes, tables, LoadPreview(tables, changes), STANDARD).stale_slices()
+    return Impact(_changed_inputs(tables), tables, STANDARD).stale_parts().select("month", "type_expense").distinct()
 
 
 def period_report(spark: SparkSession, data_dir: str, period: Period = REPORTED_PERIOD) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlane.catalog.freight import DIRECT_EXPENSES, GOODS, LOCATIONS, TRANSFER_LINKS, TRANSFERS
-from costlane.functions.money import TOTAL, or_zero, total_or_zero
+from costlane.functions.money import PLACES, TOTAL, or_zero, round_money, total_or_zero
 from costlane.functions.months import month_label, month_start
 from costlane.operators.graphs import connected_components, trace_to_roots
 from costlane.operators.groups import latest, totals, union_all, with_totals
@@ -14,6 +16,10 @@ from costlane.operators.transfers import billed_costs, current_headers, loads
 from costlane.runtime import materialize
 from costlane.sources.tables import Tables
 
+# The kinds of movement by which a client comes to owe more (a charge) or less (a discount, a payment).
+DEBITS = ("Начисление",)
+CREDITS = ("Скидка", "Оплата")
+
 
 def transfer_documents(tables: Tables) -> DataFrame:
     """Each transfer header with the number of its links and the time at which they were last loaded."""
@@ -192,3 +198,32 @@ def payment_totals(payments: DataFrame, price_types: DataFrame) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
+
+
+def receivables(payments: DataFrame, price_types: DataFrame, goods: DataFrame, as_of: date) -> DataFrame:
+    """Each client's charges, credits and balance, and the unpaid charges by their age in days.
+
+    Credits pay off the oldest charges first. So what is left of all charges beyond an age is their sum less the
+    credits, and no client's rows need to be put in order. Entries on unknown goods count for a null client.
+    """
+    amount, movement, value = round_money(F.col("amount"), PLACES), F.col("movement_type"), F.col("value")
+    entries = (
+        payments.join(price_types.selectExpr("id as price_type_id", "movement_type"), "price_type_id")
+        .withColumn("value", F.when(movement.isin(*DEBITS), amount).when(movement.isin(*CREDITS), -amount))
+        .where(value.isNotNull())
+        .join(goods.selectExpr("id as goods_id", "client_id"), "goods_id", "left")
+    )
+    age, credited = F.datediff(F.lit(as_of), F.col("date").cast("date")), total_or_zero(F.when(value < 0, -value))
+
+    def unpaid(is_counted: Column) -> Column:
+        return F.greatest(total_or_zero(F.when((value > 0) & is_counted, value)) - credited, F.lit(0))
+
+    sums = {
+        "charged": total_or_zero(F.when(value > 0, value)),
+        "credited": credited,
+        "balance": total_or_zero(value),
+        "due_to_30": unpaid(F.lit(True)) - unpaid(age > 30),
+        "due_31_60": unpaid(age > 30) - unpaid(age > 60),
+        "due_over_60": unpaid(age > 60),
+    }
+    return entries.groupBy("client_id").agg(*(each.cast(TOTAL).alias(name) for name, each in sums.items()))

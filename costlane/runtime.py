@@ -20,6 +20,7 @@ T = TypeVar("T")
 
 TASK_ROWS_SETTING = "spark.costlane.taskRows"
 DEFAULT_TASK_ROWS = 500_000
+MOST_ROWS_PER_TASK = 2_000_000
 CONCURRENT_ACTIONS = 12
 
 SESSION_SETTINGS = {
@@ -27,7 +28,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,13 +51,14 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def most_tasks(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy, but no more than one shuffle can bear."""
+    """Enough tasks to keep every core busy."""
     return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks should share so many rows, where Spark cannot work that out from their size."""
-    return max(1, min(most_tasks(spark), math.ceil(10 * rows / task_rows(spark))))
+    to_keep_cores_busy = min(most_tasks(spark), math.ceil(10 * rows / task_rows(spark)))
+    return max(1, to_keep_cores_busy, math.ceil(rows / MOST_ROWS_PER_TASK))
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Listing and small text files on whichever Hadoop file system a path names. Nothing here deletes."""
+"""Listings of whichever Hadoop file system a path names. Nothing here writes or deletes."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """As ``DataFrame.inputFiles``, which calls the JVM once per file and so takes minutes for a large table."""
-    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
-    return uris.split(" ") if uris else []
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, empty ones too. The names never enter Python."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    dataset = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
 
 
 class Folder:
@@ -29,32 +32,18 @@ class Folder:
         return "/".join([self.path, *filter(None, names)])
 
     def find(self, pattern: str) -> list[str]:
-        """The entries that match a glob, relative to this folder and sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus(self._hadoop_path(self.path_of(pattern))) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        """The names of the entries that match a glob, sorted."""
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
+    def has(self, pattern: str) -> bool:
+        return self.count(pattern) > 0
 
     def size_of(self, name: str) -> int:
         """The bytes of a file, or of all files in a folder."""
         return self._file_system.getContentSummary(self._hadoop_path(self.path_of(name))).getLength()
 
-    def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._hadoop_path(self.path_of(name)))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file that appears whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._file_system.create(self._hadoop_path(self.path_of(draft)), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        target = self._hadoop_path(self.path_of(name))
-        if self._file_system.exists(target) or not self._file_system.rename(
-            self._hadoop_path(self.path_of(draft)), target
-        ):
-            raise FileExistsError(self.path_of(name))
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._file_system.globStatus(self._hadoop_path(self.path_of(pattern))) or []

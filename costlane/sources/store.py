@@ -1,39 +1,34 @@
-"""The folder in which the jobs keep their Parquet tables.
+"""A folder of plain partitioned Parquet tables, which Spark's own writer appends to and overwrites.
 
-A job reads the tables that it changes and may be stopped at any moment, so it never overwrites in place.
-It writes new rows to ``<table>/run=<id>/`` and then publishes one small JSON index that lists the current
-folders of every table. Until then, readers and restarts see the earlier state of all tables. There is one
-writer at a time.
+``spark.read.parquet("<store>/<table>")`` gives exactly a table's current rows. Spark swaps a partition in only once
+all of it is written, but nothing ties two partitions or tables together. So there is one writer at a time, and every
+job orders its writes such that running it again after a stop finishes the work.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import math
+import secrets
 import threading
-import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from pathlib import PurePosixPath
+from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from costlane.catalog.specs import Source, Table
 from costlane.operators.changes import matching, without
 from costlane.operators.groups import union_all
-from costlane.sources.files import Folder, input_files
+from costlane.runtime import run_together
+from costlane.sources.files import Folder
 from costlane.sources.tables import Tables, no_rows, table_of
 
 # The values of a table's partition columns, such as ("2024-12", "general").
-Partition = tuple[str, ...]
+Partition = tuple[str | None, ...]
 
-# One write cuts a partition into at most this many folders.
-MOST_PARTS = 1024
-
-# A partition that has collected the folders of this many writes is gathered into new ones.
-MOST_RUNS = 16
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FILE_BYTES = 8 * 2**20
 
 
 class Store:
@@ -41,71 +36,34 @@ class Store:
 
     Args:
         seed: where a table is read from until the store first writes it. Without one it starts empty.
-        files_per_part: about how many files of a large table share a folder, and so are rewritten together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None, files_per_part: int = 64):
+    def __init__(self, spark: SparkSession, root: str, seed: Tables | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._seed = seed
-        self._files_per_part = files_per_part
-        self._publishing = False
-        self._lock = threading.RLock()
-        if published := self.folder.find("_index/*.json"):
-            self._index = json.loads(self.folder.read_text(published[-1]))
-        else:
-            self._index = {"number": 0, "marks": {}, "folders": {}}
+        self._first_write = threading.Lock()
 
     def __contains__(self, declared: Source | Table) -> bool:
-        return self.has_written(declared) or (self._seed is not None and declared in self._seed)
+        return self._is_seeded(declared) or self.has_written(declared)
 
     def has_written(self, declared: Source | Table) -> bool:
-        return table_of(declared).name in self._index["folders"]
-
-    @property
-    def marks(self) -> dict:
-        """Small progress notes, published together with the tables."""
-        return self._index["marks"]
-
-    def reopened(self) -> Store:
-        """The store as it was last published, by this process or another."""
-        return Store(self.spark, self.folder.path, self._seed, self._files_per_part)
-
-    def snapshot(self) -> Store:
-        """The tables as they are now, whatever is written later."""
-        frozen = copy.copy(self)
-        frozen._index = copy.deepcopy(self._index)
-        return frozen
-
-    @contextmanager
-    def publishing(self) -> Iterator[None]:
-        """Publish all writes of the block together when it ends, or none if it fails. Blocks may nest."""
-        if self._publishing:
-            yield
-            return
-        before, self._publishing = copy.deepcopy(self._index), True
-        try:
-            yield
-            if self._index != before:
-                self._index["number"] += 1
-                self.folder.create_text(f"_index/{self._index['number']:012d}.json", json.dumps(self._index))
-        except BaseException:
-            self._index = before
-            raise
-        finally:
-            self._publishing = False
+        return self.folder.has(table_of(declared).name + "/{_SUCCESS,*=*}")
 
     def partitions(self, declared: Source | Table) -> set[Partition]:
         """The partitions of a written table that hold rows."""
-        table = table_of(declared)
-        return {_partition(table, folder) for folder in self._folders(table)}
+        if not self.has_written(declared):
+            return set()
+        return set(map(tuple, self._scan(table_of(declared)).select(*table_of(declared).layout).distinct().collect()))
 
-    def read(self, declared: Source | Table) -> DataFrame:
-        """The table's columns and then its partition columns. A filter on those skips the other folders."""
+    def read(self, declared: Source | Table, within: Collection[Partition] | None = None) -> DataFrame:
+        """The table's columns and then its partition columns, perhaps only ``within`` some written partitions."""
         table = table_of(declared)
-        if table in self and not self.has_written(table):
+        if self.has_written(table):
+            return self._scan(table, within).selectExpr(*table.quoted_columns, *table.partitions)
+        if self._is_seeded(table):
             return self._seed.read(table)
-        return self._scan(table, self._folders(table)).drop("run", "part")
+        return _laid_out(table, no_rows(self.spark, table)).selectExpr(*table.quoted_columns, *table.partitions)
 
     def write(
         self,
@@ -114,105 +72,134 @@ class Store:
         replacing: Collection[Partition] | None = None,
         *,
         clustered: bool = False,
-    ) -> None:
+    ) -> set[Partition]:
         """Replace the whole table, or else the partitions in ``replacing`` and those that ``rows`` fall in.
 
-        Rows are shuffled into well-sized files unless they are already ``clustered`` by partition.
+        Rows are shuffled into well-sized files unless they are already ``clustered`` by partition. They may be read
+        from the table itself. Returns the partitions that got rows.
         """
         table = table_of(declared)
-        with self._lock:
-            if replacing is not None and table in self and not self.has_written(table):
-                self.write(table, self._seed.read(table))
-        written = self._write_run(table, rows, clustered)
-        replaced = {_partition(table, folder) for folder in written}
-        replaced.update(self.partitions(table) if replacing is None else replacing)
-        self._publish(table, written, {each for each in self._folders(table) if _partition(table, each) in replaced})
-
-    def merge(self, declared: Source | Table, inserts: DataFrame | None, removals: Sequence[DataFrame] = ()) -> None:
+        if replacing is None:
+            replacing = self.partitions(table)
+        elif self._is_seeded(table):
+            self._begin(table, self._seed.read(table))
+        filled = self._overwrite(table, rows, replacing, clustered)
+        if not filled:
+            self._begin(table, no_rows(self.spark, table))
+        return filled
+
+    def merge(
+        self,
+        declared: Source | Table,
+        inserts: DataFrame | None,
+        removals: Sequence[DataFrame] = (),
+        within: Collection[Partition] | None = None,
+    ) -> None:
         """Drop the rows that match a row of any of ``removals`` in all its columns, and add ``inserts``.
 
-        Only the folders that lose rows are rewritten. New rows go into new folders beside the others.
+        One scan of the key columns, of all partitions or those ``within``, finds the partitions that lose rows. Only
+        they are rewritten; other new rows are appended. If the removals cover the inserts, a merge can be repeated.
         """
         table = table_of(declared)
-        rewritten = self._losing_rows(table, removals) | self._crowded(table)
-        if self.has_written(table):
-            stored = [self._scan(table, sorted(rewritten))] if rewritten else []
+        added = no_rows(self.spark, table) if inserts is None else inserts.selectExpr(*table.quoted_columns)
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return without(stored.selectExpr(*table.quoted_columns), removals).union(new)
+
+        if not self.has_written(table):
+            self._append(table, merged(self._seed.read(table), added) if self._is_seeded(table) else added)
+        elif not removals:
+            self._append(table, added)
+        elif not table.partitions:
+            self._overwrite(table, merged(self._scan(table), added), [Table.WHOLE])
         else:
-            stored = [self.read(table)] if table in self else []
-        parts = [*(without(rows, removals) for rows in stored), *([] if inserts is None else [inserts])]
-        if parts:
-            rows = union_all(part.selectExpr(*table.quoted_columns) for part in parts)
-            self._publish(table, self._write_run(table, rows, clustered=False), rewritten)
-
-    def superseded_paths(self) -> list[str]:
-        """Old indexes and folders without current rows, for a retention policy to expire while no job runs."""
-        current = {folder for folders in self._index["folders"].values() for folder in folders}
-        around_current = {str(parent) for folder in current for parent in PurePosixPath(folder).parents}
-        superseded, candidates = self.folder.find("_index/*.json")[:-1], self.folder.find("*/run=*")
-        while candidates:
-            folder = candidates.pop()
-            if folder in around_current:
-                candidates += self.folder.find(f"{folder}/*=*")
-            elif folder not in current:
-                superseded.append(folder)
-        return sorted(map(self.folder.path_of, superseded))
-
-    def _folders(self, table: Table) -> list[str]:
-        return self._index["folders"].get(table.name, [])
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, table).selectExpr("*", *_selected(table.partitions))
-        schema = ", ".join([table.schema, *(f"{name} string" for name in _levels(table))])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
-        return reader.parquet(*map(self.folder.path_of, folders))
-
-    def _losing_rows(self, table: Table, removals: Sequence[DataFrame]) -> set[str]:
-        """The folders in which a scan of the key columns finds rows to drop. A lone folder is not worth it."""
-        folders = self._folders(table) if removals else []
-        if len(folders) <= 1:
-            return set(folders)
-        hits = matching(self._scan(table, folders), removals).select(*_levels(table)).distinct()
-        found = set(map(tuple, hits.collect()))
-        return {folder for folder in folders if _level_values(folder) in found}
-
-    def _crowded(self, table: Table) -> set[str]:
-        writes = {(_level_values(folder)[0], _partition(table, folder)) for folder in self._folders(table)}
-        runs = Counter(partition for _, partition in writes)
-        return {folder for folder in self._folders(table) if runs[_partition(table, folder)] >= MOST_RUNS}
-
-    def _write_run(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
-        layout, parts = dict(table.partitions), 1
-        if table.cut_by:
-            parts = min(math.ceil(len(input_files(rows)) / self._files_per_part), MOST_PARTS) or 1
-            layout["part"] = f"string(pmod(xxhash64({', '.join(table.cut_by)}), {parts}))" if parts > 1 else "'0'"
-        rows = rows.selectExpr(*table.quoted_columns, *_selected(layout))
-        several_folders = table.partitions or parts > 1
-        # A table's first write into a single folder has nothing to sort out and no old files to gather.
-        if not clustered and (several_folders or self.has_written(table)):
-            rows = rows.hint("rebalance", *(layout if several_folders else table.cut_by))
-        run = f"{table.name}/run={uuid.uuid4().hex}"
-        rows.write.partitionBy(*layout).parquet(self.folder.path_of(run))
-        return self.folder.find("/".join([run, *(f"{name}=*" for name in layout)])) if layout else [run]
-
-    def _publish(self, table: Table, written: list[str], dropped: Collection[str]) -> None:
-        with self._lock, self.publishing():
-            kept = [folder for folder in self._folders(table) if folder not in dropped]
-            self._index["folders"][table.name] = kept + written
-
-
-def _levels(table: Table) -> list[str]:
-    """The columns in a folder's path, ``<table>/run=<id>/<column>=<value>/.../part=<number>``."""
-    return ["run", *table.partitions, *(["part"] if table.cut_by else [])]
-
-
-def _level_values(folder: str) -> tuple[str, ...]:
-    return tuple(step.partition("=")[2] for step in folder.split("/")[1:])
-
-
-def _partition(table: Table, folder: str) -> Partition:
-    return _level_values(folder)[1 : 1 + len(table.partitions)]
-
-
-def _selected(columns: Mapping[str, str]) -> list[str]:
-    return [f"{sql} as {name}" for name, sql in columns.items()]
+            losing, gaining = self._touched(table, added, removals, within)
+            if gaining - losing:
+                self._append(table, added.where(~falls_in(table, losing)))
+            if losing:
+                self._overwrite(table, merged(self._scan(table, losing), added.where(falls_in(table, losing))), losing)
+
+    def compact(self, declared: Source | Table) -> None:
+        """Rewrite the partitions in which appends have left many small files. The rows stay the same."""
+        table = table_of(declared)
+
+        def is_scattered(partition: Partition) -> bool:
+            folder = f"{table.name}/{_folder_of(table, partition)}"
+            return self.folder.count(f"{folder}/*.parquet") > math.ceil(self.folder.size_of(folder) / _SMALL_FILE_BYTES)
+
+        if scattered := set(filter(is_scattered, self.partitions(table))):
+            self._overwrite(table, self._scan(table, scattered), scattered)
+
+    def keep_once(self, name: str, rows: DataFrame) -> str:
+        """The path of some rows as they were when a job first came here, for it to find them so after a stop."""
+        if not self.folder.has(f"_kept/{name}/_SUCCESS"):
+            _appending(rows).parquet(self.folder.path_of("_kept", name))
+        return self.folder.path_of("_kept", name)
+
+    def _is_seeded(self, declared: Source | Table) -> bool:
+        return self._seed is not None and declared in self._seed
+
+    def _scan(self, table: Table, within: Collection[Partition] | None = None) -> DataFrame:
+        schema = ", ".join([table.schema, *(f"{name} string" for name in table.layout)])
+        rows = self.spark.read.schema(schema).parquet(self.folder.path_of(table.name))
+        return rows if within is None else rows.where(_is_among(list(map(F.col, table.layout)), within))
+
+    def _touched(
+        self, table: Table, added: DataFrame, removals: Sequence[DataFrame], within: Collection[Partition] | None
+    ) -> tuple[set[Partition], set[Partition]]:
+        """The partitions that lose rows, and those that gain some."""
+        sides = {True: matching(self._scan(table, within), removals), False: _laid_out(table, added)}
+        touched = union_all(rows.select(F.lit(loses).alias("loses"), *table.layout) for loses, rows in sides.items())
+        found = touched.distinct().collect()
+        return {row[1:] for row in found if row.loses}, {row[1:] for row in found if not row.loses}
+
+    def _begin(self, table: Table, rows: DataFrame) -> None:
+        with self._first_write:
+            if not self.has_written(table):
+                self._append(table, rows)
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        in_files = _laid_out(table, rows).hint("rebalance", *table.partitions)
+        _appending(in_files).partitionBy(*table.layout).parquet(self.folder.path_of(table.name))
+
+    def _overwrite(
+        self, table: Table, rows: DataFrame, replacing: Collection[Partition], clustered: bool = False
+    ) -> set[Partition]:
+        seen, rows = Observation(), _laid_out(table, rows)
+        in_files = rows if clustered else rows.hint("rebalance", *table.partitions)
+        writer = in_files.observe(seen, F.to_json(F.collect_set(F.array(*table.layout))).alias("filled")).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*table.layout).parquet(
+            self.folder.path_of(table.name)
+        )
+        filled = set(map(tuple, json.loads(seen.get["filled"])))
+
+        # A dynamic overwrite passes over the partitions that it has no rows for.
+        def clear(partition: Partition) -> None:
+            folder = self.folder.path_of(table.name, _folder_of(table, partition))
+            no_rows(self.spark, table).write.mode("overwrite").parquet(folder)
+
+        run_together(self.spark, [partial(clear, partition) for partition in set(replacing) - filled])
+        return filled
+
+
+def falls_in(table: Table, partitions: Collection[Partition]) -> Column:
+    """Whether a row with the table's columns belongs to one of some partitions."""
+    return _is_among(list(map(F.expr, table.layout.values())), partitions)
+
+
+def _is_among(values: Sequence[Column], partitions: Collection[Partition]) -> Column:
+    path = F.concat_ws("/", *(F.coalesce(value, F.lit(_NULL_FOLDER)) for value in values))
+    return path.isin(sorted("/".join(value or _NULL_FOLDER for value in partition) for partition in partitions))
+
+
+def _folder_of(table: Table, partition: Partition) -> str:
+    return "/".join(f"{name}={value or _NULL_FOLDER}" for name, value in zip(table.layout, partition))
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*table.quoted_columns, *(f"{sql} as {name}" for name, sql in table.layout.items()))
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    # Under the usual attempt number, Hadoop would also commit the task files that a killed job has left behind.
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

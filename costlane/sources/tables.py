@@ -25,7 +25,7 @@ class Tables(Protocol):
     spark: SparkSession
 
     def __contains__(self, declared: Source | Table) -> bool:
-        """Whether the table is there. One that is not reads as empty."""
+        """Whether the table is there."""
 
     def read(self, declared: Source | Table) -> DataFrame:
         """The table's declared columns, followed by its partition columns if it is stored with any."""
@@ -60,17 +60,21 @@ class TableFolder:
     def __contains__(self, declared: Source | Table) -> bool:
         return f"{table_of(declared).name}.parquet" in self._present
 
+    def require(self, needed: Iterable[Source | Table]) -> None:
+        """Refuse a folder that lacks a table, since results without it would look right and be wrong."""
+        if missing := [f"{table_of(each).name}.parquet" for each in needed if each not in self]:
+            raise FileNotFoundError(f"no {', '.join(missing)} in {self._folder.path}")
+
     def read(self, declared: Source | Table) -> DataFrame:
         table = table_of(declared)
-        if table not in self:
-            return no_rows(self.spark, table)
+        self.require([table])
         return self.spark.read.schema(table.schema).parquet(self._folder.path_of(f"{table.name}.parquet"))
 
     def packages(self) -> DataFrame:
         """The package log. Bodies compress well and are costly to check, so a small log is spread out."""
         log = self.read(PACKAGES)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = PACKAGES in self and self._folder.size_of("packages.parquet") < cores * _BYTES_PER_SCAN_TASK
+        is_small = self._folder.size_of("packages.parquet") < cores * _BYTES_PER_SCAN_TASK
         return log.repartition(cores, "package_id") if is_small else log
 
 

@@ -7,24 +7,23 @@ independent of the order of delivery, and makes a repeated batch harmless.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costlane.catalog.freight import FREIGHT
 from costlane.catalog.mart import EXPENSE_KINDS
 from costlane.catalog.specs import Catalog, Source, Table
-from costlane.functions.money import TOTAL, total_or_zero
-from costlane.functions.months import month_label
+from costlane.functions.money import MONEY, TOTAL, total_or_zero
+from costlane.functions.months import month_label_sql
 from costlane.operators.changes import last_block_wins, matching
-from costlane.operators.groups import union_all
-from costlane.operators.packages import LOAD_ORDER, accepted_rows, judge_for, typed_rows
-from costlane.runtime import broadcast_if_few, materialize, measured, run_together
-from costlane.sources.store import Store
-from costlane.streaming.runner import for_each_batch
+from costlane.operators.packages import LOAD_ORDER, accepted_rows, judge_for, typed_values
+from costlane.reports.contents import stacked
+from costlane.runtime import lookup_table, materialize
+from costlane.sources.store import Partition, Store
+from costlane.streaming.runner import for_each_update, with_months_of_keys
 
 _REGISTERS = [kind.register for kind in EXPENSE_KINDS]
 _GROUP = ["table_name", "month", "cost_category_id"]
@@ -39,58 +38,50 @@ EXPENSE_TOTALS = Table(
 REGISTRAR_PARTS = Table(
     "expense_registrar_parts",
     {"registrar_id": "string", "package_id": "bigint", "block_pos": "int", **EXPENSE_TOTALS.columns},
-    cut_by=("registrar_id",),
+    {"of_month": "month"},
 )
 
 
 def keep_expense_totals(store: Store, packages: DataFrame, catalog: Catalog = FREIGHT) -> DataStreamWriter:
-    """Keep rows and money per register, month and category, starting from the store's registers."""
-    if not store.has_written(EXPENSE_TOTALS):
-        oldest = {name: F.lit(value) for name, value in _BEFORE_ANY_BLOCK.items()}
-        with store.publishing():
-            store.write(REGISTRAR_PARTS, _parts(lambda register: store.read(register).withColumns(oldest)))
-            store.write(EXPENSE_TOTALS, _add_up(store.read(REGISTRAR_PARTS)))
+    """Keep rows and money per register, month and category. The store's registers come first, as the oldest blocks."""
+    oldest = {name: F.lit(value) for name, value in _BEFORE_ANY_BLOCK.items()}
+    stored = stacked(store, _REGISTERS, date="timestamp_ntz", cost_category_id="string", amount=MONEY)
+    opening = _parts(_entries(stored.withColumnRenamed("scope_id", "registrar_id").withColumns(oldest)))
+    opening = store.spark.readStream.schema(REGISTRAR_PARTS.schema).parquet(store.keep_once("expense-parts", opening))
+
     rows = accepted_rows(judge_for(_REGISTERS, packages, catalog), _REGISTERS)
-    return for_each_batch(store, rows, "expense_totals", partial(_apply_batch, store))
+    sent = _entries(rows.select("*", F.inline(F.array(F.coalesce(*map(_expense, _REGISTERS))))), "values")
+    entries = with_months_of_keys(sent.unionByName(opening, allowMissingColumns=True), _REGISTRAR)
+    return for_each_update(store, entries, "expense_totals", partial(_apply_batch, store))
 
 
-def _apply_batch(store: Store, batch: DataFrame) -> None:
-    offered, found = measured(_parts(partial(typed_rows, materialize(batch.hint("rebalance")))))
-    registrars = [broadcast_if_few(offered.select(*_REGISTRAR), found.rows)]
-    held = matching(store.read(REGISTRAR_PARTS), registrars).select(*offered.columns)
+def _apply_batch(store: Store, updated: DataFrame, months: set[Partition]) -> None:
+    offered = _parts(updated.where("row is not null").select("row.*"))
+    registrars = [lookup_table(updated.where("row is null").select(*_REGISTRAR))]
+    held = matching(store.read(REGISTRAR_PARTS, months), registrars).select(*offered.columns)
     current = materialize(last_block_wins(held.unionByName(offered), _REGISTRAR, LOAD_ORDER).distinct())
-    taken_back = held.withColumns({name: -F.col(name) for name in ("expense_rows", "amount")})
-    entries = (rows.select(*EXPENSE_TOTALS.columns) for rows in (store.read(EXPENSE_TOTALS), taken_back, current))
-    run_together(
-        store.spark,
-        [
-            partial(store.merge, REGISTRAR_PARTS, current, registrars),
-            partial(store.write, EXPENSE_TOTALS, _add_up(union_all(entries))),
-        ],
-    )
-
-
-def _parts(rows_of: Callable[[Source], DataFrame]) -> DataFrame:
+    store.merge(REGISTRAR_PARTS, current, registrars, within=months)
+    other_months = store.read(EXPENSE_TOTALS).where(~F.col("month").isin([month for month, in months]))
+    store.write(EXPENSE_TOTALS, other_months.unionByName(_added_up(store.read(REGISTRAR_PARTS, months), *_GROUP)))
+
+
+def _expense(register: Source) -> Column:
+    """What counts of an accepted row, if it is one of this register."""
+    counted = ("registrar_id", "date", "cost_category_id", "amount")
+    typed = dict(zip(register.table.columns, typed_values(register)))
+    return F.when(F.col("table_name") == register.table_name, F.struct(*(F.expr(typed[name]) for name in counted)))
+
+
+def _entries(rows: DataFrame, *carried: str) -> DataFrame:
+    counted = rows.selectExpr("*", f"{month_label_sql('date')} as month", "1L as expense_rows")
+    return counted.select(*REGISTRAR_PARTS.columns, *carried)
+
+
+def _parts(entries: DataFrame) -> DataFrame:
     """What each version of each registrar adds to the totals."""
-    rows = union_all(
-        rows_of(register).select(
-            F.lit(register.table_name).alias("table_name"),
-            month_label("date").alias("month"),
-            "cost_category_id",
-            "registrar_id",
-            *LOAD_ORDER,
-            "amount",
-        )
-        for register in _REGISTERS
-    )
-    return rows.groupBy(*_GROUP, "registrar_id", *LOAD_ORDER).agg(
-        F.count("*").alias("expense_rows"), total_or_zero("amount").alias("amount")
-    )
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    return (
-        entries.groupBy(*_GROUP)
-        .agg(F.sum("expense_rows").alias("expense_rows"), total_or_zero("amount").alias("amount"))
-        .where(F.col("expense_rows") > 0)
-    )
+    return _added_up(entries, *_GROUP, "registrar_id", *LOAD_ORDER)
+
+
+def _added_up(entries: DataFrame, *keys: str) -> DataFrame:
+    sums = F.sum("expense_rows").alias("expense_rows"), total_or_zero("amount").alias("amount")
+    return entries.groupBy(*keys).agg(*sums)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costlane.catalog.freight import ARRIVED, DISPATCHED
 from costlane.catalog.specs import Table
-from costlane.functions.months import seconds_between
-from costlane.operators.changes import matching
-from costlane.operators.transfers import transits
-from costlane.runtime import broadcast_if_few, materialize, measured, spool
-from costlane.sources.store import Store
-from costlane.streaming.runner import for_each_batch
+from costlane.functions.months import month_label, month_label_sql, seconds_between
+from costlane.runtime import lookup_table
+from costlane.sources.store import Partition, Store
+from costlane.streaming.runner import for_each_update
 
 _RIDE = ("registrar_id", "goods_id")
 
@@ -28,12 +29,7 @@ POSITIONS = Table(
         "first_date": "timestamp_ntz",
         "scan_count": "bigint",
     },
-    cut_by=("goods_id",),
-)
-
-TRANSIT_SCANS = Table(
-    "goods_transit_scans",
-    {"registrar_id": "string", "goods_id": "string", "goods_status": "int", "date": "timestamp_ntz"},
+    {"first_month": month_label_sql("first_date")},
 )
 
 TRANSITS = Table(
@@ -45,42 +41,43 @@ TRANSITS = Table(
         "arrived_at": "timestamp_ntz",
         "transit_seconds": "bigint",
     },
-    cut_by=_RIDE,
+    {"month": month_label_sql("dispatched_at")},
 )
 
 
 def keep_positions(store: Store, scans: DataFrame) -> DataStreamWriter:
     """Keep each good's latest scan, first date and number of scans. The state is one small row per good."""
-
-    def upsert(batch: DataFrame) -> None:
-        # The session of a stateful stream has adaptive execution switched off, and the merge needs it.
-        updated = spool(batch, reader=store.spark)
-        store.merge(POSITIONS, updated, [updated.select("goods_id")])
-
     latest_scan = F.max(F.struct("date", "registrar_id", "registrar_type", "warehouse_id", "goods_status"))
-    positions = (
-        scans.groupBy("goods_id")
-        .agg(latest_scan.alias("latest"), F.min("date").alias("first_date"), F.count("*").alias("scan_count"))
-        .select("goods_id", "latest.*", "first_date", "scan_count")
+    positions = scans.groupBy("goods_id").agg(
+        latest_scan.alias("latest"),
+        F.min("date").alias("first_date"),
+        F.count("*").alias("scan_count"),
+        F.collect_set(month_label("date")).alias("months"),
     )
-    return for_each_batch(store, positions, "positions", upsert, "update")
+    upsert = partial(_upsert, store, POSITIONS, ["goods_id"])
+    return for_each_update(store, positions.select("*", "latest.*"), "positions", upsert)
 
 
 def match_arrivals(store: Store, scans: DataFrame) -> DataStreamWriter:
     """Keep, per transfer and good, the first dispatch and the first arrival from then on.
 
-    A late, earlier dispatch can make any past arrival the right one. So the scans are kept in a table
-    rather than in stream state, and each batch matches again only the rides that it has news about.
+    A late, earlier dispatch can make any past arrival the right one, so the state has all of a ride's arrival times.
     """
+    dispatch, arrival = (F.when(F.col("goods_status") == status, F.col("date")) for status in (DISPATCHED, ARRIVED))
+    rides = (
+        scans.where(F.col("goods_status").isin(DISPATCHED, ARRIVED))
+        .groupBy(*_RIDE)
+        .agg(
+            F.min(dispatch).alias("dispatched_at"),
+            F.collect_set(arrival).alias("arrivals"),
+            F.collect_set(F.when(dispatch.isNotNull(), month_label("date"))).alias("months"),
+        )
+        .where(F.col("dispatched_at").isNotNull())
+        .withColumn("arrived_at", F.array_min(F.filter("arrivals", lambda date: date >= F.col("dispatched_at"))))
+        .withColumn("transit_seconds", seconds_between(F.col("dispatched_at"), F.col("arrived_at")).cast("bigint"))
+    )
+    return for_each_update(store, rides, "arrivals", partial(_upsert, store, TRANSITS, _RIDE))
 
-    def rematch(batch: DataFrame) -> None:
-        # A batch that is delivered again is added again, which changes no first date.
-        store.merge(TRANSIT_SCANS, batch)
-        rides, found = measured(batch.select(*_RIDE).distinct())
-        concerned = [broadcast_if_few(rides, found.rows)]
-        seconds = seconds_between(F.col("dispatched_at"), F.col("arrived_at")).cast("bigint")
-        matched = transits(materialize(matching(store.read(TRANSIT_SCANS), concerned)), _RIDE)
-        store.merge(TRANSITS, spool(matched.withColumn("transit_seconds", seconds)), concerned)
 
-    moves = scans.where(F.col("goods_status").isin(DISPATCHED, ARRIVED)).select(*TRANSIT_SCANS.columns)
-    return for_each_batch(store, moves, "arrivals", rematch)
+def _upsert(store: Store, table: Table, key: Sequence[str], updated: DataFrame, months: set[Partition]) -> None:
+    store.merge(table, updated, [lookup_table(updated.select(*key))], within=months)

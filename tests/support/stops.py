@@ -19,7 +19,7 @@ def stopped_at(declared: Source | Table, after_writes: int = 0) -> Iterator[None
     parquet, attempts = DataFrameWriter.parquet, count()
 
     def failing_write(writer: DataFrameWriter, path: str) -> None:
-        if f"/{table_of(declared).name}/" in path and next(attempts) >= after_writes:
+        if f"/{table_of(declared).name}/" in f"{path}/" and next(attempts) >= after_writes:
             raise InterruptedError("stopped by the test")
         parquet(writer, path)
 

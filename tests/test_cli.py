@@ -39,6 +39,13 @@ def test_import_load_recalculate_stream_and_export(spark, tmp_path, capsys):
     expected = [(uid(good), amount) for good in "ab" for amount in (10, 20, 30)]
     assert sorted((each["goods_id"], each["amount"]) for each in mart) == expected
 
+    weighed = block(GOODS, row(id="a", amount="3", weight=1), row(id="b", amount="3", weight=3))
+    package_log(spark, body(weighed), first_id=3).write.mode("append").parquet(str(tmp_path / "log"))
+    _run("load", store, tmp_path / "log", "--mart", "refresh", "--weight", "kilograms")
+    _run("compact", store)
+    by_kilograms = spark.read.parquet(str(store / "dm_goods_expense_alloc")).collect()
+    assert sorted(each.amount for each in by_kilograms) == [5, 10, 15, 15, 30, 45]
+
     _run("run", "control_totals", tmp_path / "export", "--output", tmp_path / "totals")
     assert sorted(pq.read_table(tmp_path / "totals")["total"].to_pylist()) == [8, 9, 20, 40, 60]
 

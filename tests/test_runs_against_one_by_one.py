@@ -109,6 +109,66 @@ def test_first_load(spark, data_dir, log):
     assert_rows(loading.first_load_folder(spark, data_dir), [row[:-1] for row in expected])
 
 
+def test_streamed_files(spark, data_dir, loaded):
+    assert_rows(streams.stream_package_files(spark, data_dir), [row[:-1] for row in scope_summary(loaded)])
+
+
+def test_recovered_packages(spark, data_dir, stored, loaded):
+    def amount(rows):
+        amounts = [row["amount"] for row in rows if isinstance(row.get("amount"), Decimal)]
+        return sum(amounts) if amounts else None
+
+    catalog, expected = loading.FREIGHT_WITH_CUSTOMS, []
+    recovered = one_by_one.load(stored, one_by_one.read_log(data_dir, catalog), catalog)
+    for source in catalog:
+        before, after = (grouped(state.get(source.table_name, []), source.owner) for state in (loaded, recovered))
+        for owner in before.keys() | after.keys():
+            old, new = before[owner], after[owner]
+            old_rows, new_rows = (Counter(values_of(row, source.table.columns) for row in rows) for rows in (old, new))
+            if old_rows != new_rows:
+                loaded_at = max((row["created_at"] for row in new), default=None)
+                expected.append((source.table_name, *owner, len(old), len(new), amount(old), amount(new), loaded_at))
+    assert expected
+    assert_rows(loading.replay_refused_packages(spark, data_dir), expected)
+
+
+def test_receivables(spark, data_dir, loaded):
+    signs = {"Начисление": 1, "Скидка": -1, "Оплата": -1}
+    kinds = {row["id"]: signs.get(row["movement_type"]) for row in loaded["ref_price_types"]}
+    clients, entries, expected = {row["id"]: row["client_id"] for row in loaded["ref_goods"]}, defaultdict(list), []
+    for row in loaded["reg_cost_and_payment_goods"]:
+        sign, amount = kinds.get(row["price_type_id"]), one_by_one.typed(row["amount"], Kind.MONEY)
+        if sign and isinstance(amount, Decimal):
+            entries[clients.get(row["goods_id"])].append((row["date"], sign * amount))
+    for client, values in entries.items():
+        charged, credited = sum(max(value, 0) for _, value in values), sum(max(-value, 0) for _, value in values)
+        due, unused = [0, 0, 0], credited
+        for moment, debt in sorted(each for each in values if each[1] > 0):
+            age, paid = (loading.RECEIVABLES_DAY - moment.date()).days, min(debt, unused)
+            due[(age > 30) + (age > 60)] += debt - paid
+            unused -= paid
+        expected.append((client, charged, credited, charged - credited, *due))
+    assert_rows(loading.client_receivables(spark, data_dir), expected)
+
+
+def test_answers(spark, data_dir, log):
+    def cause(block):
+        if block.fault == "bad_row":
+            faults = [one_by_one.row_faults(row, block.source) for row in block.sent]
+            return next((position, ",".join(sorted(found))) for position, found in enumerate(faults) if found)
+        keys = [values_of(row, block.source.key) for row in block.rows] if block.fault == "repeated_key" else []
+        return next((position for position, key in enumerate(keys) if key in keys[:position]), None), None
+
+    expected = []
+    for package in log:
+        bad = [(block.position, block.name, *cause(block)) for block in package.blocks[len(package.accepted) :][:1]]
+        items = len(package.blocks) if package.status == "ok" else None
+        expected.append((package.id, package.status, items, *(bad[0] if bad else [None] * 4)))
+    answers = feed.package_answers(spark, data_dir)
+    assert_rows(answers.drop("detail"), expected)
+    assert all(detail and (name or "") in detail for name, detail in tuples(answers.select("source_name", "detail")))
+
+
 def test_custom_source(spark, data_dir, stored):
     catalog = loading.FREIGHT_WITH_CUSTOMS
     expected = one_by_one.load(stored, one_by_one.read_log(data_dir, catalog), catalog)

@@ -1,6 +1,6 @@
-"""The store rewrites only what changes, and shows either all of a job's writes or none."""
+"""A store's tables are plain Parquet, and a change rewrites only the partitions that lose rows."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,85 +8,117 @@ from urllib.parse import urlparse
 import pytest
 
 from costlane import runtime
+from costlane.catalog.freight import GOODS
 from costlane.catalog.specs import BY_MONTH, Table
-from costlane.sources.store import MOST_RUNS, Store
-from tests.support.builders import frame
+from costlane.queries import allocation, mart
+from costlane.sources.store import Store
+from tests.support import one_by_one
+from tests.support.builders import frame, state_of, two_shipments
 from tests.support.compare import assert_rows
 
 MONTHLY = Table("monthly", {"id": "int", "date": "timestamp_ntz"}, BY_MONTH)
-LARGE = Table("large", {"id": "bigint", "parent": "bigint"}, cut_by=("id",))
+WHOLE = Table("whole", MONTHLY.columns)
 
 
 def _dated(spark, months):
-    return frame(spark, MONTHLY.schema, [(key, datetime(2025, month, 1)) for key, month in months.items()])
+    return frame(spark, MONTHLY.schema, [(key, month and datetime(2025, month, 1)) for key, month in months.items()])
+
+
+def _goods(spark, months):
+    unknown = [None] * (len(GOODS.fields) - 1)
+    rows = [(key, *unknown, datetime(2025, month, 1, tzinfo=UTC)) for key, month in months.items()]
+    return frame(spark, GOODS.table.schema, rows)
 
 
 def _folders(rows):
     return {Path(urlparse(file).path).parent for file in rows.inputFiles()}
 
 
+def _files(store, declared):
+    return set(store.read(declared).inputFiles())
+
+
+def _assert_plain_ids(store, table, *ids):
+    assert_rows(store.spark.read.parquet(store.folder.path_of(table.name)).select("id"), zip(ids))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
-    store = Store(spark, str(tmp_path), files_per_part=1)
+    store = Store(spark, str(tmp_path))
     store.write(MONTHLY, _dated(spark, {1: 1, 2: 2, 3: 3}))
     return store
 
 
-def test_a_merge_drops_an_emptied_month_and_rewrites_none_that_loses_nothing(spark, store):
-    january, *later_months = sorted(_folders(store.read(MONTHLY)))
+@pytest.mark.parametrize("table", [MONTHLY, WHOLE], ids=lambda table: table.name)
+def test_any_reader_sees_just_the_current_rows_after_reruns(spark, store, table):
+    changed = _dated(spark, {5: 2, 6: 6})
+    for _ in range(2):
+        store.write(table, _dated(spark, {4: 2, 5: None}))
+    _assert_plain_ids(store, table, 4, 5)
+    for _ in range(2):
+        store.merge(table, changed, [changed.select("id")])
+    _assert_plain_ids(store, table, 4, 5, 6)
+
+
+def test_a_merge_clears_an_emptied_month_and_rewrites_none_that_loses_nothing(spark, store):
+    _, *later_months = sorted(_files(store, MONTHLY))
     moved = _dated(spark, {1: 2})
     store.merge(MONTHLY, moved, [moved.select("id")])
-    assert_rows(store.reopened().read(MONTHLY).select("id", "month"), [(1, "2025-02"), (2, "2025-02"), (3, "2025-03")])
+    assert_rows(store.read(MONTHLY).select("id", "month"), [(1, "2025-02"), (2, "2025-02"), (3, "2025-03")])
     assert store.partitions(MONTHLY) == {("2025-02",), ("2025-03",)}
-    assert set(later_months) < _folders(store.read(MONTHLY))
-    assert store.superseded_paths() == [store.folder.path_of("_index/000000000001.json"), str(january)]
+    assert set(later_months) < _files(store, MONTHLY)
 
 
 def test_a_table_can_lose_all_its_rows_and_get_new_ones(spark, store):
     store.merge(MONTHLY, None, [store.read(MONTHLY).select("id")])
     assert store.read(MONTHLY).isEmpty() and store.read(MONTHLY).columns == ["id", "date", "month"]
     store.merge(MONTHLY, _dated(spark, {4: 4}), [])
-    assert_rows(store.read(MONTHLY).select("id"), [(4,)])
+    _assert_plain_ids(store, MONTHLY, 4)
 
 
-def test_a_merge_rewrites_only_the_parts_of_a_large_table_that_lose_rows(spark, store):
-    store.write(LARGE, runtime.spool(spark.range(0, 200, 1, 8).selectExpr("id", "id + 1000 as parent")))
-    parts = _folders(store.read(LARGE))
-    changed = frame(spark, LARGE.schema, [(7, 0)])
-    store.merge(LARGE, changed, [changed.select("id"), frame(spark, "parent bigint", [(1009,)])])
-    assert len(parts) == 8 and len(parts & _folders(store.read(LARGE))) >= 6
-    assert_rows(store.read(LARGE), [(7, 0), *((key, key + 1000) for key in range(200) if key not in (7, 9))])
+def test_new_goods_rewrite_no_file_and_a_correction_only_those_of_its_month(spark, store):
+    def upsert(months):
+        before, rows = _files(store, GOODS), _goods(spark, months)
+        store.merge(GOODS, rows, [rows.select("id")])
+        return before - _files(store, GOODS)
 
+    upsert({"january": 1, "february": 2})
+    assert not any(upsert({f"new {number}": 3}) for number in range(20))
+    assert {Path(file).parent.name for file in upsert({"january": 3})} == {"load_month=2025-01"}
 
-def test_a_month_that_keeps_growing_is_gathered_now_and_then(spark, store):
-    added = range(10, 10 + MOST_RUNS)
-    for key in added:
-        store.merge(MONTHLY, _dated(spark, {key: 1}))
-    assert len(_folders(store.read(MONTHLY))) == 3
-    assert_rows(store.read(MONTHLY).where("month = '2025-01'").select("id"), zip([1, *added]))
+    scattered = _files(store, GOODS)
+    store.compact(GOODS)
+    assert len(_files(store, GOODS) - scattered) == 1 and len(_files(store, GOODS)) == 3
+    _assert_plain_ids(store, GOODS.table, "january", "february", *(f"new {number}" for number in range(20)))
 
 
 def test_writing_one_month_keeps_the_others_of_the_seed(spark, store, tmp_path):
     copy = Store(spark, str(tmp_path / "copy"), seed=store)
     copy.write(MONTHLY, _dated(spark, {7: 1}), replacing={("2025-02",)})
-    assert_rows(copy.read(MONTHLY).select("id"), [(3,), (7,)])
-    assert store.read(MONTHLY).count() == 3
+    _assert_plain_ids(copy, MONTHLY, 3, 7)
+    _assert_plain_ids(store, MONTHLY, 1, 2, 3)
+
+
+@pytest.mark.parametrize("table", [MONTHLY, WHOLE], ids=lambda table: table.name)
+def test_a_write_that_fails_on_its_way_leaves_the_old_rows(spark, store, table):
+    store.write(table, _dated(spark, {1: 1}))
+    failing = spark.range(9).selectExpr("int(if(id < 8, id, raise_error('lost'))) as id", "timestamp_ntz'2025' as date")
+    with pytest.raises(Exception, match="lost"):
+        store.write(table, failing, clustered=True)
+    _assert_plain_ids(store, table, 1)
 
 
-def test_writes_appear_together_or_not_at_all(spark, store):
-    with pytest.raises(InterruptedError), store.publishing():
-        store.write(MONTHLY, _dated(spark, {9: 9}))
-        assert store.reopened().read(MONTHLY).count() == 3
-        raise InterruptedError
-    assert store.read(MONTHLY).count() == store.reopened().read(MONTHLY).count() == 3
+def test_an_append_takes_up_nothing_that_a_killed_job_has_left(spark, store):
+    _dated(spark, {8: 1}).write.parquet(store.folder.path_of("monthly/_temporary/0/task_1_0001_m_000000/month=2025-01"))
+    store.merge(MONTHLY, _dated(spark, {9: 1}))
+    _assert_plain_ids(store, MONTHLY, 1, 2, 3, 9)
 
 
-def test_a_second_writer_is_refused(spark, store):
-    other = store.reopened()
-    store.write(MONTHLY, _dated(spark, {8: 8}))
-    with pytest.raises(FileExistsError):
-        other.write(MONTHLY, _dated(spark, {9: 9}))
-    assert_rows(store.reopened().read(MONTHLY).select("id"), [(8,)])
+@pytest.mark.parametrize("run", [allocation.allocate_direct, mart.recalculate_period])
+def test_a_missing_table_is_an_error(spark, tmp_path, run):
+    tables = {source: rows for source, rows in two_shipments().items() if source != GOODS}
+    with pytest.raises(FileNotFoundError, match="ref_goods"):
+        run(spark, str(one_by_one.write_state(tmp_path, state_of(tables))))
 
 
 def test_rows_from_before_a_new_column_read_as_null(store):
