@@ -23,7 +23,6 @@ from costlane.llm.components import first_ids, star_components
 from costlane.llm.frames import attach, document_key, staged, unused_name
 from costlane.llm.linking import spanning_links
 from costlane.llm.words import Words
-from costlane.operators.groups import totals
 
 _SHINGLE_BASE = 0xE7037ED1A0B428DB
 _MATRIX_CELLS = 2**22

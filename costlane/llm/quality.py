@@ -6,7 +6,6 @@ side by side on the executors, and their states are averaged after each pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
