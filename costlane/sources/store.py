@@ -159,7 +159,8 @@ class Store:
                 self._append(table, rows)
 
     def _append(self, table: Table, rows: DataFrame) -> None:
-        in_files = _laid_out(table, rows).hint("rebalance", *table.partitions)
+        rows = _laid_out(table, rows)
+        in_files = rows.hint("rebalance", *table.partitions) if table.partitions else rows
         _appending(in_files).partitionBy(*table.layout).parquet(self.folder.path_of(table.name))
 
     def _overwrite(
