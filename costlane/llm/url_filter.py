@@ -101,7 +101,7 @@ class TemplateTree:
         is_alike = F.abs(F.col("bad") - expected) <= self.alike_within * F.sqrt(expected * (1 - F.col("share")))
         name = (
             F.when(F.col("kind") == "variable", "*")
-            .when(is_alike & (F.col("size") > 1), F.concat(F.lit("{"), "first", F.lit("|...}")))
+            .when(is_alike & (F.col("size") > 1), F.format_string("(%s|...)", "first"))
             .otherwise(F.col("segment"))
         )
         return branches.join(joint, ["template", "kind"]).select("template", "segment", name.alias("name"))

@@ -47,7 +47,7 @@ def test_templates_generalise_and_reject_by_smoothed_purity(spark):
         "http://shop.test/item/999.html": ("shop.test/item/{n}.html", "allow"),
         "http://other.test/tag/unseen/77": ("other.test/tag/unseen/{n}", "allow"),
         "http://once.test/ad/2": ("once.test/ad/{n}", "allow"),
-        "http://ads.test/fr/offer/9": ("ads.test/{de|...}/offer/{n}", "block"),
+        "http://ads.test/fr/offer/9": ("ads.test/(de|...)/offer/{n}", "block"),
         "http://ads.test/help/0123456789abcdef01": ("ads.test/help/{id}", "allow"),
     }
     judged = judge_urls(pages(spark, [*rows, *((url, None) for url in expected)]), [], F.col("spam"))
