@@ -226,14 +226,16 @@ class TextEncoder:
             portions.append(chunks.dictionary_encode())
             text_bounds.append(bounds)
         portions = pa.chunked_array(portions).unify_dictionaries().chunks
-
-        words, word_bounds = arrays.flat(_in_groups(portions[0].dictionary, self._words))
-        distinct = words.unique().sort()
-        word_ids = _in_groups(distinct, self._ids)
-        chunk_ids = _joined(word_ids.take(pc.index_in(words, distinct)), word_bounds)
+        chunk_ids = self._chunk_ids(portions[0].dictionary)
         for chunks, bounds in zip(portions, text_bounds):
+            pa.default_memory_pool().release_unused()
             yield _joined(chunk_ids.take(chunks.indices), bounds)
 
+    def _chunk_ids(self, chunks: pa.StringArray) -> pa.ListArray:
+        words, bounds = arrays.flat(_in_groups(chunks, self._words))
+        distinct = words.unique().sort()
+        return _joined(_in_groups(distinct, self._ids).take(pc.index_in(words, distinct)), bounds)
+
     def _words(self, chunks: pa.StringArray) -> pa.ListArray:
         """The normalised words and the special tokens of each chunk. Plain chunks are split in one go."""
         is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
@@ -261,6 +263,7 @@ class TextEncoder:
 
 def _in_groups(values: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Convert a few thousand values at a time, so that only so many are ever Python objects."""
+    pa.default_memory_pool().release_unused()
     firsts = range(0, len(values) or 1, _WORDS_AT_ONCE)
     return pa.concat_arrays([convert(values[first : first + _WORDS_AT_ONCE]) for first in firsts])
 
