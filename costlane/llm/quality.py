@@ -23,12 +23,15 @@ from costlane.operators.groups import totals
 _NGRAM_BASE = np.uint64(0x8EBC6AF09C88C6E3)
 _CONSTANT_FEATURES = 64
 
+# An average of shards moves only as far from zero as one shard does, so thin shards leave every score near the prior.
+_FEWEST_SHARD_EXAMPLES = 250
+
 
 @dataclass(frozen=True)
 class NgramFeatures:
     """Hashes the n-grams of a text's words, and of their shapes, into ``2**bits`` features.
 
-    A shape says what a word begins and ends with and whether it repeats the word before, which carries over to words
+    A shape says that a word repeats the one before, or else what it begins and ends with, which carries over to words
     that training never saw. A value is the square root of a frequency, so long texts weigh no more than short ones.
     """
 
@@ -122,7 +125,7 @@ def train(
     rule: Ftrl = Ftrl(),
     most_examples: int = 40_000,
     passes: int = 2,
-    shards: int = 12,
+    most_shards: int = 12,
 ) -> QualityModel:
     """Learn the ``label``, 0 or 1, of each ``doc_id`` from its text alone. The same inputs give the same model.
 
@@ -130,7 +133,9 @@ def train(
     ignored. An id with several labels gets their mean, and one with several texts the least. Without any example,
     every score is 0.5.
     """
-    examples = _examples(docs, labels, most_examples).groupBy(salt("turn", F.lit(shards)))
+    examples = _examples(docs, labels, most_examples)
+    shard_count = max(min(examples.count() // _FEWEST_SHARD_EXAMPLES, most_shards), 1)
+    shards = examples.groupBy(salt("turn", F.lit(shard_count)))
 
     def one_pass(start: Broadcast) -> np.ndarray:
         def learn_shard(shard: pa.Table) -> pa.Table:
@@ -138,7 +143,7 @@ def train(
             learnt = rule.learn(start.value, shard["text"].combine_chunks(), shard["label"].to_numpy())
             return pa.table({"state": [learnt.tobytes()]})
 
-        states = sorted(row.state for row in examples.applyInArrow(learn_shard, "state binary").collect())
+        states = sorted(row.state for row in shards.applyInArrow(learn_shard, "state binary").collect())
         start.unpersist()
         return np.mean([np.frombuffer(each, np.float32).reshape(2, -1) for each in states] or [start.value], axis=0)
 
@@ -162,7 +167,8 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
         kinds[ord(first) : ord(last) + 1] = ord(first)
     is_repeat = ~arrays.run_starts(hashes)
     is_repeat[words.bounds[:-1][words.counts > 0]] = False
-    return arrays.scrambled(kinds[words.data[words.starts]] << 9 | kinds[words.data[words.ends - 1]] << 1 | is_repeat)
+    ends = kinds[words.data[words.starts]] << 9 | kinds[words.data[words.ends - 1]] << 1
+    return arrays.scrambled(np.where(is_repeat, 1, ends))
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
