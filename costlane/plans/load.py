@@ -84,8 +84,17 @@ class Load:
     refused_count: int
     changes: NetChanges
 
-    def write(self) -> None:
-        writes = _table_updates(self.store, self.changes, self.catalog)
+    def write(self, first: Callable[[], None] = lambda: None, reading: Iterable[Source] = ()) -> None:
+        """Change the tables, then keep the statuses. Only the tables that ``first`` is ``reading`` wait for it."""
+        names = {source.table_name for source in reading}
+        waiting = [source for source in self.catalog if source.table_name in names]
+        others = [source for source in self.catalog if source.table_name not in names]
+
+        def write_waiting() -> None:
+            first()
+            apply_changes(self.store, self.changes, waiting)
+
+        writes = [write_waiting, *_table_updates(self.store, self.changes, others)]
         if self.refused_count:
             refused = self.judged.where(F.col("status") != CLEAN)
             keys = broadcast_if_few(refused.select(self.journal.key), self.refused_count)
