@@ -2,7 +2,7 @@
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. An entity in ``n`` of ``N``
 documents carries ``log(N / n)`` of information. A term discloses as much of that as its pointwise mutual information
-with the entity, which is estimated from how often it stands near the entity and how often it occurs at all. Terms that
+with the entity, which is estimated from how many documents hold both and how many hold the term at all. Terms that
 disclose too much are generalised or removed, throughout the documents that hold the entity.
 
 Everything here is built-in Spark SQL. Documents without an entity are counted, but never shuffled or changed.
@@ -84,13 +84,12 @@ class Sanitiser:
     """When a term gives an entity away.
 
     Attributes:
-        context_terms: a term co-occurs with an entity if it is among so many on either side, up to the next entity.
-        fewest_texts: in how many different texts it must do so. One meeting is no evidence, nor are copies of it.
+        fewest_texts: in how many different texts the two must meet, however far apart. One meeting is no evidence, nor
+            are copies of it.
         generalise_from, remove_from: the shares of an entity's information from which a term is cut down to its first
             character, and from which it is removed. It discloses all if it never occurs without the entity.
     """
 
-    context_terms: int = 10
     fewest_texts: int = 2
     generalise_from: float = 0.9
     remove_from: float = 1.0
@@ -103,9 +102,10 @@ class Sanitiser:
         """
         with_spans = docs.withColumns({"spans": entity_spans(F.col("text")), "sanitised": F.col("text")})
         private = staged(with_spans.where("size(spans) > 0"))
-        passages = staged(_passages(private))
-        contexts = staged(self._contexts(passages))
-        disclosing = contexts.join(self._disclosures(docs, passages, contexts), ["entity", "term"])
+        contents = staged(_contents(private))
+        passages = contents.select("key", F.inline("passages"))
+        meetings = staged(self._meetings(docs, contents))
+        disclosing = meetings.join(self._disclosures(meetings), ["entity", "term"])
         kind = F.when(F.max("disclosure") >= self.remove_from, REMOVED).otherwise(GENERALISED)
         risky = staged(totals(disclosing, ["key", "term"], kind=kind))
 
@@ -120,27 +120,34 @@ class Sanitiser:
         )
         return changed.union(with_spans.where("size(spans) = 0").withColumn("spans", F.array().cast(_SPANS)))
 
-    def _contexts(self, passages: DataFrame) -> DataFrame:
-        """Each ``entity`` of each distinct document with each ``term`` near it."""
-        terms = passages.withColumn("terms", F.regexp_extract_all("value", F.lit(_TERM), 0))
-        first, last = (f"slice({side}, 1, {self.context_terms})" for side in ("terms", "reverse(terms)"))
-        sides = terms.selectExpr("key", "copies", f"stack(2, behind, {first}, ahead, {last}) as (entity, near)")
-        near = sides.dropna(subset="entity").withColumn("near", F.explode("near"))
-        return near.select("key", "copies", "entity", _term(F.col("near")).alias("term")).distinct()
+    def _mentions(self, contents: DataFrame) -> DataFrame:
+        """Each distinct document with each ``entity`` of it that is in enough texts, and that one's ``with_entity``.
 
-    def _disclosures(self, docs: DataFrame, passages: DataFrame, contexts: DataFrame) -> DataFrame:
+        Entities in the very same documents are given away by the same terms, so they stand as one, under a hash of
+        those documents. A long list of addresses that is sent twice then costs no more than a single address.
+        """
+        mentions = contents.select("key", "copies", F.explode("entities").alias("entity"))
+        counts = {"with_entity": F.sum("copies"), "texts": F.count_distinct("key.text_hash")}
+        entities = totals(mentions, ["entity"], holders=F.bit_xor(F.xxhash64("key")), **counts)
+        recurring = mentions.join(entities.where(F.col("texts") >= self.fewest_texts), "entity")
+        return recurring.select("key", "copies", F.col("holders").alias("entity"), "with_entity").distinct()
+
+    def _meetings(self, docs: DataFrame, contents: DataFrame) -> DataFrame:
+        """Each ``entity`` of each distinct document with each ``term`` of it that is rare enough to give it away."""
+        mentions = staged(self._mentions(contents)).withColumn("rarity", F.lit(docs.count()) / F.col("with_entity"))
+        held = contents.join(mentions, "key", "semi").select("key", F.explode(F.concat("terms", "stubs")).alias("term"))
+        counted = held.join(_term_counts(docs, contents).where(F.col("with_term") >= self.fewest_texts), "term")
+        # A more common term would disclose too little even if it were in all of the entity's documents.
+        commonest = F.col("with_entity") * F.pow("rarity", 1 - self.generalise_from)
+        return mentions.join(counted, "key").where(F.col("with_term") <= F.ceil(commonest))
+
+    def _disclosures(self, meetings: DataFrame) -> DataFrame:
         """The share of each ``entity``'s information that a ``term`` gives away, as ``disclosure``, if too large."""
-        pairs = totals(contexts, ["entity", "term"], both=F.sum("copies"), texts=F.count_distinct("key.text_hash"))
-        mentions = passages.selectExpr("key", "copies", "ahead as entity").dropna().distinct()
-        terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_TERM), 0), _term))
-        counted = (
-            pairs.where(F.col("texts") >= self.fewest_texts)
-            .join(totals(mentions, ["entity"], with_entity=F.sum("copies")), "entity")
-            .join(totals(docs.select(F.explode(terms).alias("term")), ["term"], with_term=F.count("*")), "term")
-        )
-        rarity = F.lit(docs.count()) / F.col("with_entity")
-        disclosure = F.try_divide(F.log(F.col("both") / F.col("with_term") * rarity), F.log(rarity))
-        rated = counted.select("entity", "term", disclosure.alias("disclosure"))
+        counts = {"both": F.sum("copies"), "texts": F.count_distinct("key.text_hash")}
+        pairs = totals(meetings, ["entity", "term", "rarity", "with_term"], **counts)
+        disclosure = F.try_divide(F.log(F.col("both") / F.col("with_term") * F.col("rarity")), F.log("rarity"))
+        attested = pairs.where(F.col("texts") >= self.fewest_texts)
+        rated = attested.select("entity", "term", disclosure.alias("disclosure"))
         return rated.where(F.col("disclosure") >= self.generalise_from)
 
 
@@ -148,13 +155,28 @@ def _term(spelling: Column) -> Column:
     return F.xxhash64(F.lower(spelling))
 
 
-def _passages(private: DataFrame) -> DataFrame:
-    """The stretches between the entities of each distinct document, with the entity ``behind`` and ``ahead``."""
+def _terms(text: Column | str) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), _term))
+
+
+def _contents(private: DataFrame) -> DataFrame:
+    """Each distinct document's ``copies``, ``entities`` and ``terms``, and the ``passages`` between its entities.
+
+    ``stubs`` are the further terms that are left where an entity begins or ends within a word.
+    """
     distinct = private.groupBy(document_key().alias("key"), "text", "spans").agg(F.count("*").alias("copies"))
     entities = F.transform("spans", lambda span: F.concat_ws(":", span["kind"], F.lower(span["value"])))
-    around = distinct.withColumns({"gap": gaps(F.col("text"), F.col("spans")), "ahead": entities})
-    zipped = "inline(arrays_zip(gap, array_prepend(ahead, null), ahead)) as (gap, behind, ahead)"
-    return around.selectExpr("key", "copies", zipped).select("key", "copies", "gap.*", "behind", "ahead")
+    passages = gaps(F.col("text"), F.col("spans"))
+    parts = {"entities": F.array_distinct(entities), "terms": _terms("text"), "passages": passages}
+    stubs = F.array_except(_terms(F.array_join("passages.value", " ")), "terms")
+    return distinct.withColumns(parts).withColumn("stubs", stubs).drop("text", "spans")
+
+
+def _term_counts(docs: DataFrame, contents: DataFrame) -> DataFrame:
+    """How many documents hold each ``term``, as ``with_term``."""
+    whole = docs.select(F.explode(_terms("text")).alias("term"), F.lit(1).alias("copies"))
+    stubs = contents.select(F.explode("stubs").alias("term"), "copies")
+    return totals(whole.union(stubs), ["term"], with_term=F.sum("copies"))
 
 
 def _term_spans(passages: DataFrame, risky: DataFrame) -> DataFrame:

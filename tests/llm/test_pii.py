@@ -1,6 +1,7 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -79,6 +80,50 @@ def test_terms_go_by_how_much_they_disclose(spark):
     ]
 
 
+def test_terms_count_and_go_however_far_they_are_from_the_entity(spark):
+    far = "or " * 20
+    expected = {
+        "Quillon q@mail.test": "[REMOVED] [EMAIL]",
+        "q@mail.test Quillon": "[EMAIL] [REMOVED]",
+        f"Quillon {far}q@mail.test": f"[REMOVED] {far}[EMAIL]",
+        "q@mail.test 10.0.0.1 Quillon": "[EMAIL] [IP] [REMOVED]",
+        f"Zedbury {far}z@mail.test": f"[REMOVED] {far}[EMAIL]",
+        f"z@mail.test {far}Zedbury {far}": f"[EMAIL] {far}[REMOVED] {far}",
+        f"Yarrow10.9.9.9 {far}": f"[REMOVED][IP] {far}",
+        f"{far}10.9.9.9Yarrow": f"{far}[IP][REMOVED]",
+    }
+    result = Sanitiser().sanitise(documents(spark, enumerate([*expected, *["or"] * 400])))
+    assert dict(tuples(result.select("text", "sanitised"))) == {**expected, "or": "or"}
+
+
+def test_hidden_terms_are_those_of_counting_every_pair(spark):
+    rng = random.Random(18)
+    texts = [prose(rng, 10, 3000) for _ in range(900)]
+    for _ in range(100):
+        people = rng.sample(range(40), rng.randint(1, 3))
+        words = [prose(rng, 1, 3000) for _ in range(60)] + [f"name{n}" for n in people if rng.random() < 0.8]
+        words += [f"p{n}@{host}.test" for n in people for host in ("home", "work")[: 1 + n % 2]]
+        texts += [" ".join(rng.sample(words, len(words)))] * rng.randint(1, 2)
+    holders = {}
+    for number, text in enumerate(texts):
+        for word in text.split():
+            holders.setdefault(word, set()).add(number)
+
+    def disclosure(entity, term):
+        both, rarity = holders[entity] & holders[term], len(texts) / len(holders[entity])
+        is_attested = len({texts[number] for number in both}) >= 2
+        return math.log(len(both) / len(holders[term]) * rarity, rarity) if is_attested else 0
+
+    def shown(word, text):
+        most = max((disclosure(each, word) for each in text.split() if "@" in each), default=0)
+        return "[EMAIL]" if "@" in word else "[REMOVED]" if most >= 1 else f"{word[0]}*" if most >= 0.9 else word
+
+    expected = [" ".join(shown(word, text) for word in text.split()) for text in texts]
+    assert all(mark in "".join(expected) for mark in ("[REMOVED]", "*"))
+    result = Sanitiser().sanitise(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [text for text, in tuples(result.select("sanitised"))] == expected
+
+
 def test_an_empty_table(spark):
     assert_stays_empty(Sanitiser().sanitise(documents(spark, [])))
 
