@@ -7,6 +7,7 @@ joins over distinct paths; no host is ever gathered in one task.
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlane.llm.frames import attach, staged
-from costlane.operators.groups import totals
+from costlane.operators.groups import totals, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,7 +44,8 @@ class TemplateTree:
     """How paths are generalised and judged.
 
     Attributes:
-        depth: the levels of the tree. Whatever follows them in a path is one wildcard, ``**``.
+        depth: the levels that a template always spells out. Below them the tree goes on wherever paths differ and some
+            have labels, and any other tail is written ``**``. No share or verdict depends on it.
         rare_pages, rare_siblings: branches with fewer pages than the first become ``*`` if there are at least as many
             of them under one parent as the second.
         alike_within: labelled siblings that lean the same way are merged if their share of bad pages is within so many
@@ -64,11 +66,8 @@ class TemplateTree:
         """The ``template`` and its ``bad_share`` for each ``key`` of pages that have a ``host`` and a ``path``."""
         keyed = pages.select(self.key().alias("key"), is_bad.cast("boolean").cast("long").alias("is_bad"))
         counts = {"pages": F.count("*"), "labelled": F.count("is_bad"), "bad": F.zeroifnull(F.sum("is_bad"))}
-        paths = staged(totals(keyed, ["key"], **counts).withColumn("template", F.col("key.host")))
-        for level in range(paths.agg(F.max(F.size("key.segments"))).first()[0] or 0):
-            paths = paths.withColumn("segment", F.get("key.segments", level))
-            named = paths.join(self._branch_names(paths.dropna(subset="segment")), ["template", "segment"], "left")
-            paths = staged(named.select("key", *counts, F.concat_ws("/", "template", "name").alias("template")))
+        root = {"template": F.col("key.host"), "tail": F.col("key.segments")}
+        paths = self._grown(staged(totals(keyed, ["key"], **counts).withColumns(root)))
         smoothed = (F.sum("bad") + self.prior_share * self.prior_pages) / (F.sum("labelled") + self.prior_pages)
         judged = paths.join(totals(paths, ["template"], bad_share=smoothed), "template")
         return judged.select("key", "template", "bad_share")
@@ -78,9 +77,21 @@ class TemplateTree:
         path = F.col("path")
         for form, wildcard in _VARIABLE_FORMS.items():
             path = F.regexp_replace(path, form, wildcard)
-        segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, self.depth + 1)
-        cut = F.transform(segments, lambda segment, level: F.when(level < self.depth, segment).otherwise("**"))
-        return F.struct("host", cut.alias("segments"))
+        return F.struct("host", F.array_remove(F.split(path, "/"), "").alias("segments"))
+
+    def _grown(self, paths: DataFrame) -> DataFrame:
+        """Move each path's whole ``tail`` into its ``template``. A step works only on the paths that still have one."""
+        finished = []
+        for level in itertools.count():
+            if paths.where("size(tail) > 0").isEmpty():
+                return union_all([*finished, paths])
+            if level >= self.depth:
+                paths = staged(_to_next_fork(paths))
+            finished.append(paths.where("size(tail) = 0"))
+            going_on = paths.where("size(tail) > 0").withColumn("segment", F.get("tail", 0))
+            named = going_on.join(self._branch_names(going_on), ["template", "segment"])
+            step = {"template": F.concat_ws("/", "template", "name"), "tail": F.slice("tail", 2, F.size("tail"))}
+            paths = staged(named.withColumns(step).select(paths.columns))
 
     def _branch_names(self, paths: DataFrame) -> DataFrame:
         """The ``name`` in the tree of each ``segment`` that follows a ``template``."""
@@ -146,6 +157,19 @@ def is_thin(html: Column, fewest_words: int = 40) -> Column:
     return F.size(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))) < fewest_words
 
 
+def _to_next_fork(paths: DataFrame) -> DataFrame:
+    """Pass at once the segments that all tails of a template share, or end it in ``**`` if no label can part them."""
+    has_tail, fork = F.size("tail") > 0, F.col("fork")
+    # Whatever the first and the last tail in order begin with, all between them do.
+    differs = F.zip_with(F.min("tail"), F.max("tail"), lambda first, last: ~first.eqNullSafe(last))
+    first_difference = F.when(F.sum("labelled") > 0, F.array_position(differs, True).cast("int"))
+    forks = totals(paths.where(has_tail), ["template"], fork=first_difference)
+    passed = F.when(fork > 0, F.slice("tail", 1, fork - 1)).when(has_tail, F.array(F.lit("**")))
+    tail = F.when(fork > 0, F.slice("tail", fork, F.size("tail"))).otherwise(F.array())
+    step = {"template": F.concat_ws("/", "template", passed), "tail": tail}
+    return paths.join(forks, "template", "left").withColumns(step).select(paths.columns)
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     def fits(rule: Rule) -> Column:
         is_within = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")

@@ -55,6 +55,20 @@ def test_templates_generalise_and_reject_by_smoothed_purity(spark):
     assert_rows(unlabelled, [(url, *result) for url, result in expected.items()])
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    near, far = "near.test/a/b/c/d/e/f", "far.test" + "/deep" * 2000
+    rows, expected = [], {}
+    for stem in (near, far):
+        for branch, verdict in (("spam", "block"), ("article", "allow")):
+            rows += [(f"http://{stem}/{branch}/{n}", verdict == "block") for n in range(20)]
+            expected[f"http://{stem}/{branch}/99"] = (f"{stem}/{branch}/**", verdict)
+        expected[f"http://{stem}"] = (stem, "allow")
+    expected |= {f"http://new.test/a/b/c/d/e/f/{tail}": ("new.test/a/b/c/d/e/f/**", "allow") for tail in ("g", "h/i")}
+    judged = judge_urls(pages(spark, [*rows, *((url, None) for url in expected)]), [], F.col("spam"))
+    unlabelled = judged.where("spam is null").select("url", "template", "verdict")
+    assert_rows(unlabelled, [(url, *result) for url, result in expected.items()])
+
+
 def test_thin_pages_are_told_by_their_visible_words(spark):
     text = prose(random.Random(15), 200)
     rows = [(f"<p>{text}</p>", False), (f"<script>{text}</script>Gone", True), ("buy " * 99, True), (None, None)]
