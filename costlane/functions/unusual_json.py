@@ -17,13 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 # An object's value that Spark would read as a double. Text that only looks like one costs time, but changes nothing.
 INEXACT_NUMBER = r":\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
 
-_LEVELS_SHOWN = 20
-
 
 def parse_unusual_blocks(body: Column, name_key: str, rows_key: str) -> Column:
     """A body's ``source_name`` and variant ``rows`` by block; null unless it is a JSON array of objects.
 
-    Of a key that is given twice, the last value counts.
+    Of a key that is given twice, the last value counts. A nested value that is too much for a variant is an empty array
+    in its row. ``outsized`` has its whole text, in a map for each row; a row that is no object has the empty key.
     """
 
     # All that the tasks run is defined in here, so that executors need no copy of this package.
@@ -37,13 +36,24 @@ def parse_unusual_blocks(body: Column, name_key: str, rows_key: str) -> Column:
         context = Context(38, ROUND_05UP, Emin=0)
         return f"{context.normalize(Decimal(number)):f}".encode()
 
-    def spelling(value: object, levels: int = _LEVELS_SHOWN) -> str:
-        if isinstance(value, list):
-            return "[" + ",".join(spelling(each, levels - 1) for each in value if levels) + "]"
-        if isinstance(value, dict):
-            entries = (f"{json.dumps(key)}:{spelling(each, levels - 1)}" for key, each in value.items() if levels)
-            return "{" + ",".join(entries) + "}"
-        return value.decode() if isinstance(value, bytes) else json.dumps(value)
+    def pieces(nested: list | dict) -> list:
+        """The members of an array or object, between the bytes that are written around them."""
+        if isinstance(nested, list):
+            brackets, members = b"[]", [(b"", each) for each in nested]
+        else:
+            brackets, members = b"{}", [(f"{json.dumps(key)}:".encode(), each) for key, each in nested.items()]
+        separated = [piece for label, each in members for piece in (b",", label, each)]
+        return [brackets[:1], *separated[1:], brackets[1:]]
+
+    def spelling(value: object) -> str:
+        written, pending = [], [value]
+        while pending:
+            piece = pending.pop()
+            if isinstance(piece, (list, dict)):
+                pending += reversed(pieces(piece))
+            else:
+                written.append(piece.decode() if isinstance(piece, bytes) else json.dumps(piece))
+        return "".join(written)
 
     def described(row: object) -> tuple:
         entries = {text_of(key): value for key, value in row.items()} if isinstance(row, dict) else None
@@ -71,11 +81,16 @@ def parse_unusual_blocks(body: Column, name_key: str, rows_key: str) -> Column:
     def parse_bodies(bodies: pa.Array) -> pa.Array:
         return pa.array(map(parsed, bodies.to_pylist()), blocks_type)
 
-    return F.transform(parse_bodies(body), lambda block: block.withField("rows", F.transform(block["rows"], _row)))
+    return F.transform(parse_bodies(body), _block)
+
+
+def _block(block: Column) -> Column:
+    rows = block["rows"]
+    return block.withField("rows", F.transform(rows, _row)).withField("outsized", F.transform(rows, _outsized))
 
 
 def _value(value: Column) -> Column:
-    # Only a nested value can still be too much for Spark, and all that matters about it is that it is nested.
+    # Only a nested value can still be too much for Spark, and all that its verdict needs is that it is nested.
     other = F.coalesce(F.try_parse_json(value["text"]), F.parse_json(F.lit("[]")))
     return F.when(value["is_string"], value["text"].cast("variant")).otherwise(other)
 
@@ -83,3 +98,11 @@ def _value(value: Column) -> Column:
 def _row(row: Column) -> Column:
     keys, values = row["keys"], F.transform(row["values"], _value)
     return F.when(keys.isNull(), values[0]).otherwise(F.to_variant_object(F.map_from_arrays(keys, values)))
+
+
+def _outsized(row: Column) -> Column:
+    def text_if_refused(value: Column) -> Column:
+        return F.when(~value["is_string"] & F.try_parse_json(value["text"]).isNull(), value["text"])
+
+    texts = F.map_from_arrays(F.coalesce(row["keys"], F.array(F.lit(""))), F.transform(row["values"], text_if_refused))
+    return F.map_filter(texts, lambda _, text: text.isNotNull())

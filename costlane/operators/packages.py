@@ -57,7 +57,7 @@ def with_blocks(packages: DataFrame) -> DataFrame:
     """Add ``_blocks``: the body as an array of ``source_name`` and ``rows``; null unless it is a JSON array of objects.
 
     The name is null unless it is a string, and the rows are null unless they are an array. Rows stay
-    variants, which keep every digit of a decimal number.
+    variants, which keep every digit of a decimal number. For ``outsized``, see :func:`parse_unusual_blocks`.
     """
     usual, second_try = _parsers(packages.sparkSession.sparkContext)
     return packages.withColumn("_blocks", usual).withColumn("_blocks", F.coalesce("_blocks", second_try))
@@ -86,7 +86,8 @@ def _parse_blocks(body: Column) -> Column:
 
     def name_block(block: Column) -> Column:
         name = F.when(F.schema_of_variant(block[NAME_KEY]) == "STRING", block[NAME_KEY].cast("string"))
-        return F.struct(name.alias("source_name"), block[ROWS_KEY].alias("rows"))
+        outsized = F.array().cast("array<map<string, string>>")
+        return F.struct(name.alias("source_name"), block[ROWS_KEY].alias("rows"), outsized.alias("outsized"))
 
     return let(
         elements,
@@ -236,7 +237,7 @@ def typed_rows(rows: DataFrame, source: Source) -> DataFrame:
 def sent_blocks(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per block of every readable package, valid or not.
 
-    The package's columns are followed by ``block_pos``, ``source_name``, ``rows`` and, for a declared
+    The package's columns are followed by ``block_pos``, ``source_name``, ``rows``, ``outsized`` and, for a declared
     source, its ``table_name`` and ``fields``.
     """
     kept = [name for name in packages.columns if name != "body"]

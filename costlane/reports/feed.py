@@ -50,24 +50,38 @@ def row_faults(packages: DataFrame, catalog: Catalog) -> DataFrame:
     )
     no_object = F.array(F.struct(F.lit(None).alias("field"), F.lit("not_an_object").alias("fault")))
     faults = F.coalesce(F.filter(cells, lambda cell: cell["fault"].isNotNull()), no_object)
-    entries = row_entries(row)
+    entries, field, outsized = row_entries(row), F.col("field"), F.col("outsized")
+    raw_row = _whole_json(row, outsized)
     return (
-        sent_rows(sent_blocks(packages, catalog))
-        .select(*LOAD_ORDER, "row_pos", "table_name", "row", F.inline(faults))
+        sent_rows(sent_blocks(packages, catalog).withColumn("rows", F.arrays_zip("rows", "outsized")))
+        .withColumns({"row": F.col("row.rows"), "outsized": F.col("row.outsized")})
+        .select(*LOAD_ORDER, "row_pos", "table_name", "row", "outsized", F.inline(faults))
         .select(
             *LOAD_ORDER,
             "row_pos",
             F.coalesce("field.name", F.lit("")).alias("column_name"),
             "table_name",
             "fault",
-            F.when(entries.isNull(), F.to_json(row))
-            .otherwise(sent_text(entries, F.col("field")))
+            F.when(entries.isNull(), raw_row)
+            .otherwise(F.coalesce(outsized[key_used(entries, field)], sent_text(entries, field)))
             .alias("raw_value"),
-            F.to_json(row).alias("raw_row"),
+            raw_row.alias("raw_row"),
         )
     )
 
 
+def _whole_json(row: Column, outsized: Column) -> Column:
+    """A variant row as JSON, with the texts of its ``outsized`` values in their places."""
+
+    def member(entry: Column) -> Column:
+        value = F.coalesce(outsized[entry["key"]], F.to_json(entry["value"]), F.lit("null"))
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), value)
+
+    members = F.transform(F.map_entries(row.try_cast("map<string, variant>")), member)
+    restored = F.coalesce(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), outsized[""])
+    return F.when(F.size(outsized) > 0, restored).otherwise(F.to_json(row))
+
+
 def repeated_keys(packages: DataFrame, catalog: Catalog) -> DataFrame:
     """The typed primary keys that occur more than once in a block, by the position of their first row."""
     key_fields = F.col("key_fields")

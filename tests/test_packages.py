@@ -147,6 +147,18 @@ def test_every_fault_is_listed_with_what_was_sent(spark):
     )
 
 
+def test_nested_values_are_quarantined_whole_by_either_parser(spark):
+    bodies, expected = [], []
+    for pairs_of_levels in (15, 499, 500, 800):
+        nested = '[1,{"a":' * pairs_of_levels + '"core"' + ',"b":null}]' * pairs_of_levels
+        sent = f'{{"barcode":{nested},"id":"{uid("a")}","price":null,"weight":1000}}'
+        for weight in ("1000", "1e3"):
+            bodies.append(_goods_body(sent.replace(":1000", f":{weight}"), nested))
+            expected += [(len(bodies), "bad_type", nested, sent), (len(bodies), "not_an_object", nested, nested)]
+    faults = row_faults(package_log(spark, *bodies), FREIGHT)
+    assert_rows(faults.select("package_id", "fault", "raw_value", "raw_row"), expected)
+
+
 def test_a_resent_package_undoes_the_corrections_since_its_first_delivery(spark):
     correction = body(block(DEPARTMENTS, row(id="east", name="corrected")))
     judged = judge_packages(package_log(spark, body(FINE), correction, body(FINE)), FREIGHT)
