@@ -40,7 +40,8 @@ def compare_direct_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report cost by month, department, kind and category, with subtotals at every level."""
     tables = TableFolder(spark, data_dir)
-    return costs.department_rollup(allocate(tables).shares(), tables.read(DEPARTMENTS))
+    allocation = allocate(tables)
+    return costs.department_rollup(allocation.shares(), tables.read(DEPARTMENTS), allocation.split.pair_count)
 
 
 def top_cost_goods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """How many rows the jobs shuffle, sort and write on their way to the right result."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from costlane.catalog import freight
 from costlane.catalog.mart import DIRECT, MART
 from costlane.plans.recalculate import recalculate_all
 from costlane.plans.refresh import load_and_refresh
-from costlane.runtime import MOST_OPEN_FILES, OPEN_FILES_SETTING, partitioned_writer
-from tests.support.builders import block, body, direct, package_log, seeded_store, two_shipments
+from costlane.reports import costs
+from costlane.runtime import MOST_OPEN_FILES, MOST_ROWS_PER_TASK, OPEN_FILES_SETTING, partitioned_writer
+from tests.support.builders import block, body, direct, frame, package_log, seeded_store, two_shipments
 from tests.support.compare import assert_rows
 from tests.support.effort import plan, writes_to
 
@@ -25,3 +29,21 @@ def test_a_partitioned_write_keeps_files_open_unless_the_session_says_otherwise(
     for session in (plain, own):
         partitioned_writer(session.range(1), "id")
     assert [int(session.conf.get(OPEN_FILES_SETTING)) for session in (plain, own)] == [MOST_OPEN_FILES, 0]
+
+
+def _mart(spark, *rows):
+    """Mart rows of one kind and registrar, from their good, department, category, month and amount."""
+    dated = [("kind", "r", *keys, datetime(2025, month, 1), Decimal(amount)) for *keys, month, amount in rows]
+    return frame(spark, MART.schema, dated)
+
+
+def test_a_rollup_counts_goods_without_a_group_for_each(spark):
+    of_a = [("a", "x", "rent", 1, 1), ("a", "x", "rent", 1, 2), ("a", "x", None, 1, 4), ("a", "x", "rent", 2, 8)]
+    mart = _mart(spark, *of_a, ("b", "x", None, 1, 16), (None, "x", None, 1, 32))
+    departments = frame(spark, "id string, name string", [("x", "East")])
+    assert_rows(
+        costs.department_rollup(mart, departments).select("depth", "goods_count", "amount"),
+        [(0, 2, 63), (4, 1, 3), (4, 2, 52), (4, 1, 8), *((n, *sums) for n in (1, 2, 3) for sums in ((2, 55), (1, 8)))],
+    )
+    large = plan(costs.department_rollup(mart, departments, 500 * MOST_ROWS_PER_TASK))
+    assert ", 500), REPARTITION_BY_NUM" in large and "keys=[goods_id" not in large
