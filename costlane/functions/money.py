@@ -17,6 +17,9 @@ MONEY = f"decimal(18,{PLACES})"
 TOTAL = f"decimal(28,{PLACES})"
 WHOLE = "decimal(38,0)"
 
+# Well above what the six roundings behind an estimated share, of 2**-53 each, can add up to.
+_MOST_RELATIVE_ERROR = 2.0**-48
+
 
 class Spread(NamedTuple):
     """The size of a gap, cut up for a number of recipients. No part is negative."""
@@ -77,20 +80,27 @@ def total_or_zero(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
-def rounded_share(amount: Column, weight: Column, weight_total: Column, step: int) -> Column:
+def share_rate(amount: Column, weight_total: Column, step: int) -> Column:
+    """About how many half steps of ``amount`` go to one unit of weight, as a double."""
+    return amount.cast("double") * 2 / (F.nullif(weight_total, F.lit(0)).cast("double") * step)
+
+
+def rounded_share(
+    amount: Column, weight: Column, weight_total: Column, step: int, rate: Column | None = None
+) -> Column:
     """``amount * weight / weight_total`` rounded once to a multiple of ``step``, halves away from zero.
 
-    All values are in units; ``weight_total`` is a whole decimal, and zero gives null. Nearly all products
-    fit 64 bits, and only those that do not are divided as decimals.
+    All values are in units; ``weight_total`` is a whole decimal, and zero gives null. A double decides wherever its
+    error cannot reach the next half step, so large amounts cost no more than small ones. The few other shares are
+    divided as decimals. ``rate`` is the amount's :func:`share_rate`, if that has been worked out already.
     """
+    estimate = (share_rate(amount, weight_total, step) if rate is None else rate) * weight
+    is_certain = F.abs(estimate - F.rint(estimate)) >= F.abs(estimate) * _MOST_RELATIVE_ERROR
     divisor = F.nullif(weight_total, F.lit(0))
     wide_product = (amount * 2).cast(WHOLE) * weight
-    doubled = F.coalesce(
-        whole_quotient(F.try_multiply(amount * 2, weight), divisor.try_cast("bigint")),
-        ((wide_product - wide_product % divisor) / divisor).cast("bigint"),
-    )
-    half_steps = whole_quotient(doubled, step)
-    return (half_steps - whole_quotient(half_steps, 2)) * step
+    doubled = ((wide_product - wide_product % divisor) / divisor).cast("bigint")
+    half_steps = F.when(is_certain, estimate.cast("bigint")).otherwise(whole_quotient(doubled, step))
+    return whole_quotient(half_steps + sign_of(estimate), 2) * step
 
 
 def spread_gap(gap: Column, recipients: Column, step: int) -> Spread:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from costlane.operators import bases
 from costlane.operators.bases import STANDARD, Months, Policy
 from costlane.operators.groups import union_all
 from costlane.operators.split import Split, SplitRule, weigh
+from costlane.runtime import spread_by, task_rows
 from costlane.sources.tables import Tables
 
 # The months to allocate of each kind; None stands for all of them.
@@ -31,6 +33,9 @@ Slices = Mapping[ExpenseKind, Months]
 EXPENSE_KEY = ["type_expense", "registrar_id", "cost_category_id", "date", "goods_doc_id", "registrar_type"]
 SETTLEMENT_KEY = ["type_expense", "registrar_id", "cost_category_id", "goods_doc_id", "date"]
 
+# The part of a mart key that comes from the expense.
+_POSTING = ["registrar_id", "cost_category_id", "date"]
+
 # What an expense of each kind has in common with the goods that bear it.
 _POOLS = {DIRECT: "goods_doc_id", WAREHOUSE: "month || ' ' || department_id", GENERAL: "month"}
 
@@ -77,11 +82,22 @@ class Allocation:
         kinds = kinds or tuple(self.slices)
         parts = []
         if DIRECT in kinds:
-            parts.append(self.shares(DIRECT).groupBy(*MART_KEY).agg(F.sum("amount").cast(MONEY).alias("amount")))
+            direct = self.shares(DIRECT)
+            # Kept together, a posting's rows compress well in shuffles and files, and add up in one task.
+            if self._postings_fit_tasks:
+                direct = spread_by(direct, _POSTING, self.split.pair_count)
+            parts.append(direct.groupBy(*MART_KEY).agg(F.sum("amount").cast(MONEY).alias("amount")))
         if others := [kind for kind in kinds if kind != DIRECT]:
             parts.append(self.shares(*others))
         return union_all(parts)
 
+    @cached_property
+    def _postings_fit_tasks(self) -> bool:
+        direct = self.split.charges.where(F.col("kind") == DIRECT.code)
+        limit = task_rows(direct.sparkSession)
+        too_large = direct.groupBy(*_POSTING).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > limit)
+        return self.split.pair_count <= limit or too_large.isEmpty()
+
     def is_clustered_by_month(self, kind: ExpenseKind) -> bool:
         """Whether the bulk of a kind's rows comes in tasks that each hold one month, ready to be written."""
         return kind != DIRECT and self.split.has_large_pools

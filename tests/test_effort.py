@@ -2,9 +2,13 @@
 
 from datetime import datetime
 from decimal import Decimal
+from fractions import Fraction
+from random import Random
 
 from costlane.catalog import freight
 from costlane.catalog.mart import DIRECT, MART
+from costlane.functions import money
+from costlane.operators.allocation import allocate
 from costlane.plans.recalculate import recalculate_all
 from costlane.plans.refresh import load_and_refresh
 from costlane.reports import costs
@@ -47,3 +51,28 @@ def test_a_rollup_counts_goods_without_a_group_for_each(spark):
     )
     large = plan(costs.department_rollup(mart, departments, 500 * MOST_ROWS_PER_TASK))
     assert ", 500), REPARTITION_BY_NUM" in large and "keys=[goods_id" not in large
+
+
+def test_large_shares_are_exact_without_an_overflow_being_raised_and_caught(spark):
+    rng = Random(4)
+    cases = [[rng.choice([-1, 1]) * rng.randrange(1, 10**digits) for digits in (14, 9, 15)] for _ in range(2000)]
+    cases += [[sign * (10**16 + 100 + off), 10**9 + 7, 2 * (10**9 + 7)] for sign in (-1, 1) for off in (-1, 0, 1)]
+    cases += [[0, 5, 7], [5, 0, 7], [100, 1, 2], [-100, 1, 2], [10**18 - 1, 10**18 - 1, 10**18]]
+
+    def by_hand(amount, weight, total):
+        share = Fraction(amount * weight, total * 100)
+        return int(abs(share) + Fraction(1, 2)) * (100 if share > 0 else -100)
+
+    rows = frame(spark, f"a long, w long, t {money.WHOLE}", [(a, w, Decimal(t)) for a, w, t in cases])
+    shares = rows.withColumn("share", money.rounded_share(rows.a, rows.w, rows.t, 100))
+    assert_rows(shares, [(*case, by_hand(*case)) for case in cases])
+    assert "try_multiply" not in plan(shares, "extended")
+
+
+def test_the_direct_rows_of_a_posting_stay_together_unless_they_are_too_many(spark, tmp_path, tiny_tasks):
+    for bills, together in ((2, True), (3, False)):
+        tables = two_shipments()
+        tables[freight.DIRECT_EXPENSES] += [direct("d3", "t1", "4", registrar_type=str(n)) for n in range(bills)]
+        rows = allocate(seeded_store(spark, tmp_path / str(bills), tables), [DIRECT]).mart_rows()
+        assert ("goods_id" not in plan(rows).partition("Exchange")[2].splitlines()[0]) == together
+        assert_rows(rows.select("amount"), zip([25, 75, 7, bills, 3 * bills]))
