@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from costlane.catalog.freight import FREIGHT, QUEUE
 from costlane.catalog.specs import Catalog, Source
 from costlane.operators.changes import without
-from costlane.operators.groups import latest, running_min, with_preceding
+from costlane.operators.groups import latest, most_rows_by, running_min, with_preceding
 from costlane.operators.packages import (
     CLEAN,
     LOAD_ORDER,
@@ -60,14 +60,14 @@ class NetChanges:
     Attributes:
         rows: by table name, the accepted rows that no later block replaces.
         scopes: by table name, each ``scope`` value whose stored rows go.
-        scope_count: how many of those there are in all tables.
+        scope_counts: by table name, how many of those there are at most.
         deletions: the tombstones that are applied, if any are.
     """
 
     spark: SparkSession
     rows: Mapping[str, DataFrame]
     scopes: Mapping[str, DataFrame]
-    scope_count: int
+    scope_counts: Mapping[str, int]
     deletions: Deletions | None
 
     def inserts(self, source: Source) -> DataFrame:
@@ -87,7 +87,7 @@ class NetChanges:
             return self._deleted_otherwise(source)
         own = self.scopes[source.table_name].where(f"table_name = '{source.table_name}'")
         scopes = own.selectExpr("scope as `values`").selectExpr(*typed_values(source)[: source.scope_width])
-        return [broadcast_if_few(scopes, self.scope_count), *self._deleted_otherwise(source)]
+        return [broadcast_if_few(scopes, self.scope_counts[source.table_name]), *self._deleted_otherwise(source)]
 
     def apply(self, source: Source, stored: DataFrame) -> DataFrame:
         """The table after the packages."""
@@ -130,7 +130,7 @@ def net_changes(
     else:
         rows = dict.fromkeys(found.filled_tables, _kept_together(winners, len(found.filled_tables)))
         scopes = dict.fromkeys(found.tables, last_mentions)
-    return NetChanges(spark, rows, scopes, found.rows, due)
+    return NetChanges(spark, rows, scopes, most_rows_by(last_mentions, found.rows, "table_name"), due)
 
 
 def applied_tombstones(staged: DataFrame, queue: DataFrame) -> DataFrame:

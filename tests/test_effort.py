@@ -9,13 +9,15 @@ from costlane.catalog import freight
 from costlane.catalog.mart import DIRECT, MART
 from costlane.functions import money
 from costlane.operators.allocation import allocate
+from costlane.operators.impact import ALLOCATION_INPUTS
+from costlane.operators.loading import changes_to
 from costlane.plans.recalculate import recalculate_all
 from costlane.plans.refresh import load_and_refresh
 from costlane.reports import costs
 from costlane.runtime import MOST_OPEN_FILES, MOST_ROWS_PER_TASK, OPEN_FILES_SETTING, partitioned_writer
-from tests.support.builders import block, body, direct, frame, package_log, seeded_store, two_shipments
+from tests.support.builders import block, body, direct, frame, package_log, row, scan, seeded_store, two_shipments
 from tests.support.compare import assert_rows
-from tests.support.effort import plan, writes_to
+from tests.support.effort import is_broadcast, plan, writes_to
 
 
 def test_a_refresh_does_not_shuffle_the_mart_rows_that_it_carries_over(spark, tmp_path):
@@ -76,3 +78,15 @@ def test_the_direct_rows_of_a_posting_stay_together_unless_they_are_too_many(spa
         rows = allocate(seeded_store(spark, tmp_path / str(bills), tables), [DIRECT]).mart_rows()
         assert ("goods_id" not in plan(rows).partition("Exchange")[2].splitlines()[0]) == together
         assert_rows(rows.select("amount"), zip([25, 75, 7, bills, 3 * bills]))
+
+
+def _many_goods_and_one_scan(spark):
+    goods = block(freight.GOODS, *(row(id=f"new {number}", amount="1") for number in range(9)))
+    log = package_log(spark, body(goods, block(freight.LOCATIONS, scan("t1", "a"))))
+    return changes_to(list(ALLOCATION_INPUTS), log)
+
+
+def test_many_changes_to_one_table_do_not_get_another_shuffled(spark, tiny_tasks):
+    changes = _many_goods_and_one_scan(spark)
+    assert list(map(is_broadcast, changes.removals(freight.LOCATIONS))) == [True]
+    assert list(map(is_broadcast, changes.removals(freight.GOODS))) == [False]
