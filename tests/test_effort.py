@@ -6,10 +6,11 @@ from fractions import Fraction
 from random import Random
 
 from costlane.catalog import freight
-from costlane.catalog.mart import DIRECT, MART
+from costlane.catalog.mart import DIRECT, MART, WAREHOUSE
 from costlane.functions import money
 from costlane.operators.allocation import allocate
-from costlane.operators.impact import ALLOCATION_INPUTS
+from costlane.operators.bases import STANDARD
+from costlane.operators.impact import ALLOCATION_INPUTS, Impact
 from costlane.operators.loading import changes_to
 from costlane.plans.recalculate import recalculate_all
 from costlane.plans.refresh import load_and_refresh
@@ -90,3 +91,10 @@ def test_many_changes_to_one_table_do_not_get_another_shuffled(spark, tiny_tasks
     changes = _many_goods_and_one_scan(spark)
     assert list(map(is_broadcast, changes.removals(freight.LOCATIONS))) == [True]
     assert list(map(is_broadcast, changes.removals(freight.GOODS))) == [False]
+
+
+def test_few_changed_ids_are_broadcast_however_many_rows_change_elsewhere(spark, tmp_path, tiny_tasks):
+    impact = Impact(_many_goods_and_one_scan(spark), seeded_store(spark, tmp_path, two_shipments()), STANDARD)
+    assert_rows(impact.stale_parts(), [("2025-01", WAREHOUSE.label, None)])
+    assert is_broadcast(impact._ids(freight.TRANSFERS, "registrar_id"))
+    assert not is_broadcast(impact._ids(freight.GOODS, "goods_id"))
