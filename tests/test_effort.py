@@ -16,7 +16,7 @@ from costlane.plans.recalculate import recalculate_all
 from costlane.plans.refresh import load_and_refresh
 from costlane.reports import costs
 from costlane.runtime import MOST_OPEN_FILES, MOST_ROWS_PER_TASK, OPEN_FILES_SETTING, partitioned_writer
-from tests.support.builders import block, body, direct, frame, package_log, row, scan, seeded_store, two_shipments
+from tests.support.builders import block, body, direct, frame, package_log, row, scan, seeded_store, two_shipments, uid
 from tests.support.compare import assert_rows
 from tests.support.effort import is_broadcast, plan, writes_to
 
@@ -98,3 +98,18 @@ def test_few_changed_ids_are_broadcast_however_many_rows_change_elsewhere(spark,
     assert_rows(impact.stale_parts(), [("2025-01", WAREHOUSE.label, None)])
     assert is_broadcast(impact._ids(freight.TRANSFERS, "registrar_id"))
     assert not is_broadcast(impact._ids(freight.GOODS, "goods_id"))
+
+
+def _is_shuffled_whole(rows):
+    return "Exchange" in plan(rows).partition("LeftAnti")[0]
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    store = seeded_store(spark, tmp_path, two_shipments())
+    scans = store.read(freight.LOCATIONS)
+    store.write(freight.LOCATIONS, scans)
+    reposted = scans.where(scans.goods_id == uid("a"))
+    with writes_to(freight.LOCATIONS.table_name) as written:
+        store.merge(freight.LOCATIONS, reposted, [reposted.select("registrar_id")])
+    assert_rows(store.read(freight.LOCATIONS).select("goods_id"), zip(map(uid, "ac")))
+    assert list(map(_is_shuffled_whole, written)) == [False]
