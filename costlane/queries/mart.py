@@ -82,7 +82,7 @@ def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how loading the packages would restate each department's monthly costs."""
     tables = TableFolder(spark, data_dir)
     old, new = run_together(spark, [partial(allocate, tables), partial(_allocate_after_load, tables, EXPENSE_KINDS)])
-    return costs.restatement(old.shares(), new.shares())
+    return costs.restatement(old.shares(), new.shares(), old.split.pair_count + new.split.pair_count)
 
 
 def stale_mart_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,11 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
         store.merge(freight.LOCATIONS, reposted, [reposted.select("registrar_id")])
     assert_rows(store.read(freight.LOCATIONS).select("goods_id"), zip(map(uid, "ac")))
     assert list(map(_is_shuffled_whole, written)) == [False]
+
+
+def test_a_restatement_groups_rows_only_in_tasks_of_bounded_size(spark):
+    old = _mart(spark, ("a", "x", "rent", 1, 1), ("a", "x", "rent", 1, 2), ("b", "x", "rent", 1, 4))
+    new = _mart(spark, ("a", "x", "rent", 1, 3), ("b", "x", "rent", 1, 5), ("c", "x", "rent", 1, 8))
+    assert_rows(costs.restatement(old, new), [("2025-01", "kind", "x", 1, 0, 1, 7, 16, 9)])
+    _, found, before = plan(costs.restatement(old, new, 500 * MOST_ROWS_PER_TASK)).partition(", 500), REPARTITION")
+    assert found and "Aggregate" not in before
