@@ -106,9 +106,10 @@ class Store:
         def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
             return without(stored.selectExpr(*table.quoted_columns), removals).union(new)
 
-        if not self.has_written(table):
-            self._append(table, merged(self._seed.read(table), added) if self._is_seeded(table) else added)
-        elif not removals:
+        is_written = self.has_written(table)
+        if not is_written and self._is_seeded(table):
+            self._append(table, merged(self._seed.read(table), added), clustered=True)
+        elif not is_written or not removals:
             self._append(table, added)
         elif not table.partitions:
             self._overwrite(table, merged(self._scan(table), added), [Table.WHOLE])
@@ -160,9 +161,9 @@ class Store:
             if not self.has_written(table):
                 self._append(table, rows)
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
+    def _append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         rows = _laid_out(table, rows)
-        in_files = rows.hint("rebalance", *table.partitions) if table.partitions else rows
+        in_files = rows.hint("rebalance", *table.partitions) if table.partitions and not clustered else rows
         _appending(in_files, *table.layout).parquet(self.folder.path_of(table.name))
 
     def _overwrite(

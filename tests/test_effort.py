@@ -121,3 +121,12 @@ def test_a_restatement_groups_rows_only_in_tasks_of_bounded_size(spark):
     assert_rows(costs.restatement(old, new), [("2025-01", "kind", "x", 1, 0, 1, 7, 16, 9)])
     _, found, before = plan(costs.restatement(old, new, 500 * MOST_ROWS_PER_TASK)).partition(", 500), REPARTITION")
     assert found and "Aggregate" not in before
+
+
+def test_the_first_change_to_a_table_does_not_shuffle_its_seed(spark, tmp_path):
+    store = seeded_store(spark, tmp_path, two_shipments())
+    with writes_to(freight.LOCATIONS.table_name) as written:
+        store.merge(freight.LOCATIONS, None, [frame(spark, "goods_id string", [[uid("b")]])])
+    scans = store.read(freight.LOCATIONS).select("goods_id", "month")
+    assert_rows(scans, [(uid("a"), "2025-01"), (uid("c"), "2025-02")])
+    assert list(map(_is_shuffled_whole, written)) == [False]
