@@ -16,7 +16,7 @@ from costlane.operators.loading import NetChanges, judge_for_load, net_changes
 from costlane.operators.packages import CLEAN, with_answer
 from costlane.plans.load import BY_ID, PACKAGE_QUARANTINE, PACKAGE_STATUS
 from costlane.reports.contents import scope_summary
-from costlane.runtime import broadcast_if_few, materialize, measured, run_together, spool
+from costlane.runtime import broadcast_if_few, lookup_table, materialize, measured, run_together, spool
 from costlane.sources.store import Store
 
 _OWNER = ["table_name", "scope_id"]
@@ -30,8 +30,7 @@ def recover_refused(store: Store, log: DataFrame, catalog: Catalog, *, atomic: b
     with its rows and money before and after.
     """
     statuses = store.read(PACKAGE_STATUS)
-    judged = spool(judge_for_load(log, catalog, atomic=atomic))
-    judged = spool(with_answer(judged.join(statuses, "package_id", "left_semi")))
+    judged = with_answer(spool(judge_for_load(_loaded(log, statuses), catalog, atomic=atomic)))
     changes = net_changes(judged, catalog, queue=BY_ID.opening_queue(store, loaded=0))
     owners, found = measured(_differing_owners(store, changes, catalog), tables=F.collect_set("table_name"))
     owners, sources = broadcast_if_few(owners, found.rows), [catalog[name] for name in found.tables]
@@ -39,7 +38,8 @@ def recover_refused(store: Store, log: DataFrame, catalog: Catalog, *, atomic: b
 
     def repair(source: Source) -> None:
         own = [owners.where(F.col("table_name") == source.table_name).selectExpr(f"scope_id as `{source.owner}`")]
-        store.merge(source, materialize(matching(changes.apply(source, store.read(source)), own)), own)
+        repaired = changes.apply(source, matching(store.read(source), own))
+        store.merge(source, materialize(matching(repaired, own)), own)
 
     run_together(store.spark, [partial(repair, source) for source in sources])
     rejudged, found = measured(judged.drop("accepted").join(statuses, ["package_id", "detail"], "left_anti"))
@@ -53,6 +53,12 @@ def recover_refused(store: Store, log: DataFrame, catalog: Catalog, *, atomic: b
     return both.fillna(0, counts).select(*_OWNER, *counts, "old_amount", "new_amount", "created_at")
 
 
+def _loaded(log: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The packages that have a status. Few lack one, so leaving those out moves no bodies."""
+    pending = lookup_table(log.select("package_id").join(statuses, "package_id", "left_anti"))
+    return log.where("package_id is not null").join(pending, "package_id", "left_anti")
+
+
 def _differing_owners(store: Store, changes: NetChanges, catalog: Catalog) -> DataFrame:
     """The objects for which the changes would put in other rows than they take out."""
 

@@ -7,15 +7,19 @@ from random import Random
 
 from costlane.catalog import freight
 from costlane.catalog.mart import DIRECT, MART, WAREHOUSE
+from costlane.catalog.specs import Catalog
 from costlane.functions import money
 from costlane.operators.allocation import allocate
 from costlane.operators.bases import STANDARD
 from costlane.operators.impact import ALLOCATION_INPUTS, Impact
 from costlane.operators.loading import changes_to
+from costlane.plans.load import load_packages
 from costlane.plans.recalculate import recalculate_all
+from costlane.plans.recover import recover_refused
 from costlane.plans.refresh import load_and_refresh
 from costlane.reports import costs
 from costlane.runtime import MOST_OPEN_FILES, MOST_ROWS_PER_TASK, OPEN_FILES_SETTING, partitioned_writer
+from costlane.sources.store import Store
 from tests.support.builders import block, body, direct, frame, package_log, row, scan, seeded_store, two_shipments, uid
 from tests.support.compare import assert_rows
 from tests.support.effort import is_broadcast, plan, writes_to
@@ -130,3 +134,13 @@ def test_the_first_change_to_a_table_does_not_shuffle_its_seed(spark, tmp_path):
     scans = store.read(freight.LOCATIONS).select("goods_id", "month")
     assert_rows(scans, [(uid("a"), "2025-01"), (uid("c"), "2025-02")])
     assert list(map(_is_shuffled_whole, written)) == [False]
+
+
+def test_a_recovery_keeps_the_judged_log_once_and_only_its_loaded_packages(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    log = package_log(spark, *(body(block(freight.COUNTRIES, row(id=label))) for label in ("loaded", "pending")))
+    load_packages(store, log.where("package_id = 1"), Catalog((freight.DEPARTMENTS, freight.QUEUE)))
+    with writes_to("spool") as written:
+        changed = recover_refused(store, log, Catalog((freight.COUNTRIES, freight.QUEUE)))
+    assert_rows(changed.select("scope_id", "old_rows", "new_rows"), [(uid("loaded"), 0, 1)])
+    assert [rows.count() for rows in written if "accepted" in rows.columns] == [1]
