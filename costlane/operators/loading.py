@@ -28,13 +28,24 @@ from costlane.operators.packages import (
     CLEAN,
     LOAD_ORDER,
     accepted_rows,
+    accepted_scopes,
     judge_for,
     judge_packages,
     typed_rows,
     typed_values,
 )
 from costlane.operators.tombstones import Deletions, deletions
-from costlane.runtime import broadcast_if_few, materialize, measured, run_together, spool, spool_by, task_count
+from costlane.runtime import (
+    broadcast_if_few,
+    materialize,
+    measured,
+    run_together,
+    spool,
+    spool_by,
+    spread_by,
+    task_count,
+    task_rows,
+)
 from costlane.sources.tables import Tables, no_rows
 
 _AFTER_ALL_BLOCKS = 2**31 - 1
@@ -59,6 +70,7 @@ class NetChanges:
 
     Attributes:
         rows: by table name, the accepted rows that no later block replaces.
+        row_count: about how many of those there are in all tables.
         scopes: by table name, each ``scope`` value whose stored rows go.
         scope_counts: by table name, how many of those there are at most.
         deletions: the tombstones that are applied, if any are.
@@ -66,6 +78,7 @@ class NetChanges:
 
     spark: SparkSession
     rows: Mapping[str, DataFrame]
+    row_count: int
     scopes: Mapping[str, DataFrame]
     scope_counts: Mapping[str, int]
     deletions: Deletions | None
@@ -108,21 +121,27 @@ def net_changes(
     """
     sent = accepted_rows(staged, sources)
     scope = ["scope", "table_name"]
-    mentions = sent.select(*scope, *LOAD_ORDER)
+    mentions = accepted_scopes(staged, sources)
     due = None if queue is None else deletions(applied_tombstones(staged, queue), catalog)
     if due:
-        as_blocks = ["applied_after as package_id", f"{_AFTER_ALL_BLOCKS} as block_pos"]
+        as_blocks = ["applied_after as package_id", f"{_AFTER_ALL_BLOCKS} as block_pos", "0D as rows_per_scope"]
         mentions = mentions.unionByName(due.scopes(sources or catalog.sources).selectExpr(*scope, *as_blocks))
 
     last_mentions, found = measured(
         latest(mentions, scope, LOAD_ORDER),
+        row_count=F.expr("bigint(zeroifnull(round(sum(rows_per_scope))))"),
         tables=F.collect_set("table_name"),
         filled_tables=F.expr(f"collect_set(if(block_pos < {_AFTER_ALL_BLOCKS}, table_name, null))"),
     )
     # The join back is on scope and block, so a value that is sent over and over makes no hot key.
-    winners = sent.join(broadcast_if_few(last_mentions, found.rows), last_mentions.columns, "left_semi").drop("scope")
+    spark, block = staged.sparkSession, [*scope, *LOAD_ORDER]
+    last_mentions = last_mentions.select(*block)
+    if found.rows <= task_rows(spark):
+        last_blocks = F.broadcast(last_mentions)
+    else:
+        sent, last_blocks = (spread_by(side, block, found.rows + found.row_count) for side in (sent, last_mentions))
+    winners = sent.join(last_blocks, block, "left_semi").drop("scope")
 
-    spark = staged.sparkSession
     # Each table reads only its own part, but a folder per table pays off only for many rows.
     if task_count(spark, found.rows) > 1:
         parts = [(winners, found.filled_tables), (last_mentions, found.tables)]
@@ -130,7 +149,7 @@ def net_changes(
     else:
         rows = dict.fromkeys(found.filled_tables, _kept_together(winners, len(found.filled_tables)))
         scopes = dict.fromkeys(found.tables, last_mentions)
-    return NetChanges(spark, rows, scopes, most_rows_by(last_mentions, found.rows, "table_name"), due)
+    return NetChanges(spark, rows, found.row_count, scopes, most_rows_by(last_mentions, found.rows, "table_name"), due)
 
 
 def applied_tombstones(staged: DataFrame, queue: DataFrame) -> DataFrame:

@@ -209,14 +209,25 @@ def accepted_rows(judged: DataFrame, sources: Sequence[Source] | None = None) ->
 
     ``values`` holds the normalised values in declared order, and ``scope`` the leading ones.
     """
-    blocks = accepted_blocks(judged)
-    if sources is not None:
-        blocks = blocks.where(F.col("table_name").isin(*(source.table_name for source in sources)))
-    rows = blocks.withColumn("values", F.explode("rows"))
+    rows = _blocks_of(judged, sources).withColumn("values", F.explode("rows"))
     scope = F.slice("values", 1, F.col("scope_width")).alias("scope")
     return rows.select(*LOAD_ORDER, "received_at", scope, "values", "table_name")
 
 
+def accepted_scopes(judged: DataFrame, sources: Sequence[Source] | None = None) -> DataFrame:
+    """One row per accepted block and ``scope`` value that it names, with the block's ``rows_per_scope``."""
+    # Repeats are dropped from JSON texts, because Spark would compare arrays with each other pair by pair.
+    scopes = F.array_distinct(F.transform("rows", lambda row: F.to_json(F.slice(row, 1, F.col("scope_width")))))
+    return (
+        _blocks_of(judged, sources)
+        .withColumn("scopes", scopes)
+        .withColumn("rows_per_scope", F.try_divide(F.size("rows"), F.size("scopes")))
+        .select(*LOAD_ORDER, "table_name", "rows_per_scope", F.explode_outer("scopes").alias("scope"))
+        .where("scope is not null")
+        .withColumn("scope", F.from_json("scope", "array<string>"))
+    )
+
+
 def typed_values(source: Source) -> list[str]:
     """SQL that turns an array named ``values`` into the source's columns.
 
@@ -264,6 +275,13 @@ def sent_rows(blocks: DataFrame) -> DataFrame:
     return exploded.where(F.col("row_pos").isNotNull()).drop("rows")
 
 
+def _blocks_of(judged: DataFrame, sources: Sequence[Source] | None) -> DataFrame:
+    blocks = accepted_blocks(judged)
+    if sources is None:
+        return blocks
+    return blocks.where(F.col("table_name").isin(*(source.table_name for source in sources)))
+
+
 def _numbered(array: Column | str, name: str) -> Column:
     # The plain generator makes the optimizer test the array's size first, and so parse each body twice.
     return F.posexplode_outer(array).alias(f"{name}_pos", name)

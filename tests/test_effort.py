@@ -12,13 +12,14 @@ from costlane.functions import money
 from costlane.operators.allocation import allocate
 from costlane.operators.bases import STANDARD
 from costlane.operators.impact import ALLOCATION_INPUTS, Impact
-from costlane.operators.loading import changes_to
+from costlane.operators.loading import changes_to, net_changes
+from costlane.operators.packages import accepted_scopes, judge_packages
 from costlane.plans.load import load_packages
 from costlane.plans.recalculate import recalculate_all
 from costlane.plans.recover import recover_refused
 from costlane.plans.refresh import load_and_refresh
 from costlane.reports import costs
-from costlane.runtime import MOST_OPEN_FILES, MOST_ROWS_PER_TASK, OPEN_FILES_SETTING, partitioned_writer
+from costlane.runtime import MOST_OPEN_FILES, MOST_ROWS_PER_TASK, OPEN_FILES_SETTING, partitioned_writer, spool
 from costlane.sources.store import Store
 from tests.support.builders import block, body, direct, frame, package_log, row, scan, seeded_store, two_shipments, uid
 from tests.support.compare import assert_rows
@@ -144,3 +145,13 @@ def test_a_recovery_keeps_the_judged_log_once_and_only_its_loaded_packages(spark
         changed = recover_refused(store, log, Catalog((freight.COUNTRIES, freight.QUEUE)))
     assert_rows(changed.select("scope_id", "old_rows", "new_rows"), [(uid("loaded"), 0, 1)])
     assert [rows.count() for rows in written if "accepted" in rows.columns] == [1]
+
+
+def test_the_last_block_is_found_from_one_row_per_block_and_scope(spark, tiny_tasks):
+    first = block(freight.LOCATIONS, *(scan(f"t{number}", good) for number in range(6) for good in "abc"))
+    log = package_log(spark, body(first, block(freight.LOCATIONS)), body(block(freight.LOCATIONS, scan("t0", "d"))))
+    judged = spool(judge_packages(log, freight.FREIGHT))
+    assert_rows(accepted_scopes(judged).select("package_id", "rows_per_scope"), [(1, 3)] * 6 + [(2, 1)])
+    changes = net_changes(judged, freight.FREIGHT)
+    assert_rows(changes.inserts(freight.LOCATIONS).select("goods_id"), zip(map(uid, "abc" * 5 + "d")))
+    assert changes.row_count == 16
