@@ -16,7 +16,7 @@ from costlane.operators.loading import NetChanges, judge_for_load, net_changes
 from costlane.operators.packages import CLEAN, with_answer
 from costlane.plans.load import BY_ID, PACKAGE_QUARANTINE, PACKAGE_STATUS
 from costlane.reports.contents import scope_summary
-from costlane.runtime import broadcast_if_few, lookup_table, materialize, measured, run_together, spool
+from costlane.runtime import broadcast_if_few, lookup_table, materialize, measured, run_together, spool, spread_by
 from costlane.sources.store import Store
 
 _OWNER = ["table_name", "scope_id"]
@@ -73,7 +73,9 @@ def _differing_owners(store: Store, changes: NetChanges, catalog: Catalog) -> Da
     for source in catalog:
         versions.append(described(source, matching(store.read(source), changes.removals(source)), -1))
         versions.append(described(source, changes.inserts(source), 1))
-    net = union_all(versions).groupBy(*_OWNER, "contents").agg(F.sum("sign").alias("surplus"))
+    compared = [*_OWNER, "contents"]
+    spread = spread_by(union_all(versions), compared, changes.version_count)
+    net = spread.groupBy(*compared).agg(F.sum("sign").alias("surplus"))
     return net.where("surplus != 0").select(*_OWNER).distinct()
 
 

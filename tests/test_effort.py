@@ -155,3 +155,12 @@ def test_the_last_block_is_found_from_one_row_per_block_and_scope(spark, tiny_ta
     changes = net_changes(judged, freight.FREIGHT)
     assert_rows(changes.inserts(freight.LOCATIONS).select("goods_id"), zip(map(uid, "abc" * 5 + "d")))
     assert changes.row_count == 16
+
+
+def test_old_and_new_rows_are_compared_only_after_they_are_spread_out(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr("costlane.operators.impact.materialize", lambda rows: plans.append(plan(rows)) or spool(rows))
+    impact = Impact(_many_goods_and_one_scan(spark), seeded_store(spark, tmp_path, two_shipments()), STANDARD)
+    assert_rows(impact.stale_parts(), [("2025-01", WAREHOUSE.label, None)])
+    _, found, before = plans[0].partition("REPARTITION_BY_NUM")
+    assert found and "Aggregate" not in before
