@@ -41,8 +41,8 @@ def score_allocations(mart: DataFrame, tables: Tables, threshold: float = 3.5) -
     """
     key = ["type_expense", "month", "department_id", "goods_id"]
     costs = mart.withColumn("month", month_label("date")).groupBy(*key).agg(total("amount").alias("cost"))
-    costs = costs.withColumn("department_month", F.struct("department_id", "month"))
     described = spool(costs.join(_goods_profiles(tables), "goods_id"))
+    described = described.withColumn("department_month", F.struct("department_id", "month"))
 
     def score(kind: ExpenseKind) -> DataFrame:
         rows = described.where(F.col("type_expense") == kind.label)

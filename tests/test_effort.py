@@ -9,6 +9,7 @@ from costlane.catalog import freight
 from costlane.catalog.mart import DIRECT, MART, WAREHOUSE
 from costlane.catalog.specs import Catalog
 from costlane.functions import money
+from costlane.models.anomalies import score_allocations
 from costlane.operators.allocation import allocate
 from costlane.operators.bases import STANDARD
 from costlane.operators.impact import ALLOCATION_INPUTS, Impact
@@ -164,3 +165,11 @@ def test_old_and_new_rows_are_compared_only_after_they_are_spread_out(spark, tmp
     assert_rows(impact.stale_parts(), [("2025-01", WAREHOUSE.label, None)])
     _, found, before = plans[0].partition("REPARTITION_BY_NUM")
     assert found and "Aggregate" not in before
+
+
+def test_costs_are_described_without_a_second_copy_of_department_and_month(spark, tmp_path):
+    store = seeded_store(spark, tmp_path, two_shipments())
+    mart = _mart(spark, (uid("a"), "x", "rent", 1, 5)).replace("kind", DIRECT.label)
+    with writes_to("spool") as written:
+        assert_rows(score_allocations(mart, store).select("cost", "is_anomaly"), [(5, False)])
+    assert ["department_month" in rows.columns for rows in written] == [False]
