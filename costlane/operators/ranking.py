@@ -124,10 +124,8 @@ class StripedPools:
 
 
 def _pair(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> DataFrame:
-    amount, weight_total = F.col("_amount"), F.col("_weight_total")
-    rated = charges.withColumn("_rate", money.share_rate(amount, weight_total, rule.step))
-    share = money.rounded_share(amount, F.col("_weight"), weight_total, rule.step, F.col("_rate"))
-    return rated.join(basis, list(rule.pool)).withColumn("_share", share).drop("_rate")
+    share = money.rounded_share(F.col("_amount"), F.col("_weight"), F.col("_weight_total"), rule.step, F.col("_rate"))
+    return charges.join(basis, list(rule.pool)).withColumn("_share", share).drop("_rate")
 
 
 def _tie_order(rule: SplitRule) -> list[Column]:

@@ -161,7 +161,9 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
         _with_group_totals(weighed, charge_count, rule), large_charges=F.count_if(splittable & F.col("_large"))
     )
 
-    in_small_pools, in_large_pools = (weighed.where(splittable).where(side) for side in ("not _large", "_large"))
+    rate = money.share_rate(F.col("_amount"), F.col("_weight_total"), rule.step)
+    rated = weighed.where(splittable).withColumn("_rate", rate)
+    in_small_pools, in_large_pools = (rated.where(side) for side in ("not _large", "_large"))
     large = broadcast_if_few(pools.where("_large").select(*rule.pool), sizes.large_pools)
     small_basis = basis.join(large, list(rule.pool), "left_anti") if sizes.large_pools else basis
     parts = [WholePools(in_small_pools, small_basis, rule, sizes.small_pairs)]

@@ -79,12 +79,13 @@ def test_large_shares_are_exact_without_an_overflow_being_raised_and_caught(spar
 
 
 def test_the_direct_rows_of_a_posting_stay_together_unless_they_are_too_many(spark, tmp_path, tiny_tasks):
-    for bills, together in ((2, True), (3, False)):
+    # The bills of one posting share a total weight, and what their shares fall short by is spread equally.
+    for bills, together, shares in ((2, True, "3 5"), (3, False, "4.98 7.02")):
         tables = two_shipments()
         tables[freight.DIRECT_EXPENSES] += [direct("d3", "t1", "4", registrar_type=str(n)) for n in range(bills)]
         rows = allocate(seeded_store(spark, tmp_path / str(bills), tables), [DIRECT]).mart_rows()
         assert ("goods_id" not in plan(rows).partition("Exchange")[2].splitlines()[0]) == together
-        assert_rows(rows.select("amount"), zip([25, 75, 7, bills, 3 * bills]))
+        assert_rows(rows.select("amount"), zip([25, 75, 7, *map(Decimal, shares.split())]))
 
 
 def _many_goods_and_one_scan(spark):
