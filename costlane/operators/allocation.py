@@ -119,8 +119,8 @@ class Allocation:
         # A warehouse expense is shared within its own department, so none of its shares lacks one.
         if kinds := [kind.code for kind in self.slices if kind != WAREHOUSE]:
             rejected = rejected.unionByName(
-                self.split.settled.where(F.col("kind").isin(kinds))
-                .where("incomplete and department_id is null")
+                self.split.incomplete.where(F.col("kind").isin(kinds))
+                .where("department_id is null")
                 .selectExpr(*EXPENSE_KEY, "goods_id", "allocated as amount", "'no_department' as reason")
             )
         return rejected.select(*MART_REJECTS.columns)

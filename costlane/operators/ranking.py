@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from costlane.functions import money
 from costlane.operators.groups import running_sum, striped, totals, with_preceding
-from costlane.runtime import broadcast_if_few, materialize, task_count
+from costlane.runtime import broadcast_if_few, computed_once, materialize, task_count
 
 if TYPE_CHECKING:
     from costlane.operators.split import SplitRule
@@ -44,8 +44,7 @@ class WholePools:
 
     def ranked(self, exactly: bool) -> DataFrame:
         """The pairs with their true rank, which costs nothing extra here."""
-        # _incomplete is constant in a group. As a window key, it lets a filter on it reach the charges.
-        keys = [*self._rule.pool, "_group", "_incomplete"]
+        keys = [*self._rule.pool, "_group"]
         order = [F.desc("_share"), *_tie_order(self._rule)]
         whole_group = (
             Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -68,11 +67,12 @@ class StripedPools:
 
     def ranked(self, exactly: bool) -> DataFrame:
         """The pairs with their true rank, or else with a rank that earns them the same correction."""
-        ranked = self._rank_all_cells() if exactly else self._rank_deciding_cells()
+        ranked = self._rank_all_cells() if exactly else self._ranked_in_deciding_cells
         return ranked.select(*self.pairs.drop("_stripe").columns, "_shares", "_ahead")
 
-    @cached_property
+    @computed_once
     def _stripes(self) -> DataFrame:
+        """A second cut would have other bounds, which the counts of the first do not fit."""
         order = [*self._rule.pool, *(F.asc_nulls_last(name) for name in self._rule.recipient)]
         # The rows of one recipient may lie in several stripes, unless they have an order of their own.
         order += [] if self._rule.more_ties else ["_member"]
@@ -94,7 +94,8 @@ class StripedPools:
         ahead = F.col("_cell_ahead") + _copies_ahead(_CELL, _tie_order(self._rule))
         return self.pairs.join(self._cells().drop("_target", "_pairs"), _CELL).withColumn("_ahead", ahead)
 
-    def _rank_deciding_cells(self) -> DataFrame:
+    @computed_once
+    def _ranked_in_deciding_cells(self) -> DataFrame:
         """Rank the first cell and the *cutoff* cell, where the leftover steps run out.
 
         All other pairs pass through without a shuffle, with a stand-in rank on their side of the cutoff.

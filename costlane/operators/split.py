@@ -67,12 +67,18 @@ class Split:
     """Charges that have been weighed against their pools; see :func:`weigh`. They make at most ``pair_count`` pairs."""
 
     def __init__(
-        self, rule: SplitRule, charges: DataFrame, pools: Sequence[WholePools | StripedPools], pair_count: int
+        self,
+        rule: SplitRule,
+        charges: DataFrame,
+        pools: Sequence[WholePools | StripedPools],
+        incomplete_pools: Sequence[WholePools | StripedPools],
+        pair_count: int,
     ):
         self.rule = rule
         self.pair_count = pair_count
         self._charges = charges
         self._pools = pools
+        self._incomplete_pools = incomplete_pools
 
     @property
     def has_large_pools(self) -> bool:
@@ -119,6 +125,12 @@ class Split:
         """
         return self._settle([pools.ranked(exactly=False) for pools in self._pools]).drop("share_rank")
 
+    @cached_property
+    def incomplete(self) -> DataFrame:
+        """The rows of :attr:`settled` whose charge is ``incomplete``, found without shuffling the other pools."""
+        parts = [pools.ranked(exactly=False) for pools in self._incomplete_pools]
+        return self._settle(parts).where("incomplete").drop("share_rank")
+
     @cached_property
     def ranked(self) -> DataFrame:
         """As :attr:`settled`, plus ``share_rank``, for which all pairs of large pools are shuffled."""
@@ -154,6 +166,8 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
         small_pairs=F.expr("zeroifnull(sum(if(_large, 0, _size)))"),
         large_pairs=F.expr("sum(if(_large, _size, 0))"),
         large_pools=F.count_if("_large"),
+        incomplete_pairs=F.expr("zeroifnull(sum(if(_incomplete and not _large, _size, 0)))"),
+        incomplete_pools=F.count_if("_incomplete"),
     )
     weighed = charges.join(broadcast_if_few(pools.drop("_size"), sizes.rows), list(rule.pool), "left")
     splittable = F.col("_amount").isNotNull() & (F.col("_weight_total") != 0) & ~F.col("_oversized")
@@ -166,11 +180,16 @@ def weigh(charges: DataFrame, basis: DataFrame, rule: SplitRule) -> Split:
     in_small_pools, in_large_pools = (rated.where(side) for side in ("not _large", "_large"))
     large = broadcast_if_few(pools.where("_large").select(*rule.pool), sizes.large_pools)
     small_basis = basis.join(large, list(rule.pool), "left_anti") if sizes.large_pools else basis
-    parts = [WholePools(in_small_pools, small_basis, rule, sizes.small_pairs)]
+    whole = WholePools(in_small_pools, small_basis, rule, sizes.small_pairs)
+    incomplete = broadcast_if_few(pools.where("_incomplete").select(*rule.pool), sizes.incomplete_pools)
+    incomplete_basis = small_basis.join(incomplete, list(rule.pool), "left_semi")
+    whole_incomplete = WholePools(in_small_pools.where("_incomplete"), incomplete_basis, rule, sizes.incomplete_pairs)
+    striped = []
     if found.large_charges:
         large_basis = basis.join(large, list(rule.pool), "left_semi")
-        parts.append(StripedPools(in_large_pools, found.large_charges, large_basis, rule, sizes.large_pairs))
-    return Split(rule, weighed, parts, int(sizes.small_pairs + (sizes.large_pairs or 0)))
+        striped.append(StripedPools(in_large_pools, found.large_charges, large_basis, rule, sizes.large_pairs))
+    pair_count = int(sizes.small_pairs + (sizes.large_pairs or 0))
+    return Split(rule, weighed, [whole, *striped], [whole_incomplete, *striped], pair_count)
 
 
 def _prepare_charges(charges: DataFrame, rule: SplitRule) -> tuple[DataFrame, int, DataFrame | None]:

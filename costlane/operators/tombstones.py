@@ -8,7 +8,7 @@ One whose name is not declared deletes nothing and stays in the queue.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from costlane.catalog.freight import QUEUE
 from costlane.catalog.specs import Cascade, Catalog, Source
 from costlane.functions.values import constant
 from costlane.operators.graphs import reachable
-from costlane.operators.groups import union_all
+from costlane.operators.groups import most_rows_by, union_all
 from costlane.runtime import broadcast_if_few, measured
 from costlane.sources.tables import Tables
 
@@ -29,12 +29,16 @@ def is_declared(catalog: Catalog) -> Column:
 
 @dataclass(frozen=True)
 class Deletions:
-    """Tombstones that are due, their number and the names that occur among them; see :func:`deletions`."""
+    """Tombstones that are due, their number and the names that occur among them; see :func:`deletions`.
+
+    ``name_counts`` says how many of them have each name at most.
+    """
 
     catalog: Catalog
     tombstones: DataFrame
     count: int
     names: frozenset[str]
+    name_counts: Mapping[str, int]
 
     def keys(self, source: Source, *carried: str, except_scope: bool = False) -> list[DataFrame]:
         """For each column through which the table loses rows, the values that go, under its name.
@@ -42,16 +46,20 @@ class Deletions:
         The queue also loses these tombstones themselves. ``carried`` names further columns to keep, and
         ``except_scope`` leaves out what :meth:`scopes` covers.
         """
+
+        def ids(column: str, names: set[str]) -> DataFrame:
+            named = self.tombstones.where(F.col("name_metadata").isin(*sorted(names)))
+            count = min(self.count, sum(self.name_counts[name] for name in names))
+            return broadcast_if_few(named.selectExpr(f"object_id as `{column}`", *carried), count)
+
         keys = [
-            self.tombstones.where(F.col("name_metadata").isin(*sorted(names))).selectExpr(
-                f"object_id as `{column}`", *carried
-            )
+            ids(column, names)
             for column, names in self.catalog.deleted_by(source).items()
             if names & self.names and not (except_scope and [column] == source.scope)
         ]
         if source == QUEUE and self.names and not except_scope:
-            keys.append(self.tombstones.select(*QUEUE.key, *carried))
-        return [broadcast_if_few(values, self.count) for values in keys]
+            keys.append(broadcast_if_few(self.tombstones.select(*QUEUE.key, *carried), self.count))
+        return keys
 
     def scopes(self, sources: Sequence[Source]) -> DataFrame:
         """Each tombstone once for every ``table_name`` in which it deletes a whole ``scope`` value."""
@@ -70,7 +78,7 @@ class Deletions:
 def deletions(tombstones: DataFrame, catalog: Catalog) -> Deletions:
     """Keep the tombstones with a declared name, and find out which tables they concern."""
     due, found = measured(tombstones.where(is_declared(catalog)), names=F.collect_set("name_metadata"))
-    return Deletions(catalog, due, found.rows, frozenset(found.names))
+    return Deletions(catalog, due, found.rows, frozenset(found.names), most_rows_by(due, found.rows, "name_metadata"))
 
 
 def spread_tombstones(

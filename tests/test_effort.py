@@ -12,9 +12,11 @@ from costlane.functions import money
 from costlane.models.anomalies import score_allocations
 from costlane.operators.allocation import allocate
 from costlane.operators.bases import STANDARD
+from costlane.operators.groups import striped
 from costlane.operators.impact import ALLOCATION_INPUTS, Impact
 from costlane.operators.loading import changes_to, net_changes
 from costlane.operators.packages import accepted_scopes, judge_packages
+from costlane.operators.tombstones import deletions
 from costlane.plans.load import load_packages
 from costlane.plans.recalculate import recalculate_all
 from costlane.plans.recover import recover_refused
@@ -174,3 +176,33 @@ def test_costs_are_described_without_a_second_copy_of_department_and_month(spark
     with writes_to("spool") as written:
         assert_rows(score_allocations(mart, store).select("cost", "is_anomaly"), [(5, False)])
     assert ["department_month" in rows.columns for rows in written] == [False]
+
+
+def test_kinds_that_are_stored_together_share_one_cut_of_the_large_pools(spark, tmp_path, tiny_tasks, monkeypatch):
+    cuts, tables = [], two_shipments()
+    monkeypatch.setattr("costlane.operators.ranking.striped", lambda *given: cuts.append(given) or striped(*given))
+    tables[freight.GOODS] += [row(id=good, amount="1") for good in "defg"]
+    tables[freight.TRANSFER_LINKS] += [row(transfer_id="t1", goods_id=good) for good in "defg"]
+    store = seeded_store(spark, tmp_path, tables)
+    recalculate_all(store)
+    assert_rows(store.read(MART).groupBy("kind").sum("amount"), [("direct", 107), ("warehouse", 48), ("general", 29)])
+    assert len(cuts) == 1
+
+
+def test_rejected_shares_are_sought_only_in_pools_that_lack_a_department(spark, tmp_path):
+    tables = two_shipments()
+    tables[freight.WAREHOUSES].append(row(id="shed", country_id="origin"))
+    tables[freight.TRANSFERS][1] |= row(out_warehouse_id="shed")
+    rejects = allocate(seeded_store(spark, tmp_path, tables)).rejects()
+    _, shuffled, before = plan(rejects).rpartition("REPARTITION_BY_NUM")
+    assert_rows(rejects.select("goods_id", "amount", "reason"), [(uid("c"), cost, "no_department") for cost in (7, 9)])
+    assert shuffled and "LeftSemi" in before
+
+
+def test_many_tombstones_of_one_source_do_not_get_another_table_shuffled(spark, tiny_tasks):
+    queued = [(uid(f"good {number}"), freight.GOODS.source_name) for number in range(9)]
+    queued.append((uid("t1"), freight.TRANSFERS.source_name))
+    due = deletions(frame(spark, "object_id string, name_metadata string", queued), freight.FREIGHT)
+    assert_rows(due.keys(freight.LOCATIONS)[0], [(uid("t1"),)])
+    assert list(map(is_broadcast, due.keys(freight.LOCATIONS))) == [True]
+    assert list(map(is_broadcast, due.keys(freight.GOODS))) == [False]
