@@ -80,6 +80,16 @@ def test_a_passage_in_most_documents_is_spread_over_bins(spark):
     assert_adds(lambda docs: remove_repeated_bytes(docs, 40, bin_bytes=100), documents(spark, rows), ADDED, expected)
 
 
+def test_copies_are_found_wherever_they_lie_in_a_batch(spark):
+    # Made up for the test: two lines differ in their first byte only, and have the passage's two least hashes.
+    rng = random.Random(405)
+    line, rest, filler = ("".join(rng.choices("abcdefgh", k=size)) for size in (133, 132, 2**16 - 400))
+    passage = f"|{line}\n{line}{rest}"
+    rows = list(enumerate([passage, filler, passage]))
+    one_batch = documents(spark, rows).repartition(1).sortWithinPartitions("doc_id")
+    assert_adds(remove_repeated_bytes, one_batch, ADDED, list(by_brute_force(rows, 400)))
+
+
 def test_an_empty_table(spark):
     assert_stays_empty(remove_repeated_bytes(documents(spark, [])))
 
