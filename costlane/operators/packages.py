@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from costlane.catalog.specs import SPARK_TYPES, Catalog, Kind, Source
 from costlane.functions import values
-from costlane.functions.unusual_json import INEXACT_NUMBER, parse_unusual_blocks
+from costlane.functions.unusual_json import INEXACT_NUMBER, is_shallow, parse_unusual_blocks
 from costlane.functions.values import constant, let
 
 # The keys of a block.
@@ -67,8 +67,9 @@ def with_blocks(packages: DataFrame) -> DataFrame:
 def _parsers(_context: SparkContext) -> tuple[Column, Column]:
     """Spark's parser, and a second one that is handed only the bodies that the first leaves."""
     body = F.col("body")
+    is_usual = ~body.rlike(INEXACT_NUMBER) & is_shallow(body)
     left_over = F.when(F.isnull("_blocks"), body)
-    return F.when(~body.rlike(INEXACT_NUMBER), _parse_blocks(body)), parse_unusual_blocks(left_over, NAME_KEY, ROWS_KEY)
+    return F.when(is_usual, _parse_blocks(body)), parse_unusual_blocks(left_over, NAME_KEY, ROWS_KEY)
 
 
 def _parse_blocks(body: Column) -> Column:

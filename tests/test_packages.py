@@ -8,7 +8,7 @@ import pytest
 
 from costlane.catalog.freight import DEPARTMENTS, DIRECT_EXPENSES, FREIGHT, GOODS
 from costlane.catalog.specs import Cascade, Field, Kind, Source
-from costlane.operators.packages import judge_packages
+from costlane.operators.packages import judge_packages, sent_blocks
 from costlane.reports.feed import parsed_rows, rewritten_by_resends, row_faults
 from tests.support.builders import block, body, direct, package_log, row, uid
 from tests.support.compare import assert_rows, tuples
@@ -159,6 +159,23 @@ def test_nested_values_are_quarantined_whole_by_either_parser(spark):
     assert_rows(faults.select("package_id", "fault", "raw_value", "raw_row"), expected)
 
 
+@pytest.mark.parametrize("opening", ["[", '["]",', r'["\"]\\",'], ids=["plain", "brackets in strings", "escapes"])
+def test_a_value_that_could_overflow_the_stack_is_kept_as_text(spark, opening):
+    nested = opening * 400 + "1" + "]" * 400
+    bodies = [_goods_body(f'{{"barcode":{nested},"weight":{weight}}}') for weight in ("1000", "1e3")]
+    blocks = sent_blocks(package_log(spark, *bodies), FREIGHT)
+    kept = blocks.selectExpr("to_json(rows[0])", "get(outsized, 0)['barcode']")
+    assert_rows(kept, [('{"barcode":[],"weight":1000}', nested)] * 2)
+
+
+def test_values_are_quarantined_whole_at_every_depth_and_any_width(spark):
+    values = ["[" * levels + "]" * levels for levels in range(1, 1_010)]
+    values += ["[" + "[]," * 50_000 + "1]", json.dumps(['"[\\' * 50_000])]
+    bodies = [_goods_body(f'{{"barcode":{value},"id":"{uid("a")}"}}') for value in values]
+    faults = row_faults(package_log(spark, *bodies), FREIGHT)
+    assert_rows(faults.select("package_id", "raw_value"), list(enumerate(values, 1)))
+
+
 def test_a_resent_package_undoes_the_corrections_since_its_first_delivery(spark):
     correction = body(block(DEPARTMENTS, row(id="east", name="corrected")))
     judged = judge_packages(package_log(spark, body(FINE), correction, body(FINE)), FREIGHT)
